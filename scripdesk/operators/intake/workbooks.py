@@ -1,0 +1,165 @@
+"""From decoded sheets to tables: column names, checks, types and payment rows.
+
+The operators take the pieces made by ``sources.xlsx.decode_sheets``. Each piece carries its sheet's headers, so
+checking and staging need no join and no shuffle.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import astuple, dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from scripdesk.functions.columns import first_label, named
+from scripdesk.functions.numbers import BIGINT_LIMIT, parse_whole_number
+from scripdesk.functions.text import normalize_header
+from scripdesk.functions.times import parse_date
+from scripdesk.sources.xlsx import DAY_ZERO
+
+REQUIRED_COLUMNS = ("date", "divno", "sno")
+
+# Day numbers of 1900-03-01, before which spreadsheets count a leap day that never was, and of 9999-12-31.
+FIRST_DAY, LAST_DAY = 61, 2958465
+
+OK = "ok"
+
+
+@dataclass(frozen=True)
+class OlderHeaders:
+    """The headers of the older payment layout. Their case doesn't matter, but their spaces do."""
+
+    shareholder: str = "shareholder"
+    dividend: str = "div_no"
+    date: str = "pay date"
+
+
+def with_column_names(pieces: DataFrame) -> DataFrame:
+    """Add ``names``, the normalised name of each column, and ``bad_header`` for a non-text header or a clash."""
+
+    def name(column_no: Column, header: Column) -> Column:
+        return normalize_header(F.when(F.isnull(header), F.format_string("Unnamed: %s", column_no)).otherwise(header.text))
+
+    bad_header = F.expr("size(array_distinct(array_compact(map_values(names)))) < size(names)")
+    return pieces.withColumn("names", F.transform_values("headers", name)).withColumn("bad_header", bad_header)
+
+
+def check_sheets(pieces: DataFrame) -> DataFrame:
+    """Name the columns and add a ``verdict``: ok for any sheet that can be loaded as a table."""
+    return with_column_names(pieces).withColumn("verdict", F.expr(f"coalesce(fault, if(bad_header, 'bad_header', '{OK}'))"))
+
+
+def check_payment_sheets(pieces: DataFrame) -> DataFrame:
+    """Like ``check_sheets``, but an ok sheet also has rows and the payment columns. Adds ``missing_columns``."""
+    missing = F.array_join(F.array_except(F.lit(list(REQUIRED_COLUMNS)), F.map_values("names")), ",")
+    verdict = first_label({"missing_columns": F.expr("missing_columns <> ''"), "no_rows": F.expr("data_rows = 0")}, OK)
+    checked = check_sheets(pieces).withColumn("missing_columns", missing)
+    return checked.withColumn("verdict", F.coalesce(F.nullif("verdict", F.lit(OK)), verdict))
+
+
+def verdicts(checked: DataFrame) -> DataFrame:
+    """One row per checked workbook."""
+    return checked.where("piece_no = 0").drop("rows")
+
+
+def rejected_workbooks(checked: DataFrame, *extra: str) -> DataFrame:
+    """The checked workbooks that cannot be loaded, with the ``reason``. One that merely has no rows can be."""
+    rejected = verdicts(checked).where(f"verdict NOT IN ('{OK}', 'no_rows')")
+    return rejected.selectExpr("workbook_id", "file_name", *extra, "verdict AS reason")
+
+
+def unreadable_workbooks(pieces: DataFrame) -> DataFrame:
+    """The workbooks whose sheet could not be decoded at all, with the ``reason``."""
+    return pieces.where("fault IS NOT NULL").selectExpr("workbook_id", "file_name", "fault AS reason")
+
+
+def named_cells(checked: DataFrame) -> DataFrame:
+    """One row per cell of the ok sheets, under its normalised column name, so that any mix of layouts fits."""
+    cells = _cells(checked.where(f"verdict = '{OK}'"), "names")
+    return cells.selectExpr("workbook_id", "row_no", "names[column_no] AS column_name", *_VALUES)
+
+
+def raw_cells(pieces: DataFrame) -> DataFrame:
+    """One row per cell under its untouched header. Each column also has a row without a value for sheet row 1."""
+    header_row = "array(named_struct('row_no', 1, 'cells', transform_values(headers, (place, header) -> NULL)))"
+    cells = _cells(pieces.withColumn("rows", F.expr(f"if(piece_no = 0, concat({header_row}, rows), rows)")), "headers")
+    name = "coalesce(headers[column_no].text, concat('Unnamed: ', column_no)) AS column_name"
+    return cells.selectExpr("workbook_id", "row_no", "column_no", name, *_VALUES, "cell.is_date")
+
+
+def infer_column_types(cells: DataFrame) -> DataFrame:
+    """Describe each column of ``raw_cells``: how many values it has and the narrowest type that fits them all."""
+    is_whole = f"number_value = rint(number_value) AND number_value >= {-BIGINT_LIMIT}D AND number_value < {BIGINT_LIMIT}D"
+    counts = cells.groupBy("workbook_id", "column_no", "column_name").agg(
+        *named(
+            filled_cells="count_if(row_no > 1)",
+            booleans="count(bool_value)",
+            dates="count_if(is_date)",
+            wholes=f"count_if({is_whole})",
+            numbers="count(number_value)",
+        )
+    )
+    fitting = {"empty": "0", "boolean": "booleans", "timestamp": "dates", "bigint": "wholes", "double": "numbers"}
+    inferred = first_label({name: F.expr(f"filled_cells = {count}") for name, count in fitting.items()}, "string")
+    return counts.select("workbook_id", "column_no", "column_name", "filled_cells", *named(inferred_type=inferred))
+
+
+def stage_payments(checked: DataFrame, *extra: str) -> DataFrame:
+    """The rows of the ok payment sheets, typed. A cell of the wrong kind and an absent column give null."""
+    carried = ["workbook_id", "register_id", *extra]
+    rows = _pick_cells(checked.where(f"verdict = '{OK}'"), carried, ["sno", "divno", "date", "matched", "amount"])
+    return rows.select(
+        "workbook_id",
+        "row_no",
+        "register_id",
+        *named(
+            sno=_whole_number("cell_0"),
+            dividend_no=_whole_number("cell_1"),
+            pay_date=_date("cell_2"),
+            matched_flag=_whole_number("cell_3"),
+            amount="try_cast(cell_4.number AS DECIMAL(14, 2))",
+        ),
+        *extra,
+    )
+
+
+def stage_older_payments(pieces: DataFrame, headers: OlderHeaders = OlderHeaders()) -> DataFrame:
+    """The typed rows of the sheets that have each older header exactly once. Their other headers don't matter."""
+    wanted = [header.lower() for header in astuple(headers)]
+    sheets = pieces.withColumn("names", F.expr("transform_values(headers, (place, header) -> lower(header.text))"))
+    found = F.filter(F.map_values("names"), lambda name: name.isin(wanted))
+    carried = ["workbook_id", "register_id", "received_at"]
+    rows = _pick_cells(sheets.where(F.sort_array(found) == F.lit(sorted(wanted))), carried, wanted)
+    values = named(sno=_whole_number("cell_0"), dividend_no=_whole_number("cell_1"), pay_date=_date("cell_2"))
+    return rows.select(*carried, "row_no", *values)
+
+
+_VALUES = ("cell.text AS text_value", "cell.number AS number_value", "cell.bool AS bool_value")
+
+
+def _cells(pieces: DataFrame, carried: str) -> DataFrame:
+    rows = pieces.selectExpr("workbook_id", carried, "inline(rows)")
+    return rows.selectExpr("workbook_id", carried, "row_no", "explode(cells) AS (column_no, cell)")
+
+
+def _pick_cells(sheets: DataFrame, carried: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """One row per sheet row, with the cells of the named columns as ``cell_0``, ``cell_1`` and so on."""
+
+    def column_no(name: Column) -> Column:
+        return F.get(F.map_keys(F.map_filter("names", lambda _, found: found == name)), 0)
+
+    placed = sheets.withColumn("places", F.transform(F.lit(list(names)), column_no))
+    rows = placed.selectExpr(*carried, "places", "inline(rows)")
+    return rows.selectExpr(*carried, "row_no", *(f"cells[places[{index}]] AS cell_{index}" for index in range(len(names))))
+
+
+def _whole_number(cell: str) -> Column:
+    number = f"{cell}.number"
+    from_number = F.expr(f"if({number} >= 0 AND {number} < 1e18 AND {number} = rint({number}), BIGINT({number}), NULL)")
+    return F.coalesce(from_number, parse_whole_number(f"{cell}.text"))
+
+
+def _date(cell: str) -> Column:
+    days = F.expr(f"if({cell}.number BETWEEN {FIRST_DAY} AND {LAST_DAY}, INT({cell}.number), NULL)")
+    return F.coalesce(F.date_add(F.lit(DAY_ZERO.date()), days), parse_date(f"{cell}.text"))
