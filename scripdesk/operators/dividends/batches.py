@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scripdesk.functions.columns import named
-from scripdesk.operators.dividends.matching import HAS_KEY, KEY, LEDGER, count_partners, flag_matched, requested_ledgers
+from scripdesk.operators.dividends.matching import HAS_KEY, KEY, LEDGER, count_partners, flag_matched, requested_ledgers, requested_rows
 from scripdesk.operators.dividends.updates import UpdatePolicy, apply_payments
 from scripdesk.operators.joins import lookup, prefilter
 from scripdesk.operators.ordering import latest_per_key
@@ -23,8 +23,9 @@ BATCH_ORDER = ("last_received_at", "last_batch_id")
 def match_batches(keyed: DataFrame, batches: DataFrame, ledger: DataFrame) -> DataFrame:
     """One row per listed batch and filed key that it matches, when each batch requests its own ledgers."""
     claims = keyed.where(HAS_KEY).groupBy("batch_id", *KEY).agg(*named(payment_rows="count(*)", pay_date="max(pay_date)"))
+    candidates = prefilter(requested_rows(ledger, keyed), keyed.select(*KEY))
     # A key is nearly always filed in one ledger, and at most in each ledger of its register.
-    filed = prefilter(ledger, keyed.select(*KEY)).groupBy(*KEY).agg(*named(ledgers="collect_set(ledger_no)"))
+    filed = candidates.groupBy(*KEY).agg(*named(ledgers="collect_set(ledger_no)"))
     found = lookup(claims, filed, KEY, "inner").withColumn("ledger_no", F.explode("ledgers")).drop("ledgers")
     reached = lookup(found, requested_ledgers(keyed, "batch_id"), ["batch_id", *LEDGER], "left_semi")
     return lookup(reached, batches, ["batch_id"], "inner")

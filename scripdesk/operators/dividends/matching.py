@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType
 from scripdesk.functions.columns import first_label, named
 from scripdesk.functions.names import ledger_name
 from scripdesk.functions.numbers import parse_whole_number, whole_number_verdict
-from scripdesk.operators.joins import lookup, prefilter
+from scripdesk.operators.joins import lookup, measured, prefilter
 from scripdesk.operators.shaping import repeat_rows
 
 KEY = ("register_id", "shareholder_no", "dividend_no")
@@ -50,8 +50,9 @@ def with_match_key(payments: DataFrame, columns: PaymentColumns = PaymentColumns
 
 def requested_ledgers(keyed: DataFrame, *run: str) -> DataFrame:
     """The ledgers that keyed payments ask for, per register and any further columns that tell runs apart."""
-    numbers = keyed.selectExpr(*run, "register_id", "dividend_no AS ledger_no")
-    return numbers.where("ledger_no >= 0").distinct()
+    numbers = keyed.selectExpr(*run, "register_id", "coalesce(dividend_no, -1) AS ledger_no").distinct()
+    # Unlike a null test, a comparison makes Spark skip the partitions of a ledger table that nobody requests.
+    return measured(numbers).where("ledger_no >= 0")
 
 
 def requested_rows(ledger: DataFrame, keyed: DataFrame) -> DataFrame:

@@ -28,8 +28,7 @@ def lookup(
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. The columns of ``rows`` come first.
     """
-    if not is_small(table):
-        table = materialize(table, "lookup")
+    table = measured(table)
     if is_small(table):
         return _join(rows, F.broadcast(table), key, how, nulls_match)
     hot = None if rows.isStreaming else hot_keys(rows, key)
@@ -56,6 +55,11 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return materialize(counts.where(F.col("_rows") >= total * HOT_SHARE).select(*key), "hot-keys")
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """The table itself if it reads little. Otherwise a written copy, which has a known size and is cheap to reuse."""
+    return table if is_small(table) else materialize(table, "measured")
+
+
 def is_small(table: DataFrame) -> bool:
     """Whether everything that the table reads fits the broadcast limit in ``spark.scripdesk.broadcastBytes``."""
     return input_bytes(table) <= int(table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from scripdesk.defaults import AS_OF
 from scripdesk.functions.columns import named
-from scripdesk.functions.names import due_date
+from scripdesk.functions.names import due_date, report_file_name
 from scripdesk.operators.ordering import newer_than
 from scripdesk.operators.telephony import cleaning, reports, service
 from scripdesk.operators.telephony.cleaning import CALL_COLUMNS, FIVE_TABLES, THREE_TABLES, CallRules
 from scripdesk.operators.telephony.reports import REPORT, SITE_MONTH
-from scripdesk.plans.outputs import read_group, write_call_tables
+from scripdesk.plans.outputs import read_group, write_call_tables, write_report_calls
+from scripdesk.sources.file_drops import read_dropped_files
 from scripdesk.sources.store import Store
 from scripdesk.sources.tables import Source, read_table
 
@@ -53,6 +54,19 @@ def daily_call_tables(
     return written.select("target_table", "row_id", "site_id", "source_row", *CALL_COLUMNS)
 
 
+def report_folder_call_tables(
+    spark: SparkSession, folder: str, output: str | None = None, *, as_of: datetime = AS_OF, rules: CallRules = CallRules()
+) -> DataFrame:
+    """Replace the three call tables with yesterday's CSV reports in a folder that has a ``site_id=<n>`` per site."""
+    day = due_date(as_of)
+    sites = read_dropped_files(spark, folder, "site_id", "*").select("site_id").distinct()
+    due = read_dropped_files(spark, folder, "site_id", report_file_name(day)).select("site_id", "content")
+    store = Store(spark, output)
+    with store.release() as release:
+        write_report_calls(release, due, sites, day, rules)
+    return store.read("calls_all")
+
+
 def five_way_call_tables(
     spark: SparkSession, source: Source, output: str | None = None, *, rules: CallRules = CallRules()
 ) -> DataFrame:

@@ -67,12 +67,12 @@ def stream_hourly_visits(spark: SparkSession, landing: str, output: str, *, ever
     )
 
     def write(release: Release, seen: DataFrame) -> None:
-        release.upsert("hourly_visits", add_to_hours(store.find("hourly_visits"), seen.where("first_seen = last_seen")), HOUR_AND_COUNTER)
+        release.upsert("hourly_visits", _add_to_hours(store.find("hourly_visits"), seen.where("first_seen = last_seen")), HOUR_AND_COUNTER)
 
     return publish_stream(tickets, store, write, name="hourly_visits", every=every, mode="update", settings=STATE_ON_DISK)
 
 
-def add_to_hours(hours: DataFrame | None, tickets: DataFrame) -> DataFrame:
+def _add_to_hours(hours: DataFrame | None, tickets: DataFrame) -> DataFrame:
     """The rows of the hourly table that one micro-batch's new tickets change.
 
     A repeated micro-batch has the same time as its first attempt, so rows refreshed at that time are left alone.

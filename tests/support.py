@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import math
 import os
 from collections.abc import Iterable, Mapping
@@ -9,6 +11,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -36,6 +39,13 @@ def arrow_rows(name: str, rows: Iterable[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[name]))
 
 
+def write_tables(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
+    """Write input tables into a folder, and return its location."""
+    for name, rows in tables.items():
+        pq.write_table(arrow_rows(name, rows), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def inputs(spark: SparkSession, **tables: Iterable[Mapping]) -> Inputs:
     """Input tables made of the given rows. The tables that are not given are empty."""
     return Inputs(tables={name: spark.createDataFrame(arrow_rows(name, tables.get(name, [])), SCHEMAS[name]) for name in SCHEMAS})
@@ -49,7 +59,23 @@ def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as sorted tuples with nulls first."""
-    return sorted(map(tuple, (rows.select(*columns) if columns else rows).collect()), key=_sort_key)
+    return in_order(map(tuple, (rows.select(*columns) if columns else rows).collect()))
+
+
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """Tuples sorted with nulls first and NaN last."""
+    return sorted(rows, key=lambda row: [(0,) if value is None else (2,) if value != value else (1, value) for value in row])
+
+
+def table_rows(folder: str, name: str) -> list[dict]:
+    """The rows of an input table in a folder."""
+    return pq.read_table(Path(folder, f"{name}.parquet")).to_pylist()
+
+
+def report_rows(folder: str | Path) -> list[dict]:
+    """The records of the CSV files below a folder, in file order."""
+    files = sorted(Path(folder).rglob("*.csv"))
+    return [record for file in files for record in csv.DictReader(io.StringIO(file.read_bytes().decode(), newline=""))]
 
 
 def executed_plan(rows: DataFrame) -> str:
@@ -66,11 +92,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
-
-
-def _sort_key(row: tuple) -> list[tuple]:
-    return [(0,) if value is None else (2,) if value != value else (1, value) for value in row]
+    return in_order(zip(*(column.to_pylist() for column in table.columns)))
 
 
 def _close(found: object, wanted: object) -> bool:
