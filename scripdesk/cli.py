@@ -28,6 +28,7 @@ from scripdesk.plans import (
     visits,
     workbooks,
 )
+from scripdesk.scratch import materialize, scratch_scope
 from scripdesk.session import build_session
 from scripdesk.sources.database import Database
 from scripdesk.sources.file_drops import read_workbook_files
@@ -65,7 +66,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("scripdesk").setLevel(logging.INFO)
     options = vars(_parser().parse_args(arguments))
-    job, spark = jobs()[options["job"]], build_session()
+    spark = build_session()
+    with scratch_scope(spark):
+        _run(spark, jobs()[options["job"]], options)
+
+
+def _run(spark: SparkSession, job: Callable, options: dict) -> None:
     parameters = inspect.signature(job).parameters
     if "source" in parameters:
         tables = dict(_input_table(spark, text, options["database"]) for text in options["input"])
@@ -142,7 +148,7 @@ def _input_table(spark: SparkSession, text: str, database: Database | None) -> t
         "xlsx": lambda: read_workbook_files(spark, where),
     }
     if database:
-        readers["database"] = lambda: database.read_table(spark, *where.split(":"))
+        readers["database"] = lambda: materialize(database.read_table(spark, *where.split(":")), name)
     if name not in SCHEMAS or kind not in readers:
         raise SystemExit(f"Cannot read --input {text}. Tables: {', '.join(SCHEMAS)}. Kinds: {', '.join(readers)}.")
     return name, readers[kind]()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scripdesk.functions.columns import named
 from scripdesk.operators.joins import lookup
-from scripdesk.session import materialize
+from scripdesk.scratch import materialize
 
 
 @dataclass(frozen=True)

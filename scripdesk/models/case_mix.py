@@ -19,7 +19,7 @@ from scripdesk.functions.columns import named
 from scripdesk.functions.numbers import is_valid_duration
 from scripdesk.functions.text import compact_key, tidy_text
 from scripdesk.operators.joins import lookup
-from scripdesk.session import materialize
+from scripdesk.scratch import materialize
 
 # Up to this many agents the equations are gathered in one pass. A larger roster is solved by repeated passes.
 MAX_DIRECT_AGENTS = 1000

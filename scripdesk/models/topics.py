@@ -14,7 +14,7 @@ from scripdesk.functions.columns import named
 from scripdesk.functions.text import compact_key, tidy_text
 from scripdesk.operators.joins import lookup
 from scripdesk.operators.ordering import latest_per_key, page_rows
-from scripdesk.session import materialize
+from scripdesk.scratch import materialize
 
 MAX_TOPICS = 60
 OTHER_TOPIC = "(other)"

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from scripdesk.functions.columns import named
 from scripdesk.operators.dividends.matching import HAS_KEY, KEY
 from scripdesk.operators.joins import lookup
+from scripdesk.scratch import materialize
 
 # A shareholder's record is how many of up to this many previous dividends went unclaimed.
 LOOK_BACK = 6
+RECORD = ("held", "lapsed")
 
 # A rarely seen record leans on its own share of unclaimed dividends, as if this many examples had confirmed it.
 PRIOR_EXAMPLES = 10
@@ -30,10 +32,12 @@ def score_unclaimed_risk(ledger: DataFrame) -> DataFrame:
     records = lookup(dividends, newest, ["register_id"]).withColumns(
         {"held": F.count("*").over(previous), "lapsed": F.count_if(F.expr("unclaimed = 1")).over(previous)}
     )
-    learned = (
-        records.where("dividend_no < newest_no").groupBy("held", "lapsed").agg(*named(examples="count(*)", lapses="sum(unclaimed)"))
-    )
+    # One aggregation keeps the holders of the newest dividend apart and pools the examples, which have no holder.
+    holder = named(shareholder_no="if(dividend_no = newest_no, shareholder_no, NULL)")
+    pooled = materialize(records.groupBy("register_id", *holder, *RECORD, "unclaimed").count(), "claim-records")
+    outcomes = named(examples="sum(count)", lapses="sum(count * unclaimed)")
+    learned = pooled.where("shareholder_no IS NULL").groupBy(*RECORD).agg(*outcomes)
     prior = "(lapsed + 1) / (held + 2)"
     risk = f"(coalesce(lapses, 0) + {PRIOR_EXAMPLES} * {prior}) / (coalesce(examples, 0) + {PRIOR_EXAMPLES})"
-    scored = lookup(records.where("dividend_no = newest_no"), learned, ["held", "lapsed"])
+    scored = lookup(pooled.where("shareholder_no IS NOT NULL"), learned, RECORD)
     return scored.select("register_id", "shareholder_no", "unclaimed", *named(risk=risk))

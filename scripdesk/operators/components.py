@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from scripdesk.functions.columns import named
 from scripdesk.operators.joins import lookup
-from scripdesk.session import materialize
+from scripdesk.scratch import materialize
 
 # The task code travels with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scripdesk.functions.columns import named
-from scripdesk.operators.dividends.matching import HAS_KEY, KEY, LEDGER, requested_rows
+from scripdesk.operators.dividends.matching import HAS_KEY, KEY, LEDGER, claims, mark_requested, requested_rows
 from scripdesk.operators.joins import lookup, prefilter
 
 # A shareholder is dormant after this many unclaimed dividends in a row.
@@ -76,14 +76,18 @@ def total_outstanding(matched: DataFrame) -> DataFrame:
     )
 
 
-def find_dormant(matched: DataFrame, dormant_after: int = DORMANT_AFTER) -> DataFrame:
-    """The shareholders of a matched ledger whose latest dividends are all neither paid nor matched.
+def find_dormant(keyed: DataFrame, ledger: DataFrame, dormant_after: int = DORMANT_AFTER) -> DataFrame:
+    """The shareholders whose latest dividends are all neither paid nor matched by a payment.
 
     Sub-accounts are summed first, so a shareholder's window has one row per dividend that the register declared.
     """
     holder = ("register_id", "shareholder_no")
     dividends = (
-        matched.where(HAS_KEY).groupBy(*KEY).agg(*named(claimed="bool_or(paid <=> 1 OR payment_rows > 0)", amount="sum(amount)"))
+        mark_requested(ledger.where(HAS_KEY), keyed)
+        .groupBy(*KEY)
+        .agg(*named(is_paid="bool_or(paid = 1)", requested="bool_or(requested)", amount="sum(amount)"))
+        .join(claims(keyed), list(KEY), "left")
+        .withColumn("claimed", F.expr("is_paid OR requested AND payment_rows > 0"))
     )
     last_claimed = F.expr("max(if(claimed, dividend_no, NULL))").over(Window.partitionBy(*holder))
     runs = (

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scripdesk.functions.columns import named
-from scripdesk.operators.dividends.matching import HAS_KEY, KEY, LEDGER, count_partners, flag_matched, requested_ledgers, requested_rows
+from scripdesk.operators.dividends import matching
+from scripdesk.operators.dividends.matching import KEY, LEDGER
 from scripdesk.operators.dividends.updates import UpdatePolicy, apply_payments
-from scripdesk.operators.joins import lookup, prefilter
+from scripdesk.operators.joins import lookup, measured
 from scripdesk.operators.ordering import latest_per_key
 
 # A key together with the ledger that it is filed in. Ledger rows that agree in it are always updated alike.
@@ -22,12 +23,11 @@ BATCH_ORDER = ("last_received_at", "last_batch_id")
 
 def match_batches(keyed: DataFrame, batches: DataFrame, ledger: DataFrame) -> DataFrame:
     """One row per listed batch and filed key that it matches, when each batch requests its own ledgers."""
-    claims = keyed.where(HAS_KEY).groupBy("batch_id", *KEY).agg(*named(payment_rows="count(*)", pay_date="max(pay_date)"))
-    candidates = prefilter(requested_rows(ledger, keyed), keyed.select(*KEY))
     # A key is nearly always filed in one ledger, and at most in each ledger of its register.
-    filed = candidates.groupBy(*KEY).agg(*named(ledgers="collect_set(ledger_no)"))
-    found = lookup(claims, filed, KEY, "inner").withColumn("ledger_no", F.explode("ledgers")).drop("ledgers")
-    reached = lookup(found, requested_ledgers(keyed, "batch_id"), ["batch_id", *LEDGER], "left_semi")
+    filed = matching.condense_claimed(matching.requested_rows(ledger, keyed), keyed, ledgers="collect_set(ledger_no)")
+    found = measured(lookup(matching.claims(keyed, "batch_id"), filed, KEY, "inner"))
+    placed = found.withColumn("ledger_no", F.explode("ledgers")).drop("ledgers")
+    reached = lookup(placed, matching.requested_ledgers(keyed, "batch_id"), ["batch_id", *LEDGER], "left_semi")
     return lookup(reached, batches, ["batch_id"], "inner")
 
 
@@ -46,4 +46,18 @@ def apply_batches(ledger: DataFrame, decisions: DataFrame, registers: DataFrame,
 
 def flag_batch_payments(keyed: DataFrame, matches: DataFrame) -> DataFrame:
     """Flag the keyed payments that matched in their own batch's run."""
-    return flag_matched(count_partners(keyed, matches, "batch_id"))
+    return matching.flag_matched(matching.count_partners(keyed, matches, "batch_id"))
+
+
+def summarise_batches(flagged: DataFrame, batches: DataFrame) -> DataFrame:
+    """How the run of each listed batch turns out, from ``flag_batch_payments``. An empty batch counts zeros."""
+    totals = flagged.groupBy("batch_id").agg(
+        *named(
+            payment_rows="count(*)",
+            matched_payments="count_if(ledger_rows > 0)",
+            leftover_rows="count_if(matched_flag IS NULL)",
+            leftover_amount="sum(amount) FILTER (WHERE matched_flag IS NULL)",
+        )
+    )
+    zeros = named(**{name: f"coalesce({name}, 0)" for name in totals.columns[1:]})
+    return batches.join(totals, "batch_id", "left").select(*batches.columns, *zeros)

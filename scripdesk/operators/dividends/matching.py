@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType
 from scripdesk.functions.columns import first_label, named
 from scripdesk.functions.names import ledger_name
 from scripdesk.functions.numbers import parse_whole_number, whole_number_verdict
-from scripdesk.operators.joins import lookup, measured, prefilter
+from scripdesk.operators.joins import is_small, lookup, measured, prefilter
 from scripdesk.operators.shaping import repeat_rows
 
 KEY = ("register_id", "shareholder_no", "dividend_no")
@@ -60,25 +60,43 @@ def requested_rows(ledger: DataFrame, keyed: DataFrame) -> DataFrame:
     return lookup(ledger, requested_ledgers(keyed), LEDGER, "left_semi")
 
 
-def claims(keyed: DataFrame) -> DataFrame:
-    """Keyed payments condensed to one row per key: how many there are, and their latest date."""
-    return keyed.where(HAS_KEY).groupBy(*KEY).agg(*named(payment_rows="count(*)", pay_date="max(pay_date)"))
+def mark_requested(ledger: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Every ledger row, with whether it is filed in a ``requested`` ledger."""
+    marked = lookup(ledger, requested_ledgers(keyed).withColumn("requested", F.lit(True)), LEDGER)
+    return marked.withColumn("requested", F.isnotnull("requested"))
+
+
+def claims(keyed: DataFrame, *run: str) -> DataFrame:
+    """Keyed payments condensed to one row per run and key: how many there are, and their latest date."""
+    return keyed.where(HAS_KEY).groupBy(*run, *KEY).agg(*named(payment_rows="count(*)", pay_date="max(pay_date)"))
 
 
 def match_ledger(ledger: DataFrame, keyed: DataFrame) -> DataFrame:
     """Every ledger row once, with ``requested``, its number of ``payment_rows`` and their latest ``pay_date``."""
-    matched = lookup(_mark_requested(ledger, keyed), claims(keyed), KEY)
+    matched = lookup(mark_requested(ledger, keyed), claims(keyed), KEY)
     return matched.withColumn("payment_rows", F.expr("if(requested, coalesce(payment_rows, 0), 0)"))
 
 
 def match_payments(keyed: DataFrame, ledger: DataFrame) -> DataFrame:
     """Every keyed payment once, with the number of ``ledger_rows`` that it matches."""
-    return count_partners(keyed, prefilter(requested_rows(ledger, keyed), keyed.select(*KEY)))
+    return with_ledger_rows(keyed, condense_claimed(requested_rows(ledger, keyed), keyed, ledger_rows="count(*)"))
+
+
+def condense_claimed(ledger: DataFrame, keyed: DataFrame, **aggregates: str) -> DataFrame:
+    """Aggregate ledger rows per key, for the keys that have a payment only."""
+    keys = keyed.select(*KEY)
+    if is_small(keys):
+        return prefilter(ledger, keys).groupBy(*KEY).agg(*named(**aggregates))
+    return ledger.groupBy(*KEY).agg(*named(**aggregates)).join(keys.distinct(), list(KEY), "left_semi")
 
 
-def count_partners(keyed: DataFrame, ledger_rows: DataFrame, *run: str) -> DataFrame:
-    """Add to keyed payments how many of the given ledger rows have their key, as ``ledger_rows``."""
-    counts = ledger_rows.groupBy(*run, *KEY).agg(*named(ledger_rows="count(*)"))
+def count_partners(keyed: DataFrame, matched_rows: DataFrame, *run: str) -> DataFrame:
+    """Like ``match_payments``, from ledger rows that are already known to be matched."""
+    return with_ledger_rows(keyed, matched_rows.groupBy(*run, *KEY).agg(*named(ledger_rows="count(*)")), *run)
+
+
+def with_ledger_rows(keyed: DataFrame, counts: DataFrame, *run: str) -> DataFrame:
+    """Give each keyed payment the ``ledger_rows`` counted for its key, or 0."""
     return lookup(keyed, counts, [*run, *KEY]).withColumn("ledger_rows", F.expr("coalesce(ledger_rows, 0)"))
 
 
@@ -117,8 +135,7 @@ def preview_counts(matched: DataFrame) -> DataFrame:
 def explain_unmatched(payments: DataFrame, ledger: DataFrame) -> DataFrame:
     """The payments that match nothing, each with the first ``reason`` that applies."""
     keyed = with_match_key(payments)
-    filed = _mark_requested(prefilter(ledger, keyed.select(*KEY)), keyed)
-    reachable = filed.groupBy(*KEY).agg(*named(reachable="bool_or(requested)"))
+    reachable = condense_claimed(mark_requested(ledger, keyed), keyed, reachable="bool_or(requested)")
     unmatched = _mark_existing(lookup(keyed, reachable, KEY).where("reachable IS NOT TRUE"), ledger)
     reasons = {
         "no_dividend_no": F.isnull("divno"),
@@ -152,11 +169,6 @@ def route_numbers(payments: DataFrame, ledger: DataFrame, columns: PaymentColumn
     )
 
 
-def _mark_requested(ledger: DataFrame, keyed: DataFrame) -> DataFrame:
-    marked = lookup(ledger, requested_ledgers(keyed).withColumn("requested", F.lit(True)), LEDGER)
-    return marked.withColumn("requested", F.isnotnull("requested"))
-
-
 def _mark_existing(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     existing = ledger.selectExpr("register_id", "ledger_no AS dividend_no", "true AS has_ledger").distinct()
     return lookup(rows, existing, ["register_id", "dividend_no"])

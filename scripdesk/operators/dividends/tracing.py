@@ -9,7 +9,7 @@ from scripdesk.functions.columns import named
 from scripdesk.operators.components import with_component
 from scripdesk.operators.dividends.matching import HAS_KEY, KEY, count_partners, match_payments, requested_rows
 from scripdesk.operators.joins import lookup, prefilter
-from scripdesk.session import materialize
+from scripdesk.scratch import materialize
 
 # The sampled keys per register. The standard error of a rate is then at most 0.5 / sqrt(20,000), or 0.0035.
 SAMPLE_KEYS = 20_000
@@ -18,24 +18,24 @@ SAMPLE_KEYS = 20_000
 def suggest_shareholders(keyed: DataFrame, ledger: DataFrame) -> DataFrame:
     """For unmatched payments, the open ledger rows of the same dividend and amount that are one digit away.
 
-    Every number that the typist could have meant is written out and looked up exactly, so payments and ledger
-    rows that share a common amount are never compared pair by pair.
+    Both sides are joined on their numbers with one place blanked out. Such a pattern fits at most one number per
+    digit, so payments and ledger rows that share a common amount are never compared pair by pair.
     """
     debt = ["register_id", "dividend_no", "amount"]
+
+    def patterns(numbers: DataFrame, column: str) -> DataFrame:
+        places = numbers.withColumn("place", F.expr(f"explode(sequence(1, length(STRING({column}))))"))
+        return places.selectExpr(*debt, column, f"overlay(STRING({column}), '?', place) AS pattern")
+
     unmatched = match_payments(keyed, ledger).where(f"ledger_rows = 0 AND {HAS_KEY} AND amount IS NOT NULL")
-    typed = unmatched.selectExpr(*debt, "sno", "CAST(sno AS STRING) AS typed").distinct()
-    meant = (
-        typed.withColumn("place", F.expr("explode(sequence(1, length(typed)))"))
-        .withColumn("symbol", F.expr("explode(split('0123456789-', ''))"))
-        .withColumn("meant", F.overlay("typed", "symbol", "place"))
-        .where("meant <> typed AND (symbol <> '-' OR place = 1)")
-    )
-    open_rows = prefilter(ledger.where("NOT paid <=> 1"), keyed.select(*debt))
-    holders = open_rows.selectExpr(*debt, "CAST(shareholder_no AS STRING) AS meant").distinct()
-    suggestions = meant.join(holders, [*debt, "meant"]).selectExpr(
-        "register_id", "sno", "dividend_no", "amount", "CAST(meant AS BIGINT) AS suggested_no"
+    typed = materialize(unmatched.select(*debt, "sno").distinct(), "unmatched-payments")
+    open_rows = lookup(ledger.where("NOT paid <=> 1"), typed.select(*debt).distinct(), debt, "left_semi")
+    candidates = open_rows.selectExpr(*debt, "shareholder_no AS suggested_no").distinct()
+    suggestions = patterns(typed, "sno").join(patterns(candidates, "suggested_no"), [*debt, "pattern"])
+    count = F.count("*").over(Window.partitionBy(*debt, "sno"))
+    return suggestions.where("suggested_no <> sno").select(
+        "register_id", "sno", "dividend_no", "amount", "suggested_no", *named(suggestion_count=count)
     )
-    return suggestions.withColumn("suggestion_count", F.count("*").over(Window.partitionBy(*debt, "sno")))
 
 
 def link_holders(payments: DataFrame) -> DataFrame:

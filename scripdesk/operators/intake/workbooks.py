@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scripdesk.functions.columns import first_label, named
-from scripdesk.functions.numbers import BIGINT_LIMIT, parse_whole_number
+from scripdesk.functions.numbers import nearest_integer, parse_whole_number
 from scripdesk.functions.text import normalize_header
 from scripdesk.functions.times import parse_date
 from scripdesk.sources.xlsx import DAY_ZERO
@@ -24,6 +24,20 @@ REQUIRED_COLUMNS = ("date", "divno", "sno")
 FIRST_DAY, LAST_DAY = 61, 2958465
 
 OK = "ok"
+MAX_COLUMNS = 200
+
+CELL_VALUES = ("cell.text AS text_value", "cell.number AS number_value", "cell.bool AS bool_value", "cell.is_date")
+
+# A cell as a value of each inferred type. In a text column, dates and whole numbers read as they do on the sheet.
+_MOMENT = f"try_add(TIMESTAMP_NTZ '{DAY_ZERO}', try_multiply(INTERVAL 1 SECOND, rint({{0}}.number * 86400)))"
+_NUMBER = "if({0}.number = rint({0}.number), format_string('%.0f', {0}.number), STRING({0}.number))"
+CELL_AS = {
+    "boolean": "{0}.bool",
+    "timestamp": _MOMENT,
+    "bigint": "BIGINT({0}.number)",
+    "double": "{0}.number",
+    "string": f"coalesce({{0}}.text, STRING({{0}}.bool), if({{0}}.is_date, STRING({_MOMENT}), NULL), {_NUMBER})",
+}
 
 
 @dataclass(frozen=True)
@@ -77,7 +91,7 @@ def unreadable_workbooks(pieces: DataFrame) -> DataFrame:
 def named_cells(checked: DataFrame) -> DataFrame:
     """One row per cell of the ok sheets, under its normalised column name, so that any mix of layouts fits."""
     cells = _cells(checked.where(f"verdict = '{OK}'"), "names")
-    return cells.selectExpr("workbook_id", "row_no", "names[column_no] AS column_name", *_VALUES)
+    return cells.selectExpr("workbook_id", "row_no", "names[column_no] AS column_name", *CELL_VALUES)
 
 
 def raw_cells(pieces: DataFrame) -> DataFrame:
@@ -85,24 +99,39 @@ def raw_cells(pieces: DataFrame) -> DataFrame:
     header_row = "array(named_struct('row_no', 1, 'cells', transform_values(headers, (place, header) -> NULL)))"
     cells = _cells(pieces.withColumn("rows", F.expr(f"if(piece_no = 0, concat({header_row}, rows), rows)")), "headers")
     name = "coalesce(headers[column_no].text, concat('Unnamed: ', column_no)) AS column_name"
-    return cells.selectExpr("workbook_id", "row_no", "column_no", name, *_VALUES, "cell.is_date")
+    return cells.selectExpr("workbook_id", "row_no", "column_no", name, *CELL_VALUES)
 
 
-def infer_column_types(cells: DataFrame) -> DataFrame:
-    """Describe each column of ``raw_cells``: how many values it has and the narrowest type that fits them all."""
-    is_whole = f"number_value = rint(number_value) AND number_value >= {-BIGINT_LIMIT}D AND number_value < {BIGINT_LIMIT}D"
-    counts = cells.groupBy("workbook_id", "column_no", "column_name").agg(
+def infer_column_types(cells: DataFrame, column: Sequence[str]) -> DataFrame:
+    """Describe each column of some cells: how many values it has and the narrowest type that fits them all."""
+    counts = cells.groupBy(*column).agg(
         *named(
             filled_cells="count_if(row_no > 1)",
             booleans="count(bool_value)",
             dates="count_if(is_date)",
-            wholes=f"count_if({is_whole})",
+            wholes=F.count_if(nearest_integer("number_value") == F.col("number_value")),
             numbers="count(number_value)",
         )
     )
     fitting = {"empty": "0", "boolean": "booleans", "timestamp": "dates", "bigint": "wholes", "double": "numbers"}
     inferred = first_label({name: F.expr(f"filled_cells = {count}") for name, count in fitting.items()}, "string")
-    return counts.select("workbook_id", "column_no", "column_name", "filled_cells", *named(inferred_type=inferred))
+    return counts.select(*column, "filled_cells", *named(inferred_type=inferred))
+
+
+def as_table(checked: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFrame:
+    """The ok sheets as one table: a row per sheet row, and a column of inferred type per normalised name.
+
+    The fullest ``max_columns`` names become columns. Cells under any other name are kept in ``other_cells``, as JSON.
+    """
+    described = infer_column_types(named_cells(checked), ["column_name"])
+    usable = described.where("column_name NOT IN ('', 'workbook_id', 'row_no', 'other_cells')")
+    chosen = usable.orderBy(F.desc("filled_cells"), "column_name").limit(max_columns).collect()
+    types = dict(sorted((column.column_name, column.inferred_type) for column in chosen))
+    rows = _pick_cells(checked.where(f"verdict = '{OK}'"), ["workbook_id", "names"], list(types))
+    values = (F.expr(CELL_AS[kind].format(f"cell_{place}")).alias(name) for place, (name, kind) in enumerate(types.items()))
+    others = "transform_keys(map_filter(cells, (no, cell) -> array_position(places, no) = 0), (no, cell) -> names[no])"
+    as_json = f"nullif(to_json(transform_values({others}, (name, cell) -> {CELL_AS['string'].format('cell')})), '{{}}')"
+    return rows.select("workbook_id", "row_no", *values, *named(other_cells=as_json))
 
 
 def stage_payments(checked: DataFrame, *extra: str) -> DataFrame:
@@ -135,9 +164,6 @@ def stage_older_payments(pieces: DataFrame, headers: OlderHeaders = OlderHeaders
     return rows.select(*carried, "row_no", *values)
 
 
-_VALUES = ("cell.text AS text_value", "cell.number AS number_value", "cell.bool AS bool_value")
-
-
 def _cells(pieces: DataFrame, carried: str) -> DataFrame:
     rows = pieces.selectExpr("workbook_id", carried, "inline(rows)")
     return rows.selectExpr("workbook_id", carried, "row_no", "explode(cells) AS (column_no, cell)")
@@ -151,7 +177,7 @@ def _pick_cells(sheets: DataFrame, carried: Sequence[str], names: Sequence[str])
 
     placed = sheets.withColumn("places", F.transform(F.lit(list(names)), column_no))
     rows = placed.selectExpr(*carried, "places", "inline(rows)")
-    return rows.selectExpr(*carried, "row_no", *(f"cells[places[{index}]] AS cell_{index}" for index in range(len(names))))
+    return rows.selectExpr("*", *(f"cells[places[{index}]] AS cell_{index}" for index in range(len(names))))
 
 
 def _whole_number(cell: str) -> Column:

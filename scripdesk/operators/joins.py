@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scripdesk.session import materialize
+from scripdesk.scratch import materialize
 
 BROADCAST_SETTING = "spark.scripdesk.broadcastBytes"
 BROADCAST_BYTES = 10 * 1024 * 1024
@@ -30,21 +30,21 @@ def lookup(
     """
     table = measured(table)
     if is_small(table):
-        return _join(rows, F.broadcast(table), key, how, nulls_match)
+        return join_on(rows, F.broadcast(table), key, how, nulls_match)
     hot = None if rows.isStreaming else hot_keys(rows, key)
     if hot is None or hot.isEmpty():
-        return _join(rows, table, key, how, nulls_match)
+        return join_on(rows, table, key, how, nulls_match)
 
     def part(side: DataFrame, selection: str) -> DataFrame:
-        return _join(side, F.broadcast(hot), key, selection, nulls_match=True)
+        return join_on(side, F.broadcast(hot), key, selection, nulls_match=True)
 
-    hot_part = _join(part(rows, "left_semi"), F.broadcast(part(table, "left_semi")), key, how, nulls_match)
-    return hot_part.unionByName(_join(part(rows, "left_anti"), table, key, how, nulls_match))
+    hot_part = join_on(part(rows, "left_semi"), F.broadcast(part(table, "left_semi")), key, how, nulls_match)
+    return hot_part.unionByName(join_on(part(rows, "left_anti"), table, key, how, nulls_match))
 
 
 def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop rows whose key is not among ``keys`` if that needs no shuffle, to spare a later join that would."""
-    return _join(rows, F.broadcast(keys), keys.columns, "left_semi", nulls_match=False) if is_small(keys) else rows
+    return join_on(rows, F.broadcast(keys.distinct()), keys.columns, "left_semi") if is_small(keys) else rows
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -71,7 +71,8 @@ def input_bytes(rows: DataFrame) -> int:
     return sum({int(inputs.apply(place).stats().sizeInBytes()) for place in range(inputs.size())})
 
 
-def _join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
+def join_on(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, nulls_match: bool = False) -> DataFrame:
+    """A plain equi-join that keeps the column order of ``rows`` and can let null keys match each other."""
     theirs = {name: f"_their_{name}" for name in key}
     equals = "<=>" if nulls_match else "="
     condition = F.expr(" AND ".join(f"`{name}` {equals} `{other}`" for name, other in theirs.items()))

@@ -17,19 +17,14 @@ def next_events(timeline: DataFrame, key: Sequence[str], horizon: int) -> DataFr
     has one row per key and second that has a strictly later event in reach, with its ``next_event_id`` and the
     gap as ``delay_sec``. Of simultaneous events the lowest id counts.
 
-    Time is cut into spans of one horizon, so the answer lies in the same span or is the first event of the
-    following one, which is copied to an extra slot at the span's end. Rows are condensed to one per slot before
-    any sorting, so no window holds more than ``horizon + 1`` rows however busy a key is.
+    Rows are first condensed to one per key and second. Time is then cut into spans of one horizon, and each event
+    is also shown to the span before its own. So no window holds more than two horizons' seconds, however busy a
+    key is.
     """
-    own_slot = f"named_struct('span', floor(second / {horizon}), 'slot', pmod(second, {horizon}))"
-    extra_slot = f"named_struct('span', floor(second / {horizon}) - 1, 'slot', {horizon}L)"
-    placed = timeline.selectExpr(*key, "second", "event_id", f"inline(array({own_slot}, {extra_slot}))")
-    slots = (
-        placed.where(f"slot < {horizon} OR event_id IS NOT NULL")
-        .groupBy(*key, "span", "slot")
-        .agg(*named(event="min(struct(second, event_id)) FILTER (WHERE event_id IS NOT NULL)"))
-    )
-    later = Window.partitionBy(*key, "span").orderBy(F.desc("slot")).rowsBetween(Window.unboundedPreceding, -1)
-    followed = slots.select(*key, *named(second=f"span * {horizon} + slot", following=F.min("event").over(later)))
-    gaps = followed.select(*key, "second", *named(next_event_id="following.event_id", delay_sec="following.second - second"))
-    return gaps.where(f"delay_sec <= {horizon}")
+    moments = timeline.groupBy(*key, "second").agg(*named(event_id="min(event_id)"))
+    shown = moments.withColumn("spans_back", F.expr("explode(nvl2(event_id, array(0, 1), array(0)))"))
+    span = Window.partitionBy(*key, F.expr(f"floor(second / {horizon}) - spans_back")).orderBy(F.desc("second"))
+    first_event = F.expr("min(nvl2(event_id, struct(second, event_id), NULL))")
+    followed = shown.withColumn("next", first_event.over(span.rowsBetween(Window.unboundedPreceding, -1)))
+    in_reach = followed.where(f"spans_back = 0 AND next.second - second <= {horizon}")
+    return in_reach.select(*key, "second", *named(next_event_id="next.event_id", delay_sec="next.second - second"))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scripdesk.functions.text import contains_pattern
+from scripdesk.session import shuffle_partitions
 
 # No row is expanded into more copies than this by a single task.
 COPIES_PER_PIECE = 4096
@@ -36,11 +37,15 @@ def route_rows(rows: DataFrame, routes: Mapping[str, Column], name: str) -> Data
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Repeat each row as often as the column ``times`` says, which is at least once, and drop that column.
 
-    A row is first cut into pieces that are spread over the cluster, so no count is too large.
+    A row with many copies is first cut into pieces that are spread over the cluster. Other rows don't move.
     """
-    pieces = rows.withColumn("_done", F.expr(f"explode(sequence(0, {times} - 1, {COPIES_PER_PIECE}))"))
-    copies = F.expr(f"explode(sequence(1, least({times} - _done, {COPIES_PER_PIECE})))")
-    return pieces.hint("rebalance").withColumn("_copy", copies).drop(times, "_done", "_copy")
+    pieces = (
+        rows.where(f"{times} > {COPIES_PER_PIECE}")
+        .withColumn(times, F.expr(f"explode(sequence({times}, 1, -{COPIES_PER_PIECE}))"))
+        .repartition(shuffle_partitions(rows.sparkSession))
+    )
+    limited = rows.where(f"{times} <= {COPIES_PER_PIECE}").unionByName(pieces)
+    return limited.withColumn(times, F.expr(f"explode(sequence(1, least({times}, {COPIES_PER_PIECE})))")).drop(times)
 
 
 def expand_table_column(rows: DataFrame, column: str, position: str) -> DataFrame:

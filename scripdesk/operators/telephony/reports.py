@@ -73,6 +73,16 @@ def catalog_reports(lines: DataFrame, due: date) -> DataFrame:
     return list_reports(lines).withColumn("later_load", later_load).select(*REPORT, "report_date", "row_count", *flags)
 
 
+def find_gaps(lines: DataFrame, due: date) -> DataFrame:
+    """The months, from each site's first report up to the due date, whose last days no report covers."""
+    newest = newest_reports(list_reports(lines), SITE_MONTH).selectExpr(*SITE_MONTH, "report_date AS covered_through")
+    sites = newest.groupBy("site_id").agg(*named(first_month="min(report_month)")).where(F.col("first_month") <= due)
+    calendar = F.sequence("first_month", F.lit(due), F.expr("INTERVAL 1 MONTH"))
+    months = sites.select("site_id", *named(report_month=F.explode(calendar))).join(newest, list(SITE_MONTH), "left")
+    missing = F.day(F.least(F.last_day("report_month"), F.lit(due))) - F.expr("coalesce(day(covered_through), 0)")
+    return months.withColumn("missing_days", missing).where("missing_days > 0")
+
+
 def compare_reports(lines: DataFrame) -> DataFrame:
     """Count the lines that each report keeps, adds and removes against the previous report of its month.
 

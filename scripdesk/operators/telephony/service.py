@@ -10,7 +10,7 @@ from scripdesk.functions.times import epoch_seconds
 from scripdesk.operators.joins import lookup
 from scripdesk.operators.next_event import next_events
 from scripdesk.operators.shaping import with_subtotals
-from scripdesk.session import materialize
+from scripdesk.scratch import materialize
 
 DAY_SECONDS = 24 * 3600
 

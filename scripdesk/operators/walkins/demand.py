@@ -26,23 +26,47 @@ def issuer_volumes(visits: DataFrame) -> DataFrame:
     )
 
 
+def headcounts(visits: DataFrame, start: str, end: str, *by: str) -> DataFrame:
+    """How many tickets are ``present`` between two of their clock times, at each ``second`` where that changes.
+
+    Starts and ends are netted per second first, so a day's running sum has at most 86,400 rows.
+    """
+    day = ("visit_date", *by)
+    times = named(visit_date="to_date(daily_date)", began=time_of_day(start), ended=time_of_day(end))
+    spells = visits.select("queue_no", *by, *times).where("visit_date IS NOT NULL AND ended > began").distinct()
+    moves = spells.selectExpr(*day, "stack(2, began, 1, ended, -1) AS (second, step)")
+    netted = moves.groupBy(*day, "second").agg(*named(change="sum(step)", starts="count_if(step > 0)"))
+    return netted.withColumn("present", F.sum("change").over(Window.partitionBy(*day).orderBy("second")))
+
+
 def peak_queue(visits: DataFrame) -> DataFrame:
-    """The longest queue of each day and the second at which it was first reached.
+    """The longest queue of each day and the second at which it was first reached."""
+    days = headcounts(visits, "enter_time", "callout_time").groupBy("visit_date")
+    return days.agg(
+        *named(
+            visit_count="sum(starts)",
+            peak_waiting="max(present)",
+            peak_start_sec="max_by(second, struct(present, -second))",
+        )
+    )
+
+
+def counter_time(visits: DataFrame) -> DataFrame:
+    """Per day and agent, the time from first call-out to last resolution and the part of it spent with a visitor.
 
-    Entries and call-outs are netted per second first, so a day's running sum has at most 86,400 rows.
+    Visits that overlap, as when a ticket is left open, count their shared time once.
     """
-    times = named(visit_date="to_date(daily_date)", entered=time_of_day("enter_time"), called=time_of_day("callout_time"))
-    waits = visits.select("queue_no", *times).where("visit_date IS NOT NULL AND called > entered").distinct()
-    moves = waits.selectExpr("visit_date", "stack(2, entered, 1, called, -1) AS (second, step)")
-    netted = moves.groupBy("visit_date", "second").agg(*named(change="sum(step)", entries="count_if(step > 0)"))
-    lengths = netted.withColumn("waiting", F.sum("change").over(Window.partitionBy("visit_date").orderBy("second")))
-    return lengths.groupBy("visit_date").agg(
+    shift = ("visit_date", "username")
+    until = F.lead("second").over(Window.partitionBy(*shift).orderBy("second"))
+    stretches = headcounts(visits, "callout_time", "resolved_time", "username").withColumn("until", until)
+    shifts = stretches.groupBy(*shift).agg(
         *named(
-            visit_count="sum(entries)",
-            peak_waiting="max(waiting)",
-            peak_start_sec="max_by(second, struct(waiting, -second))",
+            visit_count="sum(starts)",
+            on_duty_sec="sum(until - second)",
+            serving_sec="sum(until - second) FILTER (WHERE present > 0)",
         )
     )
+    return shifts.withColumn("utilisation", F.expr("serving_sec / on_duty_sec"))
 
 
 def repeat_rates(visits: DataFrame, roster: DataFrame, within_sec: int = WEEK_SECONDS) -> DataFrame:

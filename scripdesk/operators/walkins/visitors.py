@@ -9,7 +9,8 @@ from scripdesk.functions.columns import named
 from scripdesk.functions.text import compact_key, visitor_key
 from scripdesk.operators.components import with_component
 from scripdesk.operators.joins import lookup
-from scripdesk.session import materialize
+from scripdesk.scratch import materialize
+from scripdesk.session import shuffle_partitions
 
 
 def cluster_names(visits: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
     is one edit from everything filed with it, and so are texts that lost the character at the same place. Such
     a group is linked to a single member, not pair by pair, and the alphabet limits how many can share a place.
     """
-    spread = texts.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node")
+    spread = texts.repartition(shuffle_partitions(texts.sparkSession), "node")
     places = spread.selectExpr("node", f"{column} AS text", f"explode(sequence(0, length({column}))) AS place")
     remainder = F.expr("concat(left(text, place - 1), substring(text, place + 1))")
     filed = places.select("node", "place", *named(remainder=compact_key(remainder)))

@@ -104,6 +104,11 @@ def call_report_catalog(spark: SparkSession, source: Source, *, as_of: datetime
     return reports.catalog_reports(read_table(spark, source, "call_log"), due_date(as_of))
 
 
+def call_history_gaps(spark: SparkSession, source: Source, *, as_of: datetime = AS_OF) -> DataFrame:
+    """List the months in which a site's call history is incomplete, so that their reports can be asked for again."""
+    return reports.find_gaps(read_table(spark, source, "call_log"), due_date(as_of))
+
+
 def call_report_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Compare each month-to-date report with the one before, to reveal late, revised and vanished lines."""
     return reports.compare_reports(read_table(spark, source, "call_log"))

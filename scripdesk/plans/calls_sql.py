@@ -102,6 +102,21 @@ CALL_REPORT_CATALOG = f"""
     GROUP BY own.site_id, own.report_file, own.report_date, own.row_count
 """
 
+CALL_HISTORY_GAPS = f"""
+    WITH reports AS (
+        SELECT site_id, CAST(date_trunc('month', report_date) AS DATE) AS report_month,
+               max(report_date) AS covered_through
+        FROM ({DATED_LINES}) GROUP BY ALL
+    ), days AS (
+        SELECT site_id, unnest(generate_series(min(report_month), DATE '2025-02-26', INTERVAL 1 DAY)) AS day
+        FROM reports GROUP BY site_id
+    )
+    SELECT site_id, report_month, covered_through, CAST(count(*) AS INTEGER) AS missing_days
+    FROM (SELECT *, CAST(date_trunc('month', day) AS DATE) AS report_month FROM days)
+    LEFT JOIN reports USING (site_id, report_month)
+    WHERE covered_through IS NULL OR day > covered_through GROUP BY ALL
+"""
+
 CALL_REPORT_CHANGES = f"""
     WITH lines AS (
         SELECT site_id, report_date, call_id, call_time, caller, direction, status, ringing, talking FROM ({DATED_LINES})

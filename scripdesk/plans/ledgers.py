@@ -37,19 +37,16 @@ def payment_amount_variance(spark: SparkSession, source: Source) -> DataFrame:
 
 def outstanding_dividends(spark: SparkSession, source: Source) -> DataFrame:
     """State what each dividend still owes after the staged payments, and how much they clear."""
-    return audits.total_outstanding(_matched_ledger(spark, source))
+    payments, ledger = read_tables(spark, source, "payments", "dividend_ledger")
+    return audits.total_outstanding(match_ledger(ledger, with_match_key(payments)))
 
 
 def dormant_shareholders(spark: SparkSession, source: Source, *, dormant_after: int = audits.DORMANT_AFTER) -> DataFrame:
     """Find the shareholders whose latest dividends remain unclaimed even after the staged payments."""
-    return audits.find_dormant(_matched_ledger(spark, source), dormant_after)
+    payments, ledger = read_tables(spark, source, "payments", "dividend_ledger")
+    return audits.find_dormant(with_match_key(payments), ledger, dormant_after)
 
 
 def linked_shareholder_accounts(spark: SparkSession, source: Source) -> DataFrame:
     """Group the holders that are paid into shared bank accounts, to find duplicate holdings and diverted payments."""
     return tracing.link_holders(read_table(spark, source, "payments"))
-
-
-def _matched_ledger(spark: SparkSession, source: Source) -> DataFrame:
-    payments, ledger = read_tables(spark, source, "payments", "dividend_ledger")
-    return match_ledger(ledger, with_match_key(payments))

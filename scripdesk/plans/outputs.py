@@ -77,13 +77,14 @@ def write_report_calls(release: Release, files: DataFrame, senders: DataFrame, d
 def write_preview(release: Release, payments: DataFrame, ledger: DataFrame, columns: PaymentColumns) -> DataFrame:
     """Export each register's ``preview_report`` in the sections Matched, Unmatched and All, and return its rows.
 
-    ``payment_matches`` keeps the same facts compactly: each payment once, with its number of ledger rows.
+    ``payment_matches`` keeps the same facts compactly: each payment once, with its number of ledger rows. It is
+    gathered by register, so that the much longer report needs no shuffle of its own.
     """
     matched = matching.match_payments(matching.with_match_key(payments, columns), ledger)
-    release.replace("payment_matches", matched.select(*payments.columns, "ledger_rows"))
+    release.replace("payment_matches", matched.select(*payments.columns, "ledger_rows").hint("rebalance", "register_id"))
     preview = matching.preview_rows(release.read("payment_matches"))
     sections = preview.withColumn("section", F.expr("explode(array(match_status, 'All'))"))
-    release.export("preview_report", sections, ["register_id", "section"])
+    release.replace("preview_report", sections, ["register_id", "section"], "csv")
     return preview
 
 

@@ -111,6 +111,14 @@ def leftover_payments_export(spark: SparkSession, source: Source, output: str |
     return store.read("leftover_payments")
 
 
+def payment_batch_summary(spark: SparkSession, source: Source) -> DataFrame:
+    """Show for each delivered payment file how much of it matches in its own run and how much money is left over."""
+    payments, listed, ledger = read_tables(spark, source, "payments", "payment_batches", "dividend_ledger")
+    keyed = with_match_key(payments)
+    flagged = batches.flag_batch_payments(keyed, batches.match_batches(keyed, listed, ledger))
+    return batches.summarise_batches(flagged, describe_method(listed, read_table(spark, source, "payment_methods")))
+
+
 def dividend_number_validation(spark: SparkSession, source: Source) -> DataFrame:
     """Validate the typed dividend numbers of the staged payments and say why each bad one is rejected."""
     return matching.validate_numbers(read_table(spark, source, "payments"))

@@ -96,6 +96,19 @@ LEFTOVER_PAYMENTS_EXPORT = f"""
     WHERE matched_flag IS NULL AND payment_id NOT IN (SELECT payment_id FROM pair)
 """
 
+PAYMENT_BATCH_SUMMARY = f"""
+    WITH {_BATCH_MATCHING}, checked AS (
+        SELECT *, NOT is_hit AND matched_flag IS NULL AS is_left
+        FROM (SELECT *, payment_id IN (SELECT payment_id FROM pair) AS is_hit FROM payment)
+    )
+    SELECT batch_id, received_at, method_code, coalesce(description, CAST(method_code AS VARCHAR)) AS method_label,
+           count(payment_id) AS payment_rows, count(*) FILTER (is_hit) AS matched_payments,
+           count(*) FILTER (is_left) AS leftover_rows,
+           CAST(coalesce(sum(amount) FILTER (is_left), 0) AS DECIMAL(24, 2)) AS leftover_amount
+    FROM payment_batches LEFT JOIN payment_methods ON code = method_code LEFT JOIN checked USING (batch_id)
+    GROUP BY 1, 2, 3, 4
+"""
+
 DIVIDEND_NUMBER_VALIDATION = rf"""
     SELECT register_id, divno,
            CASE WHEN coalesce(trim(divno, ' '), '') = '' THEN 'missing'

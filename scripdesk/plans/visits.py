@@ -13,6 +13,7 @@ from scripdesk.operators.shaping import expand_table_column, search_rows
 from scripdesk.operators.telephony.reports import call_history
 from scripdesk.operators.walkins import demand
 from scripdesk.operators.walkins.visitors import cluster_names
+from scripdesk.operators.walkins.visits import keep_roster
 from scripdesk.sources.tables import Source, read_table, read_tables
 
 
@@ -47,6 +48,11 @@ def peak_queue_length(spark: SparkSession, source: Source) -> DataFrame:
     return demand.peak_queue(read_table(spark, source, "visits"))
 
 
+def agent_utilisation(spark: SparkSession, source: Source) -> DataFrame:
+    """Show how much of each working day every roster agent spent with a visitor, to tell slow days from slow agents."""
+    return demand.counter_time(keep_roster(*read_tables(spark, source, "visits", "agent_roster")))
+
+
 def repeat_visit_rate(spark: SparkSession, source: Source, *, within_sec: int = demand.WEEK_SECONDS) -> DataFrame:
     """Measure per agent how often a served visitor has to come back, by default within a week."""
     return demand.repeat_rates(*read_tables(spark, source, "visits", "agent_roster"), within_sec)

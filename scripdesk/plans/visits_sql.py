@@ -41,6 +41,23 @@ PEAK_QUEUE_LENGTH = f"""
     FROM lengths GROUP BY visit_date
 """
 
+AGENT_UTILISATION = f"""
+    WITH served AS (
+        SELECT CAST(daily_date AS DATE) AS visit_date, username,
+               {clock("callout_time")} AS began, {clock("resolved_time")} AS ended
+        FROM ({TICKETS})
+        WHERE visit_date IS NOT NULL AND ended > began AND username IN (SELECT username FROM agent_roster)
+    ), ordered AS (
+        SELECT *, max(ended) OVER (
+            PARTITION BY visit_date, username ORDER BY began ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        ) AS busy_until FROM served
+    )
+    SELECT visit_date, username, count(*) AS visit_count, CAST(max(ended) - min(began) AS BIGINT) AS on_duty_sec,
+           CAST(sum(greatest(ended - greatest(began, busy_until), 0)) AS BIGINT) AS serving_sec,
+           serving_sec / on_duty_sec AS utilisation
+    FROM ordered GROUP BY visit_date, username
+"""
+
 REPEAT_VISIT_RATE = f"""
     WITH used AS ({_NAMED_TICKETS} AND arrived_at IS NOT NULL), marked AS (
         SELECT username, EXISTS (

@@ -19,6 +19,7 @@ from scripdesk.sources.store import Release, Store
 from scripdesk.sources.tables import Source, read_table, read_tables
 from scripdesk.sources.xlsx import decode_sheets
 
+RAW_COLUMN = ("workbook_id", "column_no", "column_name")
 STAGED_COLUMNS = PaymentColumns(dividend="dividend_no")
 
 
@@ -29,7 +30,25 @@ def workbook_import(spark: SparkSession, source: Source, output: str | None = No
         checked = release.cache(workbooks.check_sheets(decode_sheets(read_table(spark, source, "workbooks"), sheet)))
         release.replace("workbook_cells", workbooks.named_cells(checked))
         release.report_errors("rejected_workbooks", workbooks.rejected_workbooks(checked))
-    return store.read("workbook_cells")
+    return store.read("workbook_cells").drop("is_date")
+
+
+def workbook_table_load(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    sheet: str | None = None,
+    table: str = "workbook_rows",
+    max_columns: int = workbooks.MAX_COLUMNS,
+) -> DataFrame:
+    """Load the workbooks into one ordinary table with normalised, typed columns, ready to be copied to a database."""
+    store = Store(spark, output)
+    with store.release() as release:
+        checked = release.cache(workbooks.check_sheets(decode_sheets(read_table(spark, source, "workbooks"), sheet)))
+        release.replace(table, workbooks.as_table(checked, max_columns))
+        release.report_errors("rejected_workbooks", workbooks.rejected_workbooks(checked))
+    return store.read(table)
 
 
 def workbook_import_raw_headers(
@@ -40,7 +59,7 @@ def workbook_import_raw_headers(
     with store.release() as release:
         pieces = release.cache(decode_sheets(read_table(spark, source, "workbooks"), sheet))
         cells = workbooks.raw_cells(pieces)
-        release.replace("workbook_columns", workbooks.infer_column_types(cells))
+        release.replace("workbook_columns", workbooks.infer_column_types(cells, RAW_COLUMN))
         release.replace("workbook_values", cells.where("row_no > 1"))
         release.report_errors("rejected_workbooks", workbooks.unreadable_workbooks(pieces))
     return store.read("workbook_columns")

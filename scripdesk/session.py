@@ -1,18 +1,17 @@
-"""The Spark session, and scratch space that every executor can reach."""
+"""The Spark session and its settings."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -42,27 +41,6 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(name, value)
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder under the shared location in ``spark.checkpoint.dir``.
-
-    A local session without that setting gets a temporary folder. On a cluster such a folder would be
-    invisible to the executors, so the missing setting is an error there.
-    """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="scripdesk-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/scripdesk/{purpose}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to scratch space and read them back.
-
-    This cuts the lineage in a way that survives lost executors, and makes the true size known to the planner.
-    """
-    folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle width, for steps whose work is far larger than the bytes that they start from."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -23,8 +23,8 @@ class Folder:
 
     def entry_of_row(self) -> Column:
         """For rows scanned from files below this folder, the name of the entry that holds each row's file."""
-        depth = self._system.makeQualified(self._hadoop_path()).depth()
-        return F.regexp_extract("_metadata.file_path", rf"\A[^/]*+(?://[^/]*+)?(?:/[^/]++){{{depth}}}/([^/]+)", 1)
+        depth = self._system.makeQualified(self._hadoop_path("entry")).toString().count("/")
+        return F.substring_index(F.substring_index("_metadata.file_path", "/", depth + 1), "/", -1)
 
     def exists(self, name: str = "") -> bool:
         """Whether the entry exists."""

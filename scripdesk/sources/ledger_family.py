@@ -52,7 +52,7 @@ def read_ledger_family(spark: SparkSession, location: str) -> DataFrame:
         for checking in [pool.submit(inheritable_thread_target(spark)(check), table) for table in tables]:
             checking.result()
 
-    number = F.regexp_extract(folder.entry_of_row(), rf"\A{TABLE_NAME}\z", 1)
+    number = F.substr(F.substring_index(folder.entry_of_row(), ".", 1), F.lit(len(LEDGER_PREFIX) + 1))
     rows = spark.read.schema(TABLE_SCHEMA).parquet(*map(folder.path, tables))
     numbered = rows.withColumn("number", number).withColumn("ledger_no", F.expr("if(number = '', 1, BIGINT(number))"))
     return numbered.select(*LEDGER_SCHEMA.names)

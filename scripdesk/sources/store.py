@@ -15,11 +15,13 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from contextvars import copy_context
+from dataclasses import asdict, dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +30,7 @@ from pyspark.sql.types import StructType
 
 from scripdesk.functions.columns import named
 from scripdesk.operators.joins import lookup
-from scripdesk.session import scratch_folder
+from scripdesk.scratch import NO_SUCCESS_FILE, scratch_folder
 from scripdesk.sources.folders import Folder
 
 log = logging.getLogger(__name__)
@@ -45,6 +47,7 @@ FORMAT_OPTIONS = {
     },
 }
 
+RELEASE_FOLDER = r"[0-9]{9}-[0-9a-f]{8}"
 PARALLEL_WRITES = 4
 LOGGED_ERRORS = 20
 
@@ -89,6 +92,13 @@ class Store:
         """The folder of a report, or of a table's last whole copy."""
         return self.root.path(self._current()[1][name].folder)
 
+    def superseded(self) -> list[str]:
+        """The release folders that no published table uses any more, for a retention policy to deal with."""
+        number, entries = self._current()
+        used = {folder.split("/")[0] for entry in entries.values() for folder in (entry.folder, *entry.changes)}
+        releases = [name for name in self.root.names() if re.fullmatch(RELEASE_FOLDER, name)] if number else []
+        return [self.root.path(name) for name in releases if name not in used and int(name.split("-")[0]) <= number]
+
     @contextmanager
     def release(self) -> Iterator[Release]:
         """Collect writes in a ``with`` block and publish all of them at its end. Other tables stay as they are.
@@ -170,23 +180,29 @@ class Release:
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], cleared: DataFrame | None = None) -> None:
         """Replace the rows of every key that occurs in ``rows`` or ``cleared``, and leave other keys alone.
 
-        A key may have many rows, such as a site's month. ``cleared`` is for keys that may now have none.
+        A key may have many rows, such as a site's month. ``cleared`` is for keys that may now have none. Columns
+        that the table doesn't have yet are added to it.
         """
         entry = self.entries.get(name)
         if entry is None:
             self.replace(name, rows)
             return
-        if len(entry.changes) >= MAX_CHANGE_SETS or (entry.changes and list(entry.key) != list(key)):
-            replaced = rows.select(*key) if cleared is None else rows.select(*key).union(cleared.select(*key))
-            kept = lookup(self.read(name), replaced.distinct(), key, "left_anti", nulls_match=True)
-            self.replace(name, kept.unionByName(rows))
-            return
+        if entry.changes and list(entry.key) != list(key):
+            raise ValueError(f"{name} is kept by the key {', '.join(entry.key)}.")
         changes = rows.withColumn("_is_row", F.lit(True))
         if cleared is not None:
             changes = changes.unionByName(cleared.select(*key), allowMissingColumns=True)
-        changes = changes.withColumn("_release", F.lit(self.number).cast("bigint"))
-        folder = f"{self._folder}/{name}"
-        self._start({name: replace(entry, key=key, changes=[*entry.changes, folder])}, lambda: self._save(changes, folder))
+        known = StructType.fromJson(entry.schema)
+        schema = StructType([*known, *(column for column in rows.schema if column.name not in known.names)]).jsonValue()
+        extended = Entry(entry.folder, schema, key=key, changes=[*entry.changes, f"{self._folder}/{name}-changes"])
+        whole = Entry(f"{self._folder}/{name}", schema) if len(extended.changes) > MAX_CHANGE_SETS else None
+
+        def write() -> None:
+            self._save(changes.withColumn("_release", F.lit(self.number).cast("bigint")), extended.changes[-1])
+            if whole:
+                self._save(self._store.load(extended), whole.folder)
+
+        self._start({name: whole or extended}, write)
 
     def report_errors(self, name: str, errors: DataFrame) -> None:
         """Replace a table that lists what a job had to skip, and log its first rows as errors."""
@@ -234,9 +250,9 @@ class Release:
                 log.info("Wrote %s", name)
 
         self.entries.update(entries)
-        started = self._pool.submit(inheritable_thread_target(self._store.spark)(write_and_log))
+        started = self._pool.submit(copy_context().run, inheritable_thread_target(self._store.spark)(write_and_log))
         self._writes.update(dict.fromkeys(entries, started))
 
     def _save(self, rows: DataFrame, folder: str, format: str = "parquet", partition_by: Sequence[str] = ()) -> None:
-        path = self._store.root.path(folder)
-        rows.write.save(path, format, partitionBy=list(partition_by) or None, **FORMAT_OPTIONS[format])
+        writer = rows.write.options(**FORMAT_OPTIONS[format], **NO_SUCCESS_FILE)
+        writer.save(self._store.root.path(folder), format, partitionBy=list(partition_by) or None)

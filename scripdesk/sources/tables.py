@@ -19,7 +19,8 @@ class Inputs:
     """Input tables from mixed places.
 
     ``tables`` supplies some of them as DataFrames, such as a catalog table, a database scan or the ledger that
-    the previous reconciliation published. The others are read from ``folder``.
+    the previous reconciliation published. The others are read from ``folder``. A job may scan a table more than
+    once, so pass one that can change meanwhile through ``materialize`` first.
     """
 
     folder: str | None = None

@@ -12,7 +12,7 @@ from scripdesk.operators.telephony.cleaning import THREE_TABLES, CallRules
 from scripdesk.operators.telephony.reports import REPORT, calls_of, list_reports
 from scripdesk.plans.outputs import table_names
 from scripdesk.sources.store import Release, Store
-from scripdesk.streaming.deliveries import STATE_ON_DISK, publish_stream, read_deliveries
+from scripdesk.streaming.deliveries import publish_stream, read_deliveries, state_on_disk
 
 SITE = ("site_id",)
 CALL = ("site_id", "call_id")
@@ -41,7 +41,9 @@ def stream_call_tables(
     return publish_stream(read_deliveries(spark, landing, "call_log"), store, write, name="call_tables", every=every)
 
 
-def stream_current_calls(spark: SparkSession, landing: str, output: str, *, every: str | None = None) -> StreamingQuery:
+def stream_current_calls(
+    spark: SparkSession, landing: str, output: str, *, state_partitions: int | None = None, every: str | None = None
+) -> StreamingQuery:
     """Keep one row per external call in ``current_calls``: its latest line, and when it was first and last reported.
 
     Reports may arrive in any order, so the calls are held as streaming state without a watermark. Each delivery
@@ -59,6 +61,5 @@ def stream_current_calls(spark: SparkSession, landing: str, output: str, *, ever
     def write(release: Release, changed: DataFrame) -> None:
         release.upsert("current_calls", changed, CALL)
 
-    return publish_stream(
-        calls, Store(spark, output), write, name="current_calls", every=every, mode="update", settings=STATE_ON_DISK
-    )
+    store, settings = Store(spark, output), state_on_disk(spark, state_partitions)
+    return publish_stream(calls, store, write, name="current_calls", every=every, mode="update", settings=settings)

@@ -11,16 +11,26 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from scripdesk.session import temporary_settings
+from scripdesk.scratch import scratch_scope
+from scripdesk.session import shuffle_partitions, temporary_settings
 from scripdesk.sources.folders import Folder
 from scripdesk.sources.schemas import SCHEMAS
 from scripdesk.sources.store import Release, Store
 
-# State that grows with the input is kept on the executors' disks, and only its changes are checkpointed.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def state_on_disk(spark: SparkSession, partitions: int | None) -> dict[str, str]:
+    """Settings for state that grows with the input: it lives on the executors' disks, and only changes are saved.
+
+    The number of partitions, by default the session's shuffle width, is fixed by a stream's first run.
+    """
+    return {
+        "spark.sql.shuffle.partitions": str(partitions or shuffle_partitions(spark)),
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    }
 
 
 def read_deliveries(spark: SparkSession, landing: str, table: str) -> DataFrame:
@@ -46,7 +56,7 @@ def publish_stream(
     """
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
-        with store.release() as release:
+        with scratch_scope(store.spark), store.release() as release:
             write(release, batch)
 
     writer = rows.writeStream.foreachBatch(publish).outputMode(mode)

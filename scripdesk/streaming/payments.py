@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from scripdesk.functions.columns import named
 from scripdesk.operators.dividends import batches
 from scripdesk.operators.dividends.batches import BATCH_ORDER, FILED_KEY
-from scripdesk.operators.dividends.matching import with_match_key
+from scripdesk.operators.dividends.matching import requested_rows, with_match_key
 from scripdesk.operators.joins import lookup
 from scripdesk.operators.ordering import newer_than
 from scripdesk.sources.store import Release, Store
@@ -38,7 +38,10 @@ def stream_payment_batches(
 
         earlier = store.find("deciding_batches")
         deciding = release.cache(newer_than(earlier, batches.deciding_batches(matches), FILED_KEY, BATCH_ORDER))
-        updated = batches.apply_batches(ledger, deciding, registers, "left" if earlier is None else "inner")
+        if earlier is None:
+            updated = batches.apply_batches(ledger, deciding, registers)
+        else:
+            updated = batches.apply_batches(requested_rows(ledger, keyed), deciding, registers, "inner")
         release.upsert("dividend_ledger", updated.select(*ledger.columns, "last_batch_id"), FILED_KEY)
         release.upsert("deciding_batches", deciding.select(*FILED_KEY, *BATCH_ORDER), FILED_KEY)
 

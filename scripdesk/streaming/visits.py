@@ -13,13 +13,13 @@ from scripdesk.defaults import AS_OF
 from scripdesk.functions.columns import named
 from scripdesk.functions.numbers import valid_duration
 from scripdesk.functions.times import hour_start
-from scripdesk.operators.joins import lookup
+from scripdesk.operators.joins import join_on
 from scripdesk.operators.walkins.scorecard import SCHEDULED_PERIODS, Weights, period_totals, score_agents
 from scripdesk.operators.walkins.visits import timed_visits
 from scripdesk.plans.outputs import table_names
 from scripdesk.sources.store import Release, Store
 from scripdesk.sources.tables import Source, read_table
-from scripdesk.streaming.deliveries import STATE_ON_DISK, publish_stream, read_deliveries
+from scripdesk.streaming.deliveries import publish_stream, read_deliveries, state_on_disk
 
 HOUR_AND_COUNTER = ("hour_start", "counter_no")
 
@@ -52,7 +52,9 @@ def stream_scorecards(
     return publish_stream(totals, Store(spark, output), write, name=name, every=every, mode="complete", settings=SMALL_STATE)
 
 
-def stream_hourly_visits(spark: SparkSession, landing: str, output: str, *, every: str | None = None) -> StreamingQuery:
+def stream_hourly_visits(
+    spark: SparkSession, landing: str, output: str, *, state_partitions: int | None = None, every: str | None = None
+) -> StreamingQuery:
     """Keep arrivals and waiting times per hour and counter in ``hourly_visits``, counting each ticket once.
 
     The state notes in which micro-batches a ticket was first and last seen, and a ticket is new while the two
@@ -69,7 +71,8 @@ def stream_hourly_visits(spark: SparkSession, landing: str, output: str, *, ever
     def write(release: Release, seen: DataFrame) -> None:
         release.upsert("hourly_visits", _add_to_hours(store.find("hourly_visits"), seen.where("first_seen = last_seen")), HOUR_AND_COUNTER)
 
-    return publish_stream(tickets, store, write, name="hourly_visits", every=every, mode="update", settings=STATE_ON_DISK)
+    settings = state_on_disk(spark, state_partitions)
+    return publish_stream(tickets, store, write, name="hourly_visits", every=every, mode="update", settings=settings)
 
 
 def _add_to_hours(hours: DataFrame | None, tickets: DataFrame) -> DataFrame:
@@ -87,7 +90,8 @@ def _add_to_hours(hours: DataFrame | None, tickets: DataFrame) -> DataFrame:
         )
     )
     if hours is not None:
-        earlier = lookup(changed, hours.selectExpr(*HOUR_AND_COUNTER, "struct(*) AS old"), HOUR_AND_COUNTER, nulls_match=True)
+        stored = hours.selectExpr(*HOUR_AND_COUNTER, "struct(*) AS old")
+        earlier = join_on(changed, stored, HOUR_AND_COUNTER, "left", nulls_match=True)
         changed = earlier.where("NOT refreshed_at <=> old.refreshed_at").select(
             *HOUR_AND_COUNTER,
             *named(**{name: f"{name} + coalesce(old.{name}, 0)" for name in ("visit_count", "wait_count", "total_wait_min")}),

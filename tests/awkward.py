@@ -48,7 +48,7 @@ ROUTES = [
     "A (2001)\n→\tVia trunk: T\n→ Ended by B (2002)",
 ]
 REPORT_FILES = [
-    *(f"call_report_{key}.csv" for key in ("20252602", "20252602", "20252502", "20250103", "20253101", "20250201", "20243112")),
+    *(f"call_report_{key}.csv" for key in ("20252602", "20252602", "20252502", "20250103", "20253101", "20250201", "20243112", "20241510")),
     *("call_report_20253002.csv", "call_report_00000101.csv", "Call_report_20252602.csv", "call_report_20252602.csv\n", ""),
 ]
 DIVIDEND_TEXTS = [

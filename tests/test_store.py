@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from scripdesk.session import scratch_folder
+from scripdesk.scratch import materialize, scratch_folder, scratch_scope
 from scripdesk.sources import store as store_module
 from scripdesk.sources.store import Store
 from scripdesk.sources.tables import Inputs, read_table
@@ -67,6 +67,34 @@ def test_upserts_replace_whole_keys_and_are_folded_in_after_a_while(spark, outpu
     assert tuples(spark.read.parquet(Store(spark, output).path("table"))) == expected
 
 
+def test_an_upsert_may_add_a_column_but_not_change_the_key(spark, output):
+    store = Store(spark, output)
+    for rows in (pairs(spark, (1, "a")), pairs(spark, (2, "b")).selectExpr("*", "7 AS extra")):
+        with store.release() as release:
+            release.upsert("table", rows, ["key"])
+    assert tuples(store.read("table")) == [(1, "a", None), (2, "b", 7)]
+    with pytest.raises(ValueError, match="by the key key"), store.release() as release:
+        release.upsert("table", rows, ["value"])
+
+
+def test_releases_that_nothing_uses_are_listed(spark, output):
+    store = Store(spark, output)
+    assert store.superseded() == []
+    for name in ("kept", "replaced", "replaced"):
+        with store.release() as release:
+            release.replace(name, spark.range(1))
+    assert [Path(folder).name[:9] for folder in store.superseded()] == ["000000002"]
+
+
+def test_a_scratch_scope_removes_only_what_was_made_within_it(spark):
+    outside = materialize(spark.range(3), "outside")
+    with scratch_scope(spark):
+        inside = Path(materialize(outside, "inside").inputFiles()[0].removeprefix("file://")).parent
+        assert inside.exists()
+    assert not inside.exists()
+    assert outside.count() == 3
+
+
 def test_a_split_also_replaces_the_tables_that_get_no_rows(spark, output):
     store = Store(spark, output)
     for rows in ([(1, "a"), (2, "b")], [(3, "a")]):

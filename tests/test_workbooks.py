@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -127,6 +128,31 @@ def test_import_and_apply(spark, folder, output):
     assert tuples(store.read("update_counts").where("row_level = 'total'"), "rows_updated") == [(updated,)]
 
 
+def test_table_load_keeps_every_cell(spark, folder):
+    table = workbooks.workbook_table_load(spark, folder, max_columns=4).toArrow().to_pylist()
+    kept = [
+        (row["workbook_id"], row["row_no"], name)
+        for row in table
+        for name, value in [*list(row.items())[2:-1], *json.loads(row["other_cells"] or "{}").items()]
+        if value is not None
+    ]
+    assert sorted(kept) == tuples(workbooks.workbook_import(spark, folder), "workbook_id", "row_no", "column_name")
+
+
+def test_table_load_unites_layouts_and_infers_types(spark):
+    first = [[" S No", "Date", "Amount", "Ref.", "Row_No"], [5, Day(45664.5), 1, 12345678, "mine"]]
+    second = [["paid", "sno", "amount", "ref."], [True, 6, 2.5, Day(45664)], [None, None, None, "x"]]
+    files = [workbook_row(number, workbook({"Sheet1": rows})) for number, rows in enumerate([first, second])]
+    table = workbooks.workbook_table_load(spark, inputs(spark, workbooks=files))
+    types = {"amount": "double", "date": "timestamp_ntz", "paid": "boolean", "ref.": "string", "sno": "bigint"}
+    assert table.dtypes[2:-1] == list(types.items())
+    assert tuples(table) == [
+        (0, 2, 1, datetime(2025, 1, 7, 12), None, "12345678", 5, '{"row_no":"mine"}'),
+        (1, 2, 2.5, None, True, "2025-01-07 00:00:00", 6, None),
+        (1, 3, None, None, None, "x", None, None),
+    ]
+
+
 def test_a_named_sheet_must_exist(spark, output):
     files = [workbook_row(1, workbook({"A": [["x"], [1]], "B": [["y"], [2]]})), workbook_row(2, workbook({"A": [["x"], [3]]}))]
     assert tuples(workbooks.workbook_import(spark, inputs(spark, workbooks=files), output, sheet="B")) == [(1, 2, "y", None, 2, None)]
