@@ -27,7 +27,7 @@ def parse_whole_number(text: ColumnOrName) -> Column:
 
 
 def whole_number_verdict(text: ColumnOrName) -> Column:
-    """``valid`` where ``parse_whole_number`` succeeds, else ``missing``, ``negative``, ``fractional`` or ``malformed``."""
+    """The word valid where ``parse_whole_number`` succeeds, else missing, negative, fractional or malformed."""
     text = F.coalesce(F.trim(text), F.lit(""))
     shapes = {
         "missing": "",

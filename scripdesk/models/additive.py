@@ -29,16 +29,20 @@ class AdditiveModel:
         return rows
 
 
-def fit_additive(examples: DataFrame, target: str, features: Sequence[str], shrinkage: float, fallback: float) -> AdditiveModel:
+def fit_additive(
+    examples: DataFrame, target: str, features: Sequence[str], shrinkage: float, fallback: float
+) -> AdditiveModel:
     """Fit each feature in turn to what the earlier ones leave unexplained.
 
     An effect is drawn towards 0 as if ``shrinkage`` more examples had shown none, which keeps rare values from
     being overrated. Without examples the model predicts ``fallback``.
     """
-    cells = materialize(examples.groupBy(*features).agg(*named(examples="count(*)", total=f"sum({target})")), "training")
+    sums = named(examples="count(*)", total=f"sum({target})")
+    cells = materialize(examples.groupBy(*features).agg(*sums), "training")
     (mean,) = cells.selectExpr("sum(total) / sum(examples)").first()
     model = AdditiveModel(fallback if mean is None else mean, {})
     for feature in features:
         effect = named(effect=f"sum(total - examples * prediction) / (sum(examples) + {shrinkage}D)")
-        model = AdditiveModel(model.base, {**model.effects, feature: model.predict(cells).groupBy(feature).agg(*effect)})
+        effects = model.predict(cells).groupBy(feature).agg(*effect)
+        model = AdditiveModel(model.base, {**model.effects, feature: effects})
     return model

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date
 
 import numpy as np
@@ -31,9 +32,11 @@ def forecast_arrivals(visits: DataFrame, first_day: date, days: int) -> DataFram
         *named(visit_date=F.date_add(F.lit(first_day), F.expr("INT(id)"))),
         F.explode(F.lit(list(OPENING_HOURS))).alias("hour_of_day"),
     )
-    expected = f"array({', '.join(f'{visitors}D' for visitors in week.ravel())})[weekday(visit_date) * 24 + hour_of_day]"
+    by_hour_of_week = F.from_json(F.lit(json.dumps(week.ravel().tolist())), "ARRAY<DOUBLE>")
+    expected = F.get(by_hour_of_week, F.expr("weekday(visit_date) * 24 + hour_of_day"))
     compared = calendar.join(hourly, ["visit_date", "hour_of_day"], "left")
-    return compared.select("visit_date", "hour_of_day", *named(actual_visits="coalesce(count, 0)", forecast_visits=expected))
+    figures = named(actual_visits="coalesce(count, 0)", forecast_visits=expected)
+    return compared.select("visit_date", "hour_of_day", *figures)
 
 
 def expected_week(history: DataFrame, first_day: date) -> np.ndarray:

@@ -73,8 +73,9 @@ def _overlaps(cells: DataFrame, usernames: pa.Array) -> np.ndarray:
         places = np.flatnonzero(overlap)
         yield pa.record_batch({"place": places, "overlap": overlap.flat[places]})
 
-    shared = cells.groupBy("enquiry").agg(*named(agents="collect_list(struct(username, visits))")).where("size(agents) > 1")
-    parts = shared.select("agents").mapInArrow(multiply, "place BIGINT, overlap DOUBLE")
+    enquiries = cells.groupBy("enquiry").agg(*named(agents="collect_list(struct(username, visits))"))
+    shared = enquiries.where("size(agents) > 1").select("agents")
+    parts = shared.mapInArrow(multiply, "place BIGINT, overlap DOUBLE")
     summed = parts.groupBy("place").agg(*named(overlap="sum(overlap)")).toArrow()
     overlaps = np.zeros((size, size))
     overlaps.flat[summed["place"].to_numpy()] = summed["overlap"].to_numpy()

@@ -13,6 +13,11 @@ from scripdesk.functions.text import compact_key, tidy_text
 from scripdesk.models.additive import fit_additive
 from scripdesk.operators.walkins.visits import timed_tickets
 
+FEATURES = ("enquiry", "username")
+
+# Keeps a prediction finite whatever durations were learned from.
+LARGEST_EXPONENT = 700
+
 
 def predict_serve_times(visits: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the tickets before ``cutoff`` and predict the serving time of those from that day on.
@@ -23,6 +28,7 @@ def predict_serve_times(visits: DataFrame, cutoff: date) -> DataFrame:
     enquiry = named(enquiry=compact_key(tidy_text("details")))
     tickets = timed_tickets(visits.where(is_valid_duration("serve_min")), "serve_min", "username", *enquiry)
     is_past = F.to_date("arrived_at") < cutoff
-    model = fit_additive(tickets.where(is_past), "log1p(serve_min)", ["enquiry", "username"], shrinkage=1.0, fallback=0.0)
+    model = fit_additive(tickets.where(is_past), "log1p(serve_min)", FEATURES, shrinkage=1.0, fallback=0.0)
     predicted = model.predict(tickets.where(~is_past))
-    return predicted.selectExpr("queue_no", "serve_min", "expm1(least(greatest(prediction, 0), 700)) AS predicted_serve_min")
+    minutes = f"expm1(least(greatest(prediction, 0), {LARGEST_EXPONENT}))"
+    return predicted.select("queue_no", "serve_min", *named(predicted_serve_min=minutes))

@@ -59,7 +59,8 @@ def _vectors(wordings: DataFrame) -> DataFrame:
     carried = ("wording", "visit_count")
     clauses = wordings.select(*carried, F.posexplode(F.regexp_extract_all("enquiry", F.lit(r"[^:;.!?\n]+"), 0)))
     padded = F.regexp_replace(F.expr("concat(' ', col, ' ')"), r"[^\p{L}\p{N}]+", " ")
-    triples = clauses.select(*carried, "pos", F.explode(F.regexp_extract_all(padded, F.lit(r"(?=(.\S.))"))).alias("triple"))
+    triple = F.explode(F.regexp_extract_all(padded, F.lit(r"(?=(.\S.))")))
+    triples = clauses.select(*carried, "pos", *named(triple=triple))
     features = triples.groupBy(*carried, *named(feature=f"pmod(hash(triple), {FEATURES})"))
     return _unit_length(features.agg(*named(weight="power(1 + min(pos), -2)")), "wording")
 

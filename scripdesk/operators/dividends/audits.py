@@ -57,7 +57,8 @@ def compare_amounts(keyed: DataFrame, ledger: DataFrame) -> DataFrame:
     rows = prefilter(requested_rows(ledger, keyed), keyed.select(*KEY))
     owed = rows.groupBy(*KEY).agg(*named(ledger_rows="count(*)", owed_amount="coalesce(sum(amount), 0)"))
     paid = keyed.groupBy(*KEY).agg(*named(payment_rows="count(*)", paid_amount="coalesce(sum(amount), 0)"))
-    return owed.join(paid, list(KEY)).withColumn("difference", F.expr("paid_amount - owed_amount")).where("difference <> 0")
+    compared = owed.join(paid, list(KEY)).withColumn("difference", F.expr("paid_amount - owed_amount"))
+    return compared.where("difference <> 0")
 
 
 def total_outstanding(matched: DataFrame) -> DataFrame:

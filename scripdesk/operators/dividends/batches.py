@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from scripdesk.functions.columns import named
 from scripdesk.operators.dividends import matching
-from scripdesk.operators.dividends.matching import KEY, LEDGER
+from scripdesk.operators.dividends.matching import HAS_KEY, KEY, LEDGER
 from scripdesk.operators.dividends.updates import UpdatePolicy, apply_payments
 from scripdesk.operators.joins import lookup, measured
 from scripdesk.operators.ordering import latest_per_key
@@ -19,6 +19,7 @@ from scripdesk.operators.ordering import latest_per_key
 # A key together with the ledger that it is filed in. Ledger rows that agree in it are always updated alike.
 FILED_KEY = (*KEY, "ledger_no")
 BATCH_ORDER = ("last_received_at", "last_batch_id")
+WORKBOOK_ORDER = ("received_at", "workbook_id", "pay_date")
 
 
 def match_batches(keyed: DataFrame, batches: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def deciding_batches(matches: DataFrame) -> DataFrame:
 
 def apply_batches(ledger: DataFrame, decisions: DataFrame, registers: DataFrame, how: str = "left") -> DataFrame:
     """The ledger after the deciding batches, with their particulars. With ``how="inner"``, only the updated rows."""
-    matched = lookup(ledger, decisions, FILED_KEY, how).withColumn("times_updated", F.expr("coalesce(times_updated, 0)"))
+    matched = lookup(ledger, decisions, FILED_KEY, how).fillna({"times_updated": 0})
     updated = apply_payments(matched, registers, UpdatePolicy(), method_code=F.col("batch_method"))
     return updated.select(*ledger.columns, "last_batch_id", "last_received_at", "times_updated")
 
@@ -61,3 +62,10 @@ def summarise_batches(flagged: DataFrame, batches: DataFrame) -> DataFrame:
     )
     zeros = named(**{name: f"coalesce({name}, 0)" for name in totals.columns[1:]})
     return batches.join(totals, "batch_id", "left").select(*batches.columns, *zeros)
+
+
+def match_last_workbook(ledger: DataFrame, keyed: DataFrame, ledger_no: int) -> DataFrame:
+    """Like ``match_ledger`` for a single ledger, where the date comes from the last workbook received for a row."""
+    dated = keyed.where(HAS_KEY).select(*KEY, *WORKBOOK_ORDER)
+    deciding = latest_per_key(dated, KEY, WORKBOOK_ORDER, *named(payment_rows="count(*)"))
+    return lookup(ledger, deciding.withColumn("ledger_no", F.lit(ledger_no)), FILED_KEY)

@@ -77,9 +77,13 @@ def match_ledger(ledger: DataFrame, keyed: DataFrame) -> DataFrame:
     return matched.withColumn("payment_rows", F.expr("if(requested, coalesce(payment_rows, 0), 0)"))
 
 
-def match_payments(keyed: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Every keyed payment once, with the number of ``ledger_rows`` that it matches."""
-    return with_ledger_rows(keyed, condense_claimed(requested_rows(ledger, keyed), keyed, ledger_rows="count(*)"))
+def match_payments(keyed: DataFrame, ledger: DataFrame, whole_run: DataFrame | None = None) -> DataFrame:
+    """Every keyed payment once, with the number of ``ledger_rows`` that it matches.
+
+    If the payments are only a part of their run, ``whole_run`` holds all of them, since all of them request ledgers.
+    """
+    requested = requested_rows(ledger, keyed if whole_run is None else whole_run)
+    return _with_ledger_rows(keyed, condense_claimed(requested, keyed, ledger_rows="count(*)"))
 
 
 def condense_claimed(ledger: DataFrame, keyed: DataFrame, **aggregates: str) -> DataFrame:
@@ -92,12 +96,7 @@ def condense_claimed(ledger: DataFrame, keyed: DataFrame, **aggregates: str) ->
 
 def count_partners(keyed: DataFrame, matched_rows: DataFrame, *run: str) -> DataFrame:
     """Like ``match_payments``, from ledger rows that are already known to be matched."""
-    return with_ledger_rows(keyed, matched_rows.groupBy(*run, *KEY).agg(*named(ledger_rows="count(*)")), *run)
-
-
-def with_ledger_rows(keyed: DataFrame, counts: DataFrame, *run: str) -> DataFrame:
-    """Give each keyed payment the ``ledger_rows`` counted for its key, or 0."""
-    return lookup(keyed, counts, [*run, *KEY]).withColumn("ledger_rows", F.expr("coalesce(ledger_rows, 0)"))
+    return _with_ledger_rows(keyed, matched_rows.groupBy(*run, *KEY).agg(*named(ledger_rows="count(*)")), *run)
 
 
 def flag_matched(matched: DataFrame) -> DataFrame:
@@ -163,12 +162,17 @@ def route_numbers(payments: DataFrame, ledger: DataFrame, columns: PaymentColumn
         .groupBy("register_id", "dividend_no", *named(requested="coalesce(CAST(dividend_no AS STRING), typed)"))
         .agg(*named(payment_rows="sum(count)"))
     )
-    outcome = first_label({"invalid_number": F.isnull("dividend_no"), "missing_ledger": F.isnull("has_ledger")}, "applied")
+    failures = {"invalid_number": F.isnull("dividend_no"), "missing_ledger": F.isnull("has_ledger")}
+    outcome = first_label(failures, "applied")
     return _mark_existing(numbers, ledger).select(
         "register_id", "requested", *named(outcome=outcome, ledger_name=ledger_name("dividend_no")), "payment_rows"
     )
 
 
+def _with_ledger_rows(keyed: DataFrame, counts: DataFrame, *run: str) -> DataFrame:
+    return lookup(keyed, counts, [*run, *KEY]).withColumn("ledger_rows", F.expr("coalesce(ledger_rows, 0)"))
+
+
 def _mark_existing(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     existing = ledger.selectExpr("register_id", "ledger_no AS dividend_no", "true AS has_ledger").distinct()
     return lookup(rows, existing, ["register_id", "dividend_no"])

@@ -16,7 +16,8 @@ def with_canonical_code(methods: DataFrame) -> DataFrame:
 
 def list_methods(methods: DataFrame) -> DataFrame:
     """The methods as an operator picks from them, numbered by description and then by code."""
-    return with_canonical_code(methods).withColumn("list_no", F.row_number().over(Window.orderBy("description", "code")))
+    list_no = F.row_number().over(Window.orderBy("description", "code"))
+    return with_canonical_code(methods).withColumn("list_no", list_no)
 
 
 def describe_method(rows: DataFrame, methods: DataFrame) -> DataFrame:
@@ -27,11 +28,12 @@ def describe_method(rows: DataFrame, methods: DataFrame) -> DataFrame:
 
 def total_paid_by_method(ledger: DataFrame, methods: DataFrame) -> DataFrame:
     """Count and sum the paid rows per register and method, merging the codes that share a description."""
-    by_code = ledger.where("paid = 1").groupBy("register_id", "method_code").agg(*named(paid="count(*)", amount="sum(amount)"))
-    merged = with_canonical_code(methods.where("description IS NOT NULL")).selectExpr("code AS method_code", "canonical_code")
-    recoded = lookup(by_code, merged, ["method_code"]).withColumn("method_code", F.coalesce("canonical_code", "method_code"))
+    totals = named(paid="count(*)", amount="sum(amount)")
+    by_code = ledger.where("paid = 1").groupBy("register_id", "method_code").agg(*totals)
+    described = with_canonical_code(methods.where("description IS NOT NULL"))
+    merged = lookup(by_code, described.selectExpr("code AS method_code", "canonical_code"), ["method_code"])
     return (
-        describe_method(recoded, methods)
+        describe_method(merged.withColumn("method_code", F.coalesce("canonical_code", "method_code")), methods)
         .groupBy("register_id", "method_code", "method_label")
         .agg(*named(paid_rows="sum(paid)", paid_amount="CAST(coalesce(sum(amount), 0) AS DECIMAL(24, 2))"))
     )

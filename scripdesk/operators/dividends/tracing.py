@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from scripdesk.functions.columns import named
 from scripdesk.operators.components import with_component
-from scripdesk.operators.dividends.matching import HAS_KEY, KEY, count_partners, match_payments, requested_rows
-from scripdesk.operators.joins import lookup, prefilter
+from scripdesk.operators.dividends.matching import HAS_KEY, KEY, match_payments
+from scripdesk.operators.joins import lookup
 from scripdesk.scratch import materialize
 
 # The sampled keys per register. The standard error of a rate is then at most 0.5 / sqrt(20,000), or 0.0035.
@@ -47,7 +47,8 @@ def link_holders(payments: DataFrame) -> DataFrame:
         "register_id", "sno", "concat_ws('/', register_id, sno) AS node", "nullif(bank_account, '') AS bank_account"
     )
     accounts = paid_into.where("bank_account IS NOT NULL")
-    anchors = accounts.groupBy("bank_account").agg(*named(anchor="min(node)", other="max(node)")).where("anchor <> other")
+    extremes = accounts.groupBy("bank_account").agg(*named(anchor="min(node)", other="max(node)"))
+    anchors = extremes.where("anchor <> other").drop("other")
     edges = lookup(accounts, anchors, ["bank_account"], "inner").select("node", "anchor").distinct()
     holders = with_component(paid_into.drop("bank_account").distinct(), edges)
     groups = holders.groupBy("component").agg(*named(leader="min(struct(register_id, sno))", group_size="count(*)"))
@@ -68,6 +69,7 @@ def estimate_match_rates(keyed: DataFrame, ledger: DataFrame, sample_keys: int =
     draw = f"pmod(xxhash64({', '.join(KEY)}), {2**32}) / {2**32}"
     chances = keys.withColumn("chance", F.expr(f"least(1, count * {sample_keys} / payment_rows)"))
     sample = materialize(chances.where(f"{draw} < chance"), "payment-sample")
-    checked = count_partners(sample, prefilter(requested_rows(ledger, keyed), sample.select(*KEY)))
-    rates = checked.groupBy("register_id").agg(*named(rate="sum(if(ledger_rows > 0, count / chance, 0)) / sum(count / chance)"))
-    return sizes.join(rates, "register_id", "left").selectExpr("register_id", "payment_rows", "coalesce(rate, 0) AS match_rate")
+    checked = match_payments(sample, ledger, whole_run=keyed)
+    rate = named(rate="sum(if(ledger_rows > 0, count / chance, 0)) / sum(count / chance)")
+    rates = sizes.join(checked.groupBy("register_id").agg(*rate), "register_id", "left")
+    return rates.selectExpr("register_id", "payment_rows", "coalesce(rate, 0) AS match_rate")

@@ -31,14 +31,17 @@ def with_folders(messages: DataFrame) -> DataFrame:
     """
     ids = messages.selectExpr("mailbox_id", "message_seq", f"{UNTITLED} AS untitled")
     places = number_rows(ids, ["mailbox_id"], "message_seq", "place").where("untitled")
-    numbered = messages.where(UNTITLED).join(places.selectExpr("message_seq", "concat('Message_', place) AS folder"), "message_seq")
+    folders = places.selectExpr("message_seq", "concat('Message_', place) AS folder")
+    numbered = messages.where(UNTITLED).join(folders, "message_seq")
     return messages.where(f"NOT ({UNTITLED})").withColumn("folder", safe_name("subject")).unionByName(numbered)
 
 
 def attachments(messages: DataFrame) -> DataFrame:
     """One row per attachment, numbered from 1, with the name that it was sent under and its content."""
     listed = messages.selectExpr("mailbox_id", "message_seq", "posexplode(attachments) AS (place, file)")
-    return listed.selectExpr("mailbox_id", "message_seq", "place + 1 AS attachment_no", "file.file_name", "file.content")
+    return listed.selectExpr(
+        "mailbox_id", "message_seq", "place + 1 AS attachment_no", "file.file_name", "file.content"
+    )
 
 
 def offered_files(filed: DataFrame) -> DataFrame:
@@ -67,7 +70,8 @@ def name_attachments(filed: DataFrame) -> DataFrame:
 
 def latest_files(offered: DataFrame) -> DataFrame:
     """The file that ends up at each path, by mailbox order, and how many others it has ``overwritten``."""
-    return latest_per_key(offered.where("content IS NOT NULL"), ARCHIVE_PATH, ATTACHMENT, *named(overwritten="count(*) - 1"))
+    stored = offered.where("content IS NOT NULL")
+    return latest_per_key(stored, ARCHIVE_PATH, ATTACHMENT, *named(overwritten="count(*) - 1"))
 
 
 def failed_attachments(offered: DataFrame) -> DataFrame:

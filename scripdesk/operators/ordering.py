@@ -8,25 +8,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scripdesk.functions.columns import ColumnOrName, named
-from scripdesk.operators.joins import prefilter
+from scripdesk.operators.joins import input_bytes, prefilter
 
-# Rows are numbered in blocks of 2**14 consecutive ids.
-BLOCK_BITS = 14
+# Rows are numbered in blocks of at most 2**20 consecutive ids.
+MAX_BLOCK_BITS = 20
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], unique_id: str, name: str) -> DataFrame:
     """Add each row's zero-based place within its group, in the order of a unique whole-number id.
 
     A group is cut into blocks of ids that are numbered independently. Only the block sizes of a group meet in
-    one task, to tell each block how many rows come before it.
+    one task, to tell each block how many rows come before it. Blocks grow with the square root of the input's
+    size, which keeps both a block and the list of blocks short.
     """
     block = [*group, "_block"]
-    rows = rows.withColumn("_block", F.shiftright(unique_id, BLOCK_BITS))
+    block_bits = min(input_bytes(rows).bit_length() // 2, MAX_BLOCK_BITS)
+    rows = rows.withColumn("_block", F.shiftright(unique_id, block_bits))
     sizes = rows.groupBy(*block).agg(*named(_size="count(*)"))
     running = F.sum("_size").over(Window.partitionBy(*group).orderBy("_block"))
     starts = sizes.select(*block, (running - F.col("_size")).alias("_start"))
     numbered = rows.withColumn("_place", F.row_number().over(Window.partitionBy(*block).orderBy(unique_id)))
-    return numbered.join(starts, block).withColumn(name, F.expr("_start + _place - 1")).drop("_block", "_start", "_place")
+    placed = numbered.join(starts, block).withColumn(name, F.expr("_start + _place - 1"))
+    return placed.drop("_block", "_start", "_place")
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], *totals: Column) -> DataFrame:
@@ -39,7 +42,9 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOr
     return winners.select(*key, "_latest.*", *winners.columns[len(key) + 1 :])
 
 
-def newer_than(stored: DataFrame | None, offered: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+def newer_than(
+    stored: DataFrame | None, offered: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]
+) -> DataFrame:
     """Keep the offered rows whose key is new or that sort after the stored row. Both sides have one row per key."""
     if stored is None:
         return offered

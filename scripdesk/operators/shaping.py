@@ -49,7 +49,7 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
 
 
 def expand_table_column(rows: DataFrame, column: str, position: str) -> DataFrame:
-    """Flatten a column that holds a table, numbering its rows from 1. An empty or null table leaves one row of nulls."""
+    """Flatten a column that holds a table, numbering its rows from 1. An empty or null table gives a row of nulls."""
     others = [name for name in rows.columns if name != column]
     elements = rows.select(*others, F.posexplode_outer(column).alias("_index", "_element"))
     return elements.select(*others, (F.col("_index") + 1).alias(position), "_element.*")

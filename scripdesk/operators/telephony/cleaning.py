@@ -116,7 +116,8 @@ def clean_calls(lines: DataFrame, rules: CallRules = CallRules()) -> DataFrame:
             "talking_min": F.when(F.expr("status = 'Unanswered'"), 0.0).otherwise(talking),
         }
     )
-    calls = typed.withColumns({"call_date": F.to_date("call_time"), "is_incoming": F.expr("INT(direction <=> 'Incoming')")})
+    is_incoming = F.expr("INT(direction <=> 'Incoming')")
+    calls = typed.withColumns({"call_date": F.to_date("call_time"), "is_incoming": is_incoming})
 
     def unknown(names: Sequence[str]) -> list[str]:
         known = {*CALL_COLUMNS, *DROPPED_COLUMNS, "ringing", "talking"}

@@ -35,12 +35,13 @@ def list_reports(lines: DataFrame, report: Sequence[str] = REPORT) -> DataFrame:
 
 def newest_reports(reports: DataFrame, per: Sequence[str]) -> DataFrame:
     """The listed report with the latest date for each value of ``per``, such as a site or a site's month."""
-    return latest_per_key(reports.where("report_date IS NOT NULL").drop("row_count", "first_row_id"), per, ["report_date"])
+    dated = reports.where("report_date IS NOT NULL").drop("row_count", "first_row_id")
+    return latest_per_key(dated, per, ["report_date"])
 
 
 def calls_of(lines: DataFrame, reports: DataFrame, rules: CallRules, report: Sequence[str] = REPORT) -> DataFrame:
     """The cleaned calls of the chosen reports, each with its report's date and month."""
-    return clean_calls(lookup(lines, reports, report, "inner"), rules)
+    return clean_calls(lookup(lines.drop("report_date", "report_month"), reports, report, "inner"), rules)
 
 
 def call_history(lines: DataFrame, rules: CallRules = CallRules()) -> DataFrame:
@@ -91,13 +92,18 @@ def compare_reports(lines: DataFrame) -> DataFrame:
     """
     month = Window.partitionBy(*SITE_MONTH).orderBy("report_date")
     neighbours = named(before=F.lag("report_date").over(month), after=F.lead("report_date").over(month))
-    reports = list_reports(lines).where("report_date IS NOT NULL").select(*REPORT, *named(own="report_date"), *neighbours)
-    compared = lookup(lines.select(*REPORT, *COMPARED_COLUMNS), reports.where("coalesce(before, after) IS NOT NULL"), REPORT, "inner")
-    sides = compared.selectExpr(
-        "site_id", *COMPARED_COLUMNS, "stack(2, own, before, true, after, own, false) AS (report_date, previous_date, is_newer)"
-    ).where("report_date IS NOT NULL AND previous_date IS NOT NULL")
+    dated = list_reports(lines).where("report_date IS NOT NULL")
+    reports = dated.select(*REPORT, *named(own="report_date"), *neighbours).where("coalesce(before, after) IS NOT NULL")
+    compared = lookup(lines.select(*REPORT, *COMPARED_COLUMNS), reports, REPORT, "inner")
+
     comparison = ("site_id", "report_date", "previous_date")
-    tallies = sides.groupBy(*comparison, *COMPARED_COLUMNS).agg(*named(newer="count_if(is_newer)", older="count_if(NOT is_newer)"))
+    both_sides = "stack(2, own, before, true, after, own, false) AS (report_date, previous_date, is_newer)"
+    tallies = (
+        compared.selectExpr("site_id", *COMPARED_COLUMNS, both_sides)
+        .where("report_date IS NOT NULL AND previous_date IS NOT NULL")
+        .groupBy(*comparison, *COMPARED_COLUMNS)
+        .agg(*named(newer="count_if(is_newer)", older="count_if(NOT is_newer)"))
+    )
     return (
         tallies.withColumn("call_date", F.to_date(parse_timestamp("call_time")))
         .groupBy(*comparison)

@@ -9,6 +9,7 @@ from scripdesk.functions.columns import named
 from scripdesk.functions.numbers import valid_duration
 from scripdesk.functions.text import visitor_key
 from scripdesk.functions.times import epoch_seconds, hour_start, time_of_day
+from scripdesk.operators.joins import measured
 from scripdesk.operators.next_event import next_events
 from scripdesk.operators.walkins.visits import keep_roster, timed_tickets, timed_visits
 from scripdesk.sources.schemas import ISSUER_COLUMNS
@@ -71,11 +72,16 @@ def counter_time(visits: DataFrame) -> DataFrame:
 
 def repeat_rates(visits: DataFrame, roster: DataFrame, within_sec: int = WEEK_SECONDS) -> DataFrame:
     """Per roster agent, the share of visits after which the same visitor came again, to anyone, within a time."""
-    tickets = timed_tickets(visits, "username", *named(visitor=visitor_key("visitor_name"))).where("visitor IS NOT NULL")
-    arrivals = tickets.groupBy("visitor", *named(second=epoch_seconds("arrived_at")), "username").count()
+    arrivals = measured(
+        timed_tickets(visits, "username", *named(visitor=visitor_key("visitor_name")))
+        .where("visitor IS NOT NULL")
+        .groupBy("visitor", *named(second=epoch_seconds("arrived_at")), "username")
+        .count()
+    )
     returns = next_events(arrivals.withColumn("event_id", F.lit(0)), ["visitor"], within_sec)
-    served = keep_roster(arrivals.join(returns, ["visitor", "second"], "left"), roster)
-    rates = served.groupBy("username").agg(*named(visit_count="sum(count)", followed_up="sum(nvl2(delay_sec, count, 0))"))
+    served = keep_roster(arrivals, roster).join(returns, ["visitor", "second"], "left")
+    counts = named(visit_count="sum(count)", followed_up="sum(if(delay_sec IS NULL, 0, count))")
+    rates = served.groupBy("username").agg(*counts)
     return rates.withColumn("repeat_rate", F.expr("followed_up / visit_count"))
 
 

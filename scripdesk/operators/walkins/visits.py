@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from scripdesk.functions.columns import ColumnOrName, named
 from scripdesk.functions.numbers import nearest_integer, valid_duration

@@ -36,7 +36,12 @@ def call_rejection_audit(spark: SparkSession, source: Source, *, rules: CallRule
 
 
 def daily_call_tables(
-    spark: SparkSession, source: Source, output: str | None = None, *, as_of: datetime = AS_OF, rules: CallRules = CallRules()
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    as_of: datetime = AS_OF,
+    rules: CallRules = CallRules(),
 ) -> DataFrame:
     """Replace the incoming, outgoing and all-calls tables with yesterday's report of every site.
 
@@ -55,7 +60,12 @@ def daily_call_tables(
 
 
 def report_folder_call_tables(
-    spark: SparkSession, folder: str, output: str | None = None, *, as_of: datetime = AS_OF, rules: CallRules = CallRules()
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    *,
+    as_of: datetime = AS_OF,
+    rules: CallRules = CallRules(),
 ) -> DataFrame:
     """Replace the three call tables with yesterday's CSV reports in a folder that has a ``site_id=<n>`` per site."""
     day = due_date(as_of)
@@ -92,9 +102,10 @@ def call_history_merge(
     store = Store(spark, output)
     with store.release() as release:
         listed = release.cache(reports.list_reports(lines))
-        newest = newer_than(store.find("history_reports"), reports.newest_reports(listed, SITE_MONTH), SITE_MONTH, ["report_date"])
-        release.upsert("call_history", reports.calls_of(lines, newest, rules), SITE_MONTH, cleared=newest)
-        release.upsert("history_reports", newest, SITE_MONTH)
+        newest = reports.newest_reports(listed, SITE_MONTH)
+        accepted = newer_than(store.find("history_reports"), newest, SITE_MONTH, ["report_date"])
+        release.upsert("history_reports", accepted, SITE_MONTH)
+        release.upsert("call_history", reports.calls_of(lines, accepted, rules), SITE_MONTH, cleared=accepted)
         release.report_errors("undated_reports", listed.where("report_date IS NULL").select(*REPORT, "row_count"))
     return store.read("call_history").select("row_id", "site_id", "report_date", *CALL_COLUMNS)
 

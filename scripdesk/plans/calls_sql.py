@@ -14,7 +14,8 @@ _SELF_ENDED = rf"""coalesce(CASE WHEN regexp_full_match(caller, '{_FOUR_DIGITS}'
     THEN regexp_matches(details, 'Ended by .*?\(' || caller || '\)') END, false)"""
 _IS_STAFF_CALL = f"({_IS_EXTENSION} AND ({_STAFF_ROUTE} OR {_SELF_ENDED}))"
 
-REPORT_DATE = r"""(CASE WHEN regexp_full_match(report_file, 'call_report_[0-9]{8}\.csv') AND report_file[13:16] <> '0000'
+REPORT_DATE = r"""(CASE WHEN regexp_full_match(report_file, 'call_report_[0-9]{8}\.csv')
+    AND report_file[13:16] <> '0000'
     THEN TRY_CAST(concat_ws('-', report_file[13:16], report_file[19:20], report_file[17:18]) AS DATE) END)"""
 
 DATED_LINES = f"SELECT *, {REPORT_DATE} AS report_date FROM call_log WHERE report_date IS NOT NULL"
@@ -28,10 +29,12 @@ def cleaned_calls(lines: str, before: str, after: str = "") -> str:
                CAST({timestamp("line.call_time")} AS DATE) AS call_date,
                caller,
                callee,
-               CASE line.direction WHEN 'Inbound' THEN 'Incoming' WHEN 'Outbound' THEN 'Outgoing' ELSE line.direction END AS direction,
+               CASE line.direction WHEN 'Inbound' THEN 'Incoming' WHEN 'Outbound' THEN 'Outgoing'
+                   ELSE line.direction END AS direction,
                status,
                {seconds("ringing")} AS ringing_sec,
-               CASE WHEN status = 'Unanswered' THEN 0 ELSE {two_decimals(seconds("talking") + " / 60")} END AS talking_min,
+               CASE WHEN status = 'Unanswered' THEN 0 ELSE {two_decimals(seconds("talking") + " / 60")} END
+                   AS talking_min,
                details,
                CASE WHEN line.direction IN ('Inbound', 'Incoming') THEN 1 ELSE 0 END AS is_incoming,
                {after}
@@ -82,7 +85,8 @@ CALL_HISTORY_MERGE = cleaned_calls(
 )
 
 FIVE_WAY_CALL_TABLES = f"""
-    WITH calls AS (SELECT row_id, site_id, call_time, direction, status, ringing_sec, talking_min FROM ({CALL_HISTORY_MERGE}))
+    WITH calls AS (SELECT row_id, site_id, call_time, direction, status, ringing_sec, talking_min
+    FROM ({CALL_HISTORY_MERGE}))
     SELECT 'all' AS target_table, * FROM calls
     UNION ALL SELECT lower(status), * FROM calls WHERE status IN ('Answered', 'Unanswered')
     UNION ALL SELECT 'inbound', * FROM calls WHERE direction = 'Incoming'
@@ -119,9 +123,11 @@ CALL_HISTORY_GAPS = f"""
 
 CALL_REPORT_CHANGES = f"""
     WITH lines AS (
-        SELECT site_id, report_date, call_id, call_time, caller, direction, status, ringing, talking FROM ({DATED_LINES})
+        SELECT site_id, report_date, call_id, call_time, caller, direction, status, ringing, talking
+        FROM ({DATED_LINES})
     ), pairs AS (
-        SELECT *, lag(report_date) OVER (PARTITION BY site_id, date_trunc('month', report_date) ORDER BY report_date) AS previous_date
+        SELECT *, lag(report_date) OVER (PARTITION BY site_id, date_trunc('month', report_date) ORDER BY report_date)
+            AS previous_date
         FROM (SELECT DISTINCT site_id, report_date FROM lines) QUALIFY previous_date IS NOT NULL
     ), newer AS (
         SELECT pairs.*, lines.* EXCLUDE (site_id, report_date)

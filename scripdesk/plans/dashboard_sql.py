@@ -18,7 +18,8 @@ DASHBOARD_FEED = f"""
 
 def _top_ten(value: str, name: str, condition: str = "true") -> str:
     return f"""
-        SELECT {name}, count(*) AS visit_count, CAST(row_number() OVER (ORDER BY count(*) DESC, {name}) AS INTEGER) AS rank_no
+        SELECT {name}, count(*) AS visit_count,
+               CAST(row_number() OVER (ORDER BY count(*) DESC, {name}) AS INTEGER) AS rank_no
         FROM (SELECT {value} AS {name} FROM ({DASHBOARD_FEED})) WHERE {name} IS NOT NULL AND {condition}
         GROUP BY {name} QUALIFY rank_no <= 10
     """
@@ -64,13 +65,15 @@ DASHBOARD_REFRESH = " UNION ALL ".join(
 )
 
 _ISSUER_VOLUMES = " UNION ALL ".join(
-    f"""SELECT month_start, '{issuer}' AS issuer, count(*) FILTER ({issuer} > 0) AS visit_count, visit_count / count(*) AS visit_share
+    f"""SELECT month_start, '{issuer}' AS issuer, count(*) FILTER ({issuer} > 0) AS visit_count,
+    visit_count / count(*) AS visit_share
         FROM monthly GROUP BY month_start HAVING visit_count > 0"""
     for issuer in ISSUER_COLUMNS
 )
 ISSUER_ENQUIRY_VOLUMES = f"""
     WITH monthly AS (
-        SELECT CAST(date_trunc('month', visit_ts) AS DATE) AS month_start, * FROM ({DASHBOARD_FEED}) WHERE visit_ts IS NOT NULL
+        SELECT CAST(date_trunc('month', visit_ts) AS DATE) AS month_start, * FROM ({DASHBOARD_FEED})
+        WHERE visit_ts IS NOT NULL
     )
     {_ISSUER_VOLUMES}
 """

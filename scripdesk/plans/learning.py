@@ -30,7 +30,9 @@ def serve_time_prediction(spark: SparkSession, source: Source, *, cutoff: date =
     return predict_serve_times(read_table(spark, source, "visits"), cutoff)
 
 
-def visit_volume_forecast(spark: SparkSession, source: Source, *, cutoff: date = FORECAST_START, days: int = 14) -> DataFrame:
+def visit_volume_forecast(
+    spark: SparkSession, source: Source, *, cutoff: date = FORECAST_START, days: int = 14
+) -> DataFrame:
     """Forecast walk-in arrivals per opening hour for the days from the cutoff on, to plan the roster."""
     return forecast_arrivals(read_table(spark, source, "visits"), cutoff, days)
 

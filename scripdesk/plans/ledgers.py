@@ -41,7 +41,9 @@ def outstanding_dividends(spark: SparkSession, source: Source) -> DataFrame:
     return audits.total_outstanding(match_ledger(ledger, with_match_key(payments)))
 
 
-def dormant_shareholders(spark: SparkSession, source: Source, *, dormant_after: int = audits.DORMANT_AFTER) -> DataFrame:
+def dormant_shareholders(
+    spark: SparkSession, source: Source, *, dormant_after: int = audits.DORMANT_AFTER
+) -> DataFrame:
     """Find the shareholders whose latest dividends remain unclaimed even after the staged payments."""
     payments, ledger = read_tables(spark, source, "payments", "dividend_ledger")
     return audits.find_dormant(with_match_key(payments), ledger, dormant_after)

@@ -14,7 +14,8 @@ _SETTLED_ENTRIES = f"""
 
 CANONICAL_PAYMENT_METHODS = """
     SELECT code, description,
-           (SELECT min(code) FROM payment_methods same WHERE same.description IS NOT DISTINCT FROM own.description) AS canonical_code,
+           (SELECT min(code) FROM payment_methods same WHERE same.description IS NOT DISTINCT FROM own.description)
+               AS canonical_code,
            CAST(row_number() OVER (ORDER BY description NULLS FIRST, code) AS INTEGER) AS list_no
     FROM payment_methods own
 """
@@ -23,7 +24,8 @@ PAID_DIVIDENDS_BY_METHOD = f"""
     SELECT register_id, coalesce(canonical_code, ledger.method_code) AS method_code,
            coalesce(description, CAST(ledger.method_code AS VARCHAR)) AS method_label,
            count(*) AS paid_rows, {_money("sum(amount)")} AS paid_amount
-    FROM dividend_ledger ledger LEFT JOIN ({CANONICAL_PAYMENT_METHODS}) ON code = ledger.method_code AND description IS NOT NULL
+    FROM dividend_ledger ledger LEFT JOIN ({CANONICAL_PAYMENT_METHODS}) ON code = ledger.method_code
+        AND description IS NOT NULL
     WHERE paid = 1 GROUP BY 1, 2, 3
 """
 
@@ -52,7 +54,8 @@ PAYMENT_AMOUNT_VARIANCE = f"""
         SELECT register_id, shareholder_no, dividend_no, count(*) AS ledger_rows, {_money("sum(amount)")} AS owed_amount
         FROM entry WHERE entry_id IN (SELECT entry_id FROM pair) GROUP BY 1, 2, 3
     ), received AS (
-        SELECT register_id, sno AS shareholder_no, number AS dividend_no, count(*) AS payment_rows, {_money("sum(amount)")} AS paid_amount
+        SELECT register_id, sno AS shareholder_no, number AS dividend_no, count(*) AS payment_rows,
+               {_money("sum(amount)")} AS paid_amount
         FROM payment GROUP BY 1, 2, 3
     )
     SELECT *, CAST(paid_amount - owed_amount AS DECIMAL(25, 2)) AS difference
@@ -71,7 +74,8 @@ OUTSTANDING_DIVIDENDS = f"""
 
 DORMANT_SHAREHOLDERS = f"""
     WITH held AS (FROM ({_SETTLED_ENTRIES}) WHERE shareholder_no IS NOT NULL AND dividend_no IS NOT NULL), claimed AS (
-        SELECT register_id, shareholder_no, max(dividend_no) AS last_claimed_no FROM held WHERE is_hit OR NOT is_open GROUP BY ALL
+        SELECT register_id, shareholder_no, max(dividend_no) AS last_claimed_no FROM held WHERE is_hit OR NOT is_open
+        GROUP BY ALL
     )
     SELECT register_id, shareholder_no, last_claimed_no, min(dividend_no) AS first_unclaimed_no,
            count(DISTINCT dividend_no) AS unclaimed_dividends, {_money("sum(amount)")} AS unclaimed_amount
@@ -87,7 +91,8 @@ LINKED_SHAREHOLDER_ACCOUNTS = """
     ), holders AS (
         SELECT DISTINCT holder, register_id, sno FROM paid
     ), links AS (
-        SELECT DISTINCT a.holder AS one, b.holder AS other FROM paid a JOIN paid b USING (bank_account) WHERE bank_account <> ''
+        SELECT DISTINCT a.holder AS one, b.holder AS other FROM paid a JOIN paid b USING (bank_account)
+        WHERE bank_account <> ''
     ), reach(holder, reached) AS (
         SELECT holder, holder FROM holders UNION SELECT holder, other FROM reach JOIN links ON one = reached
     ), grouped AS (

@@ -65,7 +65,8 @@ def call_report_csv_load(spark: SparkSession, source: Source, output: str | None
     """Load every mailed telephone report into ``raw_calls`` as text, keeping each record's place in its file."""
     store = Store(spark, output)
     with store.release() as release:
-        records = _load_exports(release, read_table(spark, source, "mail_messages"), is_mailed_report("file_name"), CALL_REPORT)
+        messages = read_table(spark, source, "mail_messages")
+        records = _load_exports(release, messages, is_mailed_report("file_name"), CALL_REPORT)
         release.replace("raw_calls", records)
     return store.read("raw_calls").select(*ATTACHMENT, "source_row", *CALL_REPORT.required.values())
 
@@ -88,7 +89,8 @@ def ticket_export_merge(spark: SparkSession, source: Source, output: str | None
     store = Store(spark, output)
     with store.release() as release:
         messages = read_table(spark, source, "mail_messages")
-        tickets = exports.current_tickets(_load_exports(release, messages, exports.is_csv_named("tickets_"), TICKET_EXPORT))
+        records = _load_exports(release, messages, exports.is_csv_named("tickets_"), TICKET_EXPORT)
+        tickets = exports.current_tickets(records)
         release.upsert("tickets", newer_than(store.find("tickets"), tickets, TICKET, TICKET_VERSION), TICKET)
     return store.read("tickets").drop(*ATTACHMENT, "source_row")
 

@@ -21,7 +21,8 @@ _ATTACHMENTS = rf"""
     ), named AS (
         SELECT *, CASE
             WHEN regexp_matches(sent_name, '^thismonth_[0-9]{{4}}_') THEN 'call_report_'
-                || (year(received_at) - CAST(sent_name[13:14] || sent_name[11:12] > strftime(received_at, '%m%d') AS INTEGER))
+                || (year(received_at) - CAST(sent_name[13:14] || sent_name[11:12] > strftime(received_at,
+                '%m%d') AS INTEGER))
                 || sent_name[11:14] || '.csv'
             WHEN coalesce(sent_name, '') = '' THEN 'attachment_' || attachment_no || '.dat'
             ELSE 'attachment_' || attachment_no || regexp_extract(sent_name, '(?s)^.+(\.[^.]+)$', 1)
@@ -33,7 +34,8 @@ _ATTACHMENTS = rf"""
 """
 
 _ARCHIVE_COLUMNS = """
-    mailbox_id, folder, file_name, message_seq, attachment_no, octet_length(content) AS size_bytes, sha256(content) AS sha256
+    mailbox_id, folder, file_name, message_seq, attachment_no, octet_length(content) AS size_bytes,
+    sha256(content) AS sha256
 """
 
 
@@ -42,9 +44,11 @@ def _archive(condition: str) -> str:
         SELECT *, count(*) OVER (PARTITION BY mailbox_id, folder, file_name) - 1 AS overwritten FROM (
             SELECT subject, mailbox_id, folder, file_name, message_seq, attachment_no, content FROM ({_ATTACHMENTS})
             UNION ALL
-            SELECT subject, mailbox_id, folder, 'EMAIL_BODY.txt', message_seq, 0, encode(coalesce(body, '')) FROM ({_FILED_MESSAGES})
+            SELECT subject, mailbox_id, folder, 'EMAIL_BODY.txt', message_seq, 0, encode(coalesce(body, ''))
+            FROM ({_FILED_MESSAGES})
         ) WHERE content IS NOT NULL AND {condition}
-        QUALIFY row_number() OVER (PARTITION BY mailbox_id, folder, file_name ORDER BY message_seq DESC, attachment_no DESC) = 1
+        QUALIFY row_number() OVER (PARTITION BY mailbox_id, folder, file_name
+            ORDER BY message_seq DESC, attachment_no DESC) = 1
     """
 
 
@@ -53,11 +57,14 @@ _FIELD = r'(?:"(?:[^"]|"")*"|[^",\r\n][^,\r\n]*|)'
 
 def _csv_records(files: str, columns: dict[str, str]) -> str:
     """The records of the sound CSV files among some attachments, given the column for each required header."""
-    values = ", ".join(f"nullif(fields[list_position(header, '{header}')], '') AS {name}" for header, name in columns.items())
+    values = ", ".join(
+        f"nullif(fields[list_position(header, '{header}')], '') AS {name}" for header, name in columns.items()
+    )
     once_each = " AND ".join(f"len([name FOR name IN records[1] IF name = '{header}']) = 1" for header in columns)
     return rf"""
         WITH texts AS (
-            SELECT mailbox_id, message_seq, attachment_no, regexp_replace(TRY(decode(content)), '^\x{{FEFF}}', '') AS text FROM ({files})
+            SELECT mailbox_id, message_seq, attachment_no,
+                   regexp_replace(TRY(decode(content)), '^\x{{FEFF}}', '') AS text FROM ({files})
         ), parsed AS (
             SELECT * EXCLUDE (text), [
                 [CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END
@@ -113,7 +120,9 @@ _TICKET_HEADERS = {
     "Resolution Span": "span",
 }
 _REPORT_ARCHIVE = _archive("contains(subject, 'Call reports are ready')")
-_DUE_REPORTS = f"FROM ({_REPORT_ARCHIVE}) WHERE folder = 'Call reports are ready' AND file_name = 'call_report_20252602.csv'"
+_DUE_REPORTS = f"""
+    FROM ({_REPORT_ARCHIVE}) WHERE folder = 'Call reports are ready' AND file_name = 'call_report_20252602.csv'
+"""
 _MAILED_REPORTS = f"FROM ({_ATTACHMENTS}) WHERE regexp_matches(sent_name, '^thismonth_[0-9]{{4}}_')"
 
 ATTACHMENT_NAMING = f"SELECT message_seq, attachment_no, mailbox_id, folder, file_name FROM ({_ATTACHMENTS})"
@@ -128,7 +137,8 @@ CALL_REPORT_CSV_LOAD = f"SELECT * EXCLUDE (mailbox_id) FROM ({_csv_records(_MAIL
 
 QUEUE_SUMMARY_LOAD = f"""
     SELECT message_seq, attachment_no, source_row, queue_name, extension, {_count("received")} AS received_calls,
-           {_count("unanswered")} AS unanswered_calls, {_count("serviced")} AS extension_calls, {seconds("talk_time")} AS talk_sec
+           {_count("unanswered")} AS unanswered_calls, {_count("serviced")} AS extension_calls,
+           {seconds("talk_time")} AS talk_sec
     FROM ({_csv_records(_csv_attachments("queue_summary_"), _QUEUE_HEADERS)}) WHERE queue_name IS DISTINCT FROM 'Totals'
 """
 
@@ -137,6 +147,7 @@ TICKET_EXPORT_MERGE = f"""
            {timestamp("updated")} AS updated_at, {seconds("span")} AS resolution_sec
     FROM ({_csv_records(_csv_attachments("tickets_"), _TICKET_HEADERS)}) WHERE ticket_id IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY mailbox_id, ticket_id ORDER BY updated_at DESC NULLS LAST, message_seq DESC, attachment_no DESC, source_row DESC
+        PARTITION BY mailbox_id, ticket_id
+        ORDER BY updated_at DESC NULLS LAST, message_seq DESC, attachment_no DESC, source_row DESC
     ) = 1
 """

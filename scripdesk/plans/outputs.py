@@ -15,7 +15,7 @@ from scripdesk.operators.dividends.matching import PaymentColumns
 from scripdesk.operators.dividends.updates import UpdatePolicy, apply_payments, count_updates
 from scripdesk.operators.intake import mail
 from scripdesk.operators.intake.exports import CALL_REPORT
-from scripdesk.operators.shaping import union_labelled
+from scripdesk.operators.shaping import union_all, union_labelled
 from scripdesk.operators.telephony.cleaning import THREE_TABLES, CallRules, clean_calls, split_calls
 from scripdesk.operators.walkins.scorecard import order_by_score
 from scripdesk.sources.csv_files import csv_records, decode_csv
@@ -77,13 +77,12 @@ def write_report_calls(release: Release, files: DataFrame, senders: DataFrame, d
 def write_preview(release: Release, payments: DataFrame, ledger: DataFrame, columns: PaymentColumns) -> DataFrame:
     """Export each register's ``preview_report`` in the sections Matched, Unmatched and All, and return its rows.
 
-    ``payment_matches`` keeps the same facts compactly: each payment once, with its number of ledger rows. It is
-    gathered by register, so that the much longer report needs no shuffle of its own.
+    ``payment_matches`` keeps the same facts compactly: each payment once, with its number of ledger rows.
     """
     matched = matching.match_payments(matching.with_match_key(payments, columns), ledger)
-    release.replace("payment_matches", matched.select(*payments.columns, "ledger_rows").hint("rebalance", "register_id"))
+    release.replace("payment_matches", matched.select(*payments.columns, "ledger_rows"))
     preview = matching.preview_rows(release.read("payment_matches"))
-    sections = preview.withColumn("section", F.expr("explode(array(match_status, 'All'))"))
+    sections = union_all(preview.withColumn("section", section) for section in (F.col("match_status"), F.lit("All")))
     release.replace("preview_report", sections, ["register_id", "section"], "csv")
     return preview
 
@@ -101,7 +100,8 @@ def write_ledger_update(
     Each written row records whether this run ``requested`` its ledger and how many ``payment_rows`` matched it.
     Everything that follows is worked out from those marks, so the ledger is joined only once.
     """
-    updated = apply_payments(matching.match_ledger(ledger, matching.with_match_key(payments, columns)), registers, policy)
+    matched = matching.match_ledger(ledger, matching.with_match_key(payments, columns))
+    updated = apply_payments(matched, registers, policy)
     release.replace("dividend_ledger", updated.select(*ledger.columns, "requested", "payment_rows"))
     release.replace("dividend_outcomes", matching.route_numbers(payments, ledger, columns))
     release.report_errors("failed_dividends", release.read("dividend_outcomes").where("outcome <> 'applied'"))
@@ -110,13 +110,17 @@ def write_ledger_update(
     return written
 
 
-def write_flagged_payments(release: Release, payments: DataFrame, written_ledger: DataFrame, columns: PaymentColumns) -> DataFrame:
+def write_flagged_payments(
+    release: Release, payments: DataFrame, written_ledger: DataFrame, columns: PaymentColumns
+) -> DataFrame:
     """Replace ``payments`` with the payments flagged by a ledger update, and return the ones left over."""
-    matched = matching.count_partners(matching.with_match_key(payments, columns), written_ledger.where("payment_rows > 0"))
+    keyed = matching.with_match_key(payments, columns)
+    matched = matching.count_partners(keyed, written_ledger.where("payment_rows > 0"))
     release.replace("payments", matching.flag_matched(matched).select(*payments.columns))
     return matching.leftovers(release.read("payments"))
 
 
 def export_leftovers(release: Release, leftovers: DataFrame) -> None:
     """Replace ``leftover_reports``: one per register and ``method_label``. The exact label stays in a column."""
-    release.export("leftover_reports", leftovers.withColumn("method", label_folder("method_label")), ["register_id", "method"])
+    filed = leftovers.withColumn("method", label_folder("method_label"))
+    release.export("leftover_reports", filed, ["register_id", "method"])

@@ -28,7 +28,8 @@ def reconciliation_preview(spark: SparkSession, source: Source, output: str | No
     """
     payments, ledger = _payments_and_ledger(spark, source)
     with Store(spark, output).release() as release:
-        release.report_errors("missing_ledgers", matching.route_numbers(payments, ledger).where("outcome = 'missing_ledger'"))
+        outcomes = matching.route_numbers(payments, ledger)
+        release.report_errors("missing_ledgers", outcomes.where("outcome = 'missing_ledger'"))
         return write_preview(release, payments, ledger, PaymentColumns())
 
 
@@ -40,11 +41,13 @@ def dividend_reconciliation(
     The new ledger, which is returned, and the flagged payments are published together or not at all. Invalid
     dividend numbers and missing ledgers are reported and don't stop the run.
     """
-    payments, ledger, registers, methods = read_tables(spark, source, "payments", "dividend_ledger", "registers", "payment_methods")
+    payments, ledger = _payments_and_ledger(spark, source)
+    registers, methods = read_tables(spark, source, "registers", "payment_methods")
     with Store(spark, output).release() as release:
         updated = write_ledger_update(release, payments, ledger, registers, policy, PaymentColumns())
         leftovers = write_flagged_payments(release, payments, updated, PaymentColumns())
-        export_leftovers(release, describe_method(leftovers.withColumn("method_code", F.lit(policy.method_code)), methods))
+        coded = leftovers.withColumn("method_code", F.lit(policy.method_code))
+        export_leftovers(release, describe_method(coded, methods))
     return updated.select(*ledger.columns)
 
 
@@ -74,7 +77,8 @@ def batch_by_batch_reconciliation(spark: SparkSession, source: Source, output: s
 
     The final ledger and the flagged payments are published together. Payments of unlisted batches are ignored.
     """
-    payments, listed, ledger, registers = read_tables(spark, source, "payments", "payment_batches", "dividend_ledger", "registers")
+    payments, ledger = _payments_and_ledger(spark, source)
+    listed, registers = read_tables(spark, source, "payment_batches", "registers")
     keyed = with_match_key(payments)
     store = Store(spark, output)
     with store.release() as release:
@@ -97,12 +101,12 @@ def payment_match_flags(spark: SparkSession, source: Source, output: str | None
 
 def leftover_payments_export(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Export the payments still unflagged after their own batch's run, in one report per register and method."""
-    payments, listed, ledger, registers, methods = read_tables(
-        spark, source, "payments", "payment_batches", "dividend_ledger", "registers", "payment_methods"
-    )
+    payments, ledger = _payments_and_ledger(spark, source)
+    listed, registers, methods = read_tables(spark, source, "payment_batches", "registers", "payment_methods")
     keyed = with_match_key(payments)
     leftovers = matching.leftovers(batches.flag_batch_payments(keyed, batches.match_batches(keyed, listed, ledger)))
-    described = lookup(describe_method(lookup(leftovers, listed, ["batch_id"], "inner"), methods), registers, ["register_id"])
+    labelled = describe_method(lookup(leftovers, listed, ["batch_id"], "inner"), methods)
+    described = lookup(labelled, registers, ["register_id"])
     columns = ["register_name", "method_label", *(name for name in payments.columns if name != "matched_flag")]
     store = Store(spark, output)
     with store.release() as release:

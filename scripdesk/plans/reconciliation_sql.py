@@ -17,7 +17,8 @@ def _matching(run: str) -> str:
         entry AS MATERIALIZED (SELECT *, row_number() OVER () AS entry_id FROM dividend_ledger),
         pair AS MATERIALIZED (
             SELECT payment_id, entry_id FROM payment JOIN entry
-              ON entry.register_id = payment.register_id AND entry.shareholder_no = payment.sno AND entry.dividend_no = payment.number
+              ON entry.register_id = payment.register_id AND entry.shareholder_no = payment.sno
+                  AND entry.dividend_no = payment.number
             WHERE EXISTS (FROM payment other WHERE {same_run} AND other.number = entry.ledger_no)
         )
     """
@@ -28,7 +29,8 @@ _BATCH_MATCHING = _matching("register_id, batch_id")
 
 _UPDATED_ENTRIES = f"""
     WITH {MATCHING}, hit AS (
-        SELECT entry_id, true AS is_hit, max(pay_date) AS pay_date FROM pair JOIN payment USING (payment_id) GROUP BY entry_id
+        SELECT entry_id, true AS is_hit, max(pay_date) AS pay_date FROM pair JOIN payment USING (payment_id)
+        GROUP BY entry_id
     )
     SELECT entry.*, is_hit,
            CASE WHEN is_hit THEN pay_date ELSE payment_date END AS new_payment_date,
@@ -44,7 +46,8 @@ RECONCILIATION_PREVIEW = f"""
 """
 
 DIVIDEND_RECONCILIATION = f"""
-    SELECT {_LEDGER_KEY_COLUMNS}, amount, new_payment_date AS payment_date, new_method_code AS method_code, new_paid AS paid
+    SELECT {_LEDGER_KEY_COLUMNS}, amount, new_payment_date AS payment_date, new_method_code AS method_code,
+           new_paid AS paid
     FROM ({_UPDATED_ENTRIES})
 """
 
@@ -83,7 +86,8 @@ BATCH_BY_BATCH_RECONCILIATION = f"""
 PAYMENT_MATCH_FLAGS = f"""
     WITH {MATCHING}
     SELECT * EXCLUDE (number, payment_id)
-             REPLACE (CASE WHEN payment_id IN (SELECT payment_id FROM pair) THEN 1 ELSE matched_flag END AS matched_flag)
+             REPLACE (CASE WHEN payment_id IN (SELECT payment_id FROM pair) THEN 1 ELSE matched_flag END
+                 AS matched_flag)
     FROM payment
 """
 
@@ -120,12 +124,13 @@ DIVIDEND_NUMBER_VALIDATION = rf"""
     FROM ({NUMBERED_PAYMENTS}) GROUP BY ALL
 """
 
-_HAS_LEDGER = "EXISTS (FROM dividend_ledger l WHERE l.register_id = payment.register_id AND l.ledger_no = payment.number)"
+_HAS_LEDGER = "EXISTS (FROM dividend_ledger l WHERE l.register_id = payment.register_id AND l.ledger_no = number)"
 
 DIVIDEND_UPDATE_OUTCOMES = f"""
     SELECT *, count(*) AS payment_rows FROM (
         SELECT register_id, coalesce(CAST(number AS VARCHAR), divno) AS requested,
-               CASE WHEN number IS NULL THEN 'invalid_number' WHEN {_HAS_LEDGER} THEN 'applied' ELSE 'missing_ledger' END AS outcome,
+               CASE WHEN number IS NULL THEN 'invalid_number' WHEN {_HAS_LEDGER} THEN 'applied'
+                   ELSE 'missing_ledger' END AS outcome,
                CASE WHEN number = 1 THEN 'Dividend' ELSE 'Dividend' || number END AS ledger_name
         FROM ({NUMBERED_PAYMENTS}) payment WHERE divno IS NOT NULL
     ) GROUP BY ALL
@@ -156,7 +161,8 @@ UNMATCHED_PAYMENT_REASONS = f"""
            CASE WHEN divno IS NULL THEN 'no_dividend_no'
                 WHEN number IS NULL THEN 'invalid_number'
                 WHEN sno IS NULL THEN 'no_shareholder_no'
-                WHEN EXISTS (FROM entry WHERE entry.register_id = payment.register_id AND shareholder_no = sno AND dividend_no = number)
+                WHEN EXISTS (FROM entry
+                WHERE entry.register_id = payment.register_id AND shareholder_no = sno AND dividend_no = number)
                     THEN 'in_unrequested_ledger'
                 WHEN NOT {_HAS_LEDGER} THEN 'missing_ledger'
                 ELSE 'not_in_ledger' END AS reason
@@ -167,9 +173,11 @@ LEFTOVER_MATCH_SUGGESTIONS = f"""
     WITH {MATCHING}, candidates AS (
         SELECT DISTINCT payment.register_id, sno, dividend_no, payment.amount, shareholder_no AS suggested_no,
                CAST(sno AS VARCHAR) AS typed, CAST(shareholder_no AS VARCHAR) AS meant
-        FROM payment JOIN entry ON entry.register_id = payment.register_id AND dividend_no = number AND entry.amount = payment.amount
+        FROM payment JOIN entry ON entry.register_id = payment.register_id AND dividend_no = number
+            AND entry.amount = payment.amount
         WHERE payment_id NOT IN (SELECT payment_id FROM pair) AND paid IS DISTINCT FROM 1
     )
-    SELECT * EXCLUDE (typed, meant), count(*) OVER (PARTITION BY register_id, sno, dividend_no, amount) AS suggestion_count
+    SELECT * EXCLUDE (typed, meant),
+           count(*) OVER (PARTITION BY register_id, sno, dividend_no, amount) AS suggestion_count
     FROM candidates WHERE length(typed) = length(meant) AND levenshtein(typed, meant) = 1
 """

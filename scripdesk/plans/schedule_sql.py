@@ -6,10 +6,12 @@ from scripdesk.plans.scorecards_sql import PERIOD_SCORECARDS
 SCHEDULED_REFRESH = f"""
     WITH calls AS ({MAIL_TO_CALL_TABLES}), published AS (
         SELECT 'scorecard_' || period_label AS name, resolved_cases AS control FROM ({PERIOD_SCORECARDS})
-        UNION ALL SELECT 'calls_' || lower(direction), ringing_sec FROM calls WHERE direction IN ('Incoming', 'Outgoing')
+        UNION ALL SELECT 'calls_' || lower(direction), ringing_sec FROM calls
+        WHERE direction IN ('Incoming', 'Outgoing')
         UNION ALL SELECT 'calls_all', ringing_sec FROM calls
     ), expected AS (
-        SELECT unnest(['scorecard_1_weeks', 'scorecard_4_weeks', 'scorecard_all_', 'scorecard_yesterday', 'scorecard_YTD',
+        SELECT unnest(['scorecard_1_weeks', 'scorecard_4_weeks', 'scorecard_all_', 'scorecard_yesterday',
+               'scorecard_YTD',
                        'calls_incoming', 'calls_outgoing', 'calls_all']) AS table_name
     )
     SELECT table_name, count(name) AS row_count, CAST(coalesce(sum(control), 0) AS BIGINT) AS control_total

@@ -92,4 +92,5 @@ def visit_quality_audit(spark: SparkSession, source: Source) -> DataFrame:
 def _visits_and_roster(spark: SparkSession, source: Source, names: Sequence[str] | None = None) -> list[DataFrame]:
     if names is None:
         return read_tables(spark, source, "visits", "agent_roster")
-    return [*read_tables(spark, source, "visits"), spark.createDataFrame([(name,) for name in names], "username STRING")]
+    roster = spark.createDataFrame([(name,) for name in names], "username STRING")
+    return [*read_tables(spark, source, "visits"), roster]

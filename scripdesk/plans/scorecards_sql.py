@@ -3,7 +3,8 @@
 from scripdesk.plans.common_sql import ROSTER_VISITS, timestamp, two_decimals, valid
 
 _COUNTED = f"""
-    SELECT *, {timestamp("visit_ts")} AS arrived_at FROM {ROSTER_VISITS} WHERE {valid("wait_min")} AND {valid("serve_min")}
+    SELECT *, {timestamp("visit_ts")} AS arrived_at FROM {ROSTER_VISITS}
+    WHERE {valid("wait_min")} AND {valid("serve_min")}
 """
 
 
@@ -22,13 +23,17 @@ def _scaled(metric: str, invert: bool) -> str:
 def _scorecards(labelled_visits: str, label: str) -> str:
     return f"""
         WITH metrics AS (
-            SELECT {label}, username, {_mean("wait_min")} AS wait, {_mean("serve_min")} AS serve, count(user_id) AS cases
+            SELECT {label}, username, {_mean("wait_min")} AS wait, {_mean("serve_min")} AS serve,
+                   count(user_id) AS cases
             FROM ({labelled_visits}) GROUP BY {label}, username
         ), scores AS (
-            SELECT *, (0.2 * {_scaled("wait", True)} + 0.3 * {_scaled("serve", True)} + 0.5 * {_scaled("cases", False)}) * 100 AS score
+            SELECT *, 100 * (
+                0.2 * {_scaled("wait", True)} + 0.3 * {_scaled("serve", True)} + 0.5 * {_scaled("cases", False)}
+            ) AS score
             FROM metrics WINDOW peers AS (PARTITION BY {label})
         )
-        SELECT {label}, username, {two_decimals("wait")} AS avg_waiting_time, {two_decimals("serve")} AS avg_serving_time,
+        SELECT {label}, username, {two_decimals("wait")} AS avg_waiting_time,
+               {two_decimals("serve")} AS avg_serving_time,
                cases AS resolved_cases, {two_decimals("score")} AS score_pct
         FROM scores
     """
@@ -46,7 +51,8 @@ _PERIOD_VISITS = " UNION ALL ".join(
 )
 _ROLLING_VISITS = f"""
     SELECT * FROM (
-        SELECT CAST(arrived_at AS DATE) + CAST(unnest(range(1, 29)) AS INTEGER) AS as_of_date, username, user_id, wait_min, serve_min
+        SELECT CAST(arrived_at AS DATE) + CAST(unnest(range(1, 29)) AS INTEGER) AS as_of_date, username, user_id,
+               wait_min, serve_min
         FROM ({_COUNTED})
     ) WHERE as_of_date BETWEEN DATE '2024-11-01' AND DATE '2025-02-27'
 """

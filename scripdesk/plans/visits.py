@@ -23,7 +23,9 @@ def visit_extract_expansion(spark: SparkSession, source: Source) -> DataFrame:
     return expand_table_column(extracts, "visit_rows", "element_no")
 
 
-def visit_search(spark: SparkSession, source: Source, *, column: str = "details", term: str = "Cheque|Bank.*Mandate") -> DataFrame:
+def visit_search(
+    spark: SparkSession, source: Source, *, column: str = "details", term: str = "Cheque|Bank.*Mandate"
+) -> DataFrame:
     """Search a text column of all visits for a regular expression, ignoring case."""
     found = search_rows(read_table(spark, source, "visits"), column, term)
     return found.select("queue_no", "visit_ts", "username", "visitor_name", "details")

@@ -4,13 +4,15 @@ from scripdesk.plans.calls_sql import CALL_HISTORY_MERGE
 from scripdesk.plans.common_sql import clock, tidy, timestamp, valid
 
 TICKETS = f"""
-    SELECT DISTINCT ON (queue_no) *, {timestamp("visit_ts")} AS arrived_at, {tidy("visitor_name")} AS visitor FROM visits
+    SELECT DISTINCT ON (queue_no) *, {timestamp("visit_ts")} AS arrived_at, {tidy("visitor_name")} AS visitor
+    FROM visits
 """
 _NAMED_TICKETS = f"FROM ({TICKETS}) WHERE visitor NOT IN ('', 'no name given')"
 
 VISIT_EXTRACT_EXPANSION = """
     WITH places AS (
-        SELECT *, unnest(CASE WHEN len(visit_rows) > 0 THEN generate_series(1, len(visit_rows)) ELSE [NULL] END) AS place
+        SELECT *, unnest(CASE WHEN len(visit_rows) > 0 THEN generate_series(1, len(visit_rows)) ELSE [NULL] END)
+            AS place
         FROM visit_extracts
     )
     SELECT extract_id, CAST(place AS INTEGER) AS element_no, unnest(visit_rows[place]) FROM places
@@ -28,7 +30,8 @@ LONGEST_WAITS_PAGE = """
 
 PEAK_QUEUE_LENGTH = f"""
     WITH waits AS (
-        SELECT queue_no, CAST(daily_date AS DATE) AS visit_date, {clock("enter_time")} AS entered, {clock("callout_time")} AS called
+        SELECT queue_no, CAST(daily_date AS DATE) AS visit_date, {clock("enter_time")} AS entered,
+               {clock("callout_time")} AS called
         FROM ({TICKETS}) WHERE called > entered
     ), lengths AS (
         SELECT own.visit_date, own.queue_no, own.entered, count(*) AS waiting
@@ -66,7 +69,8 @@ REPEAT_VISIT_RATE = f"""
         ) AS came_back
         FROM used own WHERE username IN (SELECT username FROM agent_roster)
     )
-    SELECT username, count(*) AS visit_count, count(*) FILTER (came_back) AS followed_up, followed_up / visit_count AS repeat_rate
+    SELECT username, count(*) AS visit_count, count(*) FILTER (came_back) AS followed_up,
+           followed_up / visit_count AS repeat_rate
     FROM marked GROUP BY username
 """
 
@@ -76,7 +80,8 @@ CONTACT_LOAD_BY_HOUR = f"""
                avg(wait_min) FILTER ({valid("wait_min")}) AS avg_wait_min
         FROM ({TICKETS}) WHERE arrived_at IS NOT NULL GROUP BY ALL
     ), calls AS (
-        SELECT date_trunc('hour', call_time) AS hour_start, count(*) AS incoming, count(*) FILTER (status = 'Unanswered') AS missed
+        SELECT date_trunc('hour', call_time) AS hour_start, count(*) AS incoming,
+               count(*) FILTER (status = 'Unanswered') AS missed
         FROM ({CALL_HISTORY_MERGE}) WHERE direction = 'Incoming' GROUP BY ALL
     )
     SELECT hour_start, coalesce(arrivals, 0) AS visit_count, coalesce(incoming, 0) AS incoming_calls,

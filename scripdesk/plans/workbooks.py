@@ -1,4 +1,7 @@
-"""Jobs that load spreadsheets, and reconcile the payments listed in them."""
+"""Jobs that load spreadsheets, and reconcile the payments listed in them.
+
+A workbook that cannot be loaded is listed with a reason in ``rejected_workbooks`` and doesn't stop the others.
+"""
 
 from __future__ import annotations
 
@@ -6,14 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scripdesk.defaults import METHOD_CODE, PAYMENT_SHEET
-from scripdesk.functions.columns import named
-from scripdesk.operators.dividends.batches import FILED_KEY
-from scripdesk.operators.dividends.matching import HAS_KEY, KEY, PaymentColumns, with_match_key
+from scripdesk.operators.dividends.batches import match_last_workbook
+from scripdesk.operators.dividends.matching import PaymentColumns, with_match_key
 from scripdesk.operators.dividends.updates import DATE_AND_METHOD, UpdatePolicy, apply_payments, count_updates
-from scripdesk.operators.intake import workbooks
-from scripdesk.operators.intake.workbooks import OlderHeaders
-from scripdesk.operators.joins import lookup
-from scripdesk.operators.ordering import latest_per_key
+from scripdesk.operators.intake import payment_sheets, sheets
+from scripdesk.operators.intake.payment_sheets import OlderHeaders, check_payment_sheets
 from scripdesk.plans.outputs import write_flagged_payments, write_ledger_update, write_preview
 from scripdesk.sources.store import Release, Store
 from scripdesk.sources.tables import Source, read_table, read_tables
@@ -23,13 +23,16 @@ RAW_COLUMN = ("workbook_id", "column_no", "column_name")
 STAGED_COLUMNS = PaymentColumns(dividend="dividend_no")
 
 
-def workbook_import(spark: SparkSession, source: Source, output: str | None = None, *, sheet: str | None = None) -> DataFrame:
+def workbook_import(
+    spark: SparkSession, source: Source, output: str | None = None, *, sheet: str | None = None
+) -> DataFrame:
     """Load the first or a named sheet of every workbook into ``workbook_cells``, with normalised column names."""
+    pieces = decode_sheets(read_table(spark, source, "workbooks"), sheet)
     store = Store(spark, output)
     with store.release() as release:
-        checked = release.cache(workbooks.check_sheets(decode_sheets(read_table(spark, source, "workbooks"), sheet)))
-        release.replace("workbook_cells", workbooks.named_cells(checked))
-        release.report_errors("rejected_workbooks", workbooks.rejected_workbooks(checked))
+        checked = release.cache(sheets.check_sheets(pieces))
+        release.replace("workbook_cells", sheets.named_cells(checked))
+        release.report_errors("rejected_workbooks", sheets.rejected_workbooks(checked))
     return store.read("workbook_cells").drop("is_date")
 
 
@@ -40,14 +43,15 @@ def workbook_table_load(
     *,
     sheet: str | None = None,
     table: str = "workbook_rows",
-    max_columns: int = workbooks.MAX_COLUMNS,
+    max_columns: int = sheets.MAX_COLUMNS,
 ) -> DataFrame:
     """Load the workbooks into one ordinary table with normalised, typed columns, ready to be copied to a database."""
+    pieces = decode_sheets(read_table(spark, source, "workbooks"), sheet)
     store = Store(spark, output)
     with store.release() as release:
-        checked = release.cache(workbooks.check_sheets(decode_sheets(read_table(spark, source, "workbooks"), sheet)))
-        release.replace(table, workbooks.as_table(checked, max_columns))
-        release.report_errors("rejected_workbooks", workbooks.rejected_workbooks(checked))
+        checked = release.cache(sheets.check_sheets(pieces))
+        release.replace(table, sheets.as_table(checked, max_columns))
+        release.report_errors("rejected_workbooks", sheets.rejected_workbooks(checked))
     return store.read(table)
 
 
@@ -58,17 +62,18 @@ def workbook_import_raw_headers(
     store = Store(spark, output)
     with store.release() as release:
         pieces = release.cache(decode_sheets(read_table(spark, source, "workbooks"), sheet))
-        cells = workbooks.raw_cells(pieces)
-        release.replace("workbook_columns", workbooks.infer_column_types(cells, RAW_COLUMN))
+        cells = sheets.raw_cells(pieces)
+        release.replace("workbook_columns", sheets.infer_column_types(cells, RAW_COLUMN))
         release.replace("workbook_values", cells.where("row_no > 1"))
-        release.report_errors("rejected_workbooks", workbooks.unreadable_workbooks(pieces))
+        release.report_errors("rejected_workbooks", sheets.unreadable_workbooks(pieces))
     return store.read("workbook_columns")
 
 
 def workbook_validation(spark: SparkSession, source: Source, *, sheet: str = PAYMENT_SHEET) -> DataFrame:
     """Check every payment workbook before loading and say whether it can be staged."""
-    checked = workbooks.check_payment_sheets(decode_sheets(read_table(spark, source, "workbooks"), sheet, or_first=True))
-    return workbooks.verdicts(checked).select("workbook_id", "verdict", "sheet_name", "data_rows", "missing_columns")
+    pieces = decode_sheets(read_table(spark, source, "workbooks"), sheet, or_first=True)
+    verdicts = sheets.verdicts(check_payment_sheets(pieces))
+    return verdicts.select("workbook_id", "verdict", "sheet_name", "data_rows", "missing_columns")
 
 
 def payment_workbook_staging(
@@ -96,7 +101,8 @@ def workbook_to_reconciliation(
         payments = _stage(release, files, sheet)
         write_preview(release, payments, ledger, STAGED_COLUMNS)
         updated = write_ledger_update(release, payments, ledger, registers, policy, STAGED_COLUMNS)
-        release.export("leftover_reports", write_flagged_payments(release, payments, updated, STAGED_COLUMNS), ["register_id"])
+        leftovers = write_flagged_payments(release, payments, updated, STAGED_COLUMNS)
+        release.export("leftover_reports", leftovers, ["register_id"])
     return updated.where("payment_rows > 0").select(*ledger.columns, "payment_rows")
 
 
@@ -118,21 +124,20 @@ def workbook_import_and_apply(
     policy = UpdatePolicy(method_code, DATE_AND_METHOD, spare_registers=False)
     with Store(spark, output).release() as release:
         pieces = release.cache(decode_sheets(files))
-        release.replace("staged_payments", workbooks.stage_older_payments(pieces, headers))
-        release.report_errors("rejected_workbooks", workbooks.unreadable_workbooks(pieces))
+        release.replace("staged_payments", payment_sheets.stage_older_payments(pieces, headers))
+        release.report_errors("rejected_workbooks", sheets.unreadable_workbooks(pieces))
 
-        keyed = with_match_key(release.read("staged_payments"), STAGED_COLUMNS).where(HAS_KEY).drop("sno", "row_no")
-        deciding = latest_per_key(keyed, KEY, ["received_at", "workbook_id", "pay_date"], *named(payment_rows="count(*)"))
-        matched = lookup(ledger, deciding.withColumn("ledger_no", F.lit(ledger_no)), FILED_KEY)
-        release.replace("dividend_ledger", apply_payments(matched, None, policy).select(*ledger.columns, "workbook_id", "payment_rows"))
+        keyed = with_match_key(release.read("staged_payments"), STAGED_COLUMNS)
+        updated = apply_payments(match_last_workbook(ledger, keyed, ledger_no), None, policy)
+        release.replace("dividend_ledger", updated.select(*ledger.columns, "workbook_id", "payment_rows"))
 
-        updated = release.read("dividend_ledger").where(F.col("ledger_no") == ledger_no)
-        release.replace("update_counts", count_updates(updated))
-    return updated.drop("payment_rows")
+        written = release.read("dividend_ledger").where(F.col("ledger_no") == ledger_no)
+        release.replace("update_counts", count_updates(written))
+    return written.drop("payment_rows")
 
 
 def _stage(release: Release, files: DataFrame, sheet: str) -> DataFrame:
-    checked = release.cache(workbooks.check_payment_sheets(decode_sheets(files, sheet, or_first=True)))
-    release.replace("staged_payments", workbooks.stage_payments(checked))
-    release.report_errors("rejected_workbooks", workbooks.rejected_workbooks(checked))
+    checked = release.cache(check_payment_sheets(decode_sheets(files, sheet, or_first=True)))
+    release.replace("staged_payments", payment_sheets.stage_payments(checked))
+    release.report_errors("rejected_workbooks", sheets.rejected_workbooks(checked))
     return release.read("staged_payments")

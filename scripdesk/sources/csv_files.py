@@ -31,12 +31,12 @@ class CsvLayout:
 
 def decode_csv(files: DataFrame, layout: CsvLayout) -> DataFrame:
     """Cut files into pieces of records. ``reason`` says why a file is rejected, and is null for a sound one."""
-    header = F.col("header")
     required = F.lit(list(layout.required))
+    found = F.filter("header", lambda name: F.array_contains(required, name))
     reason = F.coalesce(
         "reason",
-        F.when(F.size(F.array_except(required, header)) > 0, "missing_header"),
-        F.when(F.size(F.filter(header, lambda name: F.array_contains(required, name))) > F.size(required), "repeated_header"),
+        F.when(F.size(F.array_except(required, "header")) > 0, "missing_header"),
+        F.when(F.size(found) > len(layout.required), "repeated_header"),
     )
     return decode_files(files, _pieces, PIECE_SCHEMA).withColumn("reason", reason)
 

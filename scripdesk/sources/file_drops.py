@@ -17,6 +17,6 @@ def read_dropped_files(spark: SparkSession, folder: str, sender: str, pattern: s
 
 
 def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The XLSX files in ``register_id=<n>`` subfolders as a ``workbooks`` table, with ids that are stable across runs."""
+    """The XLSX files in ``register_id=<n>`` subfolders as a ``workbooks`` table. A file's id never changes."""
     files = read_dropped_files(spark, folder, "register_id", "*.[xX][lL][sS][xX]")
     return files.selectExpr("shiftrightunsigned(xxhash64(register_id, file_name), 1) AS workbook_id", "*")

@@ -18,7 +18,7 @@ import logging
 import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, as_completed
 from contextlib import contextmanager
 from contextvars import copy_context
 from dataclasses import asdict, dataclass
@@ -31,6 +31,7 @@ from pyspark.sql.types import StructType
 from scripdesk.functions.columns import named
 from scripdesk.operators.joins import lookup
 from scripdesk.scratch import NO_SUCCESS_FILE, scratch_folder
+from scripdesk.session import temporary_settings
 from scripdesk.sources.folders import Folder
 
 log = logging.getLogger(__name__)
@@ -47,6 +48,9 @@ FORMAT_OPTIONS = {
     },
 }
 
+# Lets Spark size the partitions of cached rows by their bytes, as it does for other queries.
+ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 RELEASE_FOLDER = r"[0-9]{9}-[0-9a-f]{8}"
 PARALLEL_WRITES = 4
 LOGGED_ERRORS = 20
@@ -220,7 +224,8 @@ class Release:
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep rows that several writes need until the release ends. Lost blocks are recomputed."""
-        self._cached.append(rows.persist())
+        with temporary_settings(rows.sparkSession, ADAPTIVE_CACHE):
+            self._cached.append(rows.persist())
         return rows
 
     def read(self, name: str) -> DataFrame:
@@ -231,12 +236,14 @@ class Release:
 
     def wait(self) -> None:
         """Wait for every write started so far, and raise the first failure."""
-        for write in self._writes.values():
+        for write in as_completed(self._writes.values()):
             write.result()
 
     def close(self) -> None:
-        """Give up the writes that have not started, and free the cached rows."""
-        self._pool.shutdown(cancel_futures=True)
+        """Stop the writes that a failure has made pointless, and free the cached rows."""
+        self._pool.shutdown(wait=False, cancel_futures=True)
+        self._store.spark.sparkContext.cancelJobsWithTag(self._folder)
+        self._pool.shutdown()
         for rows in reversed(self._cached):
             rows.unpersist()
 
@@ -245,6 +252,7 @@ class Release:
             raise ValueError(f"A release can write {min(twice)} only once.")
 
         def write_and_log() -> None:
+            self._store.spark.sparkContext.addJobTag(self._folder)
             write()
             for name in entries:
                 log.info("Wrote %s", name)

@@ -56,8 +56,10 @@ def conform(rows: DataFrame, schema: StructType, *, keep_unknown: bool = False)
     absent = missing_columns(rows, schema)
     if required := [name for name in absent if name not in OPTIONAL_COLUMNS]:
         raise ValueError(f"The table lacks the columns {', '.join(required)}.")
-    values = {name: "NULL" if name in absent else name for name in schema.names}
-    declared = [f"CAST({values[column.name]} AS {column.dataType.simpleString()}) AS {column.name}" for column in schema]
+    declared = [
+        f"CAST({'NULL' if column.name in absent else column.name} AS {column.dataType.simpleString()}) AS {column.name}"
+        for column in schema
+    ]
     unknown = _unknown_fields(rows, schema).names if keep_unknown else []
     return rows.selectExpr(*declared, *("`" + name.replace("`", "``") + "`" for name in unknown))
 

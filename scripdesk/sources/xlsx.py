@@ -6,15 +6,17 @@ import io
 import itertools
 import math
 import posixpath
-import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from lzma import LZMAError
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
+from zipfile import BadZipFile, ZipFile
 
 from pyspark.sql import DataFrame
 
+from scripdesk.functions.cells import DAY_ZERO
 from scripdesk.sources.decoding import decode_files
 
 CELL = "STRUCT<text: STRING, number: DOUBLE, bool: BOOLEAN, is_date: BOOLEAN>"
@@ -24,12 +26,17 @@ PIECE_SCHEMA = (
 )
 ROWS_PER_PIECE = 1000
 
+# A sheet is read through once before any piece is made. A longer one than this is then read again, not held.
+MAX_HELD_ROWS = 50_000
+
 # The built-in number formats that show a date or a time.
 DATE_FORMATS = range(14, 23)
-DAY_ZERO = datetime(1899, 12, 30)
+
+# Some workbooks count their days from 1904.
 DAYS_TO_1904 = 1462
 
-DAMAGE = (zipfile.BadZipFile, zlib.error, SyntaxError, LookupError, ValueError, EOFError, OSError, RuntimeError)
+# What a damaged, encrypted or foreign file makes the archive and XML readers raise.
+DAMAGE = (BadZipFile, zlib.error, LZMAError, EOFError, OSError, RuntimeError, SyntaxError, LookupError, ValueError)
 
 
 def decode_sheets(workbooks: DataFrame, sheet: str | None = None, *, or_first: bool = False) -> DataFrame:
@@ -45,29 +52,35 @@ def decode_sheets(workbooks: DataFrame, sheet: str | None = None, *, or_first: b
 
 
 def _pieces(content: bytes | None, sheet: str | None, or_first: bool) -> Iterator[tuple]:
+    first_row, columns, held, data_rows = {}, set(), [], 0
     try:
         book = _Workbook(content or b"")
         if sheet not in book.sheets and not or_first:
             yield "missing_sheet", None, 0, None, None, None
             return
         name = sheet if sheet in book.sheets else list(book.sheets)[0]
-        rows = dict(book.rows(name))
+        for row_no, cells in book.rows(name):
+            columns.update(cells)
+            if row_no == 1:
+                first_row = cells
+            elif (data_rows := data_rows + 1) <= MAX_HELD_ROWS:
+                held.append((row_no, cells))
     except DAMAGE:
         yield "unreadable", None, 0, None, None, None
         return
-    columns = sorted(set().union(*rows.values()))
-    first_row = rows.pop(1, {})
-    headers = [(column, first_row.get(column)) for column in columns]
-    pieces = itertools.batched(rows.items(), ROWS_PER_PIECE) if rows else [()]
-    for number, piece in enumerate(pieces):
-        yield None, name, number, len(rows), headers, [(row_no, list(cells.items())) for row_no, cells in piece]
+
+    headers = [(column, first_row.get(column)) for column in sorted(columns)]
+    rows = held if data_rows <= MAX_HELD_ROWS else book.rows(name)
+    values = ((row_no, list(cells.items())) for row_no, cells in rows if row_no != 1)
+    for number, piece in enumerate(itertools.batched(values, ROWS_PER_PIECE) if data_rows else [()]):
+        yield None, name, number, data_rows, headers, piece
 
 
 class _Workbook:
     """The parts of an XLSX package that cell values depend on."""
 
     def __init__(self, content: bytes) -> None:
-        self.package = zipfile.ZipFile(io.BytesIO(content))
+        self.package = ZipFile(io.BytesIO(content))
         parts = {}
         for link in self._parse("xl/_rels/workbook.xml.rels"):
             path = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
@@ -81,7 +94,8 @@ class _Workbook:
         }
         self.strings = [_text(item) for item in self._parse(parts.get("sharedStrings"))]
         styles = self._parse(parts.get("styles")).iterfind("{*}cellXfs/{*}xf")
-        self.date_styles = {str(place) for place, style in enumerate(styles) if int(style.get("numFmtId", 0)) in DATE_FORMATS}
+        formats = [int(style.get("numFmtId", 0)) for style in styles]
+        self.date_styles = {str(place) for place, number in enumerate(formats) if number in DATE_FORMATS}
         from_1904 = any(options.get("date1904") in ("1", "true") for options in book.iterfind("{*}workbookPr"))
         self.date_shift = DAYS_TO_1904 if from_1904 else 0
 
@@ -98,6 +112,8 @@ class _Workbook:
                 if value := self._value(cell, cell.findtext(value_tag)):
                     cells[column] = value
             row.clear()
+            if not all(0 <= place < 2**31 - 1 for place in (row_no - 1, *cells)):
+                raise ValueError("A cell lies outside the sheet.")
             if cells:
                 yield row_no, cells
 
@@ -112,7 +128,8 @@ class _Workbook:
         if kind == "b":
             return None, None, stored in ("1", "true"), False
         if kind == "d":
-            return None, (datetime.fromisoformat(stored).replace(tzinfo=None) - DAY_ZERO) / timedelta(days=1), None, True
+            moment = datetime.fromisoformat(stored).replace(tzinfo=None)
+            return None, (moment - DAY_ZERO) / timedelta(days=1), None, True
         is_date = cell.get("s", "0") in self.date_styles
         number = float(stored) + self.date_shift * is_date
         return (None, number, None, is_date) if math.isfinite(number) else None

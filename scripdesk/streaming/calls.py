@@ -52,7 +52,8 @@ def stream_current_calls(
     lines = (
         read_deliveries(spark, landing, "call_log")
         .where("call_id IS NOT NULL AND direction IN ('Inbound', 'Outbound')")
-        .select(*CALL, "row_id", "call_time", "direction", "status", "talking", *named(reported=report_date("report_file")))
+        .withColumn("reported", report_date("report_file"))
+        .select(*CALL, "row_id", "call_time", "direction", "status", "talking", "reported")
         .where("reported IS NOT NULL")
     )
     span = named(first_reported="min(reported)", last_reported="max(reported)")

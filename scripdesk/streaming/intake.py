@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scripdesk.defaults import PAYMENT_SHEET, REPORT_SUBJECT
-from scripdesk.operators.intake import mail, workbooks
+from scripdesk.operators.intake import mail, sheets
 from scripdesk.operators.intake.mail import ARCHIVE_PATH, ATTACHMENT
+from scripdesk.operators.intake.payment_sheets import check_payment_sheets, stage_payments
 from scripdesk.operators.ordering import latest_per_key, newer_than
 from scripdesk.sources.store import Release, Store
 from scripdesk.sources.xlsx import decode_sheets
@@ -28,7 +29,8 @@ def stream_mail_archive(
 
     def write(release: Release, offered: DataFrame) -> None:
         latest = mail.latest_files(offered).drop("overwritten")
-        release.upsert("mail_archive", newer_than(store.find("mail_archive"), latest, ARCHIVE_PATH, ATTACHMENT), ARCHIVE_PATH)
+        accepted = newer_than(store.find("mail_archive"), latest, ARCHIVE_PATH, ATTACHMENT)
+        release.upsert("mail_archive", accepted, ARCHIVE_PATH)
         release.upsert("failed_attachments", mail.failed_attachments(offered).distinct(), ATTACHMENT)
 
     files = mail.offered_files(mail.with_subject(read_deliveries(spark, landing, "mail_messages"), subject))
@@ -49,12 +51,13 @@ def stream_workbook_inbox(
     def write(release: Release, files: DataFrame) -> None:
         originals = latest_per_key(files, SAME_FILE, lowest_id_last)
         unseen = newer_than(store.find("received_workbooks"), originals, SAME_FILE, lowest_id_last)
-        checked = release.cache(workbooks.check_payment_sheets(decode_sheets(unseen, sheet, or_first=True)))
-        release.upsert("staged_payments", workbooks.stage_payments(checked, "fingerprint"), SAME_FILE)
-        release.upsert("received_workbooks", workbooks.verdicts(checked).select(*SAME_FILE, "workbook_id", "verdict"), SAME_FILE)
-        release.upsert("quarantined_workbooks", workbooks.rejected_workbooks(checked, *SAME_FILE), SAME_FILE)
+        checked = release.cache(check_payment_sheets(decode_sheets(unseen, sheet, or_first=True)))
+        received = sheets.verdicts(checked).select(*SAME_FILE, "workbook_id", "verdict")
+        release.upsert("received_workbooks", received, SAME_FILE)
+        release.upsert("staged_payments", stage_payments(checked, "fingerprint"), SAME_FILE)
+        release.upsert("quarantined_workbooks", sheets.rejected_workbooks(checked, *SAME_FILE), SAME_FILE)
 
     # Files without content are no copies of each other, so that each is quarantined.
-    fingerprint = "coalesce(sha2(content, 256), STRING(workbook_id)) AS fingerprint"
-    inbox = read_deliveries(spark, landing, "workbooks").selectExpr("workbook_id", "register_id", "file_name", "content", fingerprint)
+    fingerprint = F.expr("coalesce(sha2(content, 256), STRING(workbook_id))")
+    inbox = read_deliveries(spark, landing, "workbooks").withColumn("fingerprint", fingerprint)
     return publish_stream(inbox, store, write, name="workbook_inbox", every=every)

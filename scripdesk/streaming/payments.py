@@ -45,4 +45,5 @@ def stream_payment_batches(
         release.upsert("dividend_ledger", updated.select(*ledger.columns, "last_batch_id"), FILED_KEY)
         release.upsert("deciding_batches", deciding.select(*FILED_KEY, *BATCH_ORDER), FILED_KEY)
 
-    return publish_stream(read_deliveries(spark, landing, "payments"), store, write, name="payment_batches", every=every)
+    deliveries = read_deliveries(spark, landing, "payments")
+    return publish_stream(deliveries, store, write, name="payment_batches", every=every)

@@ -43,13 +43,16 @@ def stream_scorecards(
     One visit can move every score of its periods, so all agents are scored again after each delivery. The running
     totals hold for one ``as_of`` and one set of periods; with others, the landing folder is read from its start.
     """
-    totals = period_totals(read_deliveries(spark, landing, "visits"), read_table(spark, source, "agent_roster"), periods, as_of)
+    visits = read_deliveries(spark, landing, "visits")
+    totals = period_totals(visits, read_table(spark, source, "agent_roster"), periods, as_of)
 
     def write(release: Release, current: DataFrame) -> None:
-        release.replace_split(table_names("scorecard", periods), score_agents(current, "period_label", weights), "period_label")
+        scorecards = score_agents(current, "period_label", weights)
+        release.replace_split(table_names("scorecard", periods), scorecards, "period_label")
 
     name = "-".join(["scorecards", f"{as_of:%Y%m%dT%H%M%S}", *sorted(periods)])
-    return publish_stream(totals, Store(spark, output), write, name=name, every=every, mode="complete", settings=SMALL_STATE)
+    store = Store(spark, output)
+    return publish_stream(totals, store, write, name=name, every=every, mode="complete", settings=SMALL_STATE)
 
 
 def stream_hourly_visits(
@@ -61,7 +64,8 @@ def stream_hourly_visits(
     agree. Unlike ``dropDuplicates``, this merges the copies of a ticket before they are shuffled.
     """
     store = Store(spark, output)
-    visits = timed_visits(read_deliveries(spark, landing, "visits"), "counter_no", *named(wait=valid_duration("wait_min")))
+    delivered = read_deliveries(spark, landing, "visits")
+    visits = timed_visits(delivered, "counter_no", *named(wait=valid_duration("wait_min")))
     tickets = (
         visits.withColumn("batch_time", F.current_timestamp())
         .groupBy("queue_no", *named(hour_start=hour_start("arrived_at")), "counter_no", "wait")
@@ -69,7 +73,8 @@ def stream_hourly_visits(
     )
 
     def write(release: Release, seen: DataFrame) -> None:
-        release.upsert("hourly_visits", _add_to_hours(store.find("hourly_visits"), seen.where("first_seen = last_seen")), HOUR_AND_COUNTER)
+        changed = _add_to_hours(store.find("hourly_visits"), seen.where("first_seen = last_seen"))
+        release.upsert("hourly_visits", changed, HOUR_AND_COUNTER)
 
     settings = state_on_disk(spark, state_partitions)
     return publish_stream(tickets, store, write, name="hourly_visits", every=every, mode="update", settings=settings)
@@ -94,8 +99,12 @@ def _add_to_hours(hours: DataFrame | None, tickets: DataFrame) -> DataFrame:
         earlier = join_on(changed, stored, HOUR_AND_COUNTER, "left", nulls_match=True)
         changed = earlier.where("NOT refreshed_at <=> old.refreshed_at").select(
             *HOUR_AND_COUNTER,
-            *named(**{name: f"{name} + coalesce(old.{name}, 0)" for name in ("visit_count", "wait_count", "total_wait_min")}),
-            *named(max_wait_min="greatest(max_wait_min, old.max_wait_min)"),
+            *named(
+                visit_count="visit_count + coalesce(old.visit_count, 0)",
+                wait_count="wait_count + coalesce(old.wait_count, 0)",
+                total_wait_min="total_wait_min + coalesce(old.total_wait_min, 0)",
+                max_wait_min="greatest(max_wait_min, old.max_wait_min)",
+            ),
             "refreshed_at",
         )
     return changed.withColumn("avg_wait_min", F.try_divide("total_wait_min", "wait_count"))

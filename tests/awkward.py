@@ -26,30 +26,89 @@ BAD_TIMES = [
 EDGE_TIMES = [
     *("2024-12-31 23:59:59", "2025-01-01T00:00:00", "2025-02-20 11:59:59", "2025-02-20 12:00:00"),
     *("2025-02-26 00:00:00", "2025-02-27 00:00:00", "2025-02-27 00:00:01", "2025-02-13 12:00:00"),
-    *("2025-03-09 02:30:00", "2025-03-08 02:30:00", "2024-11-03 01:30:00", "1500-03-01 10:00:00", "9998-12-31 23:59:59"),
+    *(
+        "2025-03-09 02:30:00",
+        "2025-03-08 02:30:00",
+        "2024-11-03 01:30:00",
+        "1500-03-01 10:00:00",
+        "9998-12-31 23:59:59",
+    ),
+]
+CLOCKS = [
+    None,
+    "",
+    "00:00:00",
+    "23:59:59",
+    "24:00:00",
+    "9:00:00",
+    "09:00:00\n",
+    *(f"{h:02}:{m}0:00" for h in (9, 10, 14) for m in range(3)),
 ]
-CLOCKS = [None, "", "00:00:00", "23:59:59", "24:00:00", "9:00:00", "09:00:00\n", *(f"{h:02}:{m}0:00" for h in (9, 10, 14) for m in range(3))]
 MINUTES = [None, math.nan, math.inf, -math.inf, -0.0, 0.0, -0.5, -0.51, 0.1, 0.5, 1.5, 2.5, 6.025, 7.3, 12.0, 45.75]
-DURATIONS = [None, "", "bad", "0:00:09", "00:01:40", "00:00:03", "137:59:59", "9999:00:00", "10000:00:00", "00:60:00", " 00:00:01"]
+DURATIONS = [
+    None,
+    "",
+    "bad",
+    "0:00:09",
+    "00:01:40",
+    "00:00:03",
+    "137:59:59",
+    "9999:00:00",
+    "10000:00:00",
+    "00:60:00",
+    " 00:00:01",
+]
 AGENTS = ["ana", "Ana", "ana ", "bo", "cy", "dée", "", None]
 NAMES = [
     *(None, "", " ", "NO  NAME GIVEN ", "Mira Holt", "mira  holt", "Mira Hol", "Mira Ho", "Nira Holt", "Mira Hlot"),
     *("Míra Holt", "a", "b", "ab", "📞", "a📞", "\tMira Holt", "x" * 200, "x" * 201, "x" * 100 + "y" + "x" * 99, "ｚ"),
 ]
-ENQUIRIES = [None, "", "  ", "CHEQUE lost", "cheque  lost ", "Bank\nmandate", "bank\rMANDATE", "Chèque", "Tax slip", "📞", "ｚ", "É" * 300]
+ENQUIRIES = [
+    None,
+    "",
+    "  ",
+    "CHEQUE lost",
+    "cheque  lost ",
+    "Bank\nmandate",
+    "bank\rMANDATE",
+    "Chèque",
+    "Tax slip",
+    "📞",
+    "ｚ",
+    "É" * 300,
+]
 CALLERS = [
     *(None, "", "Withheld", "Withheld", "+999001", "+999002", "+((", "AGM line", "agm line", " AGM"),
     *("2001", "2001\n", "２００３", "20031", "Desk (2001)", "Desk (2002)", "Desk\t(2001)\n", "(2001)", "a\nb (2001)"),
 ]
 ROUTES = [
-    *(None, "", "2001", "2001\n", "2001\r", "Ended by caller", "Ended by Desk (2001)", "x\nEnded by (２００３)", "Ended by \n(2001)"),
+    *(
+        None,
+        "",
+        "2001",
+        "2001\n",
+        "2001\r",
+        "Ended by caller",
+        "Ended by Desk (2001)",
+        "x\nEnded by (２００３)",
+        "Ended by \n(2001)",
+    ),
     *("Dialed: Desk (2002) → out", " Dialed: Desk (2002) → out", "Dialed: (2002)?", "In Inbound: D\r(2002) ?"),
     *("A (2001) → Via trunk: T → Ended by B (2002)", "(2001) → Via trunk: T → Ended by B (2002)"),
     "A (2001)\n→\tVia trunk: T\n→ Ended by B (2002)",
 ]
 REPORT_FILES = [
-    *(f"call_report_{key}.csv" for key in ("20252602", "20252602", "20252502", "20250103", "20253101", "20250201", "20243112", "20241510")),
-    *("call_report_20253002.csv", "call_report_00000101.csv", "Call_report_20252602.csv", "call_report_20252602.csv\n", ""),
+    *(
+        f"call_report_{key}.csv"
+        for key in ("20252602", "20252602", "20252502", "20250103", "20253101", "20250201", "20243112", "20241510")
+    ),
+    *(
+        "call_report_20253002.csv",
+        "call_report_00000101.csv",
+        "Call_report_20252602.csv",
+        "call_report_20252602.csv\n",
+        "",
+    ),
 ]
 DIVIDEND_TEXTS = [
     *("1", "1", "2", "2", "81", "81.0", " 081.00 ", "0", "7", "9" * 18, "9" * 19, "81.", "2.5", "-3", "-0", "8e1"),
@@ -60,23 +119,70 @@ AMOUNTS = [None, Decimal("10.00"), Decimal("10.00"), Decimal("-0.01"), Decimal("
 DATES = [None, date(2025, 1, 5), date(2025, 1, 9), date(1500, 3, 1)]
 SUBJECTS = [
     *["Call reports are ready"] * 5,
-    *(None, "", " \t", "Message_1", "Re: Call reports are ready?", " Call reports are ready ", "call reports are ready"),
+    *(
+        None,
+        "",
+        " \t",
+        "Message_1",
+        "Re: Call reports are ready?",
+        " Call reports are ready ",
+        "call reports are ready",
+    ),
     *('_a/b\\c|d*"<e>', "📞" * 79 + " Call reports are ready", "..", "Call reports are ready" + "=" * 100),
 ]
 FILE_NAMES = [
-    *(None, "", "notes", "notes.tar.gz", ".profile", "draft.", "..a", "a.b\nc", "a./x", "a." + "x" * 140, "a." + "x" * 230),
+    *(
+        None,
+        "",
+        "notes",
+        "notes.tar.gz",
+        ".profile",
+        "draft.",
+        "..a",
+        "a.b\nc",
+        "a./x",
+        "a." + "x" * 140,
+        "a." + "x" * 230,
+    ),
     *("thismonth_3112_.csv", "thismonth_9999_", "thismonth_260_a.csv", "Thismonth_2602_a.csv", "thismonth_２６０２_a.csv"),
 ]
 DAMAGED_FILES = [None, b"", b"\xef\xbb\xbf", b"\xff\xfe\x00", b"Export failed\r\n"]
 CELLS = [
-    *(None, "", " ", ERROR, True, False, 0, 1, 2, 5, 15, 81, 2.5, -3, 1e18, 1e19, 12.345, 999999999999.999, Day(45664), Day(45665.75)),
+    *(
+        None,
+        "",
+        " ",
+        ERROR,
+        True,
+        False,
+        0,
+        1,
+        2,
+        5,
+        15,
+        81,
+        2.5,
+        -3,
+        1e18,
+        1e19,
+        12.345,
+        999999999999.999,
+        Day(45664),
+        Day(45665.75),
+    ),
     *(Day(60), 61, 2958465, 2958466, "15", " 81.0 ", "8e1", "2025-01-09", "2025-02-30", "2025-1-9", "Tea & <Spice>"),
 ]
 HEADER_ROWS = [
     *[[" S No", "Div No ", "\tDATE", "Amount", "Matched"], ["date", None, "sno", "divno"]] * 2,
     *[["Shareholder", "DIV_NO", "Pay Date", 7]] * 2,
     *(["shareholder", "div_no", "pay date", "Pay date"], ["shareholder ", "div_no", "pay date"]),
-    *(["sno", "S NO", "divno", "date"], ["sno", "divno", "date", True], ["sno", ERROR, "", "Unnamed: 1"], [], [" ", "date"]),
+    *(
+        ["sno", "S NO", "divno", "date"],
+        ["sno", "divno", "date", True],
+        ["sno", ERROR, "", "Unnamed: 1"],
+        [],
+        [" ", "date"],
+    ),
 ]
 
 
@@ -85,14 +191,30 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     chance = random.Random(seed)
     visits = [_visit(chance, number) for number in range(700)]
     lists = [None, [], [None], visits[:3], [visits[3], None, visits[3]]]
-    descriptions = {1: "Cheque", 7: "Cheque", 12: "cheque", 14: "Wire / foreign", 20: None, 21: None, 35: "Bank ", 44: ""}
+    descriptions = {
+        1: "Cheque",
+        7: "Cheque",
+        12: "cheque",
+        14: "Wire / foreign",
+        20: None,
+        21: None,
+        35: "Bank ",
+        44: "",
+    }
     return {
-        "registers": [{"register_id": number, "register_name": f"Mill {number}", "keeps_method": number == 2} for number in (1, 2, 9)],
+        "registers": [
+            {"register_id": number, "register_name": f"Mill {number}", "keeps_method": number == 2}
+            for number in (1, 2, 9)
+        ],
         "payment_methods": [{"code": code, "description": text} for code, text in descriptions.items()],
         "dividend_ledger": _with_repeats(chance, [_ledger_row(chance) for _ in range(300)]),
         "payments": _with_repeats(chance, [_payment(chance) for _ in range(500)]),
         "payment_batches": [
-            {"batch_id": number, "received_at": datetime(2025, 1, chance.randint(1, 4)), "method_code": chance.choice([*descriptions, 99])}
+            {
+                "batch_id": number,
+                "received_at": datetime(2025, 1, chance.randint(1, 4)),
+                "method_code": chance.choice([*descriptions, 99]),
+            }
             for number in range(1, 11)
         ],
         "workbooks": _workbooks(chance),
@@ -145,7 +267,17 @@ def _call(chance: random.Random) -> dict:
         "call_id": pick([None, "", *"abcdefgh"]),
         "caller": pick(CALLERS),
         "callee": pick(CALLERS[:6]),
-        "direction": pick([*["Inbound", "Inbound", "Outbound"] * 3, None, "Incoming", "Outgoing", "inbound", "Internal", "Inbound Queue"]),
+        "direction": pick(
+            [
+                *["Inbound", "Inbound", "Outbound"] * 3,
+                None,
+                "Incoming",
+                "Outgoing",
+                "inbound",
+                "Internal",
+                "Inbound Queue",
+            ]
+        ),
         "status": pick([*["Answered", "Unanswered"] * 3, None, "Waiting", "unanswered"]),
         "ringing": pick(DURATIONS),
         "talking": pick(DURATIONS),
@@ -158,7 +290,12 @@ def _call(chance: random.Random) -> dict:
 def _call_log(chance: random.Random) -> list[dict]:
     calls = [_call(chance) for _ in range(500)]
     return [
-        {"row_id": row_id, "site_id": chance.choice([1, 1, 2, -3]), "report_file": chance.choice(REPORT_FILES), **chance.choice(calls)}
+        {
+            "row_id": row_id,
+            "site_id": chance.choice([1, 1, 2, -3]),
+            "report_file": chance.choice(REPORT_FILES),
+            **chance.choice(calls),
+        }
         for row_id in [LARGEST, -LARGEST, *chance.sample(range(-50_000, 50_000), 3000)]
     ]
 
@@ -203,19 +340,34 @@ def _export(chance: random.Random, headers: dict[str, str], rows: list[dict]) ->
 def _attachment(chance: random.Random) -> dict | None:
     pick, counts = chance.choice, [None, "0", "007", "12", " 12", "-1", "1.0", "9" * 18, "9" * 19]
     queues = [
-        {"queue_name": pick([None, "Front", "Totals", "Totals "]), "extension": pick([None, " 2001"]), "talk_time": pick(DURATIONS)}
+        {
+            "queue_name": pick([None, "Front", "Totals", "Totals "]),
+            "extension": pick([None, " 2001"]),
+            "talk_time": pick(DURATIONS),
+        }
         | {name: pick(counts) for name in ("received_calls", "unanswered_calls", "extension_calls")}
         for _ in range(4)
     ]
     tickets = [
-        {"ticket_id": pick(counts), "subject": pick(ENQUIRIES), "status": pick([None, "Open"]), "created": _time(chance)}
-        | {"updated": pick([None, "soon", "2025-01-01 10:00:00", "2025-01-02T10:00:00"]), "resolution_span": pick(DURATIONS)}
+        {
+            "ticket_id": pick(counts),
+            "subject": pick(ENQUIRIES),
+            "status": pick([None, "Open"]),
+            "created": _time(chance),
+        }
+        | {
+            "updated": pick([None, "soon", "2025-01-01 10:00:00", "2025-01-02T10:00:00"]),
+            "resolution_span": pick(DURATIONS),
+        }
         for _ in range(4)
     ]
     report = _export(chance, {**CALL_REPORT.required}, [_call(chance) for _ in range(12)])
     files = [
         *[("thismonth_2602_a.csv", report)] * 2,
-        (pick(["queue_summary_.csv", "queue_summary_1.csv", "queue_summary_1.CSV"]), _export(chance, QUEUE_SUMMARY.required, queues)),
+        (
+            pick(["queue_summary_.csv", "queue_summary_1.csv", "queue_summary_1.CSV"]),
+            _export(chance, QUEUE_SUMMARY.required, queues),
+        ),
         (pick(["tickets_1.csv", "tickets_2.csv", "Tickets_1.csv"]), _export(chance, TICKET_EXPORT.required, tickets)),
         *[(pick(FILE_NAMES), pick(DAMAGED_FILES))] * 3,
     ]
@@ -227,7 +379,9 @@ def _message(chance: random.Random, number: int) -> dict:
     return {
         "message_seq": number,
         "mailbox_id": chance.randrange(6),
-        "received_at": pick([datetime(2025, 2, 27, 6), datetime(2025, 2, 26), datetime(2025, 2, 25, 23, 59), datetime(2026, 1, 1)]),
+        "received_at": pick(
+            [datetime(2025, 2, 27, 6), datetime(2025, 2, 26), datetime(2025, 2, 25, 23, 59), datetime(2026, 1, 1)]
+        ),
         "subject": pick(SUBJECTS),
         "body": pick([None, "", "Grüße 📞\r\n"]),
         "attachments": pick([None, *([_attachment(chance) for _ in range(size)] for size in range(4))]),
@@ -236,12 +390,24 @@ def _message(chance: random.Random, number: int) -> dict:
 
 def _workbooks(chance: random.Random) -> list[dict]:
     def sheet() -> list[list]:
-        likely = [[5, 15, "15"], [1, 2, 81, " 81.0 "], [Day(45664), Day(45665.75), "2025-01-09", None], CELLS, [True, False]]
+        likely = [
+            [5, 15, "15"],
+            [1, 2, 81, " 81.0 "],
+            [Day(45664), Day(45665.75), "2025-01-09", None],
+            CELLS,
+            [True, False],
+        ]
         columns = chance.choice([likely, likely, [CELLS] * 5])
-        return [chance.choice(HEADER_ROWS), *([chance.choice(cells) for cells in columns] for _ in range(chance.choice([0, 2, 12]))), []]
+        return [
+            chance.choice(HEADER_ROWS),
+            *([chance.choice(cells) for cells in columns] for _ in range(chance.choice([0, 2, 12]))),
+            [],
+        ]
 
     tabs = [["Sheet1"], ["Payments"], ["Cover", "Payments"], ["Cover", "payments"]]
-    contents = [workbook({name: sheet() for name in chance.choice(tabs)}, shared=chance.random() < 0.5) for _ in range(70)]
+    contents = [
+        workbook({name: sheet() for name in chance.choice(tabs)}, shared=chance.random() < 0.5) for _ in range(70)
+    ]
     contents += [*contents[:10], contents[0][:200], None, None, b""]
     return [
         {"workbook_id": number, "register_id": chance.choice([1, 2, 3]), "file_name": "paid.xlsx", "content": content}

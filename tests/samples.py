@@ -15,25 +15,47 @@ MAILED_REPORT = "thismonth_2602_a.csv"
 def call_line(row_id: int, day: date = date(2025, 2, 26), **changes) -> dict:
     """An answered incoming call in site 1's report of a day."""
     call = {"call_time": "2025-02-03 09:00:00", "caller": "5550001", "direction": "Inbound", "status": "Answered"}
-    return {"row_id": row_id, "site_id": 1, "report_file": report_file_name(day), **call, "ringing": "00:00:07", "talking": "00:01:40", **changes}
+    return {
+        "row_id": row_id,
+        "site_id": 1,
+        "report_file": report_file_name(day),
+        **call,
+        "ringing": "00:00:07",
+        "talking": "00:01:40",
+        **changes,
+    }
 
 
 def call_report(*callers: str) -> bytes:
     """A CSV telephone report with one ordinary call from each caller."""
     lines = [call_line(0, caller=caller) for caller in callers]
-    return csv_file([list(CALL_REPORT.required), *([line.get(name) for name in CALL_REPORT.required.values()] for line in lines)])
+    return csv_file(
+        [list(CALL_REPORT.required), *([line.get(name) for name in CALL_REPORT.required.values()] for line in lines)]
+    )
 
 
 def message(number: int, *files: tuple[str, bytes | None], **changes) -> dict:
     """A report mail in mailbox 1, with attachments given by name and content."""
     attachments = [{"file_name": name, "content": content} for name, content in files]
-    mail = {"mailbox_id": 1, "received_at": datetime(2025, 2, 27, 6), "subject": REPORT_SUBJECT, "attachments": attachments}
+    mail = {
+        "mailbox_id": 1,
+        "received_at": datetime(2025, 2, 27, 6),
+        "subject": REPORT_SUBJECT,
+        "attachments": attachments,
+    }
     return {"message_seq": number, **mail, **changes}
 
 
 def ledger_row(shareholder_no: int, dividend_no: int, **changes) -> dict:
     """An unpaid row of register 1, filed in the ledger of its dividend."""
-    return {"register_id": 1, "ledger_no": dividend_no, "shareholder_no": shareholder_no, "dividend_no": dividend_no, "paid": 0, **changes}
+    return {
+        "register_id": 1,
+        "ledger_no": dividend_no,
+        "shareholder_no": shareholder_no,
+        "dividend_no": dividend_no,
+        "paid": 0,
+        **changes,
+    }
 
 
 def payment(sno: int, divno: str | None, day: int | None, **changes) -> dict:
@@ -48,7 +70,14 @@ def batch(batch_id: int, day: int, method_code: int) -> dict:
 
 def workbook_row(workbook_id: int, content: bytes | None, **changes) -> dict:
     """A workbook of register 1."""
-    return {"workbook_id": workbook_id, "register_id": 1, "received_at": datetime(2025, 2, 1), "file_name": "paid.xlsx", "content": content, **changes}
+    return {
+        "workbook_id": workbook_id,
+        "register_id": 1,
+        "received_at": datetime(2025, 2, 1),
+        "file_name": "paid.xlsx",
+        "content": content,
+        **changes,
+    }
 
 
 def january(day: int) -> date:

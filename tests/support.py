@@ -48,13 +48,17 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
 
 def inputs(spark: SparkSession, **tables: Iterable[Mapping]) -> Inputs:
     """Input tables made of the given rows. The tables that are not given are empty."""
-    return Inputs(tables={name: spark.createDataFrame(arrow_rows(name, tables.get(name, [])), SCHEMAS[name]) for name in SCHEMAS})
+    return Inputs(
+        tables={name: spark.createDataFrame(arrow_rows(name, tables.get(name, [])), SCHEMAS[name]) for name in SCHEMAS}
+    )
 
 
 def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
     """A DataFrame of tuples under a DDL column list."""
     schema = StructType.fromDDL(columns)
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(
+        pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema)), schema
+    )
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
@@ -64,7 +68,9 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Tuples sorted with nulls first and NaN last."""
-    return sorted(rows, key=lambda row: [(0,) if value is None else (2,) if value != value else (1, value) for value in row])
+    return sorted(
+        rows, key=lambda row: [(0,) if value is None else (2,) if value != value else (1, value) for value in row]
+    )
 
 
 def table_rows(folder: str, name: str) -> list[dict]:
@@ -85,7 +91,9 @@ def executed_plan(rows: DataFrame) -> str:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Check that two tables have the same columns, types and rows, in any row order and up to float noise."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert [(field.name, field.type) for field in actual.schema] == [
+        (field.name, field.type) for field in expected.schema
+    ]
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert found == wanted or all(map(_close, found, wanted)), f"{found} instead of {wanted}"

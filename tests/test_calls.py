@@ -32,12 +32,20 @@ OUTCOMES = [
 
 
 def test_each_rule_drops_what_it_should(spark):
-    source = inputs(spark, call_log=[call_line(number, site_id=number, **values) for number, (values, _) in enumerate(OUTCOMES)])
-    assert tuples(calls.call_rejection_audit(spark, source), "site_id", "outcome") == list(enumerate(outcome for _, outcome in OUTCOMES))
+    source = inputs(
+        spark, call_log=[call_line(number, site_id=number, **values) for number, (values, _) in enumerate(OUTCOMES)]
+    )
+    assert tuples(calls.call_rejection_audit(spark, source), "site_id", "outcome") == list(
+        enumerate(outcome for _, outcome in OUTCOMES)
+    )
 
 
 def test_durations_and_directions_are_converted(spark):
-    lines = [call_line(1), call_line(2, status="Unanswered", talking="bad", direction="Outbound"), call_line(3, talking="bad", direction=None)]
+    lines = [
+        call_line(1),
+        call_line(2, status="Unanswered", talking="bad", direction="Outbound"),
+        call_line(3, talking="bad", direction=None),
+    ]
     cleaned = calls.call_log_cleaning(spark, inputs(spark, call_log=lines))
     assert tuples(cleaned, "row_id", "ringing_sec", "talking_min", "direction", "is_incoming") == [
         (1, 7, 1.67, "Incoming", 1),
@@ -49,7 +57,9 @@ def test_durations_and_directions_are_converted(spark):
 def test_rules_are_parameters(spark):
     source = inputs(spark, call_log=[call_line(1, caller="AGM", call_time="26.02.2025"), call_line(2, caller="EGM")])
     rules = CallRules(meeting_prefix="EGM", time_formats=["dd.MM.yyyy"])
-    assert tuples(calls.call_log_cleaning(spark, source, rules=rules), "row_id", "call_date") == [(1, date(2025, 2, 26))]
+    assert tuples(calls.call_log_cleaning(spark, source, rules=rules), "row_id", "call_date") == [
+        (1, date(2025, 2, 26))
+    ]
 
 
 def test_unknown_columns_pass_through(spark, tmp_path):
@@ -66,7 +76,11 @@ def test_cleaning_is_one_narrow_native_stage(spark, folders, absent):
 
 
 def test_daily_tables_are_replaced_and_missing_reports_are_errors(spark, output, caplog):
-    lines = [call_line(1, status="Waiting"), call_line(2), call_line(3, day=date(2025, 2, 25), site_id=2, direction="Outbound")]
+    lines = [
+        call_line(1, status="Waiting"),
+        call_line(2),
+        call_line(3, day=date(2025, 2, 25), site_id=2, direction="Outbound"),
+    ]
     source = inputs(spark, call_log=lines)
     calls.daily_call_tables(spark, source, output, as_of=datetime(2025, 2, 26))
     written = calls.daily_call_tables(spark, source, output)
@@ -77,7 +91,10 @@ def test_daily_tables_are_replaced_and_missing_reports_are_errors(spark, output,
 
 def test_history_replaces_a_month_only_with_a_later_report(spark, output):
     def merge(*lines: dict) -> list[int]:
-        return [row_id for (row_id,) in tuples(calls.call_history_merge(spark, inputs(spark, call_log=lines), output), "row_id")]
+        return [
+            row_id
+            for (row_id,) in tuples(calls.call_history_merge(spark, inputs(spark, call_log=lines), output), "row_id")
+        ]
 
     january, february = call_line(1, day=date(2025, 1, 31)), call_line(2, day=date(2025, 2, 10))
     assert merge(january, february, call_line(3, site_id=2)) == [1, 2, 3]
@@ -98,5 +115,10 @@ def test_reports_are_read_from_site_folders(spark, tmp_path, output):
         path = tmp_path / "reports" / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(content)
-    assert tuples(calls.report_folder_call_tables(spark, str(tmp_path / "reports"), output), "site_id", "caller") == [(1, "due")]
-    assert tuples(Store(spark, output).read("report_errors"), "site_id", "reason") == [(2, "missing"), (3, "missing_header")]
+    assert tuples(
+        calls.report_folder_call_tables(spark, str(tmp_path / "reports"), output), "site_id", "caller"
+    ) == [(1, "due")]
+    assert tuples(Store(spark, output).read("report_errors"), "site_id", "reason") == [
+        (2, "missing"),
+        (3, "missing_header"),
+    ]

@@ -21,7 +21,16 @@ def test_help_describes_every_job(capsys):
 
 def test_options_reach_the_job(spark, folders, output, tmp_path):
     (tmp_path / "options").write_text('--weights\n{"wait": 0, "serve": 0, "cases": 0}')
-    arguments = ["--source", folders["ordinary"], "--output", output, "--periods", "2_weeks", "--as-of", "2025-02-27T12:00"]
+    arguments = [
+        "--source",
+        folders["ordinary"],
+        "--output",
+        output,
+        "--periods",
+        "2_weeks",
+        "--as-of",
+        "2025-02-27T12:00",
+    ]
     cli.main(["period_scorecards", *arguments, f"@{tmp_path / 'options'}"])
     assert set(tuples(Store(spark, output).read("scorecard_2_weeks"), "score_pct")) == {(0,)}
 

@@ -38,18 +38,25 @@ def query(folder: str, sql: str) -> list[tuple]:
 
 
 def altered(spark, folder: str, table: str, **columns: str) -> Inputs:
-    return Inputs(folder, {table: read_table(spark, folder, table).withColumns({name: F.expr(sql) for name, sql in columns.items()})})
+    return Inputs(
+        folder,
+        {table: read_table(spark, folder, table).withColumns({name: F.expr(sql) for name, sql in columns.items()})},
+    )
 
 
 def area_under_curve(outcomes: pd.Series, risks: pd.Series) -> float:
     positives = outcomes.sum()
-    return (risks.rank()[outcomes == 1].sum() - positives * (positives + 1) / 2) / (positives * (len(outcomes) - positives))
+    return (risks.rank()[outcomes == 1].sum() - positives * (positives + 1) / 2) / (
+        positives * (len(outcomes) - positives)
+    )
 
 
 def test_percentiles_hold_their_places(spark, folder):
     groups = defaultdict(list)
     for metric in ("wait", "serve"):
-        for value, agent in query(folder, f"SELECT {metric}_min, username FROM {ROSTER_VISITS} WHERE {valid(f'{metric}_min')}"):
+        for value, agent in query(
+            folder, f"SELECT {metric}_min, username FROM {ROSTER_VISITS} WHERE {valid(f'{metric}_min')}"
+        ):
             groups[metric, "agent", agent].append(value)
             groups[metric, "overall", None].append(value)
     rows = tuples(dashboard.visit_duration_percentiles(spark, folder))
@@ -66,22 +73,29 @@ def test_distinct_callers_are_close(spark, folder):
     exact = query(
         folder,
         f"""SELECT site_id, CAST(date_trunc('month', call_date) AS DATE) AS month_start, count(DISTINCT caller)
-            FROM ({CALL_LOG_CLEANING}) WHERE is_incoming = 1 AND caller IS NOT NULL GROUP BY ROLLUP (month_start, site_id)""",
+            FROM ({CALL_LOG_CLEANING}) WHERE is_incoming = 1 AND caller IS NOT NULL
+            GROUP BY ROLLUP (month_start, site_id)""",
     )
     estimates = tuples(calls.distinct_callers_estimate(spark, folder), "site_id", "month_start", "caller_estimate")
     assert estimates == [(site, month, pytest.approx(count, rel=0.03, abs=1)) for site, month, count in exact]
 
 
 def test_match_rates_of_small_registers_are_exact(spark, folder):
-    rates = f"SELECT register_id, matched_payments + unmatched_rows AS n, matched_payments / n FROM ({PREVIEW_MATCH_COUNTS})"
+    size = "matched_payments + unmatched_rows"
+    rates = f"SELECT register_id, {size}, matched_payments / ({size}) FROM ({PREVIEW_MATCH_COUNTS})"
     assert tuples(reconciliation.match_rate_estimate(spark, folder)) == query(folder, rates)
 
 
 def test_sampled_match_rate_is_close_despite_a_hot_key(spark):
-    ledger = spark.range(0, 300_000, 4).selectExpr("id AS shareholder_no", *(f"1L AS {name}" for name in ("register_id", "ledger_no", "dividend_no")))
+    ledger = spark.range(0, 300_000, 4).selectExpr(
+        "id AS shareholder_no", *(f"1L AS {name}" for name in ("register_id", "ledger_no", "dividend_no"))
+    )
     payments = spark.range(300_000).selectExpr("if(id < 100000, 0, id) AS sno", "1L AS register_id", "'1' AS divno")
     empty = inputs(spark).tables
-    tables = {name: empty[name].unionByName(rows, allowMissingColumns=True) for name, rows in [("dividend_ledger", ledger), ("payments", payments)]}
+    tables = {
+        name: empty[name].unionByName(rows, allowMissingColumns=True)
+        for name, rows in [("dividend_ledger", ledger), ("payments", payments)]
+    }
     first, second = (tuples(reconciliation.match_rate_estimate(spark, Inputs(tables=tables))) for _ in range(2))
     assert first == second == [(1, 300_000, pytest.approx(0.5, abs=0.01))]
 
@@ -95,7 +109,10 @@ def least_squares_levels(visits: list[tuple[str, str, float]]) -> dict[str, floa
 
 
 def test_adjusted_serve_times_are_the_least_squares_fit(spark, folder):
-    visits = query(folder, f"SELECT username, coalesce({tidy('details')}, ''), serve_min FROM {ROSTER_VISITS} WHERE {valid('serve_min')}")
+    visits = query(
+        folder,
+        f"SELECT username, coalesce({tidy('details')}, ''), serve_min FROM {ROSTER_VISITS} WHERE {valid('serve_min')}",
+    )
     levels = dict(tuples(learning.case_mix_adjusted_serve_time(spark, folder), "username", "adjusted_serve_min"))
     assert levels == pytest.approx(least_squares_levels(visits) if visits else {}, rel=1e-9)
 
@@ -105,7 +122,11 @@ def test_unconnected_groups_of_agents_are_fitted_apart(spark, max_direct_agents)
     chance = random.Random(4)
     desks = [["ap", "bp", "bq", "cq", "cr", "dr"], ["es", "fs", "ft"], ["gu", "gv"]]
     groups = [[(*chance.choice(desk), chance.uniform(1, 30)) for _ in range(60)] for desk in desks]
-    rows = [{"username": agent, "details": enquiry, "serve_min": minutes} for group in groups for agent, enquiry, minutes in group]
+    rows = [
+        {"username": agent, "details": enquiry, "serve_min": minutes}
+        for group in groups
+        for agent, enquiry, minutes in group
+    ]
     fitted = adjust_serve_times(inputs(spark, visits=rows).tables["visits"], max_direct_agents)
     expected = {agent: level for group in groups for agent, level in least_squares_levels(group).items()}
     assert dict(tuples(fitted, "username", "adjusted_serve_min")) == pytest.approx(expected, rel=1e-9)
@@ -120,12 +141,17 @@ def test_every_new_visit_gets_a_sane_serve_time(spark, folder):
 
 
 def test_serve_times_beat_the_median_without_seeing_the_answers(spark, history):
-    ((median,),) = query(history, f"SELECT median(serve_min) FROM ({TICKETS}) WHERE arrived_at < '2025-02-01' AND {valid('serve_min')}")
+    ((median,),) = query(
+        history, f"SELECT median(serve_min) FROM ({TICKETS}) WHERE arrived_at < '2025-02-01' AND {valid('serve_min')}"
+    )
     predicted = learning.serve_time_prediction(spark, history)
     visits = predicted.toPandas()
     assert (visits.serve_min - visits.predicted_serve_min).abs().mean() < 0.7 * (visits.serve_min - median).abs().mean()
     changed = altered(spark, history, "visits", serve_min="if(visit_ts >= '2025-02', serve_min * 9, serve_min)")
-    assert_same_rows(learning.serve_time_prediction(spark, changed).drop("serve_min").toArrow(), predicted.drop("serve_min").toArrow())
+    assert_same_rows(
+        learning.serve_time_prediction(spark, changed).drop("serve_min").toArrow(),
+        predicted.drop("serve_min").toArrow(),
+    )
 
 
 def test_forecast_covers_every_opening_hour(spark, folder):
@@ -144,7 +170,10 @@ def test_forecast_beats_a_constant_without_seeing_the_future(spark, history):
     constant_error = (hours.actual_visits - hours.actual_visits.median()).abs().mean()
     assert (hours.actual_visits - hours.forecast_visits).abs().mean() < 0.6 * constant_error
     past_only = altered(spark, history, "visits", visit_ts="if(visit_ts < '2025-02-13', visit_ts, NULL)")
-    assert_same_rows(learning.visit_volume_forecast(spark, past_only).drop("actual_visits").toArrow(), forecast.drop("actual_visits").toArrow())
+    assert_same_rows(
+        learning.visit_volume_forecast(spark, past_only).drop("actual_visits").toArrow(),
+        forecast.drop("actual_visits").toArrow(),
+    )
 
 
 def test_every_later_call_gets_a_risk(spark, folder):
@@ -161,8 +190,12 @@ def test_call_risk_ranks_missed_calls_without_seeing_them(spark, history):
     scored = learning.missed_call_risk(spark, history)
     later_calls = scored.toPandas()
     assert area_under_curve(later_calls.missed, later_calls.risk) > 0.65
-    answered = altered(spark, history, "call_log", status="if(call_time >= '2025-02' AND status = 'Unanswered', 'Answered', status)")
-    assert_same_rows(learning.missed_call_risk(spark, answered).drop("missed").toArrow(), scored.drop("missed").toArrow())
+    answered = altered(
+        spark, history, "call_log", status="if(call_time >= '2025-02' AND status = 'Unanswered', 'Answered', status)"
+    )
+    assert_same_rows(
+        learning.missed_call_risk(spark, answered).drop("missed").toArrow(), scored.drop("missed").toArrow()
+    )
 
 
 def test_every_holder_of_a_newest_dividend_gets_a_risk(spark, folder):
@@ -171,7 +204,8 @@ def test_every_holder_of_a_newest_dividend_gets_a_risk(spark, folder):
     assert [row[:3] for row in scored] == query(
         folder,
         """SELECT register_id, shareholder_no, min(CAST(paid IS DISTINCT FROM 1 AS INTEGER)) FROM (
-               FROM dividend_ledger WHERE shareholder_no IS NOT NULL QUALIFY dividend_no = max(dividend_no) OVER (PARTITION BY register_id)
+               FROM dividend_ledger WHERE shareholder_no IS NOT NULL
+               QUALIFY dividend_no = max(dividend_no) OVER (PARTITION BY register_id)
            ) GROUP BY ALL""",
     )
 
@@ -180,12 +214,23 @@ def test_unclaimed_risk_ranks_holders_without_seeing_the_newest_dividend(spark,
     scored = learning.unclaimed_dividend_risk(spark, history)
     holders = scored.toPandas()
     assert area_under_curve(holders.unclaimed, holders.risk) > 0.68
-    paid = altered(spark, history, "dividend_ledger", paid="if(dividend_no = max(dividend_no) OVER (PARTITION BY register_id), 1, paid)")
-    assert_same_rows(learning.unclaimed_dividend_risk(spark, paid).drop("unclaimed").toArrow(), scored.drop("unclaimed").toArrow())
+    paid = altered(
+        spark,
+        history,
+        "dividend_ledger",
+        paid="if(dividend_no = max(dividend_no) OVER (PARTITION BY register_id), 1, paid)",
+    )
+    assert_same_rows(
+        learning.unclaimed_dividend_risk(spark, paid).drop("unclaimed").toArrow(), scored.drop("unclaimed").toArrow()
+    )
 
 
 @pytest.mark.parametrize(
-    ("job", "fallback"), [(learning.serve_time_prediction, 0), (learning.visit_volume_forecast, 0), (learning.missed_call_risk, 0.5)]
+    ("job", "fallback"), [
+        (learning.serve_time_prediction, 0),
+        (learning.visit_volume_forecast, 0),
+        (learning.missed_call_risk, 0.5),
+    ]
 )
 def test_models_fall_back_without_history(spark, folders, job, fallback):
     assert {row[-1] for row in tuples(job(spark, folders["ordinary"], cutoff=date(2020, 1, 1)))} == {fallback}
@@ -193,7 +238,9 @@ def test_models_fall_back_without_history(spark, folders, job, fallback):
 
 def test_topics_account_for_every_enquiry(spark, folder):
     topics = learning.enquiry_topics(spark, folder).toPandas()
-    wordings = query(folder, f"SELECT {tidy('details')} AS enquiry, count(*) FROM visits WHERE enquiry <> '' GROUP BY ALL")
+    wordings = query(
+        folder, f"SELECT {tidy('details')} AS enquiry, count(*) FROM visits WHERE enquiry <> '' GROUP BY ALL"
+    )
     assert sorted(zip(topics.enquiry, topics.visit_count)) == wordings
     assert (topics.groupby("topic").visit_count.transform("sum") == topics.topic_visits).all()
 
@@ -201,11 +248,21 @@ def test_topics_account_for_every_enquiry(spark, folder):
 def test_misspelt_and_annotated_enquiries_join_their_topic(spark):
     # The misspellings are made up for the test.
     variants = {
-        "estate transfer": ["estate tranfer", "estate tranfer", "estate transfer: the holder lost the tax slip last week."],
+        "estate transfer": [
+            "estate tranfer",
+            "estate tranfer",
+            "estate transfer: the holder lost the tax slip last week.",
+        ],
         "private transfer": ["privte transfer"],
         "tax slip": ["tax skip", "tax slip; asked about an estate transfer, again"],
         OTHER_TOPIC: ["qqq", "!!!"],
     }
     texts = [*list(variants)[:3] * 60, *(text for texts in variants.values() for text in texts)]
-    found = dict(tuples(learning.enquiry_topics(spark, inputs(spark, visits=[{"details": text} for text in texts])), "enquiry", "topic"))
+    found = dict(
+        tuples(
+            learning.enquiry_topics(spark, inputs(spark, visits=[{"details": text} for text in texts])),
+            "enquiry",
+            "topic",
+        )
+    )
     assert all(found[text] == topic for topic, texts in variants.items() for text in texts)

@@ -12,15 +12,31 @@ MORNING = datetime(2025, 3, 9, 2, 30)
 
 CASES = [
     (times.parse_timestamp, "STRING", {"2025-03-09 02:30:00": MORNING, "2025-03-09T02:30:00": MORNING}),
-    (times.parse_timestamp, "STRING", dict.fromkeys(["1234", "08:00:01", "2025-02-30 10:00:00", "2025-03-09 02:30:00\n", None])),
+    (
+        times.parse_timestamp,
+        "STRING",
+        dict.fromkeys(["1234", "08:00:01", "2025-02-30 10:00:00", "2025-03-09 02:30:00\n", None]),
+    ),
     (times.parse_date, "STRING", {"2024-02-29": date(2024, 2, 29), "2025-02-29": None, "2025-1-9": None}),
-    (times.duration_seconds, "STRING", {"00:01:40": 100, "137:00:01": 493201, "0:00:09": 9, "00:60:00": None, "bad": None}),
+    (
+        times.duration_seconds,
+        "STRING",
+        {"00:01:40": 100, "137:00:01": 493201, "0:00:09": 9, "00:60:00": None, "bad": None},
+    ),
     (times.time_of_day, "STRING", {"00:00:00": 0, "23:59:59": 86399, "24:00:00": None, "9:00:00": None}),
     (times.hour_start, "TIMESTAMP_NTZ", {MORNING: datetime(2025, 3, 9, 2)}),
     (times.epoch_seconds, "TIMESTAMP_NTZ", {datetime(1969, 12, 31, 23, 59): -60, MORNING: 1741487400}),
-    (numbers.parse_whole_number, "STRING", {"81": 81, " 081.00 ": 81, "0": 0, "81.": None, "8e1": None, "\t8": None, "９": None}),
+    (
+        numbers.parse_whole_number,
+        "STRING",
+        {"81": 81, " 081.00 ": 81, "0": 0, "81.": None, "8e1": None, "\t8": None, "９": None},
+    ),
     (numbers.parse_count, "STRING", {"007": 7, "9" * 18: 10**18 - 1, "9" * 19: None, " 7": None}),
-    (numbers.whole_number_verdict, "STRING", {None: "missing", " ": "missing", "-3": "negative", "2.5": "fractional", "x": "malformed"}),
+    (
+        numbers.whole_number_verdict,
+        "STRING",
+        {None: "missing", " ": "missing", "-3": "negative", "2.5": "fractional", "x": "malformed"},
+    ),
     (numbers.nearest_integer, "DOUBLE", {0.5: 0, 1.5: 2, 2.5: 2, -0.5: 0, -2.7: -3, math.nan: None, 2.0**63: None}),
     (numbers.two_decimals, "DOUBLE", {1.015: 1.01, 0.125: 0.12, 0.375: 0.38}),
     (numbers.valid_duration, "DOUBLE", {0.0: 0.0, -1.0: None, math.inf: None, math.nan: None}),
@@ -28,7 +44,11 @@ CASES = [
     (text.visitor_key, "STRING", {" ": None, "NO  NAME GIVEN": None, "Mira Holt": "mira holt"}),
     (text.normalize_header, "STRING", {" Div No": "divno", "\tDATE ": "date", "a\tb": "a\tb"}),
     (names.safe_name, "STRING", {"Re: a/b?": "Re_ a_b_", "x" * 79 + " more": "x" * 79, "📞" * 81: "📞" * 80, " \t": ""}),
-    (names.report_date, "STRING", {"call_report_20250907.csv": date(2025, 7, 9), "call_report_20253002.csv": None, "x.csv": None}),
+    (
+        names.report_date,
+        "STRING",
+        {"call_report_20250907.csv": date(2025, 7, 9), "call_report_20253002.csv": None, "x.csv": None},
+    ),
     (names.ledger_name, "BIGINT", {1: "Dividend", 0: "Dividend0", 81: "Dividend81", None: None}),
 ]
 
@@ -41,7 +61,9 @@ def test_function_gives_expected_values(spark, function, data_type, expected):
 
 def test_other_time_formats_can_be_accepted(spark):
     values = frame(spark, "value STRING", [("26/02/2025 09:05",), ("2025-02-26 09:05:00",)])
-    assert tuples(values.select(times.parse_timestamp("value", ["dd/MM/yyyy HH:mm"]))) == [(datetime(2025, 2, 26, 9, 5),)] * 2
+    assert tuples(values.select(times.parse_timestamp("value", ["dd/MM/yyyy HH:mm"]))) == [
+        (datetime(2025, 2, 26, 9, 5),)
+    ] * 2
 
 
 @pytest.mark.parametrize(
@@ -59,7 +81,9 @@ def test_other_time_formats_can_be_accepted(spark):
     ids=range(8),
 )
 def test_archive_file_name(spark, sent_as, received, archived_as):
-    file = frame(spark, "name STRING, position INT, received TIMESTAMP_NTZ, folder STRING", [(sent_as, 2, received, "f")])
+    file = frame(
+        spark, "name STRING, position INT, received TIMESTAMP_NTZ, folder STRING", [(sent_as, 2, received, "f")]
+    )
     assert tuples(file.select(names.archive_file_name("name", "position", "received", "folder"))) == [(archived_as,)]
 
 

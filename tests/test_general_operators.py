@@ -19,7 +19,9 @@ from tests.support import executed_plan, frame, in_order, tuples
 @pytest.fixture
 def skewed(spark):
     """9,000 rows of which a third have the key 0 and a tenth of the rest have no key."""
-    return spark.range(0, 9000, numPartitions=6).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 10 > 0 THEN id END AS key")
+    return spark.range(0, 9000, numPartitions=6).selectExpr(
+        "id", "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 10 > 0 THEN id END AS key"
+    )
 
 
 @pytest.fixture
@@ -37,7 +39,9 @@ def test_split_lookup_equals_a_plain_join(skewed, partners, without_broadcasts,
 
 def test_hot_keys_do_not_end_up_in_one_task(skewed, partners, without_broadcasts):
     assert tuples(hot_keys(skewed, ["key"])) == [(None,), (0,)]
-    tasks = Counter(task for task, _ in tuples(lookup(skewed, partners, ["key"]).select(F.spark_partition_id(), "value")))
+    tasks = Counter(
+        task for task, _ in tuples(lookup(skewed, partners, ["key"]).select(F.spark_partition_id(), "value"))
+    )
     assert max(tasks.values()) < 1000
 
 
@@ -52,7 +56,11 @@ def test_table_condensed_from_a_large_input_is_measured_and_then_broadcast(spark
 def test_rows_are_numbered_across_blocks(spark):
     ids = [-(2**63), 2**63 - 1, *random.Random(1).sample(range(-100_000, 100_000), 500)]
     rows = frame(spark, "site INT, id BIGINT", [(row_id % 3, row_id) for row_id in ids])
-    expected = [(site, row_id, place) for site in range(3) for place, row_id in enumerate(sorted(i for i in ids if i % 3 == site))]
+    expected = [
+        (site, row_id, place)
+        for site in range(3)
+        for place, row_id in enumerate(sorted(i for i in ids if i % 3 == site))
+    ]
     assert tuples(number_rows(rows, ["site"], "id", "place")) == expected
 
 
@@ -73,7 +81,10 @@ def test_ties_at_the_cut_go_to_the_lower_value(spark):
 
 def test_latest_per_key_lets_nulls_lose(spark):
     rows = frame(spark, "key INT, version INT, value STRING", [(1, None, "x"), (1, 0, None), (2, None, "y")])
-    assert tuples(latest_per_key(rows, ["key"], ["version"], *named(n="count(*)"))) == [(1, 0, None, 2), (2, None, "y", 1)]
+    assert tuples(latest_per_key(rows, ["key"], ["version"], *named(n="count(*)"))) == [
+        (1, 0, None, 2),
+        (2, None, "y", 1),
+    ]
 
 
 def test_only_new_keys_and_later_versions_are_newer(spark):
@@ -99,10 +110,17 @@ def test_subtotals_always_have_a_total_and_keep_null_keys_apart(spark):
 
 def test_next_events_agree_with_a_search_of_all_pairs(spark):
     chance = random.Random(2)
-    rows = [(chance.choice("aab"), chance.randrange(-300, 300), chance.choice([None, None, number])) for number in range(400)]
+    rows = [
+        (chance.choice("aab"), chance.randrange(-300, 300), chance.choice([None, None, number]))
+        for number in range(400)
+    ]
     expected = set()
     for key, second, _ in rows:
-        later = [(other - second, event) for same, other, event in rows if same == key and event is not None and 0 < other - second <= 10]
+        later = [
+            (other - second, event)
+            for same, other, event in rows
+            if same == key and event is not None and 0 < other - second <= 10
+        ]
         expected.update((key, second, event, delay) for delay, event in sorted(later)[:1])
     timeline = frame(spark, "key STRING, second BIGINT, event_id BIGINT", rows)
     assert tuples(next_events(timeline, ["key"], 10)) == in_order(expected)
@@ -111,8 +129,17 @@ def test_next_events_agree_with_a_search_of_all_pairs(spark):
 def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark, monkeypatch):
     monkeypatch.setattr(components, "EDGES_PER_MERGE", 50)
     chain = random.Random(3).sample(range(1000), 1000)
-    edges = [*zip(chain, chain[1:]), *((2999, spoke) for spoke in range(2000, 2500)), (5001, 5000), (5000, 5001), (7, 7)]
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "25"}
+    edges = [
+        *zip(chain, chain[1:]),
+        *((2999, spoke) for spoke in range(2000, 2500)),
+        (5001, 5000),
+        (5000, 5001),
+        (7, 7),
+    ]
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "25",
+    }
     with temporary_settings(spark, settings):
         found = dict(tuples(components.connected_components(frame(spark, "a BIGINT, b BIGINT", edges))))
     assert found == {**dict.fromkeys(range(1, 1000), 0), **dict.fromkeys([*range(2001, 2500), 2999], 2000), 5001: 5000}

@@ -16,10 +16,17 @@ from tests.support import executed_plan, inputs, tuples
 
 
 def test_archive_keeps_the_last_file_and_lists_failures(spark, output):
-    messages = [message(1, ("a.txt", b"old")), message(2, ("b.txt", b"\x00new")), message(3, ("c.txt", None), body="last")]
+    messages = [
+        message(1, ("a.txt", b"old")),
+        message(2, ("b.txt", b"\x00new")),
+        message(3, ("c.txt", None), body="last"),
+    ]
     mail.report_mail_archive(spark, inputs(spark, mail_messages=messages), output)
     store = Store(spark, output)
-    assert tuples(store.read("mail_archive"), "file_name", "content") == [("EMAIL_BODY.txt", b"last"), ("attachment_1.txt", b"\x00new")]
+    assert tuples(store.read("mail_archive"), "file_name", "content") == [
+        ("EMAIL_BODY.txt", b"last"),
+        ("attachment_1.txt", b"\x00new"),
+    ]
     assert tuples(store.read("failed_attachments"), "message_seq", "attachment_no") == [(3, 1)]
 
 
@@ -32,7 +39,9 @@ def test_subject_is_a_literal_parameter(spark):
 
 def test_any_folder_name_can_be_archived(spark):
     subjects = ["_hidden", "..", "  ", None]
-    source = inputs(spark, mail_messages=[message(10 * number, subject=subject) for number, subject in enumerate(subjects)])
+    source = inputs(
+        spark, mail_messages=[message(10 * number, subject=subject) for number, subject in enumerate(subjects)]
+    )
     assert tuples(mail.full_mailbox_archive(spark, source), "folder") == [("",), ("..",), ("Message_3",), ("_hidden",)]
 
 
@@ -50,14 +59,18 @@ def test_each_kind_of_bad_file_is_rejected_whole(spark, output):
         "missing_header": sound.replace(b"From", b"from"),
         "repeated_header": b"To," + sound,
     }
-    source = inputs(spark, mail_messages=[message(1, *((MAILED_REPORT, content) for content in [*files.values(), sound]))])
+    source = inputs(
+        spark, mail_messages=[message(1, *((MAILED_REPORT, content) for content in [*files.values(), sound]))]
+    )
     assert tuples(mail.call_report_csv_load(spark, source, output), "attachment_no") == [(6,)]
     assert tuples(Store(spark, output).read("rejected_files"), "attachment_no", "reason") == list(enumerate(files, 1))
 
 
 def test_long_files_and_long_fields_load_whole(spark):
     callers = [*map(str, range(2 * RECORDS_PER_PIECE)), "x" * 300_000]
-    loaded = mail.call_report_csv_load(spark, inputs(spark, mail_messages=[message(1, (MAILED_REPORT, call_report(*callers)))]))
+    loaded = mail.call_report_csv_load(
+        spark, inputs(spark, mail_messages=[message(1, (MAILED_REPORT, call_report(*callers)))])
+    )
     assert tuples(loaded, "source_row", "caller") == list(enumerate(callers))
 
 
@@ -82,7 +95,9 @@ def test_tickets_are_inserted_and_only_updated_by_later_versions(spark, output):
     def merge(number: int, *tickets: tuple[int, str, int]) -> list[tuple]:
         records = [[ticket, "Subject", status, None, f"2025-01-0{day} 10:00:00"] for ticket, status, day in tickets]
         export = message(number, ("tickets_1.csv", csv_file([list(TICKET_EXPORT.required), *records])))
-        return tuples(mail.ticket_export_merge(spark, inputs(spark, mail_messages=[export]), output), "ticket_id", "status")
+        return tuples(
+            mail.ticket_export_merge(spark, inputs(spark, mail_messages=[export]), output), "ticket_id", "status"
+        )
 
     assert merge(1, (1, "Open", 2), (2, "Open", 2)) == [(1, "Open"), (2, "Open")]
     for _ in range(2):

@@ -12,7 +12,13 @@ from scripdesk.sources.tables import Inputs
 from tests.samples import batch, january, ledger_row, payment
 from tests.support import executed_plan, inputs, report_rows, tuples
 
-LEDGER = [ledger_row(1, 1), ledger_row(2, 1), ledger_row(2, 1), ledger_row(3, 2, paid=1, payment_date=january(1)), ledger_row(4, 2)]
+LEDGER = [
+    ledger_row(1, 1),
+    ledger_row(2, 1),
+    ledger_row(2, 1),
+    ledger_row(3, 2, paid=1, payment_date=january(1)),
+    ledger_row(4, 2),
+]
 PAYMENTS = [
     payment(1, "1", 5),
     payment(1, "1.0", 9),
@@ -28,7 +34,9 @@ STATE = ("shareholder_no", "payment_date", "method_code", "paid")
 
 @pytest.fixture
 def source(spark):
-    return inputs(spark, dividend_ledger=LEDGER, payments=PAYMENTS, payment_methods=[{"code": 35, "description": "Bank / wire"}])
+    return inputs(
+        spark, dividend_ledger=LEDGER, payments=PAYMENTS, payment_methods=[{"code": 35, "description": "Bank / wire"}]
+    )
 
 
 def test_preview_exports_three_sections_and_changes_no_table(spark, source, output):
@@ -36,20 +44,39 @@ def test_preview_exports_three_sections_and_changes_no_table(spark, source, outp
     assert tuples(preview.groupBy("match_status").count()) == [("Matched", 5), ("Unmatched", 4)]
     store = Store(spark, output)
     sections = Path(store.path("preview_report"), "register_id=1").glob("section=*")
-    assert {section.name: len(report_rows(section)) for section in sections} == {"section=Matched": 5, "section=Unmatched": 4, "section=All": 9}
+    assert {section.name: len(report_rows(section)) for section in sections} == {
+        "section=Matched": 5,
+        "section=Unmatched": 4,
+        "section=All": 9,
+    }
     assert tuples(store.read("missing_ledgers"), "ledger_name") == [("Dividend7",)]
     assert not {"dividend_ledger", "payments"} & set(store.names())
 
 
 def test_reconciliation_worked_by_hand(spark, source, output):
     ledger = reconciliation.dividend_reconciliation(spark, source, output)
-    assert tuples(ledger, *STATE) == [(1, january(9), 35, 1), *[(2, january(6), 35, 1)] * 2, (3, None, 35, 1), (4, None, None, 0)]
+    assert tuples(ledger, *STATE) == [
+        (1, january(9), 35, 1),
+        *[(2, january(6), 35, 1)] * 2,
+        (3, None, 35, 1),
+        (4, None, None, 0),
+    ]
     store = Store(spark, output)
     assert tuples(store.read("payments").groupBy("matched_flag").count()) == [(None, 3), (0, 1), (1, 4)]
-    assert tuples(store.read("update_counts")) == [("ledger", 1, 1, 3), ("ledger", 1, 2, 1), ("register", 1, None, 4), ("total", None, None, 4)]
-    assert tuples(store.read("failed_dividends"), "requested", "outcome") == [("7", "missing_ledger"), ("two", "invalid_number")]
+    assert tuples(store.read("update_counts")) == [
+        ("ledger", 1, 1, 3),
+        ("ledger", 1, 2, 1),
+        ("register", 1, None, 4),
+        ("total", None, None, 4),
+    ]
+    assert tuples(store.read("failed_dividends"), "requested", "outcome") == [
+        ("7", "missing_ledger"),
+        ("two", "invalid_number"),
+    ]
     (report,) = Path(store.path("leftover_reports")).glob("register_id=1/method=Bank_wire-*")
-    assert sorted((row["divno"], row["method_label"]) for row in report_rows(report)) == [(divno, "Bank / wire") for divno in ("2", "7", "two")]
+    assert sorted((row["divno"], row["method_label"]) for row in report_rows(report)) == [
+        (divno, "Bank / wire") for divno in ("2", "7", "two")
+    ]
 
 
 def test_reconciling_the_published_tables_again_changes_nothing(spark, folders, output):
@@ -72,16 +99,22 @@ def test_a_run_stopped_after_the_ledger_publishes_neither_table(spark, source, o
 
 def test_a_misfiled_row_matches_only_if_its_ledger_is_requested(spark):
     ledger = [ledger_row(1, 5, ledger_no=4), ledger_row(2, 5, ledger_no=3)]
-    source = inputs(spark, dividend_ledger=ledger, payments=[payment(1, "5", 1), payment(2, "5", 1), payment(None, "4", 1)])
+    source = inputs(
+        spark, dividend_ledger=ledger, payments=[payment(1, "5", 1), payment(2, "5", 1), payment(None, "4", 1)]
+    )
     reasons = reconciliation.unmatched_payment_reasons(spark, source)
     assert tuples(reasons, "sno", "reason") == [(None, "no_shareholder_no"), (2, "in_unrequested_ledger")]
 
 
 def test_key_columns_and_set_columns_are_parameters(spark, source, output):
-    payments = source.tables["payments"].selectExpr("*", "4L AS holder", "2.0D AS `Div No`", "DATE '2025-01-20' AS posted")
+    payments = source.tables["payments"].selectExpr(
+        "*", "4L AS holder", "2.0D AS `Div No`", "DATE '2025-01-20' AS posted"
+    )
     policy = UpdatePolicy(set_columns=["payment_date"], spare_registers=False)
     renamed = Inputs(tables={**source.tables, "payments": payments})
-    updated = reconciliation.date_and_method_update(spark, renamed, output, policy=policy, columns=PaymentColumns("holder", "Div No", "posted"))
+    updated = reconciliation.date_and_method_update(
+        spark, renamed, output, policy=policy, columns=PaymentColumns("holder", "Div No", "posted")
+    )
     assert tuples(updated, *STATE) == [(4, january(20), None, 0)]
     assert Store(spark, output).read("dividend_ledger").count() == len(LEDGER)
 
@@ -93,21 +126,40 @@ def test_a_policy_cannot_set_other_columns():
 
 def test_the_last_batch_decides_even_with_an_earlier_date(spark, output):
     payments = [payment(1, "1", 9, batch_id=2), payment(1, "1", 3), payment(1, "1", 4), payment(4, "2", 8, batch_id=99)]
-    source = inputs(spark, dividend_ledger=[LEDGER[0], LEDGER[4]], payments=payments, payment_batches=[batch(1, 20, 7), batch(2, 10, 8)])
+    source = inputs(
+        spark,
+        dividend_ledger=[LEDGER[0], LEDGER[4]],
+        payments=payments,
+        payment_batches=[batch(1, 20, 7), batch(2, 10, 8)],
+    )
     ledger = reconciliation.batch_by_batch_reconciliation(spark, source, output)
-    assert tuples(ledger, *STATE, "last_batch_id", "times_updated") == [(1, january(4), 7, 1, 1, 2), (4, None, None, 0, None, 0)]
-    assert tuples(Store(spark, output).read("payments"), "batch_id", "matched_flag") == [(1, 1), (1, 1), (2, 1), (99, None)]
+    assert tuples(ledger, *STATE, "last_batch_id", "times_updated") == [
+        (1, january(4), 7, 1, 1, 2),
+        (4, None, None, 0, None, 0),
+    ]
+    assert tuples(Store(spark, output).read("payments"), "batch_id", "matched_flag") == [
+        (1, 1),
+        (1, 1),
+        (2, 1),
+        (99, None),
+    ]
 
 
 def test_leftover_reports_lose_no_rows_and_replace_earlier_ones(spark, folders, output):
     reconciliation.leftover_payments_export(spark, folders["ordinary"], output)
     leftovers = reconciliation.leftover_payments_export(spark, folders["awkward"], output)
-    reports = {report: report_rows(report) for report in Path(Store(spark, output).path("leftover_reports")).glob("*/method=*")}
+    reports = {
+        report: report_rows(report) for report in Path(Store(spark, output).path("leftover_reports")).glob("*/method=*")
+    }
     assert len(reports) == leftovers.select("register_id", "method_label").distinct().count()
-    assert sorted((row["method_label"],) for rows in reports.values() for row in rows) == tuples(leftovers, "method_label")
+    assert sorted((row["method_label"],) for rows in reports.values() for row in rows) == tuples(
+        leftovers, "method_label"
+    )
 
 
 def test_unrequested_ledger_partitions_are_pruned(spark, folders, tmp_path, source):
     source.tables["dividend_ledger"].write.partitionBy("ledger_no").parquet(str(tmp_path / "dividend_ledger.parquet"))
     source.tables["payments"].write.parquet(str(tmp_path / "payments.parquet"))
-    assert "dynamicpruningexpression(ledger_no" in executed_plan(reconciliation.preview_match_counts(spark, str(tmp_path)))
+    assert "dynamicpruningexpression(ledger_no" in executed_plan(
+        reconciliation.preview_match_counts(spark, str(tmp_path))
+    )

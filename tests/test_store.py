@@ -54,7 +54,11 @@ def test_of_two_simultaneous_runs_only_one_publishes(spark, output):
 def test_upserts_replace_whole_keys_and_are_folded_in_after_a_while(spark, output, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 2)
     steps = [
-        ([(None, "n"), (1, "a"), (1, "a"), (2, "b"), (3, "c")], [], [(None, "n"), (1, "a"), (1, "a"), (2, "b"), (3, "c")]),
+        (
+            [(None, "n"), (1, "a"), (1, "a"), (2, "b"), (3, "c")],
+            [],
+            [(None, "n"), (1, "a"), (1, "a"), (2, "b"), (3, "c")],
+        ),
         ([(None, "m"), (1, "x")], [2], [(None, "m"), (1, "x"), (3, "c")]),
         ([(2, "y"), (2, "y")], [1], [(None, "m"), (2, "y"), (2, "y"), (3, "c")]),
         ([(4, "d")], [None], [(2, "y"), (2, "y"), (3, "c"), (4, "d")]),
@@ -130,8 +134,12 @@ def test_scratch_space_is_the_shared_folder_and_is_required_on_a_cluster(spark):
 
 def test_given_tables_are_brought_to_the_declared_schema(spark):
     columns = "DivNo DOUBLE, SNO INT, batch_id INT, register_id INT, pay_date DATE, amount INT, `a.note` STRING"
-    source = Inputs(tables={"payments": frame(spark, columns, [(81.0, 5, 1, 2, None, 10, "kept")]), "visits": spark.range(1)})
-    assert tuples(read_table(spark, source, "payments", keep_unknown=True)) == [(1, 2, 5, "81.0", None, None, 10, None, "kept")]
+    source = Inputs(
+        tables={"payments": frame(spark, columns, [(81.0, 5, 1, 2, None, 10, "kept")]), "visits": spark.range(1)}
+    )
+    assert tuples(read_table(spark, source, "payments", keep_unknown=True)) == [
+        (1, 2, 5, "81.0", None, None, 10, None, "kept")
+    ]
     with pytest.raises(ValueError, match="queue_no"):
         read_table(spark, source, "visits")
     with pytest.raises(ValueError, match="registers"):

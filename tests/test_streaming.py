@@ -64,11 +64,17 @@ class Feed:
 
 def test_call_tables_follow_each_sites_newest_report(spark, tmp_path):
     feed = Feed(spark, tmp_path, "call_log", stream_call_tables)
-    first = [call_line(1, january(31)), call_line(2, january(31), direction="Outbound"), call_line(3, january(5), site_id=2)]
+    first = [
+        call_line(1, january(31)),
+        call_line(2, january(31), direction="Outbound"),
+        call_line(3, january(5), site_id=2),
+    ]
     feed.deliver(first, first, first)
     assert feed.rows("calls_all", "row_id") == [(1,), (2,), (3,)]
 
-    feed.deliver_and_replay([call_line(4, date(2025, 2, 1)), call_line(5, january(4), site_id=2), call_line(6, report_file="x.csv")])
+    feed.deliver_and_replay(
+        [call_line(4, date(2025, 2, 1)), call_line(5, january(4), site_id=2), call_line(6, report_file="x.csv")]
+    )
     assert feed.rows("calls_all", "row_id") == feed.rows("calls_incoming", "row_id") == [(3,), (4,)]
     assert feed.rows("calls_outgoing") == []
 
@@ -79,8 +85,16 @@ def test_call_tables_follow_each_sites_newest_report(spark, tmp_path):
 
 def test_current_calls_do_not_depend_on_arrival_order(spark, tmp_path):
     feed = Feed(spark, tmp_path, "call_log", stream_current_calls)
-    feed.deliver([call_line(1, january(20), call_id="a"), call_line(2, january(20), call_id="a", status=None), call_line(3, january(20), call_id="b")])
-    feed.deliver_and_replay([call_line(9, january(10), call_id="a"), call_line(10, call_id="c", direction="Transfer"), call_line(11)])
+    feed.deliver(
+        [
+            call_line(1, january(20), call_id="a"),
+            call_line(2, january(20), call_id="a", status=None),
+            call_line(3, january(20), call_id="b"),
+        ]
+    )
+    feed.deliver_and_replay(
+        [call_line(9, january(10), call_id="a"), call_line(10, call_id="c", direction="Transfer"), call_line(11)]
+    )
     assert feed.rows("current_calls", "call_id", "row_id", "status", "first_reported", "last_reported") == [
         ("a", 2, None, january(10), january(20)),
         ("b", 3, "Answered", january(20), january(20)),
@@ -103,7 +117,14 @@ def test_late_mail_replaces_nothing_and_failures_are_listed_once(spark, tmp_path
 def test_the_lowest_copy_of_a_workbook_counts_even_if_it_comes_last(spark, tmp_path):
     feed = Feed(spark, tmp_path, "workbooks", stream_workbook_inbox)
     content = workbook({"Payments": [["sno", "divno", "date"], [5, 81], [5, 81]]})
-    feed.deliver([workbook_row(7, content), workbook_row(8, content, register_id=2), workbook_row(20, None), workbook_row(21, None)])
+    feed.deliver(
+        [
+            workbook_row(7, content),
+            workbook_row(8, content, register_id=2),
+            workbook_row(20, None),
+            workbook_row(21, None),
+        ]
+    )
     feed.deliver_and_replay([workbook_row(3, content), workbook_row(9, content, register_id=2), workbook_row(20, None)])
     assert feed.rows("staged_payments", "workbook_id", "row_no") == [(3, 2), (3, 3), (8, 2), (8, 3)]
     assert feed.rows("quarantined_workbooks", "workbook_id", "reason") == [(20, "unreadable"), (21, "unreadable")]
@@ -115,13 +136,31 @@ def test_the_batch_received_last_decides_whenever_it_is_delivered(spark, tmp_pat
     feed = Feed(spark, tmp_path, "payments", partial(stream_payment_batches, source=source))
     second = [payment(1, "1", 2, batch_id=2)] * 2
     feed.deliver(second, second)
-    feed.deliver_and_replay([payment(1, "1", 9), payment(2, "1", 9), payment(9, "1", 9), payment(3, "1", 9, batch_id=99)], second)
+    feed.deliver_and_replay(
+        [payment(1, "1", 9), payment(2, "1", 9), payment(9, "1", 9), payment(3, "1", 9, batch_id=99)], second
+    )
     state = ("shareholder_no", "payment_date", "method_code", "last_batch_id")
-    assert feed.rows("dividend_ledger", *state) == [(1, january(2), 8, 2), *[(2, january(9), 7, 1)] * 2, (3, None, None, None)]
+    assert feed.rows("dividend_ledger", *state) == [
+        (1, january(2), 8, 2),
+        *[(2, january(9), 7, 1)] * 2,
+        (3, None, None, None),
+    ]
 
     feed.deliver([payment(2, "1", None, batch_id=3)])
-    assert feed.rows("dividend_ledger", *state) == [(1, january(2), 8, 2), *[(2, None, 9, 3)] * 2, (3, None, None, None)]
-    assert feed.rows("payments", "batch_id", "matched_flag") == [(1, None), (1, 1), (1, 1), (2, 1), (2, 1), (3, 1), (99, None)]
+    assert feed.rows("dividend_ledger", *state) == [
+        (1, january(2), 8, 2),
+        *[(2, None, 9, 3)] * 2,
+        (3, None, None, None),
+    ]
+    assert feed.rows("payments", "batch_id", "matched_flag") == [
+        (1, None),
+        (1, 1),
+        (1, 1),
+        (2, 1),
+        (2, 1),
+        (3, 1),
+        (99, None),
+    ]
 
 
 def test_live_scorecards_equal_the_scheduled_ones(spark, tmp_path, folders):
@@ -140,7 +179,9 @@ def test_hourly_visits_count_each_ticket_once_however_late(spark, tmp_path):
     feed = Feed(spark, tmp_path, "visits", stream_hourly_visits)
     first = ticket(1, "2025-01-06 09:10:00", 2)
     feed.deliver([first, first, ticket(2, "2030-01-01 00:00:00", -1)])
-    feed.deliver_and_replay([first, ticket(3, "2025-01-06T09:59:59", 5), ticket(4, "2025-01-06 09:00:00", None), ticket(5, "n/a", 1)])
+    feed.deliver_and_replay(
+        [first, ticket(3, "2025-01-06T09:59:59", 5), ticket(4, "2025-01-06 09:00:00", None), ticket(5, "n/a", 1)]
+    )
     feed.deliver([first])
     assert feed.rows("hourly_visits", "hour_start", "counter_no", "visit_count", "avg_wait_min", "max_wait_min") == [
         (datetime(2025, 1, 6, 9), None, 3, 3.5, 5),

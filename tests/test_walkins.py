@@ -22,13 +22,27 @@ def office(spark, *rows: dict):
 
 @pytest.fixture
 def three_agents(spark):
-    served = [("a", 1, 10), ("a", 2, 10), ("a", 3, 10), ("a", -1, 5), ("b", 4, 4), ("b", 4, 8), ("b", None, 1), ("c", 6, 2), ("A", 0, 0)]
+    served = [
+        ("a", 1, 10),
+        ("a", 2, 10),
+        ("a", 3, 10),
+        ("a", -1, 5),
+        ("b", 4, 4),
+        ("b", 4, 8),
+        ("b", None, 1),
+        ("c", 6, 2),
+        ("A", 0, 0),
+    ]
     rows = [{"username": name, "wait_min": wait, "serve_min": serve} for name, wait, serve in served]
     return office(spark, *rows, {"username": "c", "wait_min": 6, "serve_min": 2, "user_id": None})
 
 
 def test_scorecard_worked_by_hand(spark, three_agents):
-    assert tuples(scorecards.agent_scorecard(spark, three_agents)) == [("a", 2, 10, 3, 70), ("b", 4, 6, 2, 50), ("c", 6, 2, 1, 30)]
+    assert tuples(scorecards.agent_scorecard(spark, three_agents)) == [
+        ("a", 2, 10, 3, 70),
+        ("b", 4, 6, 2, 50),
+        ("c", 6, 2, 1, 30),
+    ]
 
 
 def test_weights_and_roster_are_parameters(spark, three_agents):
@@ -60,12 +74,16 @@ def test_unknown_period_is_refused(spark, three_agents):
 def test_reports_list_the_highest_score_first(spark, folders, output):
     scorecards.period_scorecards(spark, folders["ordinary"], output)
     for period in SCHEDULED_PERIODS:
-        scores = [float(row["score_pct"]) for row in report_rows(Store(spark, output).path(f"scorecard_report_{period}"))]
+        scores = [
+            float(row["score_pct"]) for row in report_rows(Store(spark, output).path(f"scorecard_report_{period}"))
+        ]
         assert scores and scores == sorted(scores, reverse=True)
 
 
 def test_all_periods_come_from_one_narrow_scan(spark, folders):
-    plan = executed_plan(period_totals(*read_tables(spark, folders["ordinary"], "visits", "agent_roster"), SCHEDULED_PERIODS, AS_OF))
+    plan = executed_plan(
+        period_totals(*read_tables(spark, folders["ordinary"], "visits", "agent_roster"), SCHEDULED_PERIODS, AS_OF)
+    )
     assert plan.count("FileScan parquet [wait_min") == 1
     assert plan.count("FileScan") == 2
     assert "details" not in plan
@@ -73,13 +91,22 @@ def test_all_periods_come_from_one_narrow_scan(spark, folders):
 
 def test_backfill_replaces_its_dates_and_keeps_the_others(spark, output):
     first, second, third = (date(2025, 1, day) for day in (2, 3, 4))
-    scorecards.scorecard_backfill(spark, office(spark, {"visit_ts": "2025-01-01 23:59:59"}), output, first=date(2025, 1, 1), last=third)
-    scorecards.scorecard_backfill(spark, office(spark, {"visit_ts": "2025-01-03 00:00:00", "username": "b"}), output, first=second, last=third)
-    assert tuples(Store(spark, output).read("scorecard_history"), "as_of_date", "username") == [(first, "a"), (third, "b")]
+    scorecards.scorecard_backfill(
+        spark, office(spark, {"visit_ts": "2025-01-01 23:59:59"}), output, first=date(2025, 1, 1), last=third
+    )
+    scorecards.scorecard_backfill(
+        spark, office(spark, {"visit_ts": "2025-01-03 00:00:00", "username": "b"}), output, first=second, last=third
+    )
+    assert tuples(Store(spark, output).read("scorecard_history"), "as_of_date", "username") == [
+        (first, "a"),
+        (third, "b"),
+    ]
 
 
 def test_the_two_readings_of_serving_time_differ(spark):
-    source = office(spark, {"serve_min": 2.5}, {"serve_min": -0.5}, {"serve_min": -3}, {"username": "b", "serve_min": 7})
+    source = office(
+        spark, {"serve_min": 2.5}, {"serve_min": -0.5}, {"serve_min": -3}, {"username": "b", "serve_min": 7}
+    )
     assert tuples(dashboard.serving_time_measure(spark, source)) == [(2, 3, 4, 3)]
 
 
@@ -102,5 +129,7 @@ def test_page_takes_order_and_size(spark):
 
 def test_leaving_and_entering_in_one_second_do_not_overlap(spark):
     waits = [("00:00:10", "00:00:20"), ("00:00:20", "00:00:40"), ("00:00:30", "00:00:35"), ("00:00:36", "00:00:39")]
-    source = office(spark, *({"daily_date": datetime(2025, 1, 6), "enter_time": start, "callout_time": end} for start, end in waits))
+    source = office(
+        spark, *({"daily_date": datetime(2025, 1, 6), "enter_time": start, "callout_time": end} for start, end in waits)
+    )
     assert tuples(visits.peak_queue_length(spark, source)) == [(date(2025, 1, 6), 4, 2, 30)]

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import json
+import random
+import zipfile
 from collections import defaultdict
 from datetime import date, datetime
 
@@ -12,7 +15,7 @@ from scripdesk.plans import workbooks
 from scripdesk.sources.file_drops import read_workbook_files
 from scripdesk.sources.store import Store
 from scripdesk.sources.tables import Inputs
-from scripdesk.sources.xlsx import ROWS_PER_PIECE
+from scripdesk.sources.xlsx import MAX_HELD_ROWS
 from tests import workbook_files as plain
 from tests.samples import january, workbook_row
 from tests.support import data_folder, in_order, inputs, report_rows, table_rows, tuples
@@ -42,7 +45,14 @@ def test_import(spark, folder, output):
             continue
         for row, values in plain.data_rows(grid, names).items():
             for column, value in values.items():
-                cells.append((file["workbook_id"], row, column, *(value if isinstance(value, kind) else None for kind in (str, float, bool))))
+                cells.append(
+                    (
+                        file["workbook_id"],
+                        row,
+                        column,
+                        *(value if isinstance(value, kind) else None for kind in (str, float, bool)),
+                    )
+                )
     assert tuples(workbooks.workbook_import(spark, folder, output)) == in_order(cells)
     assert tuples(Store(spark, output).read("rejected_workbooks"), "workbook_id", "reason") == in_order(rejected)
 
@@ -62,7 +72,15 @@ def test_import_with_raw_headers(spark, folder, output):
             header = grid.get(1, {}).get(column)
             values = [cells[column] for row, cells in grid.items() if row > 1 and column in cells]
             kind = next(kind for kind, fit in fits.items() if all(map(fit, values)))
-            columns.append((file["workbook_id"], column, header if isinstance(header, str) else f"Unnamed: {column}", len(values), kind))
+            columns.append(
+                (
+                    file["workbook_id"],
+                    column,
+                    header if isinstance(header, str) else f"Unnamed: {column}",
+                    len(values),
+                    kind,
+                )
+            )
     assert tuples(workbooks.workbook_import_raw_headers(spark, folder, output)) == in_order(columns)
     assert Store(spark, output).read("workbook_values").count() == sum(column[3] for column in columns)
 
@@ -72,8 +90,12 @@ def test_validation(spark, folder):
     for file, name, grid in sheets(folder, "Payments"):
         names, rows = plain.column_names(grid), len(grid.keys() - {1})
         missing = ",".join(column for column in ("date", "divno", "sno") if column not in names.values())
-        verdict = "bad_header" if plain.has_bad_header(names) else "missing_columns" if missing else "ok" if rows else "no_rows"
-        expected.append((file["workbook_id"], *((verdict, name, rows, missing) if name else ("unreadable", None, None, None))))
+        verdict = "bad_header" if plain.has_bad_header(
+            names
+        ) else "missing_columns" if missing else "ok" if rows else "no_rows"
+        expected.append(
+            (file["workbook_id"], *((verdict, name, rows, missing) if name else ("unreadable", None, None, None)))
+        )
     assert tuples(workbooks.workbook_validation(spark, folder)) == in_order(expected)
 
 
@@ -93,13 +115,20 @@ def test_reconciliation(spark, folder, output):
         key = (row["register_id"], row["shareholder_no"], row["dividend_no"])
         if key in dates and None not in key and (row["register_id"], row["ledger_no"]) in requested:
             method = row["method_code"] if row["register_id"] in spared else 35
-            expected.append((*{**row, "payment_date": latest(dates[key]), "method_code": method, "paid": 1}.values(), len(dates[key])))
+            expected.append(
+                (
+                    *{**row, "payment_date": latest(dates[key]), "method_code": method, "paid": 1}.values(),
+                    len(dates[key]),
+                )
+            )
     assert tuples(workbooks.workbook_to_reconciliation(spark, folder, output)) == in_order(expected)
 
     store = Store(spark, output)
     assert {"staged_payments", "rejected_workbooks", "preview_report", "dividend_ledger"} <= set(store.names())
     assert store.read("payments").count() == sum(map(len, dates.values()))
-    assert len(report_rows(store.path("leftover_reports"))) == store.read("payments").where("matched_flag IS NULL").count()
+    assert len(report_rows(store.path("leftover_reports"))) == store.read("payments").where(
+        "matched_flag IS NULL"
+    ).count()
 
 
 def test_import_and_apply(spark, folder, output):
@@ -109,13 +138,25 @@ def test_import_and_apply(spark, folder, output):
         if all(list(names.values()).count(header) == 1 for header in ("shareholder", "div_no", "pay date")):
             dates = defaultdict(list)
             for cells in plain.data_rows(grid, names).values():
-                key = (file["register_id"], plain.whole_number(cells.get("shareholder")), plain.whole_number(cells.get("div_no")))
+                key = (
+                    file["register_id"],
+                    plain.whole_number(cells.get("shareholder")),
+                    plain.whole_number(cells.get("div_no")),
+                )
                 dates[key].append(plain.pay_date(cells.get("pay date")))
             changes = {"method_code": 35, "workbook_id": file["workbook_id"]}
-            deciding.update({key: {**changes, "payment_date": latest(found)} for key, found in dates.items() if None not in key})
+            deciding.update(
+                {key: {**changes, "payment_date": latest(found)} for key, found in dates.items() if None not in key}
+            )
     ledger = table_rows(folder, "dividend_ledger")
     expected = [
-        tuple({**row, "workbook_id": None, **deciding.get((row["register_id"], row["shareholder_no"], row["dividend_no"]), {})}.values())
+        tuple(
+            {
+                **row,
+                "workbook_id": None,
+                **deciding.get((row["register_id"], row["shareholder_no"], row["dividend_no"]), {}),
+            }.values()
+        )
         for row in ledger
         if row["ledger_no"] == 81
     ]
@@ -154,15 +195,23 @@ def test_table_load_unites_layouts_and_infers_types(spark):
 
 
 def test_a_named_sheet_must_exist(spark, output):
-    files = [workbook_row(1, workbook({"A": [["x"], [1]], "B": [["y"], [2]]})), workbook_row(2, workbook({"A": [["x"], [3]]}))]
-    assert tuples(workbooks.workbook_import(spark, inputs(spark, workbooks=files), output, sheet="B")) == [(1, 2, "y", None, 2, None)]
+    files = [
+        workbook_row(1, workbook({"A": [["x"], [1]], "B": [["y"], [2]]})),
+        workbook_row(2, workbook({"A": [["x"], [3]]})),
+    ]
+    assert tuples(workbooks.workbook_import(spark, inputs(spark, workbooks=files), output, sheet="B")) == [
+        (1, 2, "y", None, 2, None)
+    ]
     assert tuples(Store(spark, output).read("rejected_workbooks"), "workbook_id", "reason") == [(2, "missing_sheet")]
 
 
 def test_cells_as_spreadsheet_programs_write_them(spark):
     formatted = Markup(' t="inlineStr"><is><r><t>bold</t></r><r><t> plain</t></r><rPh><t>hint</t></rPh></is>')
     formula = Markup(' t="str"><f>A1</f><v>result</v>')
-    rows = [["a", "b", "c", "d"], [formatted, formula, Markup(' t="d"><v>2025-01-07T12:00:00Z</v>'), Day(0), *[None] * 23, "far"]]
+    rows = [
+        ["a", "b", "c", "d"],
+        [formatted, formula, Markup(' t="d"><v>2025-01-07T12:00:00Z</v>'), Day(0), *[None] * 23, "far"],
+    ]
     content = workbook({"Sheet1": rows}, properties='<workbookPr date1904="1"/>')
     cells = workbooks.workbook_import(spark, inputs(spark, workbooks=[workbook_row(1, content)]))
     assert tuples(cells, "column_name", "text_value", "number_value") == [
@@ -175,11 +224,39 @@ def test_cells_as_spreadsheet_programs_write_them(spark):
 
 
 def test_long_sheets_load_whole_from_a_folder_of_files(spark, tmp_path):
-    size = 2 * ROWS_PER_PIECE + 1
+    size = MAX_HELD_ROWS + 1
     (tmp_path / "register_id=7").mkdir()
     content = workbook({"Payments": [["sno", "divno", "date"], *([sno, 81, Day(45664)] for sno in range(size))]})
     (tmp_path / "register_id=7" / "paid in January.XLSX").write_bytes(content)
     source = Inputs(tables={"workbooks": read_workbook_files(spark, str(tmp_path))})
     staged = workbooks.payment_workbook_staging(spark, source)
-    assert tuples(staged, "row_no", "register_id", "sno", "pay_date") == [(sno + 2, 7, sno, january(7)) for sno in range(size)]
+    assert tuples(staged, "row_no", "register_id", "sno", "pay_date") == [
+        (sno + 2, 7, sno, january(7)) for sno in range(size)
+    ]
     assert tuples(workbooks.workbook_validation(spark, source), "verdict", "data_rows") == [("ok", size)]
+
+
+def test_no_damage_to_a_file_stops_the_job(spark):
+    # The damage is made up for the test: a few random bytes change in the package or in one of its parts.
+    chance = random.Random(5)
+    sound = workbook({"Payments": [["sno", "divno", "date"], [5, "81", Day(45664)], [True, None, 2.5]]})
+
+    def damaged(content: bytes, choices: bytes) -> bytes:
+        changed = bytearray(content)
+        for _ in range(chance.randint(1, 3)):
+            changed[chance.randrange(len(changed))] = chance.choice(choices)
+        return bytes(changed)
+
+    def with_damaged_part() -> bytes:
+        original, content = zipfile.ZipFile(io.BytesIO(sound)), io.BytesIO()
+        victim = chance.choice(original.namelist())
+        with zipfile.ZipFile(content, "w") as package:
+            for name in original.namelist():
+                part = original.read(name)
+                package.writestr(name, damaged(part, b"09AZaebds-.") if name == victim else part)
+        return content.getvalue()
+
+    contents = [damaged(sound, bytes(range(256))) for _ in range(2000)] + [with_damaged_part() for _ in range(3000)]
+    source = inputs(spark, workbooks=[workbook_row(number, content) for number, content in enumerate(contents)])
+    assert workbooks.workbook_validation(spark, source).where("verdict IS NOT NULL").count() == len(contents)
+    assert not workbooks.payment_workbook_staging(spark, source).isEmpty()

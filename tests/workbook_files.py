@@ -43,7 +43,9 @@ def workbook(sheets: Mapping[str, Sequence[Sequence]], *, shared: bool = True, p
 
     def row(number: int, values: Sequence) -> str:
         letters = [*map(chr, range(65, 91)), "AA", "AB"]
-        cells = (f'<c r="{letter}{number}"{cell(value)}</c>' for letter, value in zip(letters, values) if value is not None)
+        cells = (
+            f'<c r="{letter}{number}"{cell(value)}</c>' for letter, value in zip(letters, values) if value is not None
+        )
         return f'<row r="{number}">{"".join(cells)}</row>'
 
     parts, tabs = {}, []
@@ -54,11 +56,17 @@ def workbook(sheets: Mapping[str, Sequence[Sequence]], *, shared: bool = True, p
         parts[f"xl/{target}"] = f'<worksheet xmlns="{MAIN}"><sheetData>{data}</sheetData></worksheet>'
         links.append((f"rId{place}", "worksheet", target))
         tabs.append(f'<sheet name="{name}" sheetId="{place + 1}" r:id="rId{place}"/>')
-    listed = "".join(f'<Relationship Id="{name}" Type="{LINKS}/{kind}" Target="{target}"/>' for name, kind, target in links)
+    listed = "".join(
+        f'<Relationship Id="{name}" Type="{LINKS}/{kind}" Target="{target}"/>' for name, kind, target in links
+    )
     parts["xl/_rels/workbook.xml.rels"] = f"<Relationships>{listed}</Relationships>"
-    parts["xl/workbook.xml"] = f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">{properties}<sheets>{"".join(tabs)}</sheets></workbook>'
+    parts[
+        "xl/workbook.xml"
+    ] = f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">{properties}<sheets>{"".join(tabs)}</sheets></workbook>'
     parts["xl/sharedStrings.xml"] = f'<sst xmlns="{MAIN}">{"".join(f"<si>{text}</si>" for text in strings)}</sst>'
-    parts["xl/styles.xml"] = f'<styleSheet xmlns="{MAIN}"><cellXfs><xf numFmtId="0"/><xf numFmtId="14"/></cellXfs></styleSheet>'
+    parts[
+        "xl/styles.xml"
+    ] = f'<styleSheet xmlns="{MAIN}"><cellXfs><xf numFmtId="0"/><xf numFmtId="14"/></cellXfs></styleSheet>'
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as package:
         for name, text in parts.items():
@@ -80,9 +88,17 @@ def read_sheet(content: bytes | None, preferred: str | None = None) -> tuple[str
         return html.unescape(re.sub("<.*?>", "", markup))
 
     strings = [plain(item) for item in re.findall("<si>(.*?)</si>", parts.get("xl/sharedStrings.xml", ""), re.DOTALL)]
-    readers = {'t="s"': lambda text: strings[int(text)], 't="inlineStr"': str, 't="b"': "1".__eq__, 's="1"': Day, "": float}
+    readers = {
+        't="s"': lambda text: strings[int(text)],
+        't="inlineStr"': str,
+        't="b"': "1".__eq__,
+        's="1"': Day,
+        "": float,
+    }
     grid: Grid = {}
-    for letter, row, kind, markup in re.findall(r'<c r="([A-Z])(\d+)" ?(.*?)>(.*?)</c>', parts["xl/" + targets[tabs[name]]], re.DOTALL):
+    for letter, row, kind, markup in re.findall(
+        r'<c r="([A-Z])(\d+)" ?(.*?)>(.*?)</c>', parts["xl/" + targets[tabs[name]]], re.DOTALL
+    ):
         if kind in readers and plain(markup) and (value := readers[kind](plain(markup))) != "":
             grid.setdefault(int(row), {})[ord(letter) - 65] = value
     return name, grid
@@ -91,7 +107,10 @@ def read_sheet(content: bytes | None, preferred: str | None = None) -> tuple[str
 def column_names(grid: Grid) -> dict[int, str | None]:
     """The normalised name of each used column, or None for a header that is not text."""
     headers = {column: grid.get(1, {}).get(column, f"Unnamed: {column}") for cells in grid.values() for column in cells}
-    return {column: text.strip().replace(" ", "").lower() if isinstance(text, str) else None for column, text in headers.items()}
+    return {
+        column: text.strip().replace(" ", "").lower() if isinstance(text, str) else None
+        for column, text in headers.items()
+    }
 
 
 def has_bad_header(names: Mapping[int, str | None]) -> bool:
@@ -100,7 +119,9 @@ def has_bad_header(names: Mapping[int, str | None]) -> bool:
 
 def data_rows(grid: Grid, names: Mapping[int, object]) -> dict[int, dict]:
     """The rows below the header, with their cells by column name."""
-    return {row: {names.get(column): value for column, value in cells.items()} for row, cells in grid.items() if row > 1}
+    return {
+        row: {names.get(column): value for column, value in cells.items()} for row, cells in grid.items() if row > 1
+    }
 
 
 def whole_number(value: object) -> int | None:
