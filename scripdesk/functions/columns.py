@@ -23,6 +23,14 @@ def named(**expressions: Column | str) -> list[Column]:
     ]
 
 
+def once(value: Column) -> Column:
+    """A costly value that later filters depend on, computed once per row.
+
+    Spark would otherwise copy the whole expression into each such filter, but it never does so past a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def first_label(conditions: Mapping[str, Column], otherwise: str) -> Column:
     """The label of the first condition that holds. A null condition does not hold."""
     (label, condition), *rest = conditions.items()

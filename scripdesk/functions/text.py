@@ -10,9 +10,6 @@ from scripdesk.functions.columns import ColumnOrName, as_column
 # Regex flags: digits and white space of any script count, and only a line feed ends a line.
 UNICODE_FLAGS = "(?Ud)"
 
-# What the ticket machine records for a visitor who gave no name, after tidying.
-ANONYMOUS_VISITOR = "no name given"
-
 SHA256_HEX_LENGTH = 64
 
 
@@ -33,12 +30,9 @@ def strip_white_space(text: ColumnOrName) -> Column:
 
 def tidy_text(text: ColumnOrName) -> Column:
     """Lower-case, remove outer spaces and make runs of spaces one, so that only spelling tells texts apart."""
-    return F.lower(F.regexp_replace(F.trim(text), "  +", " "))
-
-
-def visitor_key(name: ColumnOrName) -> Column:
-    """The tidied name that identifies a visitor, or null where no name was given."""
-    return F.nullif(F.nullif(tidy_text(name), F.lit("")), F.lit(ANONYMOUS_VISITOR))
+    trimmed = F.trim(text)
+    # Few texts have a run of spaces, and testing for one is much cheaper than the replacement.
+    return F.lower(F.when(trimmed.contains("  "), F.regexp_replace(trimmed, "  +", " ")).otherwise(trimmed))
 
 
 def normalize_header(header: ColumnOrName) -> Column:

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scripdesk.functions.columns import named
-from scripdesk.functions.text import compact_key, tidy_text
+from scripdesk.functions.text import compact_key
 from scripdesk.operators.joins import lookup
 from scripdesk.operators.ordering import latest_per_key, page_rows
+from scripdesk.operators.walkins.visits import with_enquiry
 from scripdesk.scratch import materialize
 
 MAX_TOPICS = 60
@@ -39,8 +40,8 @@ def learn_topics(visits: DataFrame, max_topics: int = MAX_TOPICS, refinements: i
 
     A topic is named after the wording that seeded it.
     """
-    enquiries = visits.groupBy(*named(enquiry=tidy_text("details"))).agg(*named(visit_count="count(*)"))
-    wordings = materialize(enquiries.where("enquiry <> ''").withColumn("wording", compact_key("enquiry")), "wordings")
+    enquiries = with_enquiry(visits).groupBy("enquiry").agg(*named(visit_count="count(*)"))
+    wordings = materialize(enquiries.withColumn("wording", compact_key("enquiry")), "wordings")
     vectors = materialize(_vectors(wordings), "wording-vectors")
     topics = _seed_topics(wordings, vectors, max_topics)
     for _ in range(refinements):

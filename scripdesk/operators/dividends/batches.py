@@ -13,7 +13,7 @@ from scripdesk.functions.columns import named
 from scripdesk.operators.dividends import matching
 from scripdesk.operators.dividends.matching import HAS_KEY, KEY, LEDGER
 from scripdesk.operators.dividends.updates import UpdatePolicy, apply_payments
-from scripdesk.operators.joins import lookup, measured
+from scripdesk.operators.joins import lookup, lookup_where, measured
 from scripdesk.operators.ordering import latest_per_key
 
 # A key together with the ledger that it is filed in. Ledger rows that agree in it are always updated alike.
@@ -38,9 +38,10 @@ def deciding_batches(matches: DataFrame) -> DataFrame:
     return latest_per_key(matches.withColumnsRenamed(names), FILED_KEY, BATCH_ORDER, *named(times_updated="count(*)"))
 
 
-def apply_batches(ledger: DataFrame, decisions: DataFrame, registers: DataFrame, how: str = "left") -> DataFrame:
-    """The ledger after the deciding batches, with their particulars. With ``how="inner"``, only the updated rows."""
-    matched = lookup(ledger, decisions, FILED_KEY, how).fillna({"times_updated": 0})
+def apply_batches(ledger: DataFrame, keyed: DataFrame, decisions: DataFrame, registers: DataFrame) -> DataFrame:
+    """Every ledger row as it stands after the deciding batches of some payments, with those batches' particulars."""
+    marked = matching.mark_requested(ledger, keyed)
+    matched = lookup_where(marked, F.col("requested"), decisions, FILED_KEY).fillna({"times_updated": 0})
     updated = apply_payments(matched, registers, UpdatePolicy(), method_code=F.col("batch_method"))
     return updated.select(*ledger.columns, "last_batch_id", "last_received_at", "times_updated")
 
@@ -68,4 +69,4 @@ def match_last_workbook(ledger: DataFrame, keyed: DataFrame, ledger_no: int) ->
     """Like ``match_ledger`` for a single ledger, where the date comes from the last workbook received for a row."""
     dated = keyed.where(HAS_KEY).select(*KEY, *WORKBOOK_ORDER)
     deciding = latest_per_key(dated, KEY, WORKBOOK_ORDER, *named(payment_rows="count(*)"))
-    return lookup(ledger, deciding.withColumn("ledger_no", F.lit(ledger_no)), FILED_KEY)
+    return lookup_where(ledger, F.col("ledger_no") == ledger_no, deciding, KEY)

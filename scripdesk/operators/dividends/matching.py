@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from scripdesk.functions.columns import first_label, named
+from scripdesk.functions.columns import first_label, named, once
 from scripdesk.functions.names import ledger_name
 from scripdesk.functions.numbers import parse_whole_number, whole_number_verdict
-from scripdesk.operators.joins import is_small, lookup, measured, prefilter
+from scripdesk.operators.joins import is_small, lookup, lookup_where, measured, prefilter
 from scripdesk.operators.shaping import repeat_rows
 
 KEY = ("register_id", "shareholder_no", "dividend_no")
@@ -44,13 +44,13 @@ def with_match_key(payments: DataFrame, columns: PaymentColumns = PaymentColumns
     else:
         number = parse_whole_number(number.cast("string"))
     return payments.withColumns(
-        {"shareholder_no": F.col(columns.shareholder), "dividend_no": number, "pay_date": F.col(columns.date)}
+        {"shareholder_no": F.col(columns.shareholder), "dividend_no": once(number), "pay_date": F.col(columns.date)}
     )
 
 
 def requested_ledgers(keyed: DataFrame, *run: str) -> DataFrame:
     """The ledgers that keyed payments ask for, per register and any further columns that tell runs apart."""
-    numbers = keyed.selectExpr(*run, "register_id", "coalesce(dividend_no, -1) AS ledger_no").distinct()
+    numbers = keyed.selectExpr(*run, "register_id", "dividend_no AS ledger_no").distinct()
     # Unlike a null test, a comparison makes Spark skip the partitions of a ledger table that nobody requests.
     return measured(numbers).where("ledger_no >= 0")
 
@@ -73,8 +73,8 @@ def claims(keyed: DataFrame, *run: str) -> DataFrame:
 
 def match_ledger(ledger: DataFrame, keyed: DataFrame) -> DataFrame:
     """Every ledger row once, with ``requested``, its number of ``payment_rows`` and their latest ``pay_date``."""
-    matched = lookup(mark_requested(ledger, keyed), claims(keyed), KEY)
-    return matched.withColumn("payment_rows", F.expr("if(requested, coalesce(payment_rows, 0), 0)"))
+    matched = lookup_where(mark_requested(ledger, keyed), F.col("requested"), claims(keyed), KEY)
+    return matched.fillna({"payment_rows": 0})
 
 
 def match_payments(keyed: DataFrame, ledger: DataFrame, whole_run: DataFrame | None = None) -> DataFrame:
@@ -170,7 +170,7 @@ def route_numbers(payments: DataFrame, ledger: DataFrame, columns: PaymentColumn
 
 
 def _with_ledger_rows(keyed: DataFrame, counts: DataFrame, *run: str) -> DataFrame:
-    return lookup(keyed, counts, [*run, *KEY]).withColumn("ledger_rows", F.expr("coalesce(ledger_rows, 0)"))
+    return lookup(keyed, counts, [*run, *KEY]).fillna({"ledger_rows": 0})
 
 
 def _mark_existing(rows: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scripdesk.scratch import materialize
@@ -42,6 +42,16 @@ def lookup(
     return hot_part.unionByName(join_on(part(rows, "left_anti"), table, key, how, nulls_match))
 
 
+def lookup_where(rows: DataFrame, condition: Column, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A left ``lookup`` for the rows that meet a condition. The others pass through without a partner.
+
+    They are all given the null key, which matches nothing and, being hot, keeps them out of the shuffle.
+    """
+    masked = {f"_sought_{name}": F.when(condition, F.col(name)) for name in key}
+    partners = table.withColumnsRenamed(dict(zip(key, masked)))
+    return lookup(rows.withColumns(masked), partners, list(masked)).drop(*masked)
+
+
 def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop rows whose key is not among ``keys`` if that needs no shuffle, to spare a later join that would."""
     return join_on(rows, F.broadcast(keys.distinct()), keys.columns, "left_semi") if is_small(keys) else rows
@@ -67,7 +77,7 @@ def is_small(table: DataFrame) -> bool:
 
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of a DataFrame's inputs, without running it. An input of unknown size counts as huge."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    inputs = rows._jdf.queryExecution().withCachedData().collectLeaves()
     return sum({int(inputs.apply(place).stats().sizeInBytes()) for place in range(inputs.size())})
 
 

@@ -20,7 +20,8 @@ from scripdesk.operators.shaping import route_rows
 # A caller who is an extension: four digits, alone or in brackets after a name.
 EXTENSION_CALLER = r"^(.+\s\(\d{4}\)|\d{4})$"
 
-# Routes that the telephone system records for calls between staff.
+# Routes that the telephone system records for calls between staff. They are searched for anywhere in the text, so
+# the first needs only one character of the name before the extension, which spares a lot of backtracking.
 STAFF_ROUTES = (
     r".\(\d{4}\)\s→\sVia trunk: .+\s→\sEnded by .+\(\d{4}\)",
     r"^Dialed: .+?\(\d{4}\)(\s?\?| →)",

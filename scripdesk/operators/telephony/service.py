@@ -74,7 +74,8 @@ def heavy_callers(calls: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     The counts are exact. A frequency sketch would need a second pass over the cleaning, which costs more than
     shuffling one partial count per caller and task.
     """
-    counts = _from_known_callers(calls).groupBy("caller").agg(*named(call_estimate="count(*)"))
+    callers = _from_known_callers(calls).groupBy("caller")
+    counts = materialize(callers.agg(*named(call_estimate="count(*)")), "caller-counts")
     totalled = counts.withColumn("total_calls", counts.agg(F.sum("call_estimate")).scalar())
     return totalled.where(F.col("call_estimate") >= F.col("total_calls") * share)
 

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from scripdesk.functions.columns import named
+from scripdesk.functions.columns import named, once
 from scripdesk.functions.numbers import is_valid_duration, nearest_integer
-from scripdesk.functions.text import tidy_text, visitor_key
 from scripdesk.functions.times import time_of_day
 from scripdesk.operators.ordering import most_frequent
 from scripdesk.operators.shaping import union_labelled, with_subtotals
+from scripdesk.operators.walkins.visits import with_enquiry, with_visitor
 
 TOP = 10
 
@@ -25,18 +24,17 @@ def top_counters(visits: DataFrame, top: int = TOP) -> DataFrame:
 
 def top_visitors(visits: DataFrame, top: int = TOP) -> DataFrame:
     """The named visitors with the most visits."""
-    return most_frequent(visits.select(*named(visitor=visitor_key("visitor_name"))), "visitor", top, "visit_count")
+    return most_frequent(with_visitor(visits), "visitor", top, "visit_count")
 
 
 def top_enquiries(visits: DataFrame, top: int = TOP) -> DataFrame:
     """The enquiries raised most often, ignoring case and spacing."""
-    enquiries = visits.select(*named(enquiry=F.nullif(tidy_text("details"), F.lit(""))))
-    return most_frequent(enquiries, "enquiry", top, "visit_count")
+    return most_frequent(with_enquiry(visits), "enquiry", top, "visit_count")
 
 
 def top_hours(visits: DataFrame, top: int = TOP) -> DataFrame:
     """The hours of the day in which most visitors enter."""
-    hours = visits.select(*named(hour_of_day=(time_of_day("enter_time") / 3600).cast("int")))
+    hours = visits.withColumn("hour_of_day", once((time_of_day("enter_time") / 3600).cast("int")))
     return most_frequent(hours, "hour_of_day", top, "visit_count")
 
 

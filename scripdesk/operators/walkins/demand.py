@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scripdesk.functions.columns import named
+from scripdesk.functions.columns import named, once
 from scripdesk.functions.numbers import valid_duration
-from scripdesk.functions.text import visitor_key
 from scripdesk.functions.times import epoch_seconds, hour_start, time_of_day
 from scripdesk.operators.joins import measured
 from scripdesk.operators.next_event import next_events
-from scripdesk.operators.walkins.visits import keep_roster, timed_tickets, timed_visits
+from scripdesk.operators.walkins.visits import keep_roster, timed_tickets, timed_visits, with_visitor
 from scripdesk.sources.schemas import ISSUER_COLUMNS
 
 WEEK_SECONDS = 7 * 24 * 3600
@@ -33,7 +32,7 @@ def headcounts(visits: DataFrame, start: str, end: str, *by: str) -> DataFrame:
     Starts and ends are netted per second first, so a day's running sum has at most 86,400 rows.
     """
     day = ("visit_date", *by)
-    times = named(visit_date="to_date(daily_date)", began=time_of_day(start), ended=time_of_day(end))
+    times = named(visit_date="to_date(daily_date)", began=once(time_of_day(start)), ended=once(time_of_day(end)))
     spells = visits.select("queue_no", *by, *times).where("visit_date IS NOT NULL AND ended > began").distinct()
     moves = spells.selectExpr(*day, "stack(2, began, 1, ended, -1) AS (second, step)")
     netted = moves.groupBy(*day, "second").agg(*named(change="sum(step)", starts="count_if(step > 0)"))
@@ -72,12 +71,8 @@ def counter_time(visits: DataFrame) -> DataFrame:
 
 def repeat_rates(visits: DataFrame, roster: DataFrame, within_sec: int = WEEK_SECONDS) -> DataFrame:
     """Per roster agent, the share of visits after which the same visitor came again, to anyone, within a time."""
-    arrivals = measured(
-        timed_tickets(visits, "username", *named(visitor=visitor_key("visitor_name")))
-        .where("visitor IS NOT NULL")
-        .groupBy("visitor", *named(second=epoch_seconds("arrived_at")), "username")
-        .count()
-    )
+    tickets = timed_tickets(with_visitor(visits), "visitor", "username")
+    arrivals = measured(tickets.groupBy("visitor", *named(second=epoch_seconds("arrived_at")), "username").count())
     returns = next_events(arrivals.withColumn("event_id", F.lit(0)), ["visitor"], within_sec)
     served = keep_roster(arrivals, roster).join(returns, ["visitor", "second"], "left")
     counts = named(visit_count="sum(count)", followed_up="sum(if(delay_sec IS NULL, 0, count))")

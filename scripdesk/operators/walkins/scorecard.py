@@ -14,7 +14,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from scripdesk.functions.columns import named
+from scripdesk.functions.columns import named, once
 from scripdesk.functions.numbers import is_valid_duration, two_decimals
 from scripdesk.functions.times import parse_timestamp, timestamp_literal
 from scripdesk.operators.shaping import route_rows
@@ -128,7 +128,7 @@ def rolling_scorecards(
 
     Visits are summed per day first, and only those sums are repeated for the dates that they count towards.
     """
-    dated = counted_visits(visits, roster).withColumn("day", F.to_date(parse_timestamp("visit_ts")))
+    dated = counted_visits(visits, roster).withColumn("day", once(F.to_date(parse_timestamp("visit_ts"))))
     daily = agent_totals(dated.where(F.col("day").between(first - timedelta(days=days), last)), "day")
     spread = daily.withColumn("as_of_date", F.explode(F.sequence(F.date_add("day", 1), F.date_add("day", days))))
     totals = (

@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scripdesk.functions.columns import named
-from scripdesk.functions.text import compact_key, visitor_key
+from scripdesk.functions.text import compact_key
 from scripdesk.operators.components import with_component
 from scripdesk.operators.joins import lookup
+from scripdesk.operators.walkins.visits import with_visitor
 from scripdesk.scratch import materialize
 from scripdesk.session import shuffle_partitions
 
 
 def cluster_names(visits: DataFrame) -> DataFrame:
     """Group the names that chains of single-character edits connect, under the spelling seen most often."""
-    tickets = visits.select("queue_no", *named(visitor=visitor_key("visitor_name"))).where("visitor IS NOT NULL")
-    counts = tickets.groupBy("visitor").agg(*named(visit_count="count(DISTINCT queue_no)"))
+    counts = with_visitor(visits).groupBy("visitor").agg(*named(visit_count="count(DISTINCT queue_no)"))
     names = materialize(counts.withColumn("node", compact_key("visitor")), "visitor-names")
     members = with_component(names, one_edit_links(names, "visitor"))
     clusters = members.groupBy("component").agg(

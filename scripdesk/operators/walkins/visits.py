@@ -3,24 +3,39 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from scripdesk.functions.columns import ColumnOrName, named
+from scripdesk.functions.columns import ColumnOrName, named, once
 from scripdesk.functions.numbers import nearest_integer, valid_duration
+from scripdesk.functions.text import tidy_text
 from scripdesk.functions.times import parse_timestamp, time_of_day
 from scripdesk.operators.joins import lookup
 
 CLOCK_COLUMNS = ("enter_time", "callout_time", "resolved_time")
 DURATION_COLUMNS = ("wait_min", "serve_min")
 
+# What the ticket machine records for a visitor who gave no name, after tidying.
+NO_NAME = ("", "no name given")
+
 
 def keep_roster(visits: DataFrame, roster: DataFrame) -> DataFrame:
     """Keep the rows whose ``username`` is on the roster, spelled exactly as it is there."""
     return lookup(visits, roster.select("username"), ["username"], "left_semi")
 
 
+def with_visitor(visits: DataFrame) -> DataFrame:
+    """The visits of people who gave a name, with the tidied name that identifies them as ``visitor``."""
+    return visits.withColumn("visitor", once(tidy_text("visitor_name"))).where(~F.col("visitor").isin(*NO_NAME))
+
+
+def with_enquiry(visits: DataFrame) -> DataFrame:
+    """The visits whose details were written down, with the tidied text as ``enquiry``."""
+    return visits.withColumn("enquiry", once(tidy_text("details"))).where("enquiry <> ''")
+
+
 def timed_visits(visits: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """The visits with a readable arrival time, as ``queue_no``, ``arrived_at`` and the given columns."""
-    timed = visits.select("queue_no", parse_timestamp("visit_ts").alias("arrived_at"), *columns)
+    timed = visits.select("queue_no", once(parse_timestamp("visit_ts")).alias("arrived_at"), *columns)
     return timed.where("arrived_at IS NOT NULL")
 
 

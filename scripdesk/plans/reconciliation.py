@@ -84,7 +84,8 @@ def batch_by_batch_reconciliation(spark: SparkSession, source: Source, output: s
     with store.release() as release:
         release.replace("batch_matches", batches.match_batches(keyed, listed, ledger))
         matches = release.read("batch_matches")
-        release.replace("dividend_ledger", batches.apply_batches(ledger, batches.deciding_batches(matches), registers))
+        updated = batches.apply_batches(ledger, keyed, batches.deciding_batches(matches), registers)
+        release.replace("dividend_ledger", updated)
         release.replace("payments", batches.flag_batch_payments(keyed, matches).select(*payments.columns))
     return store.read("dividend_ledger").drop("last_received_at")
 

@@ -223,9 +223,10 @@ class Release:
         self._start({name: entry}, write)
 
     def cache(self, rows: DataFrame) -> DataFrame:
-        """Keep rows that several writes need until the release ends. Lost blocks are recomputed."""
+        """Compute rows that several writes need, and keep them until the release ends. Lost blocks are recomputed."""
         with temporary_settings(rows.sparkSession, ADAPTIVE_CACHE):
             self._cached.append(rows.persist())
+        rows.select().write.save(format="noop", mode="append")
         return rows
 
     def read(self, name: str) -> DataFrame:

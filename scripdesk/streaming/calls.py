@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from scripdesk.functions.columns import named
+from scripdesk.functions.columns import named, once
 from scripdesk.functions.names import report_date
 from scripdesk.operators.ordering import latest_per_key, newer_than
 from scripdesk.operators.telephony.cleaning import THREE_TABLES, CallRules
@@ -52,7 +52,7 @@ def stream_current_calls(
     lines = (
         read_deliveries(spark, landing, "call_log")
         .where("call_id IS NOT NULL AND direction IN ('Inbound', 'Outbound')")
-        .withColumn("reported", report_date("report_file"))
+        .withColumn("reported", once(report_date("report_file")))
         .select(*CALL, "row_id", "call_time", "direction", "status", "talking", "reported")
         .where("reported IS NOT NULL")
     )

@@ -31,17 +31,17 @@ def stream_payment_batches(
         ledger, listed, registers = read_tables(spark, source, "dividend_ledger", "payment_batches", "registers")
         one_copy = delivered.groupBy("batch_id").agg(*named(delivery="max(delivery)"))
         payments = lookup(delivered, one_copy, ["batch_id", "delivery"], "left_semi").drop("delivery")
-        keyed = with_match_key(payments)
-        release.replace("last_matches", batches.match_batches(keyed, listed, ledger))
-        matches = release.read("last_matches")
+        keyed = release.cache(with_match_key(payments))
+        matches = release.cache(batches.match_batches(keyed, listed, ledger))
         release.upsert("payments", batches.flag_batch_payments(keyed, matches).select(*payments.columns), ["batch_id"])
 
         earlier = store.find("deciding_batches")
         deciding = release.cache(newer_than(earlier, batches.deciding_batches(matches), FILED_KEY, BATCH_ORDER))
         if earlier is None:
-            updated = batches.apply_batches(ledger, deciding, registers)
+            updated = batches.apply_batches(ledger, keyed, deciding, registers)
         else:
-            updated = batches.apply_batches(requested_rows(ledger, keyed), deciding, registers, "inner")
+            requested = requested_rows(ledger, keyed)
+            updated = batches.apply_batches(requested, keyed, deciding, registers).where("last_batch_id IS NOT NULL")
         release.upsert("dividend_ledger", updated.select(*ledger.columns, "last_batch_id"), FILED_KEY)
         release.upsert("deciding_batches", deciding.select(*FILED_KEY, *BATCH_ORDER), FILED_KEY)
 

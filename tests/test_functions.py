@@ -41,7 +41,6 @@ CASES = [
     (numbers.two_decimals, "DOUBLE", {1.015: 1.01, 0.125: 0.12, 0.375: 0.38}),
     (numbers.valid_duration, "DOUBLE", {0.0: 0.0, -1.0: None, math.inf: None, math.nan: None}),
     (text.tidy_text, "STRING", {"  Tax   SLIP ": "tax slip", "\tÉ": "\té"}),
-    (text.visitor_key, "STRING", {" ": None, "NO  NAME GIVEN": None, "Mira Holt": "mira holt"}),
     (text.normalize_header, "STRING", {" Div No": "divno", "\tDATE ": "date", "a\tb": "a\tb"}),
     (names.safe_name, "STRING", {"Re: a/b?": "Re_ a_b_", "x" * 79 + " more": "x" * 79, "📞" * 81: "📞" * 80, " \t": ""}),
     (

@@ -116,6 +116,16 @@ def test_feed_and_tiles_are_one_release(spark, three_agents, output):
     assert len(list(Path(output, "manifests").glob("*.json"))) == 1
 
 
+def test_visitors_without_a_name_are_not_ranked(spark):
+    names = [" ", None, "NO  NAME GIVEN", "Mira Holt", " mira  holt"]
+    source = office(spark, *({"visitor_name": name} for name in names))
+    assert tuples(dashboard.frequent_visitors(spark, source)) == [("mira holt", 2, 1)]
+
+
+def test_names_are_tidied_only_once_per_row(spark, folders):
+    assert executed_plan(dashboard.frequent_visitors(spark, folders["ordinary"])).count("lower(") == 1
+
+
 def test_search_takes_column_and_term(spark):
     source = office(spark, {"visitor_name": "Mira HOLT"}, {"details": "holt"})
     assert tuples(visits.visit_search(spark, source, column="visitor_name", term="H.lt$"), "queue_no") == [(0,)]
