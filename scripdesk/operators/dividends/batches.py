@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from scripdesk.functions.columns import named
 from scripdesk.operators.dividends import matching
 from scripdesk.operators.dividends.matching import HAS_KEY, KEY, LEDGER
-from scripdesk.operators.dividends.updates import UpdatePolicy, apply_payments
+from scripdesk.operators.dividends.updates import UpdatePolicy, update_rows
 from scripdesk.operators.joins import lookup, lookup_where, measured
 from scripdesk.operators.ordering import latest_per_key
 
 # A key together with the ledger that it is filed in. Ledger rows that agree in it are always updated alike.
 FILED_KEY = (*KEY, "ledger_no")
-BATCH_ORDER = ("last_received_at", "last_batch_id")
+BATCH_ORDER = ("received_at", "batch_id")
 WORKBOOK_ORDER = ("received_at", "workbook_id", "pay_date")
 
 
@@ -26,24 +26,19 @@ def match_batches(keyed: DataFrame, batches: DataFrame, ledger: DataFrame) -> Da
     """One row per listed batch and filed key that it matches, when each batch requests its own ledgers."""
     # A key is nearly always filed in one ledger, and at most in each ledger of its register.
     filed = matching.condense_claimed(matching.requested_rows(ledger, keyed), keyed, ledgers="collect_set(ledger_no)")
-    found = measured(lookup(matching.claims(keyed, "batch_id"), filed, KEY, "inner"))
+    found = measured(lookup(matching.claims(keyed, "batch_id").drop("payment_rows"), filed, KEY, "inner"))
     placed = found.withColumn("ledger_no", F.explode("ledgers")).drop("ledgers")
     reached = lookup(placed, matching.requested_ledgers(keyed, "batch_id"), ["batch_id", *LEDGER], "left_semi")
-    return lookup(reached, batches, ["batch_id"], "inner")
+    return lookup(reached, batches.withColumnRenamed("method_code", "batch_method"), ["batch_id"], "inner")
 
 
-def deciding_batches(matches: DataFrame) -> DataFrame:
-    """For each filed key, the last batch to match it by arrival and then by id, and how many batches did."""
-    names = {"batch_id": "last_batch_id", "received_at": "last_received_at", "method_code": "batch_method"}
-    return latest_per_key(matches.withColumnsRenamed(names), FILED_KEY, BATCH_ORDER, *named(times_updated="count(*)"))
-
-
-def apply_batches(ledger: DataFrame, keyed: DataFrame, decisions: DataFrame, registers: DataFrame) -> DataFrame:
-    """Every ledger row as it stands after the deciding batches of some payments, with those batches' particulars."""
-    marked = matching.mark_requested(ledger, keyed)
-    matched = lookup_where(marked, F.col("requested"), decisions, FILED_KEY).fillna({"times_updated": 0})
-    updated = apply_payments(matched, registers, UpdatePolicy(), method_code=F.col("batch_method"))
-    return updated.select(*ledger.columns, "last_batch_id", "last_received_at", "times_updated")
+def apply_batches(ledger: DataFrame, matches: DataFrame, registers: DataFrame) -> DataFrame:
+    """Every ledger row after some ``match_batches``, with the ``last_batch_id`` that set it and ``times_updated``."""
+    deciding = latest_per_key(matches, FILED_KEY, BATCH_ORDER, *named(times_updated="count(*)"))
+    marked = lookup(ledger, matches.selectExpr(*LEDGER, "true AS touched").distinct(), LEDGER)
+    matched = lookup_where(marked, F.col("touched"), deciding, FILED_KEY).fillna({"times_updated": 0})
+    updated = update_rows(matched, F.isnotnull("batch_id"), F.col("batch_method"), registers, UpdatePolicy())
+    return updated.select(*ledger.columns, *named(last_batch_id="batch_id"), "times_updated")
 
 
 def flag_batch_payments(keyed: DataFrame, matches: DataFrame) -> DataFrame:

@@ -91,7 +91,8 @@ def condense_claimed(ledger: DataFrame, keyed: DataFrame, **aggregates: str) ->
     keys = keyed.select(*KEY)
     if is_small(keys):
         return prefilter(ledger, keys).groupBy(*KEY).agg(*named(**aggregates))
-    return ledger.groupBy(*KEY).agg(*named(**aggregates)).join(keys.distinct(), list(KEY), "left_semi")
+    # Spark may move a semi join in front of the aggregation, which would shuffle a hot key's rows uncondensed.
+    return ledger.groupBy(*KEY).agg(*named(**aggregates)).join(keys.distinct(), list(KEY), "inner")
 
 
 def count_partners(keyed: DataFrame, matched_rows: DataFrame, *run: str) -> DataFrame:

@@ -38,25 +38,24 @@ class UpdatePolicy:
             raise ValueError(f"An update cannot set {', '.join(sorted(unknown))}.")
 
 
-def apply_payments(
-    matched: DataFrame, registers: DataFrame | None, policy: UpdatePolicy, method_code: Column | None = None
-) -> DataFrame:
+def apply_payments(matched: DataFrame, registers: DataFrame | None, policy: UpdatePolicy) -> DataFrame:
     """Update the matched rows, paid or not. Where all payments of a row lack a date, its date is cleared.
 
-    ``method_code`` takes the place of the policy's code when each row brings its own. ``registers`` is needed
-    only by a policy that spares some of them.
+    ``registers`` is needed only by a policy that spares some of them.
     """
-    values = {
-        "payment_date": F.col("pay_date"),
-        "method_code": F.lit(policy.method_code).cast("bigint") if method_code is None else method_code,
-        "paid": F.lit(1),
-    }
+    return update_rows(matched, F.expr("payment_rows > 0"), F.lit(policy.method_code), registers, policy)
+
+
+def update_rows(
+    ledger: DataFrame, is_matched: Column, method_code: Column, registers: DataFrame | None, policy: UpdatePolicy
+) -> DataFrame:
+    """Write ``pay_date``, a method code that may vary by row, and the paid flag, as far as the policy allows."""
     if policy.spare_registers:
-        matched = lookup(matched, registers.select("register_id", "keeps_method"), ["register_id"])
-        values["method_code"] = F.when(F.col("keeps_method"), F.col("method_code")).otherwise(values["method_code"])
-    is_matched = F.expr("payment_rows > 0")
+        ledger = lookup(ledger, registers.select("register_id", "keeps_method"), ["register_id"])
+        method_code = F.when(F.col("keeps_method"), F.col("method_code")).otherwise(method_code)
+    values = {"payment_date": F.col("pay_date"), "method_code": method_code, "paid": F.lit(1)}
     updates = {name: F.when(is_matched, values[name]).otherwise(F.col(name)) for name in policy.set_columns}
-    return matched.withColumns(updates).drop("keeps_method")
+    return ledger.withColumns(updates).drop("keeps_method")
 
 
 def list_changes(matched: DataFrame, registers: DataFrame, policy: UpdatePolicy) -> DataFrame:

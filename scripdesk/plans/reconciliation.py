@@ -84,10 +84,9 @@ def batch_by_batch_reconciliation(spark: SparkSession, source: Source, output: s
     with store.release() as release:
         release.replace("batch_matches", batches.match_batches(keyed, listed, ledger))
         matches = release.read("batch_matches")
-        updated = batches.apply_batches(ledger, keyed, batches.deciding_batches(matches), registers)
-        release.replace("dividend_ledger", updated)
+        release.replace("dividend_ledger", batches.apply_batches(ledger, matches, registers))
         release.replace("payments", batches.flag_batch_payments(keyed, matches).select(*payments.columns))
-    return store.read("dividend_ledger").drop("last_received_at")
+    return store.read("dividend_ledger")
 
 
 def payment_match_flags(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scripdesk.functions.columns import named
 from scripdesk.operators.dividends import batches
-from scripdesk.operators.dividends.batches import BATCH_ORDER, FILED_KEY
+from scripdesk.operators.dividends.batches import FILED_KEY
 from scripdesk.operators.dividends.matching import requested_rows, with_match_key
 from scripdesk.operators.joins import lookup
-from scripdesk.operators.ordering import newer_than
+from scripdesk.scratch import materialize
 from scripdesk.sources.store import Release, Store
 from scripdesk.sources.tables import Source, read_tables
 from scripdesk.streaming.deliveries import publish_stream, read_deliveries
@@ -22,28 +22,28 @@ def stream_payment_batches(
     """Apply payment batches to ``dividend_ledger`` as they arrive, and record their flagged ``payments``.
 
     ``source`` holds the starting ledger, the list of batches and the registers. Each batch must arrive whole in
-    one delivery. ``deciding_batches`` remembers which batch set each row, so a batch that was received earlier
-    but is delivered later changes nothing there. After the first delivery only changed ledger rows are written.
+    one delivery. ``batch_matches`` remembers what every batch matched, and the rows that a delivery touches are
+    decided afresh among all their batches. After the first delivery only those rows are written.
     """
     store = Store(spark, output)
 
     def write(release: Release, delivered: DataFrame) -> None:
         ledger, listed, registers = read_tables(spark, source, "dividend_ledger", "payment_batches", "registers")
-        one_copy = delivered.groupBy("batch_id").agg(*named(delivery="max(delivery)"))
-        payments = lookup(delivered, one_copy, ["batch_id", "delivery"], "left_semi").drop("delivery")
-        keyed = release.cache(with_match_key(payments))
-        matches = release.cache(batches.match_batches(keyed, listed, ledger))
-        release.upsert("payments", batches.flag_batch_payments(keyed, matches).select(*payments.columns), ["batch_id"])
-
-        earlier = store.find("deciding_batches")
-        deciding = release.cache(newer_than(earlier, batches.deciding_batches(matches), FILED_KEY, BATCH_ORDER))
-        if earlier is None:
-            updated = batches.apply_batches(ledger, keyed, deciding, registers)
+        keyed = with_match_key(delivered)
+        matches = materialize(batches.match_batches(keyed, listed, ledger), "batch-matches")
+
+        if (earlier := store.find("batch_matches")) is None:
+            updated = batches.apply_batches(ledger, matches, registers)
         else:
-            requested = requested_rows(ledger, keyed)
-            updated = batches.apply_batches(requested, keyed, deciding, registers).where("last_batch_id IS NOT NULL")
-        release.upsert("dividend_ledger", updated.select(*ledger.columns, "last_batch_id"), FILED_KEY)
-        release.upsert("deciding_batches", deciding.select(*FILED_KEY, *BATCH_ORDER), FILED_KEY)
+            rivals = lookup(earlier, matches.select(*FILED_KEY).distinct(), FILED_KEY, "left_semi")
+            decided = batches.apply_batches(requested_rows(ledger, keyed), matches.unionByName(rivals), registers)
+            updated = decided.where("last_batch_id IS NOT NULL")
+        release.upsert("dividend_ledger", updated.drop("times_updated"), FILED_KEY)
+        release.upsert("batch_matches", matches, ["batch_id"])
+
+        one_copy = delivered.groupBy("batch_id").agg(*named(delivery="max(delivery)"))
+        flagged = batches.flag_batch_payments(lookup(keyed, one_copy, one_copy.columns, "left_semi"), matches)
+        release.upsert("payments", flagged.select(*delivered.columns).drop("delivery"), ["batch_id"])
 
     deliveries = read_deliveries(spark, landing, "payments")
     return publish_stream(deliveries, store, write, name="payment_batches", every=every)

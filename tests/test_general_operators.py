@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from scripdesk.functions.columns import named
 from scripdesk.operators import components
-from scripdesk.operators.joins import BROADCAST_SETTING, hot_keys, lookup
+from scripdesk.operators.joins import BROADCAST_SETTING, hot_keys, lookup, lookup_where
 from scripdesk.operators.next_event import next_events
 from scripdesk.operators.ordering import latest_per_key, most_frequent, newer_than, number_rows, page_rows
 from scripdesk.operators.shaping import COPIES_PER_PIECE, repeat_rows, with_subtotals
@@ -45,6 +45,14 @@ def test_hot_keys_do_not_end_up_in_one_task(skewed, partners, without_broadcasts
     assert max(tasks.values()) < 1000
 
 
+def test_rows_that_seek_no_partner_stay_out_of_the_shuffle(skewed, partners, without_broadcasts):
+    joined = lookup_where(skewed, F.expr("id < 1000"), partners, ["key"])
+    rows = tuples(joined.select("id", "value", F.spark_partition_id()))
+    plain = skewed.join(partners, "key", "left").selectExpr("id", "if(id < 1000, value, NULL)")
+    assert [row[:2] for row in rows] == tuples(plain)
+    assert all(task == row_id // 1500 for row_id, _, task in rows if row_id >= 1000)
+
+
 def test_table_condensed_from_a_large_input_is_measured_and_then_broadcast(spark, skewed):
     condensed = spark.range(100_000).groupBy(*named(key="id % 5")).count()
     with temporary_settings(spark, {BROADCAST_SETTING: "20000"}):

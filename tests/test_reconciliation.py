@@ -4,11 +4,13 @@ from pathlib import Path
 
 import pytest
 
-from scripdesk.operators.dividends.matching import PaymentColumns
+from scripdesk.operators.dividends.matching import PaymentColumns, condense_claimed, with_match_key
 from scripdesk.operators.dividends.updates import UpdatePolicy
+from scripdesk.operators.joins import BROADCAST_SETTING
 from scripdesk.plans import reconciliation
+from scripdesk.session import temporary_settings
 from scripdesk.sources.store import Store
-from scripdesk.sources.tables import Inputs
+from scripdesk.sources.tables import Inputs, read_tables
 from tests.samples import batch, january, ledger_row, payment
 from tests.support import executed_plan, inputs, report_rows, tuples
 
@@ -157,6 +159,13 @@ def test_leftover_reports_lose_no_rows_and_replace_earlier_ones(spark, folders,
     )
 
 
+def test_a_large_ledger_is_condensed_before_it_is_joined(spark, folders):
+    payments, ledger = read_tables(spark, folders["ordinary"], "payments", "dividend_ledger")
+    with temporary_settings(spark, {BROADCAST_SETTING: "0"}):
+        plan = executed_plan(condense_claimed(ledger, with_match_key(payments), ledger_rows="count(*)"))
+    assert plan.rindex("Join") < plan.index("partial_count")
+
+
 def test_unrequested_ledger_partitions_are_pruned(spark, folders, tmp_path, source):
     source.tables["dividend_ledger"].write.partitionBy("ledger_no").parquet(str(tmp_path / "dividend_ledger.parquet"))
     source.tables["payments"].write.parquet(str(tmp_path / "payments.parquet"))
