@@ -34,20 +34,20 @@ from scripdesk.sources.database import Database
 from scripdesk.sources.file_drops import read_workbook_files
 from scripdesk.sources.schemas import SCHEMAS
 from scripdesk.sources.store import Store
-from scripdesk.sources.tables import Inputs
+from scripdesk.sources.tables import Inputs, read_csv_table
 from scripdesk.streaming import calls as call_streams
 from scripdesk.streaming import intake as intake_streams
 from scripdesk.streaming import payments as payment_streams
 from scripdesk.streaming import visits as visit_streams
 
 JOB_MODULES = (
-    *(schedule, reconciliation, ledgers, workbooks, scorecards, dashboard, visits, calls, mail, learning, transfers),
-    *(payment_streams, intake_streams, visit_streams, call_streams),
+    schedule, reconciliation, ledgers, workbooks, scorecards, dashboard, visits, calls, mail, learning, transfers,
+    payment_streams, intake_streams, visit_streams, call_streams,
 )
 
 TABLE_HELP = (
-    "take one input table from elsewhere: parquet:PATH, json:PATH, catalog:TABLE, published:OUTPUT of an earlier job, "
-    "xlsx:FOLDER, or database:TABLE[:SPLIT_COLUMN] together with --database"
+    "take one input table from elsewhere: parquet:PATH, csv:PATH, json:PATH, catalog:TABLE, xlsx:FOLDER, "
+    "published:OUTPUT of an earlier job, or database:TABLE[:SPLIT_COLUMN] together with --database"
 )
 
 
@@ -113,7 +113,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter,
         kind = typing.get_args(kind)[0]
     is_list = typing.get_origin(kind) is Sequence
     required = parameter.default is parameter.empty
-    default = None if required else datetime.now().replace(microsecond=0) if kind is datetime else parameter.default
+    default = None if required else parameter.default
+    if parameter.name == "as_of":
+        default = datetime.now().replace(microsecond=0)
     command.add_argument(
         "--" + parameter.name.replace("_", "-"),
         type=str if is_list else _converter(kind, default),
@@ -126,9 +128,15 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter,
 
 def _converter(kind: type, default: object = None) -> Callable[[str], object]:
     def settings(text: str) -> object:
-        return dataclasses.replace(default, **json.loads(text)) if default else kind(**json.loads(text))
+        try:
+            return dataclasses.replace(default, **json.loads(text)) if default else kind(**json.loads(text))
+        except (TypeError, ValueError) as error:
+            # The standard message would repeat the text, which may hold a login.
+            raise argparse.ArgumentTypeError(str(error)) from None
 
-    return settings if dataclasses.is_dataclass(kind) else kind.fromisoformat if kind in (date, datetime) else kind
+    if dataclasses.is_dataclass(kind):
+        return settings
+    return kind.fromisoformat if kind in (date, datetime) else kind
 
 
 def _help(kind: type) -> str | None:
@@ -142,6 +150,7 @@ def _input_table(spark: SparkSession, text: str, database: Database | None) -> t
     kind, _, where = origin.partition(":")
     readers = {
         "parquet": lambda: spark.read.parquet(where),
+        "csv": lambda: read_csv_table(spark, where),
         "json": lambda: spark.read.json(where, SCHEMAS[name]),
         "catalog": lambda: spark.table(where),
         "published": lambda: Store(spark, where).read(name),

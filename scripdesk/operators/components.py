@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from scripdesk.functions.columns import named
-from scripdesk.operators.joins import lookup
+from scripdesk.operators.joins import lookup, measured
 from scripdesk.scratch import materialize
 
 # The task code travels with the job, so executors need no copy of this package.
@@ -45,7 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``component`` to a table with one row per ``node``. A node without edges is a component of its own."""
     labelled = nodes.join(connected_components(edges), "node", "left")
-    return labelled.select(*nodes.columns, *named(component="coalesce(component, node)"))
+    return measured(labelled.select(*nodes.columns, *named(component="coalesce(component, node)")))
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

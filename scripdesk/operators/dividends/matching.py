@@ -148,7 +148,7 @@ def explain_unmatched(payments: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def validate_numbers(payments: DataFrame) -> DataFrame:
-    """Judge each distinct dividend number as it was typed. Payments are counted first, so each text is read once."""
+    """Check each distinct dividend number as it was typed. Payments are counted first, so each text is read once."""
     typed = payments.groupBy("register_id", "divno").agg(*named(payment_rows="count(*)"))
     judged = named(verdict=whole_number_verdict("divno"), dividend_no=parse_whole_number("divno"))
     return typed.select("register_id", "divno", *judged, "payment_rows")

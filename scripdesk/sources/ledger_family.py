@@ -28,9 +28,12 @@ def find_ledger_tables(folder: Folder) -> list[str]:
     """The entries of a folder that are named like ledger tables, ignoring case."""
     tables: dict[str, str] = {}
     for name in folder.names():
-        if match := re.fullmatch(TABLE_NAME, name):
-            if tables.setdefault(match[1], name) != name:
-                raise ValueError(f"{tables[match[1]]} and {name} name the same ledger.")
+        match = re.fullmatch(TABLE_NAME, name)
+        if match is None:
+            continue
+        if match[1] in tables:
+            raise ValueError(f"{tables[match[1]]} and {name} name the same ledger.")
+        tables[match[1]] = name
     return list(tables.values())
 
 

@@ -51,6 +51,15 @@ def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFr
     return [read_table(spark, source, name) for name in names]
 
 
+def read_csv_table(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files that share one header, as text. Spaces and case are taken out of the names: ``Div No`` is ``divno``."""
+    rows = spark.read.csv(path, header=True, escape='"', multiLine=True, enforceSchema=False)
+    names = [name.strip().replace(" ", "").lower() for name in rows.columns]
+    if len(set(names)) < len(names):
+        raise ValueError(f"Two headers of {path} differ only in spaces or case.")
+    return rows.toDF(*names)
+
+
 def conform(rows: DataFrame, schema: StructType, *, keep_unknown: bool = False) -> DataFrame:
     """Give a table the declared column names, order and types. Names are matched ignoring case."""
     absent = missing_columns(rows, schema)

@@ -19,170 +19,80 @@ from tests.workbook_files import ERROR, Day, workbook
 LARGEST = 2**63 - 1
 
 BAD_TIMES = [
-    *(None, "", "Totals", "1234", "08:00:01", "2025-02-26", "2025-2-26 09:00:00", "2025-02-26t09:00:00"),
-    *("2025-02-30 10:00:00", "2025-02-26 24:00:00", "2025-02-26 23:59:60", "0000-01-01 00:00:00"),
-    *(" 2025-02-26 09:00:00", "2025-02-26 09:00:00\n", "2025-02-26 09:00:00.5", "２０２５-02-26 09:00:00"),
+    None, "", "Totals", "1234", "08:00:01", "2025-02-26", "2025-2-26 09:00:00", "2025-02-26t09:00:00",
+    "2025-02-30 10:00:00", "2025-02-26 24:00:00", "2025-02-26 23:59:60", "0000-01-01 00:00:00",
+    " 2025-02-26 09:00:00", "2025-02-26 09:00:00\n", "2025-02-26 09:00:00.5", "２０２５-02-26 09:00:00",
 ]
 EDGE_TIMES = [
-    *("2024-12-31 23:59:59", "2025-01-01T00:00:00", "2025-02-20 11:59:59", "2025-02-20 12:00:00"),
-    *("2025-02-26 00:00:00", "2025-02-27 00:00:00", "2025-02-27 00:00:01", "2025-02-13 12:00:00"),
-    *(
-        "2025-03-09 02:30:00",
-        "2025-03-08 02:30:00",
-        "2024-11-03 01:30:00",
-        "1500-03-01 10:00:00",
-        "9998-12-31 23:59:59",
-    ),
+    "2024-12-31 23:59:59", "2025-01-01T00:00:00", "2025-02-20 11:59:59", "2025-02-20 12:00:00",
+    "2025-02-26 00:00:00", "2025-02-27 00:00:00", "2025-02-27 00:00:01", "2025-02-13 12:00:00",
+    "2025-03-09 02:30:00", "2025-03-08 02:30:00", "2024-11-03 01:30:00", "1500-03-01 10:00:00",
+    "9998-12-31 23:59:59",
 ]
 CLOCKS = [
-    None,
-    "",
-    "00:00:00",
-    "23:59:59",
-    "24:00:00",
-    "9:00:00",
-    "09:00:00\n",
+    None, "", "00:00:00", "23:59:59", "24:00:00", "9:00:00", "09:00:00\n",
     *(f"{h:02}:{m}0:00" for h in (9, 10, 14) for m in range(3)),
 ]
 MINUTES = [None, math.nan, math.inf, -math.inf, -0.0, 0.0, -0.5, -0.51, 0.1, 0.5, 1.5, 2.5, 6.025, 7.3, 12.0, 45.75]
 DURATIONS = [
-    None,
-    "",
-    "bad",
-    "0:00:09",
-    "00:01:40",
-    "00:00:03",
-    "137:59:59",
-    "9999:00:00",
-    "10000:00:00",
-    "00:60:00",
+    None, "", "bad", "0:00:09", "00:01:40", "00:00:03", "137:59:59", "9999:00:00", "10000:00:00", "00:60:00",
     " 00:00:01",
 ]
 AGENTS = ["ana", "Ana", "ana ", "bo", "cy", "dée", "", None]
 NAMES = [
-    *(None, "", " ", "NO  NAME GIVEN ", "Mira Holt", "mira  holt", "Mira Hol", "Mira Ho", "Nira Holt", "Mira Hlot"),
-    *("Míra Holt", "a", "b", "ab", "📞", "a📞", "\tMira Holt", "x" * 200, "x" * 201, "x" * 100 + "y" + "x" * 99, "ｚ"),
+    None, "", " ", "NO  NAME GIVEN ", "Mira Holt", "mira  holt", "Mira Hol", "Mira Ho", "Nira Holt", "Mira Hlot",
+    "Míra Holt", "a", "b", "ab", "📞", "a📞", "\tMira Holt", "x" * 200, "x" * 201, "x" * 100 + "y" + "x" * 99, "ｚ",
 ]
 ENQUIRIES = [
-    None,
-    "",
-    "  ",
-    "CHEQUE lost",
-    "cheque  lost ",
-    "Bank\nmandate",
-    "bank\rMANDATE",
-    "Chèque",
-    "Tax slip",
-    "📞",
-    "ｚ",
-    "É" * 300,
+    None, "", "  ", "CHEQUE lost", "cheque  lost ", "Bank\nmandate", "bank\rMANDATE", "Chèque", "Tax slip", "📞",
+    "ｚ", "É" * 300,
 ]
 CALLERS = [
-    *(None, "", "Withheld", "Withheld", "+999001", "+999002", "+((", "AGM line", "agm line", " AGM"),
-    *("2001", "2001\n", "２００３", "20031", "Desk (2001)", "Desk (2002)", "Desk\t(2001)\n", "(2001)", "a\nb (2001)"),
+    None, "", "Withheld", "Withheld", "+999001", "+999002", "+((", "AGM line", "agm line", " AGM", "2001", "2001\n",
+    "２００３", "20031", "Desk (2001)", "Desk (2002)", "Desk\t(2001)\n", "(2001)", "a\nb (2001)",
 ]
 ROUTES = [
-    *(
-        None,
-        "",
-        "2001",
-        "2001\n",
-        "2001\r",
-        "Ended by caller",
-        "Ended by Desk (2001)",
-        "x\nEnded by (２００３)",
-        "Ended by \n(2001)",
-    ),
-    *("Dialed: Desk (2002) → out", " Dialed: Desk (2002) → out", "Dialed: (2002)?", "In Inbound: D\r(2002) ?"),
-    *("A (2001) → Via trunk: T → Ended by B (2002)", "(2001) → Via trunk: T → Ended by B (2002)"),
-    "A (2001)\n→\tVia trunk: T\n→ Ended by B (2002)",
+    None, "", "2001", "2001\n", "2001\r", "Ended by caller", "Ended by Desk (2001)", "x\nEnded by (２００３)",
+    "Ended by \n(2001)", "Dialed: Desk (2002) → out", " Dialed: Desk (2002) → out", "Dialed: (2002)?",
+    "In Inbound: D\r(2002) ?", "A (2001) → Via trunk: T → Ended by B (2002)",
+    "(2001) → Via trunk: T → Ended by B (2002)", "A (2001)\n→\tVia trunk: T\n→ Ended by B (2002)",
 ]
 REPORT_FILES = [
     *(
         f"call_report_{key}.csv"
         for key in ("20252602", "20252602", "20252502", "20250103", "20253101", "20250201", "20243112", "20241510")
     ),
-    *(
-        "call_report_20253002.csv",
-        "call_report_00000101.csv",
-        "Call_report_20252602.csv",
-        "call_report_20252602.csv\n",
-        "",
-    ),
+    "call_report_20253002.csv", "call_report_00000101.csv", "Call_report_20252602.csv",
+    "call_report_20252602.csv\n", "",
 ]
 DIVIDEND_TEXTS = [
-    *("1", "1", "2", "2", "81", "81.0", " 081.00 ", "0", "7", "9" * 18, "9" * 19, "81.", "2.5", "-3", "-0", "8e1"),
-    *("\t2", "2\n", "２", "two", "", " ", None),
+    "1", "1", "2", "2", "81", "81.0", " 081.00 ", "0", "7", "9" * 18, "9" * 19, "81.", "2.5", "-3", "-0", "8e1",
+    "\t2", "2\n", "２", "two", "", " ", None,
 ]
 HOLDERS = [None, 0, -15, 5, 15, 25, 115, 105, 16, LARGEST, LARGEST - 1]
 AMOUNTS = [None, Decimal("10.00"), Decimal("10.00"), Decimal("-0.01"), Decimal("999999999999.99")]
 DATES = [None, date(2025, 1, 5), date(2025, 1, 9), date(1500, 3, 1)]
 SUBJECTS = [
-    *["Call reports are ready"] * 5,
-    *(
-        None,
-        "",
-        " \t",
-        "Message_1",
-        "Re: Call reports are ready?",
-        " Call reports are ready ",
-        "call reports are ready",
-    ),
-    *('_a/b\\c|d*"<e>', "📞" * 79 + " Call reports are ready", "..", "Call reports are ready" + "=" * 100),
+    *["Call reports are ready"] * 5, None, "", " \t", "Message_1", "Re: Call reports are ready?",
+    " Call reports are ready ", "call reports are ready", '_a/b\\c|d*"<e>', "📞" * 79 + " Call reports are ready",
+    "..", "Call reports are ready" + "=" * 100,
 ]
 FILE_NAMES = [
-    *(
-        None,
-        "",
-        "notes",
-        "notes.tar.gz",
-        ".profile",
-        "draft.",
-        "..a",
-        "a.b\nc",
-        "a./x",
-        "a." + "x" * 140,
-        "a." + "x" * 230,
-    ),
-    *("thismonth_3112_.csv", "thismonth_9999_", "thismonth_260_a.csv", "Thismonth_2602_a.csv", "thismonth_２６０２_a.csv"),
+    None, "", "notes", "notes.tar.gz", ".profile", "draft.", "..a", "a.b\nc", "a./x", "a." + "x" * 140,
+    "a." + "x" * 230, "thismonth_3112_.csv", "thismonth_9999_", "thismonth_260_a.csv", "Thismonth_2602_a.csv",
+    "thismonth_２６０２_a.csv",
 ]
 DAMAGED_FILES = [None, b"", b"\xef\xbb\xbf", b"\xff\xfe\x00", b"Export failed\r\n"]
 CELLS = [
-    *(
-        None,
-        "",
-        " ",
-        ERROR,
-        True,
-        False,
-        0,
-        1,
-        2,
-        5,
-        15,
-        81,
-        2.5,
-        -3,
-        1e18,
-        1e19,
-        12.345,
-        999999999999.999,
-        Day(45664),
-        Day(45665.75),
-    ),
-    *(Day(60), 61, 2958465, 2958466, "15", " 81.0 ", "8e1", "2025-01-09", "2025-02-30", "2025-1-9", "Tea & <Spice>"),
+    None, "", " ", ERROR, True, False, 0, 1, 2, 5, 15, 81, 2.5, -3, 1e18, 1e19, 12.345, 999999999999.999,
+    Day(45664), Day(45665.75), Day(60), 61, 2958465, 2958466, "15", " 81.0 ", "8e1", "2025-01-09", "2025-02-30",
+    "2025-1-9", "Tea & <Spice>",
 ]
 HEADER_ROWS = [
     *[[" S No", "Div No ", "\tDATE", "Amount", "Matched"], ["date", None, "sno", "divno"]] * 2,
-    *[["Shareholder", "DIV_NO", "Pay Date", 7]] * 2,
-    *(["shareholder", "div_no", "pay date", "Pay date"], ["shareholder ", "div_no", "pay date"]),
-    *(
-        ["sno", "S NO", "divno", "date"],
-        ["sno", "divno", "date", True],
-        ["sno", ERROR, "", "Unnamed: 1"],
-        [],
-        [" ", "date"],
-    ),
+    *[["Shareholder", "DIV_NO", "Pay Date", 7]] * 2, ["shareholder", "div_no", "pay date", "Pay date"],
+    ["shareholder ", "div_no", "pay date"], ["sno", "S NO", "divno", "date"], ["sno", "divno", "date", True],
+    ["sno", ERROR, "", "Unnamed: 1"], [], [" ", "date"],
 ]
 
 

@@ -1,9 +1,13 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from scripdesk import cli
 from scripdesk.sources.store import Store
+from scripdesk.sources.tables import read_table
+from tests.awkward import csv_file
 from tests.support import tuples
 
 
@@ -47,3 +51,35 @@ def test_a_job_can_read_what_another_published(spark, folders, output, capsys):
 def test_an_unknown_kind_of_input_is_explained():
     with pytest.raises(SystemExit, match="Kinds: parquet"):
         cli.main(["dividend_number_validation", "--input", "payments=tape:1"])
+
+
+def test_mistyped_connection_settings_are_not_echoed(capsys):
+    # The login is made up for the test.
+    with pytest.raises(SystemExit):
+        cli.main(["dividend_number_validation", "--database", '{"url": "jdbc:example:db", "password": "secret"}'])
+    message = capsys.readouterr().err
+    assert "--database" in message and "secret" not in message
+
+
+def test_inputs_can_come_from_json_and_the_catalog(spark, folders, tmp_path, output):
+    messages = read_table(spark, folders["ordinary"], "mail_messages")
+    messages.write.json(str(tmp_path / "mail"))
+    messages.createOrReplaceTempView("inbox")
+    expected = tuples(cli.jobs()["attachment_naming"](spark, folders["ordinary"]))
+    for origin in (f"json:{tmp_path / 'mail'}", "catalog:inbox"):
+        cli.main(["attachment_naming", "--input", f"mail_messages={origin}", "--output", output])
+        assert tuples(Store(spark, output).read("attachment_naming")) == expected
+
+
+def test_payments_can_come_from_csv_files_with_untidy_headers(spark, tmp_path, output):
+    header = ["batch_id", "Register_ID", " S No", "Div No ", "pay_date", "Amount"]
+    records = [header, [1, 7, 5, "81.0", "2025-01-09", "1.50"], [1, 7, 6, 'a "b",\nc', None, None]]
+    (tmp_path / "paid.csv").write_bytes(csv_file(records, line_end="\r\n", mark=True))
+    cli.main(["dividend_number_validation", "--input", f"payments=csv:{tmp_path / 'paid.csv'}", "--output", output])
+    verdicts = tuples(Store(spark, output).read("dividend_number_validation"))
+    assert verdicts == [(7, "81.0", "valid", 81, 1), (7, 'a "b",\nc', "malformed", None, 1)]
+
+
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in cli.jobs() if f"| `{name}` |" not in readme] == []

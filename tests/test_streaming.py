@@ -114,6 +114,22 @@ def test_late_mail_replaces_nothing_and_failures_are_listed_once(spark, tmp_path
     assert feed.rows("failed_attachments", "message_seq", "attachment_no") == [(5, 2)]
 
 
+def test_a_running_stream_picks_up_a_delivery_only_once_it_is_complete(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "mail_messages", stream_mail_archive)
+    feed.deliver([message(1, body="first")])
+    (feed.landing / "_draft").mkdir()
+    pq.write_table(arrow_rows("mail_messages", [message(2, body="second")]), feed.landing / "_draft" / "part.parquet")
+    running = feed.start(every="200 milliseconds")
+    try:
+        running.processAllAvailable()
+        assert feed.rows("mail_archive", "content") == [(b"first",)]
+        (feed.landing / "_draft").rename(feed.landing / "complete")
+        running.processAllAvailable()
+        assert feed.rows("mail_archive", "content") == [(b"second",)]
+    finally:
+        running.stop()
+
+
 def test_the_lowest_copy_of_a_workbook_counts_even_if_it_comes_last(spark, tmp_path):
     feed = Feed(spark, tmp_path, "workbooks", stream_workbook_inbox)
     content = workbook({"Payments": [["sno", "divno", "date"], [5, 81], [5, 81]]})

@@ -9,7 +9,7 @@ from scripdesk.defaults import AS_OF
 from scripdesk.operators.walkins.scorecard import SCHEDULED_PERIODS, Weights, period_totals
 from scripdesk.plans import dashboard, scorecards, visits
 from scripdesk.sources.store import Store
-from scripdesk.sources.tables import read_tables
+from scripdesk.sources.tables import Inputs, read_tables
 from tests.support import executed_plan, inputs, report_rows, tuples
 
 
@@ -71,6 +71,19 @@ def test_unknown_period_is_refused(spark, three_agents):
         scorecards.agent_scorecard(spark, three_agents, period="monthly")
 
 
+def test_each_period_scores_as_it_does_alone_on_any_partitioning(spark, folders):
+    together = tuples(scorecards.period_scorecards(spark, folders["awkward"]))
+    (tickets,) = read_tables(spark, folders["awkward"], "visits")
+    shuffled = Inputs(folders["awkward"], {"visits": tickets.repartition(7)})
+    alone = [
+        (period, *row)
+        for period in sorted(SCHEDULED_PERIODS)
+        for row in tuples(scorecards.agent_scorecard(spark, shuffled, period=period))
+    ]
+    assert together == alone
+    assert all(0 <= row[-1] <= 100 for row in together)
+
+
 def test_reports_list_the_highest_score_first(spark, folders, output):
     scorecards.period_scorecards(spark, folders["ordinary"], output)
     for period in SCHEDULED_PERIODS:
