@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,19 @@ def contains_pattern(text: ColumnOrName, pattern: str) -> Column:
     return F.coalesce(F.rlike(text, F.lit(UNICODE_FLAGS + pattern)), F.lit(False))
 
 
+def fail_fast(pattern: str) -> str:
+    """An equivalent of a search pattern that is a sequence of short parts with ``.+`` gaps between them.
+
+    On a long text that nearly matches, such a pattern tries every combination of places for its parts. The
+    equivalent first checks, in a single pass, that the parts occur in order at all.
+    """
+    parts = re.split(r"\.\+\??", pattern)
+    if len(parts) == 1 or pattern.startswith("^"):
+        return pattern
+    in_order = "".join(f"(?>.*?{part})" for part in parts)
+    return rf"\A(?=(?s){in_order})(?s:.*?)" + ".+?".join(parts)
+
+
 def strip_white_space(text: ColumnOrName) -> Column:
     """Remove outer white space of every kind, including the tabs and no-break spaces that ``trim`` leaves."""
     return F.regexp_replace(text, UNICODE_FLAGS + r"\A\s+|(?<!\s)\s++\z", "")

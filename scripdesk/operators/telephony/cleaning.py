@@ -7,13 +7,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scripdesk.functions.columns import first_label, named, recode
 from scripdesk.functions.numbers import two_decimals
-from scripdesk.functions.text import contains_pattern
+from scripdesk.functions.text import contains_pattern, fail_fast
 from scripdesk.functions.times import duration_seconds, parse_timestamp
 from scripdesk.operators.shaping import route_rows
 
@@ -29,6 +31,9 @@ STAFF_ROUTES = (
     r"Inbound: .+?\(\d{4}\)(\s?\?| →)",
 )
 
+# Longer routes are searched in a way that is a little slower but cannot get lost in backtracking.
+LONG_ROUTE_BYTES = 1000
+
 DIRECTION_NAMES = {"Inbound": "Incoming", "Outbound": "Outgoing"}
 
 # Report columns that no call table keeps.
@@ -64,23 +69,27 @@ KEPT = "kept"
 class CallRules:
     """What differs between telephone systems.
 
-    ``meeting_prefix`` starts the caller names of the shareholder-meeting lines. ``time_formats`` are Spark
-    datetime patterns accepted besides ``yyyy-MM-dd HH:mm:ss``.
+    ``meeting_prefix`` starts the caller names of the shareholder-meeting lines. ``extra_staff_routes`` are further
+    regular expressions for routes between staff. ``time_formats`` are Spark datetime patterns accepted besides
+    ``yyyy-MM-dd HH:mm:ss``.
     """
 
     meeting_prefix: str = "AGM"
-    staff_routes: Sequence[str] = STAFF_ROUTES
+    extra_staff_routes: Sequence[str] = ()
     time_formats: Sequence[str] = ()
 
 
 def staff_tests(rules: CallRules = CallRules()) -> dict[str, Column]:
     """The tests that recognise a call made by staff, and their verdict ``is_staff_call``. None is ever null."""
     is_extension = contains_pattern("caller", EXTENSION_CALLER)
-    staff_route = F.lit(False)
-    for route in rules.staff_routes:
+    long_route = contains_pattern("details", "|".join(map(fail_fast, STAFF_ROUTES)))
+    short_route = reduce(or_, (contains_pattern("details", route) for route in STAFF_ROUTES))
+    staff_route = F.when(F.octet_length("details") > LONG_ROUTE_BYTES, long_route).otherwise(short_route)
+    for route in rules.extra_staff_routes:
         staff_route |= contains_pattern("details", route)
-    # With the caller put in front of the route, one fixed pattern can look for the caller's own digits.
-    ended_by_caller = contains_pattern(F.concat("caller", "details"), r"\A(\d{4})(?s:.*?)Ended by .*?\(\1\)")
+    # With the caller on a line before the route, one fixed pattern can look for the caller's own digits.
+    caller_and_route = F.concat("caller", F.lit("\n"), "details")
+    ended_by_caller = contains_pattern(caller_and_route, r"\A(\d{4})(?s:.*?)\n(?>.*?Ended by ).*?\(\1\)")
     self_ended = contains_pattern("caller", r"\A\d{4}\z") & ended_by_caller
     return {
         "is_extension": is_extension,

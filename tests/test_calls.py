@@ -1,11 +1,13 @@
 from __future__ import annotations
 
+import random
+import re
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from scripdesk.operators.telephony.cleaning import CallRules
+from scripdesk.operators.telephony.cleaning import STAFF_ROUTES, CallRules
 from scripdesk.plans import calls
 from scripdesk.sources.store import Store
 from tests.samples import call_line, call_report
@@ -25,6 +27,8 @@ OUTCOMES = [
     ({"caller": "Desk (1001)", "details": "Ended by Desk (1001)"}, "kept"),
     ({"caller": "Desk (1001)", "details": DIALLED}, "staff_call"),
     ({"caller": "1001", "details": "hop → " * 50_000 + "Ended by Desk (1001)"}, "staff_call"),
+    ({"caller": "1001", "details": "A (1002) → Via trunk: T " * 5000 + "x → Ended by y " * 5000}, "kept"),
+    ({"caller": "1001", "details": "Inbound: x " * 50_000}, "kept"),
     ({"caller": "+((", "details": DIALLED}, "kept"),
     ({"caller": "AGM line"}, "agm_line"),
     ({"caller": "agm line"}, "kept"),
@@ -40,6 +44,26 @@ def test_each_rule_drops_what_it_should(spark):
     )
 
 
+@pytest.mark.parametrize("long_route_bytes", [0, 10_000])
+def test_staff_routes_agree_with_the_plain_patterns_on_random_text(spark, monkeypatch, long_route_bytes):
+    monkeypatch.setattr("scripdesk.operators.telephony.cleaning.LONG_ROUTE_BYTES", long_route_bytes)
+    # The routes are made up for the test, from fragments of real-looking ones.
+    fragments = ["x", "\n", " ", "→", " → ", "(1001)", "(1001) → Via trunk: ", "→ Ended by ", "Inbound: ", "?"]
+    chance = random.Random(6)
+    routes = ["".join(chance.choices(fragments, k=chance.randint(1, 16))) for _ in range(20_000)]
+    expected = [
+        (
+            number,
+            any(re.search(pattern, route) for pattern in STAFF_ROUTES),
+            bool(re.search(r"Ended by .*\(1001\)", route)),
+        )
+        for number, route in enumerate(routes)
+    ]
+    lines = [call_line(number, caller="1001", details=route) for number, route in enumerate(routes)]
+    flags = calls.staff_call_flags(spark, inputs(spark, call_log=lines))
+    assert tuples(flags, "row_id", "staff_route", "self_ended") == expected
+
+
 def test_durations_and_directions_are_converted(spark):
     lines = [
         call_line(1),
@@ -55,11 +79,14 @@ def test_durations_and_directions_are_converted(spark):
 
 
 def test_rules_are_parameters(spark):
-    source = inputs(spark, call_log=[call_line(1, caller="AGM", call_time="26.02.2025"), call_line(2, caller="EGM")])
-    rules = CallRules(meeting_prefix="EGM", time_formats=["dd.MM.yyyy"])
-    assert tuples(calls.call_log_cleaning(spark, source, rules=rules), "row_id", "call_date") == [
-        (1, date(2025, 2, 26))
+    lines = [
+        call_line(1, caller="AGM", call_time="26.02.2025"),
+        call_line(2, caller="EGM"),
+        call_line(3, caller="1001", details="Paged the desk"),
     ]
+    rules = CallRules(meeting_prefix="EGM", extra_staff_routes=["^Paged"], time_formats=["dd.MM.yyyy"])
+    cleaned = calls.call_log_cleaning(spark, inputs(spark, call_log=lines), rules=rules)
+    assert tuples(cleaned, "row_id", "call_date") == [(1, date(2025, 2, 26))]
 
 
 def test_unknown_columns_pass_through(spark, tmp_path):
