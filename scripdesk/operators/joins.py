@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scripdesk.scratch import materialize
+from scripdesk.session import shuffle_partitions
 
 BROADCAST_SETTING = "spark.scripdesk.broadcastBytes"
 BROADCAST_BYTES = 10 * 1024 * 1024
 
-# A key is hot if it holds this share of a sample of the rows, so there are at most 100 hot keys.
+# A key is hot if it holds this share of a sample of the rows, or as many rows as this number of shuffle partitions.
+# So there are at most 100 hot keys, or half as many as partitions.
 HOT_SHARE = 0.01
+HOT_PARTITIONS = 2
 SAMPLE_BYTES = 16 * 1024 * 1024
 
 
@@ -62,7 +65,8 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     fraction = min(1.0, SAMPLE_BYTES / max(input_bytes(rows), 1))
     counts = rows.select(*key).sample(fraction, seed=0).groupBy(*key).agg(F.count("*").alias("_rows"))
     total = counts.agg(F.sum("_rows")).scalar()
-    return materialize(counts.where(F.col("_rows") >= total * HOT_SHARE).select(*key), "hot-keys")
+    share = min(HOT_SHARE, HOT_PARTITIONS / shuffle_partitions(rows.sparkSession))
+    return materialize(counts.where(F.col("_rows") >= total * share).select(*key), "hot-keys")
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -76,9 +80,13 @@ def is_small(table: DataFrame) -> bool:
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """The stored size of a DataFrame's inputs, without running it. An input of unknown size counts as huge."""
-    inputs = rows._jdf.queryExecution().withCachedData().collectLeaves()
-    return sum({int(inputs.apply(place).stats().sizeInBytes()) for place in range(inputs.size())})
+    """The stored size of a DataFrame's inputs, each counted once, without running it. An unknown size is huge."""
+    leaves = rows._jdf.queryExecution().withCachedData().collectLeaves()
+    inputs = []
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if not any(leaf.sameResult(other) for other in inputs):
+            inputs.append(leaf)
+    return sum(int(leaf.stats().sizeInBytes()) for leaf in inputs)
 
 
 def join_on(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, nulls_match: bool = False) -> DataFrame:

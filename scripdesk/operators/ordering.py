@@ -8,28 +8,51 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scripdesk.functions.columns import ColumnOrName, named
-from scripdesk.operators.joins import input_bytes, prefilter
+from scripdesk.operators.joins import join_on, prefilter
+from scripdesk.session import shuffle_partitions
 
-# Rows are numbered in blocks of at most 2**20 consecutive ids.
-MAX_BLOCK_BITS = 20
+# Several blocks share a shuffle partition, so that hashing them fills the partitions evenly.
+BLOCKS_PER_PARTITION = 8
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], unique_id: str, name: str) -> DataFrame:
-    """Add each row's zero-based place within its group, in the order of a unique whole-number id.
+    """Add each row's zero-based place within its group, in the order of a unique whole-number id."""
+    return total_before(rows, group, range_block(rows, unique_id), [unique_id], F.lit(1), name)
 
-    A group is cut into blocks of ids that are numbered independently. Only the block sizes of a group meet in
-    one task, to tell each block how many rows come before it. Blocks grow with the square root of the input's
-    size, which keeps both a block and the list of blocks short.
+
+def range_block(rows: DataFrame, column: str) -> Column:
+    """A block number that rises with a whole-number column. Nulls are in block 0.
+
+    The blocks end at quantiles of the column, so they are about equally full however its values are spaced.
     """
-    block = [*group, "_block"]
-    block_bits = min(input_bytes(rows).bit_length() // 2, MAX_BLOCK_BITS)
-    rows = rows.withColumn("_block", F.shiftright(unique_id, block_bits))
-    sizes = rows.groupBy(*block).agg(*named(_size="count(*)"))
-    running = F.sum("_size").over(Window.partitionBy(*group).orderBy("_block"))
-    starts = sizes.select(*block, (running - F.col("_size")).alias("_start"))
-    numbered = rows.withColumn("_place", F.row_number().over(Window.partitionBy(*block).orderBy(unique_id)))
-    placed = numbered.join(starts, block).withColumn(name, F.expr("_start + _place - 1"))
-    return placed.drop("_block", "_start", "_place")
+    count = BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    shares = _array_literal([place / count for place in range(1, count)], "double")
+    ends = sorted(set(rows.agg(F.percentile_approx(column, shares, 4 * count)).first()[0] or [0]))
+    steps = _array_literal([1 << bit for bit in reversed(range(len(ends).bit_length()))], "int")
+
+    def bisect(passed: Column, step: Column) -> Column:
+        end = F.get(_array_literal(ends, "bigint"), passed + step - 1)
+        return F.when(end < F.col(column), passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), bisect)
+
+
+def total_before(
+    rows: DataFrame, group: Sequence[str], block: Column, order: Sequence[ColumnOrName], amount: Column, name: str
+) -> DataFrame:
+    """Add the sum of ``amount`` over the rows that precede each row in its group, by ``block`` and then ``order``.
+
+    Each block is summed independently. Only the block totals of a group meet in one task, to tell each block how
+    much comes before it.
+    """
+    key = [*group, "_block"]
+    rows = rows.withColumns({"_block": block, "_amount": amount})
+    totals = rows.groupBy(*key).agg(*named(_total="sum(_amount)"))
+    across = F.sum("_total").over(Window.partitionBy(*group).orderBy("_block"))
+    starts = totals.select(*key, (across - F.col("_total")).alias("_start"))
+    so_far = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = join_on(rows.withColumn("_within", F.sum("_amount").over(so_far)), starts, key, "inner")
+    return placed.withColumn(name, F.expr("_start + _within - _amount")).drop("_block", "_amount", "_start", "_within")
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], *totals: Column) -> DataFrame:
@@ -72,3 +95,7 @@ def most_frequent(rows: DataFrame, column: str, top: int, count_name: str) -> Da
     counts = rows.groupBy(column).agg(F.count("*").alias(count_name)).where(F.isnotnull(column))
     leaders = page_rows(counts, [F.desc(count_name), column], page=0, page_size=top)
     return leaders.select(column, count_name, *named(rank_no="CAST(list_no + 1 AS INT)"))
+
+
+def _array_literal(values: Sequence[float], element_type: str) -> Column:
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{element_type}>")

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scripdesk.session import temporary_settings
+
 # Spark's marker of a finished write, which nothing here reads.
 NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+# Frees a query's shuffle files when it ends. Spark otherwise keeps them until the next garbage collection.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scope: ContextVar[list[str]] = ContextVar("scratch_scope")
 
@@ -27,8 +32,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     if not shared:
         if not context.master.startswith("local"):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="scripdesk-"))
-        shared = context.getCheckpointDir()
+        shared = _local_folder().name
     return f"{shared.rstrip('/')}/scripdesk/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -55,3 +59,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         for folder in created:
             path = spark._jvm.org.apache.hadoop.fs.Path(folder)
             path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Materialize the result of several steps, and free the tables and shuffle files that they needed on the way."""
+    folder = scratch_folder(spark, purpose)
+    with scratch_scope(spark), temporary_settings(spark, FREE_SHUFFLE_FILES):
+        rows = steps()
+        rows.write.options(**NO_SUCCESS_FILE).parquet(folder)
+    _scope.get([]).append(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A folder that lasts as long as this process."""
+    return tempfile.TemporaryDirectory(prefix="scripdesk-", ignore_cleanup_errors=True)
