@@ -48,6 +48,16 @@ def with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return measured(labelled.select(*nodes.columns, *named(component="coalesce(component, node)")))
 
 
+def merge_roots(root: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Within a task, add edges between places to a forest in which ``root`` gives each place its tree's lowest."""
+    while (apart := root[one] != root[other]).any():
+        one, other = root[one[apart]], root[other[apart]]
+        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+    return root
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, node, parent, parent, node) AS (node, neighbour)")
 
@@ -88,12 +98,6 @@ def _as_stars(edges: pa.Table) -> pa.Table:
     ends = pa.chunked_array(edges["node"].chunks + edges["parent"].chunks)
     nodes = ends.unique().sort()
     one, other = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
-    root = np.arange(len(nodes))
-    while len(one):
-        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-        apart = root[one] != root[other]
-        one, other = root[one[apart]], root[other[apart]]
+    root = merge_roots(np.arange(len(nodes)), one, other)
     children = np.flatnonzero(root != np.arange(len(nodes)))
     return pa.table([nodes.take(children), nodes.take(root[children])], schema=edges.schema)
