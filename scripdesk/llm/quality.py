@@ -133,7 +133,7 @@ def _measurements(text: Column) -> Column:
             "dup_line_chars": chars(lines) - chars(F.array_distinct(lines)),
             "n_letters": word_chars - matches(marks, r"[^\p{L}\p{M}]"),
             "n_capitals": matches(marks, r"\p{Lu}"),
-            "n_broken": matches(marks, r"[\p{Cc}�]"),
+            "n_broken": matches(marks, r"[\p{Cc}\uFFFD]"),
             "n_bullet_lines": F.size(F.filter(lines, lambda line: F.ltrim(line).substr(1, 1).isin(*"-*•‣◦"))),
             "n_cut_lines": F.size(F.filter(lines, lambda line: line.endswith("...") | line.endswith("…"))),
         }

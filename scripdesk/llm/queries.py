@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scripdesk.functions.columns import named
-from scripdesk.llm import mixing, packing, pii, quality
+from scripdesk.llm import extraction, jaccard, language_model, licences, mixing, packing, pii, quality, toxicity
 from scripdesk.llm.pii_spans import CERTAIN_KINDS
 
 MIX_WEIGHTS = (3, 1, 2)
 MIX_SCALE = 1.5
 MIX_EPOCHS = 2
+TOXIC_SCORE = 0.7
 
 
 def read_corpus(spark: SparkSession, source: str, name: str = "documents") -> DataFrame:
@@ -22,6 +23,16 @@ def read_corpus(spark: SparkSession, source: str, name: str = "documents") -> Da
     return spark.read.parquet(f"{str(source).rstrip('/')}/{name}.parquet")
 
 
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of a row's id, as text, leaves this remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def near_duplicate_classes(spark: SparkSession, source: str) -> DataFrame:
+    """Give every document its class of near duplicates, and the number of documents that it is similar to."""
+    return jaccard.jaccard_join(read_corpus(spark, source))
+
+
 def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Measure every document, and say whether the basic rules reject it and whether the standard policy keeps it."""
     judged = quality.apply_policy(quality.quality_ledger(read_corpus(spark, source)))
@@ -37,6 +48,21 @@ def quality_rule_ablations(spark: SparkSession, source: str) -> DataFrame:
     return quality.ablate(ledger, quality.BASIC).unionByName(quality.ablate(ledger, quality.STANDARD))
 
 
+def licence_scan(spark: SparkSession, source: str) -> DataFrame:
+    """Name every document's likeliest confirmed licence family, or ``unknown``, and all the families that it has."""
+    documents = read_corpus(spark, source)
+    scanned = licences.scan_licences(documents, licences.train_licence_model(documents))
+    scanned = scanned.withColumn("confirmed", F.expr("filter(notices, n -> n.confirmed)"))
+    best = F.expr("array_max(transform(confirmed, n -> struct(n.probability, n.family, n.overlap, n.paragraph_no)))")
+    return scanned.withColumn("best", best).select(
+        "doc_id",
+        *named(licence=F.coalesce("best.family", F.lit(licences.UNKNOWN))),
+        *("best.probability", "best.overlap", "best.paragraph_no"),
+        *named(families="array_join(array_sort(array_distinct(confirmed.family)), ',')"),
+        *named(n_confirmed="size(confirmed)", n_unconfirmed="size(notices) - size(confirmed)"),
+    )
+
+
 def packed_batches(spark: SparkSession, source: str) -> DataFrame:
     """Cut every document into sequences, and give each its length bucket, batch and slot."""
     return packing.pack(read_corpus(spark, source))
@@ -52,6 +78,22 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
     return standard_mix(read_corpus(spark, source)).taken()
 
 
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document for toxicity, with a lexicon that has not seen the labels of a held-out third."""
+    documents, held_out = read_corpus(spark, source), in_fold(1, 3)
+    lexicon = toxicity.learn_lexicon(documents, read_corpus(spark, source, "labels").where(~held_out))
+    return toxicity.score_toxicity(documents, lexicon).select(
+        "doc_id", held_out.alias("held_out"), "score", *named(predicted=f"int(score >= {TOXIC_SCORE}D)"), "terms"
+    )
+
+
+def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document with a trigram model and a unigram baseline, neither of which has seen a held-out seventh."""
+    return language_model.score_texts(read_corpus(spark, source), ~in_fold(2, 7)).selectExpr(
+        "doc_id", "NOT trains AS held_out", "n_tokens", "n_known", "train_tokens", "unigram_score AS base_score", "score"
+    )
+
+
 def personal_data(spark: SparkSession, source: str) -> DataFrame:
     """Count and digest every document's certain spans of personal data, and list all its spans as kind:start:end."""
 
@@ -64,3 +106,9 @@ def personal_data(spark: SparkSession, source: str) -> DataFrame:
     digest = F.sha2(listed(F.expr("filter(spans, s -> s.certain)")), 256)
     found = pii.find_spans(documents, pii.fit_span_model(documents))
     return found.select("doc_id", *named(**counts, base_sha256=digest, spans=listed(F.col("spans"))))
+
+
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    extracted = extraction.extract_text(read_corpus(spark, source, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
