@@ -17,7 +17,7 @@ from scripdesk.llm.expressions import let, running
 
 CONTEXT_CHARS = 32
 
-# Gazetteers: common names, words that mark an institution or a place, and the usual starts and ends of identifiers.
+# Gazetteers: common names, words that mark a thing or a place, and the usual starts and ends of identifiers.
 GIVEN_NAMES = """
     ahmed alice amina ana andrea anna anne antonio barbara carlos carmen charles chen daniel david elena elizabeth emily
     emma fatima francisco hans ivan james jane jean jennifer john jose joseph juan julia karen laura linda luis maria
@@ -30,7 +30,7 @@ SURNAMES = """
 """.split()
 IMPERSONAL_WORDS = """
     airport avenue bank church city college commons company county foundation hospital hotel institute lake licence
-    license museum park public river road school software square station street university
+    license museum park public river road school software square station street the university
 """.split()
 TOP_LEVEL_DOMAINS = "au br ca ch cn co com de edu es eu fr gov in info io it jp ke net nl org ru uk us".split()
 CARD_ISSUERS = "^(?:4|5[1-5]|2[2-7]|3[457]|6[025])"

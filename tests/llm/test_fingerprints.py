@@ -13,16 +13,21 @@ from tests.support import executed_plan, frame, in_order, tuples
 LINES = [f"paragraph {number}" for number in range(60)]
 
 
-def plain_root(text):
-    def digest(level, content):
-        return hashlib.sha256(f"{level}:{content}".encode()).hexdigest()
+def digest(level, content):
+    return hashlib.sha256(f"{level}:{content}".encode()).hexdigest()
+
 
+def plain_sections(paragraphs):
     sections = [""]
-    for paragraph in (text or "").split("\n"):
+    for paragraph in paragraphs:
         sections[-1] += (leaf := digest("paragraph", paragraph))
         if not paragraph or leaf[0] in "01":
             sections.append("")
-    return digest("document", "".join(digest("section", section) for section in sections if section))
+    return [digest("section", section) for section in sections if section]
+
+
+def plain_root(text):
+    return digest("document", "".join(plain_sections((text or "").split("\n"))))
 
 
 def test_roots_agree_with_a_plain_tree(spark):
@@ -62,4 +67,6 @@ def test_differing_branches_locate_the_edits(spark):
         (3, "removed", 0),
     ]
     old, new = (set(trees.where("doc_id = 1").select("tree.sections.hash").first()[0]) for trees in (before, after))
-    assert len(old - new) == 2 < len(old)
+    # Paragraph 40 ended its section, so rewriting it also changes the next one. All other branches stay.
+    assert old - new == set(plain_sections(LINES)) - set(plain_sections(edited))
+    assert digest("paragraph", LINES[40])[0] in "01" and len(old - new) == 3 < len(old)
