@@ -17,24 +17,23 @@ BLOCKS_PER_PARTITION = 8
 
 def number_rows(rows: DataFrame, group: Sequence[str], unique_id: str, name: str) -> DataFrame:
     """Add each row's zero-based place within its group, in the order of a unique whole-number id."""
-    return total_before(rows, group, range_block(rows, unique_id), [unique_id], F.lit(1), name)
+    blocked = with_range_block(rows, unique_id, "_block")
+    return total_before(blocked, group, F.col("_block"), [unique_id], F.lit(1), name)
 
 
-def range_block(rows: DataFrame, column: str) -> Column:
-    """A block number that rises with a whole-number column. Nulls are in block 0.
+def with_range_block(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """Add a block number that rises with a whole-number column, by binary search. Nulls are in block 0.
 
     The blocks end at quantiles of the column, so they are about equally full however its values are spaced.
     """
     count = BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     shares = _array_literal([place / count for place in range(1, count)], "double")
     ends = sorted(set(rows.agg(F.percentile_approx(column, shares, 4 * count)).first()[0] or [0]))
-    steps = _array_literal([1 << bit for bit in reversed(range(len(ends).bit_length()))], "int")
-
-    def bisect(passed: Column, step: Column) -> Column:
-        end = F.get(_array_literal(ends, "bigint"), passed + step - 1)
-        return F.when(end < F.col(column), passed + step).otherwise(passed)
-
-    return F.aggregate(steps, F.lit(0), bisect)
+    rows = rows.withColumn(name, F.lit(0))
+    for step in (1 << bit for bit in reversed(range(len(ends).bit_length()))):
+        passed = F.get(_array_literal(ends, "bigint"), F.col(name) + (step - 1)) < F.col(column)
+        rows = rows.withColumn(name, F.col(name) + F.when(passed, step).otherwise(0))
+    return rows
 
 
 def total_before(

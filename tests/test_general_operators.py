@@ -8,9 +8,16 @@ from pyspark.sql import functions as F
 
 from scripdesk.functions.columns import named
 from scripdesk.operators import components
-from scripdesk.operators.joins import BROADCAST_SETTING, hot_keys, lookup, lookup_where
+from scripdesk.operators.joins import BROADCAST_SETTING, hot_keys, input_bytes, lookup, lookup_where
 from scripdesk.operators.next_event import next_events
-from scripdesk.operators.ordering import latest_per_key, most_frequent, newer_than, number_rows, page_rows
+from scripdesk.operators.ordering import (
+    latest_per_key,
+    most_frequent,
+    newer_than,
+    number_rows,
+    page_rows,
+    with_range_block,
+)
 from scripdesk.operators.shaping import COPIES_PER_PIECE, repeat_rows, with_subtotals
 from scripdesk.session import temporary_settings
 from tests.support import executed_plan, frame, in_order, tuples
@@ -151,3 +158,23 @@ def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark, monkeypatch):
     with temporary_settings(spark, settings):
         found = dict(tuples(components.connected_components(frame(spark, "a BIGINT, b BIGINT", edges))))
     assert found == {**dict.fromkeys(range(1, 1000), 0), **dict.fromkeys([*range(2001, 2500), 2999], 2000), 5001: 5000}
+
+
+def test_inputs_of_equal_size_each_count_and_a_repeated_one_counts_once(spark, tmp_path):
+    for name in "ab":
+        spark.range(100, numPartitions=1).write.parquet(str(tmp_path / name))
+    one, again, other = (spark.read.parquet(str(tmp_path / name)) for name in "aab")
+    assert input_bytes(one.union(other).union(again)) == 2 * input_bytes(one)
+
+
+def test_a_wider_shuffle_makes_smaller_keys_hot(spark):
+    rows = spark.range(0, 10_000, numPartitions=1).selectExpr("if(id < 90, 0, id) AS key")
+    assert hot_keys(rows, ["key"]).isEmpty()
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        assert tuples(hot_keys(rows, ["key"])) == [(0,)]
+
+
+def test_blocks_are_even_however_the_ids_are_spaced(spark):
+    rows = spark.range(6400).selectExpr("if(id < 3200, id, shiftleft(id, 40)) AS id")
+    sizes = [size for _, size in with_range_block(rows, "id", "block").groupBy("block").count().collect()]
+    assert len(sizes) <= 64 and max(sizes) <= 200
