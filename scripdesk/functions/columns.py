@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +23,22 @@ def named(**expressions: Column | str) -> list[Column]:
     ]
 
 
+def quoted(names: Iterable[str]) -> list[str]:
+    """Column names that Spark takes literally, even with dots or spaces in them."""
+    return ["`" + name.replace("`", "``") + "`" for name in names]
+
+
+def free_names(wanted: Iterable[str], taken: Iterable[str]) -> list[str]:
+    """Column names that differ, ignoring case, from each other and from those taken. A clash adds underscores."""
+    names, used = [], {"", *map(str.lower, taken)}
+    for name in wanted:
+        while name.lower() in used:
+            name += "_"
+        names.append(name)
+        used.add(name.lower())
+    return names
+
+
 def once(value: Column) -> Column:
     """A costly value that later filters depend on, computed once per row.
 

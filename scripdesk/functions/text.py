@@ -14,6 +14,14 @@ UNICODE_FLAGS = "(?Ud)"
 
 SHA256_HEX_LENGTH = 64
 
+# Pieces of regex syntax: something that matches a fixed number of characters, such things up to a gap like .* or .+?,
+# one alternative of a pattern without nested groups, and the flags and references that rule out rewriting it.
+_CLASS = r"\[(?:\\.|[^\[\]\\])+\]"
+_FIXED = rf"(?:\\[dswDSWnt]|\\\W|{_CLASS}|[^\\\[\](){{}}|*+?^$])(?:\{{([0-9]+)\}})?"
+_UP_TO_GAP = rf"(?P<part>(?:{_FIXED})*?)\.(?P<gap>[*+])\??+(?!\+)"
+_ALTERNATIVE = rf"\|((?:\\.|{_CLASS}|\((?:\\.|{_CLASS}|[^()\[\\])*\)|[^|()\[\\])*)"
+_SPECIAL = r"\(\?[a-zA-Z-]|\\[1-9kQG]"
+
 
 def matches_whole(text: ColumnOrName, pattern: str) -> Column:
     """Whether the pattern covers the entire text. Not even a final line feed is let through."""
@@ -22,20 +30,20 @@ def matches_whole(text: ColumnOrName, pattern: str) -> Column:
 
 def contains_pattern(text: ColumnOrName, pattern: str) -> Column:
     """Whether a Unicode-aware search finds the pattern. Null text gives false, never null."""
-    return F.coalesce(F.rlike(text, F.lit(UNICODE_FLAGS + pattern)), F.lit(False))
+    return F.coalesce(F.rlike(text, F.lit(UNICODE_FLAGS + linear_search(pattern))), F.lit(False))
 
 
-def fail_fast(pattern: str) -> str:
-    """An equivalent of a search pattern that is a sequence of short parts with ``.+`` gaps between them.
+def linear_search(pattern: str) -> str:
+    """An equivalent search pattern in which fixed-width parts with ``.*`` or ``.+`` gaps between them take linear time.
 
-    On a long text that nearly matches, such a pattern tries every combination of places for its parts. The
-    equivalent first checks, in a single pass, that the parts occur in order at all.
+    As written, such a pattern tries every combination of places for its parts. But a gap stays on its line, so on
+    each line only a part's first occurrence matters, and those that reach over the line's end. The equivalent tries
+    no others. Alternatives of any other shape are left as they are.
     """
-    parts = re.split(r"\.\+\??", pattern)
-    if len(parts) == 1 or pattern.startswith("^"):
+    alternatives = re.findall(_ALTERNATIVE, f"|{pattern}")
+    if "|".join(alternatives) != pattern or re.search(_SPECIAL, pattern):
         return pattern
-    in_order = "".join(f"(?>.*?{part})" for part in parts)
-    return rf"\A(?=(?s){in_order})(?s:.*?)" + ".+?".join(parts)
+    return "|".join(map(_linear_alternative, alternatives))
 
 
 def strip_white_space(text: ColumnOrName) -> Column:
@@ -59,3 +67,12 @@ def compact_key(text: ColumnOrName) -> Column:
     """A join key of bounded size for a text of any length: short text is its own key, the rest its digest."""
     text = as_column(text)
     return F.when(F.octet_length(text) < SHA256_HEX_LENGTH, text).otherwise(F.sha2(text, 256))
+
+
+def _linear_alternative(pattern: str) -> str:
+    steps = ""
+    while found := re.match(_UP_TO_GAP, pattern):
+        part, pattern = found["part"] + "." * (found["gap"] == "+"), pattern[found.end() :]
+        width = sum(int(times or 1) for times in re.findall(_FIXED, part))
+        steps += rf"(?>.*?(?={part}))(?:.+?(?=.{{0,{width}}}\n))??{part}"
+    return rf"(?<!.){steps}.*?{pattern}" if steps else pattern

@@ -13,9 +13,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scripdesk.functions.columns import first_label, named, recode
+from scripdesk.functions.columns import first_label, named, quoted, recode
 from scripdesk.functions.numbers import two_decimals
-from scripdesk.functions.text import contains_pattern, fail_fast
+from scripdesk.functions.text import contains_pattern
 from scripdesk.functions.times import duration_seconds, parse_timestamp
 from scripdesk.operators.shaping import route_rows
 
@@ -23,7 +23,7 @@ from scripdesk.operators.shaping import route_rows
 EXTENSION_CALLER = r"^(.+\s\(\d{4}\)|\d{4})$"
 
 # Routes that the telephone system records for calls between staff. They are searched for anywhere in the text, so
-# the first needs only one character of the name before the extension, which spares a lot of backtracking.
+# the first needs only one character of the name before the extension.
 STAFF_ROUTES = (
     r".\(\d{4}\)\s→\sVia trunk: .+\s→\sEnded by .+\(\d{4}\)",
     r"^Dialed: .+?\(\d{4}\)(\s?\?| →)",
@@ -31,9 +31,6 @@ STAFF_ROUTES = (
     r"Inbound: .+?\(\d{4}\)(\s?\?| →)",
 )
 
-# Longer routes are searched in a way that is a little slower but cannot get lost in backtracking.
-LONG_ROUTE_BYTES = 1000
-
 DIRECTION_NAMES = {"Inbound": "Incoming", "Outbound": "Outgoing"}
 
 # Report columns that no call table keeps.
@@ -82,11 +79,8 @@ class CallRules:
 def staff_tests(rules: CallRules = CallRules()) -> dict[str, Column]:
     """The tests that recognise a call made by staff, and their verdict ``is_staff_call``. None is ever null."""
     is_extension = contains_pattern("caller", EXTENSION_CALLER)
-    long_route = contains_pattern("details", "|".join(map(fail_fast, STAFF_ROUTES)))
-    short_route = reduce(or_, (contains_pattern("details", route) for route in STAFF_ROUTES))
-    staff_route = F.when(F.octet_length("details") > LONG_ROUTE_BYTES, long_route).otherwise(short_route)
-    for route in rules.extra_staff_routes:
-        staff_route |= contains_pattern("details", route)
+    routes = (*STAFF_ROUTES, *rules.extra_staff_routes)
+    staff_route = reduce(or_, (contains_pattern("details", route) for route in routes))
     # With the caller on a line before the route, one fixed pattern can look for the caller's own digits.
     caller_and_route = F.concat("caller", F.lit("\n"), "details")
     ended_by_caller = contains_pattern(caller_and_route, r"\A(\d{4})(?s:.*?)\n(?>.*?Ended by ).*?\(\1\)")
@@ -131,7 +125,7 @@ def clean_calls(lines: DataFrame, rules: CallRules = CallRules()) -> DataFrame:
 
     def unknown(names: Sequence[str]) -> list[str]:
         known = {*CALL_COLUMNS, *DROPPED_COLUMNS, "ringing", "talking"}
-        return ["`" + name.replace("`", "``") + "`" for name in names if name not in known]
+        return quoted(name for name in names if name not in known)
 
     front = lines.columns.index("call_time")
     return calls.select(*unknown(lines.columns[:front]), *CALL_COLUMNS, *unknown(lines.columns[front:]))

@@ -28,6 +28,8 @@ OUTCOMES = [
     ({"caller": "Desk (1001)", "details": DIALLED}, "staff_call"),
     ({"caller": "1001", "details": "hop → " * 50_000 + "Ended by Desk (1001)"}, "staff_call"),
     ({"caller": "1001", "details": "A (1002) → Via trunk: T " * 5000 + "x → Ended by y " * 5000}, "kept"),
+    ({"caller": "1001", "details": "A (1002) → Via trunk: T " * 5000 + "x → Ended by y " * 5000 + "\n(1002)"}, "kept"),
+    ({"caller": "1001", "details": "Inbound: x " * 50_000 + "\n(1002) →"}, "kept"),
     ({"caller": "1001", "details": "Inbound: x " * 50_000}, "kept"),
     ({"caller": "+((", "details": DIALLED}, "kept"),
     ({"caller": "AGM line"}, "agm_line"),
@@ -44,13 +46,15 @@ def test_each_rule_drops_what_it_should(spark):
     )
 
 
-@pytest.mark.parametrize("long_route_bytes", [0, 10_000])
-def test_staff_routes_agree_with_the_plain_patterns_on_random_text(spark, monkeypatch, long_route_bytes):
-    monkeypatch.setattr("scripdesk.operators.telephony.cleaning.LONG_ROUTE_BYTES", long_route_bytes)
+def test_staff_routes_agree_with_the_plain_patterns_on_random_text(spark):
     # The routes are made up for the test, from fragments of real-looking ones.
     fragments = ["x", "\n", " ", "→", " → ", "(1001)", "(1001) → Via trunk: ", "→ Ended by ", "Inbound: ", "?"]
     chance = random.Random(6)
     routes = ["".join(chance.choices(fragments, k=chance.randint(1, 16))) for _ in range(20_000)]
+    hops = ["x", "\n", "(1001)", "(1001)_→_Via trunk: ", "_→_Ended by "]
+    for _ in range(20_000):
+        route = "".join(chance.choices(hops, [4, 1, 2, 2, 3], k=chance.randint(6, 14)))
+        routes.append(re.sub("_", lambda _: chance.choice("  \n"), route))
     expected = [
         (
             number,

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import math
+import random
+import re
 from datetime import date, datetime
 
 import pytest
@@ -95,3 +97,13 @@ def test_label_folders_differ_even_when_case_is_ignored(spark):
     folders = [folder for (folder,) in tuples(labels.select(names.label_folder("label")))]
     assert len({folder.lower() for folder in folders}) == 6
     assert not any("/" in folder or "." in folder for folder in folders)
+
+
+def test_a_linear_search_finds_what_the_plain_pattern_finds():
+    chance = random.Random(1)
+    pieces = [*"ab.|^$", r"\s", r"\n", "[ab]", "a{2}", r"\.", ".*", ".+", ".+?", ".*+", "(a|bb)", "b+"]
+    for _ in range(3000):
+        pattern = "".join(chance.choices(pieces, k=chance.randint(1, 7)))
+        plain, linear = re.compile(pattern), re.compile(text.linear_search(pattern))
+        for sample in ("".join(chance.choices("aab \n.", k=chance.randint(0, 12))) for _ in range(30)):
+            assert bool(plain.search(sample)) == bool(linear.search(sample)), (pattern, sample)
