@@ -7,7 +7,7 @@ roster agent: their levels must exceed those of their peers on the same enquirie
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,18 +18,15 @@ from pyspark.sql import functions as F
 from scripdesk.functions.columns import named
 from scripdesk.functions.numbers import is_valid_duration
 from scripdesk.functions.text import compact_key, tidy_text
-from scripdesk.operators.joins import lookup
 from scripdesk.scratch import materialize
 
-# Up to this many agents the equations are gathered in one pass. A larger roster is solved by repeated passes.
-MAX_DIRECT_AGENTS = 1000
 TOLERANCE = 1e-11
 
 
-def adjust_serve_times(visits: DataFrame, max_direct_agents: int = MAX_DIRECT_AGENTS) -> DataFrame:
+def adjust_serve_times(visits: DataFrame) -> DataFrame:
     """Each agent's raw mean serving time and fitted level, from the visits of roster agents.
 
-    Levels start at the raw means, and both solvers move them without changing the visit-weighted mean of any
+    Levels start at the raw means, and the solver moves them without changing the visit-weighted mean of any
     group of agents that share enquiries. That is what makes the offsets average 0 within each such group.
     """
     enquiry = named(enquiry=compact_key(F.coalesce(tidy_text("details"), F.lit(""))))
@@ -38,15 +35,7 @@ def adjust_serve_times(visits: DataFrame, max_direct_agents: int = MAX_DIRECT_AG
     agents = _compare_with_peers(cells)
     usernames = agents["username"].combine_chunks()
     counts, raw, excess = (agents[name].to_numpy() for name in ("visits", "mean", "excess"))
-
-    def excess_of(levels: np.ndarray) -> np.ndarray:
-        table = visits.sparkSession.createDataFrame(pa.table({"username": usernames, "value": levels}))
-        return _compare_with_peers(lookup(cells.drop("value"), table, ["username"]))["excess"].to_numpy()
-
-    if len(usernames) <= max_direct_agents:
-        levels = _solve_directly(_overlaps(cells, usernames), counts, raw, excess)
-    else:
-        levels = _solve_by_passes(excess_of, counts, raw, excess)
+    levels = _solve(_overlaps(cells, usernames), counts, raw, excess)
     fitted = {"username": usernames, "visit_count": counts, "raw_serve_min": raw, "adjusted_serve_min": levels}
     return visits.sparkSession.createDataFrame(pa.table(fitted))
 
@@ -83,26 +72,9 @@ def _overlaps(cells: DataFrame, usernames: pa.Array) -> np.ndarray:
     return overlaps
 
 
-def _solve_directly(overlaps: np.ndarray, counts: np.ndarray, raw: np.ndarray, excess: np.ndarray) -> np.ndarray:
+def _solve(overlaps: np.ndarray, counts: np.ndarray, raw: np.ndarray, excess: np.ndarray) -> np.ndarray:
     """The solution closest to the raw means, weighted by visits."""
     equations = np.diag(overlaps.sum(axis=1)) - overlaps
     scale = 1 / np.sqrt(counts)
     inverse = np.linalg.pinv(equations * np.outer(scale, scale), rcond=TOLERANCE, hermitian=True)
     return raw + scale * (inverse @ (scale * (excess - equations @ raw)))
-
-
-def _solve_by_passes(
-    excess_of: Callable[[np.ndarray], np.ndarray], counts: np.ndarray, raw: np.ndarray, excess: np.ndarray
-) -> np.ndarray:
-    """The same solution by conjugate gradients, at one Spark pass per step."""
-    levels, residual = raw, excess - excess_of(raw)
-    direction, error = residual / counts, residual @ (residual / counts)
-    for _ in range(2 * len(raw) + 1):
-        if error <= TOLERANCE**2 * (counts @ raw**2):
-            return levels
-        response = excess_of(direction)
-        step = error / (direction @ response)
-        levels, residual = levels + step * direction, residual - step * response
-        previous, error = error, residual @ (residual / counts)
-        direction = residual / counts + error / previous * direction
-    raise ArithmeticError("The agents' levels did not converge.")

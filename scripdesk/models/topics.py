@@ -1,8 +1,9 @@
 """Topics of walk-in enquiries, learned from the wording alone.
 
 Each distinct wording becomes a unit vector of letter triples, which a misspelling changes only a little. Clerks
-write the subject first and remarks afterwards, so later clauses weigh less. The common wordings seed the topics,
-and spherical k-means, weighted by visits, assigns all the others.
+write the subject first and remarks afterwards, so later clauses weigh less. Repeated wordings seed topics. Every
+wording that resembles none of them then names its key phrase, and shared phrases seed further topics. A step of
+spherical k-means, weighted by visits, assigns all wordings.
 """
 
 from __future__ import annotations
@@ -13,11 +14,12 @@ from pyspark.sql import functions as F
 from scripdesk.functions.columns import named
 from scripdesk.functions.text import compact_key
 from scripdesk.operators.joins import lookup
-from scripdesk.operators.ordering import latest_per_key, page_rows
+from scripdesk.operators.ordering import latest_per_key
 from scripdesk.operators.walkins.visits import with_enquiry
 from scripdesk.scratch import materialize
 
-MAX_TOPICS = 60
+# A subject is a topic if at least two visits, and this share of all, raise it.
+MIN_SHARE = 0.0002
 OTHER_TOPIC = "(other)"
 
 # Letter triples are hashed into this many features, which bounds the size of any vector.
@@ -26,30 +28,36 @@ FEATURES = 2**18
 # A wording less similar than this to every topic is left in OTHER_TOPIC.
 RELATED = 0.3
 
-# A common wording seeds no topic if it is nearly the same as a more common one, or akin to a far more common one.
+# A seed gives no topic if it is nearly the same as a more common one, or akin to a far more common one.
 NEARLY_SAME = 0.75
 AKIN = 0.45
 FAR_MORE_COMMON = 20
 
-# Weaker features are dropped from a topic. As a topic is a unit vector, at most 2,500 remain.
-MIN_TOPIC_WEIGHT = 0.02
+PHRASE_WORDS = range(1, 5)
+CLAUSE = r"[^:;.!?\n]+"
 
 
-def learn_topics(visits: DataFrame, max_topics: int = MAX_TOPICS, refinements: int = 1) -> DataFrame:
+def learn_topics(visits: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """One row per distinct enquiry, with its topic, its similarity to it and the topic's total visits.
 
-    A topic is named after the wording that seeded it.
+    A topic is named after the wording or key phrase that seeded it.
     """
     enquiries = with_enquiry(visits).groupBy("enquiry").agg(*named(visit_count="count(*)"))
     wordings = materialize(enquiries.withColumn("wording", compact_key("enquiry")), "wordings")
     vectors = materialize(_vectors(wordings), "wording-vectors")
-    topics = _seed_topics(wordings, vectors, max_topics)
-    for _ in range(refinements):
-        members = vectors.join(_nearest_topic(vectors, topics), "wording")
-        sums = members.groupBy("topic", "feature").agg(*named(weight="sum(weight * visit_count)"))
-        topics = _as_topics(_unit_length(sums, "topic"))
-    labels = wordings.selectExpr("wording AS topic", "enquiry AS label")
-    assigned = materialize(wordings.join(_nearest_topic(vectors, topics), "wording", "left"), "wording-topics")
+    min_visits = max(2, min_share * (wordings.agg(F.sum("visit_count")).first()[0] or 0))
+
+    repeated = wordings.where(F.col("visit_count") >= min_visits).selectExpr("*", "wording AS topic", "enquiry AS label")
+    placed = materialize(_nearest_topic(vectors, _distinct_topics(repeated, vectors)), "placed-wordings")
+    phrased = materialize(_key_phrases(wordings.join(placed, "wording", "left_anti"), min_visits), "key-phrases")
+    members = placed.select("wording", "topic")
+    if not phrased.isEmpty():
+        added = lookup(phrased, _distinct_topics(phrased, vectors).select("topic").distinct(), ["topic"], "left_semi")
+        members = members.unionByName(added.select("wording", "topic"))
+
+    nearest = _nearest_topic(vectors, _centres(members, vectors))
+    assigned = materialize(wordings.join(nearest, "wording", "left"), "wording-topics")
+    labels = repeated.select("topic", "label").unionByName(phrased.select("topic", "label")).distinct()
     totals = assigned.groupBy("topic").agg(*named(topic_visits="sum(visit_count)")).join(labels, "topic", "left")
     return lookup(assigned, totals, ["topic"], nulls_match=True).select(
         "enquiry", "visit_count", *named(topic=F.coalesce("label", F.lit(OTHER_TOPIC))), "topic_visits", "similarity"
@@ -58,7 +66,7 @@ def learn_topics(visits: DataFrame, max_topics: int = MAX_TOPICS, refinements: i
 
 def _vectors(wordings: DataFrame) -> DataFrame:
     carried = ("wording", "visit_count")
-    clauses = wordings.select(*carried, F.posexplode(F.regexp_extract_all("enquiry", F.lit(r"[^:;.!?\n]+"), 0)))
+    clauses = wordings.select(*carried, F.posexplode(F.regexp_extract_all("enquiry", F.lit(CLAUSE), 0)))
     padded = F.regexp_replace(F.expr("concat(' ', col, ' ')"), r"[^\p{L}\p{N}]+", " ")
     triple = F.explode(F.regexp_extract_all(padded, F.lit(r"(?=(.\S.))")))
     triples = clauses.select(*carried, "pos", *named(triple=triple))
@@ -71,31 +79,53 @@ def _unit_length(vectors: DataFrame, owner: str) -> DataFrame:
     return vectors.withColumn("weight", F.col("weight") / length)
 
 
-def _as_topics(vectors: DataFrame) -> DataFrame:
-    """Topic vectors, small enough to broadcast because both their number and their features are bounded."""
-    strong = vectors.where(F.col("weight") >= MIN_TOPIC_WEIGHT)
-    return F.broadcast(materialize(strong.selectExpr("topic", "feature", "weight AS topic_weight"), "topics"))
+def _centres(members: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The unit vector of each ``topic``, from the wordings that belong to it."""
+    features = vectors.join(members.select("wording", "topic"), "wording").groupBy("topic", "feature")
+    return materialize(_unit_length(features.agg(*named(weight="sum(weight * visit_count)")), "topic"), "topics")
 
 
-def _similarities(vectors: DataFrame, topics: DataFrame) -> DataFrame:
-    products = vectors.join(topics, "feature").groupBy("wording", "topic")
-    return products.agg(*named(similarity="round(sum(weight * topic_weight), 6)"))
+def _similarities(vectors: DataFrame, owner: str, topics: DataFrame) -> DataFrame:
+    holders = topics.groupBy("feature").agg(*named(holders="collect_list(struct(topic, weight AS topic_weight))"))
+    products = lookup(vectors, holders, ["feature"], "inner").selectExpr(owner, "weight", "inline(holders)")
+    return products.groupBy(owner, "topic").agg(*named(similarity="round(sum(weight * topic_weight), 6)"))
 
 
 def _nearest_topic(vectors: DataFrame, topics: DataFrame) -> DataFrame:
-    related = _similarities(vectors, topics).where(F.col("similarity") >= RELATED)
+    related = _similarities(vectors, "wording", topics).where(F.col("similarity") >= RELATED)
     return latest_per_key(related, ["wording"], ["similarity", "topic"])
 
 
-def _seed_topics(wordings: DataFrame, vectors: DataFrame, max_topics: int) -> DataFrame:
-    repeated = wordings.where("visit_count > 1").select("wording", "visit_count")
-    common = page_rows(repeated, [F.desc("visit_count"), "wording"], page=0, page_size=max_topics)
-    seeds = vectors.join(F.broadcast(common), "wording", "left_semi")
-    candidates = _as_topics(seeds.withColumnRenamed("wording", "topic"))
-    rivals = common.selectExpr("wording AS topic", "list_no AS rival_no", "visit_count AS rival_count")
-    compared = _similarities(seeds, candidates).join(common, "wording").join(rivals, "topic")
+def _distinct_topics(seeds: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The centres of the seeded topics that are not mere variants of others."""
+    centres = _centres(seeds, vectors)
+    sizes = seeds.groupBy("topic").agg(*named(visits="sum(visit_count)"))
+    akin = _similarities(centres.withColumnRenamed("topic", "own"), "own", centres).where(f"similarity >= {AKIN}")
+    compared = akin.join(sizes, "topic").join(sizes.toDF("own", "own_visits"), "own")
     variants = compared.where(
-        f"rival_no < list_no AND similarity >= {NEARLY_SAME} "
-        f"OR rival_count >= {FAR_MORE_COMMON} * visit_count AND similarity >= {AKIN}"
+        f"(visits > own_visits OR visits = own_visits AND topic < own) AND similarity >= {NEARLY_SAME} "
+        f"OR visits >= {FAR_MORE_COMMON} * own_visits"
     )
-    return _as_topics(seeds.join(variants, "wording", "left_anti").withColumnRenamed("wording", "topic"))
+    return centres.join(materialize(variants.selectExpr("own AS topic").distinct(), "variants"), "topic", "left_anti")
+
+
+def _key_phrases(wordings: DataFrame, min_visits: float) -> DataFrame:
+    """Each wording with its most telling phrase as ``label`` and ``topic``, if enough visits share that choice.
+
+    A phrase tells more if it is long, stands early and is common, but not if nearly every wording has it.
+    """
+    clauses = wordings.select("wording", "visit_count", F.posexplode(F.regexp_extract_all("enquiry", F.lit(CLAUSE), 0)))
+    words = clauses.withColumn("words", F.regexp_extract_all("col", F.lit(r"\p{L}+"), 0))
+    runs = words.withColumn("size", F.explode(F.lit(list(PHRASE_WORDS)))).where("size <= size(words)")
+    phrase = "explode(transform(sequence(1, size(words) - size + 1), at -> array_join(slice(words, at, size), ' ')))"
+    uses = runs.withColumn("label", F.expr(phrase)).groupBy("wording", "visit_count", "label")
+    uses = materialize(uses.agg(*named(prominence="power(max(size) / (1 + min(pos)), 2)")), "phrases")
+
+    def shared(rows: DataFrame) -> DataFrame:
+        totals = rows.groupBy("label").agg(*named(visits="sum(visit_count)")).where(F.col("visits") >= min_visits)
+        return lookup(rows, totals, ["label"], "inner")
+
+    rarity = F.log((wordings.agg(F.sum("visit_count")).scalar() + 1) / F.col("visits"))
+    scored = shared(uses).withColumn("score", F.col("prominence") * F.col("visits") * rarity)
+    chosen = latest_per_key(scored, ["wording"], ["score", "label"]).select("wording", "visit_count", "label")
+    return shared(chosen).withColumn("topic", compact_key("label"))

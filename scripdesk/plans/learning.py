@@ -10,7 +10,7 @@ from scripdesk.models.arrivals import forecast_arrivals
 from scripdesk.models.case_mix import adjust_serve_times
 from scripdesk.models.missed_calls import score_missed_call_risk
 from scripdesk.models.serve_time import predict_serve_times
-from scripdesk.models.topics import MAX_TOPICS, learn_topics
+from scripdesk.models.topics import MIN_SHARE, learn_topics
 from scripdesk.models.unclaimed import score_unclaimed_risk
 from scripdesk.operators.telephony.reports import call_history
 from scripdesk.operators.walkins.visits import keep_roster
@@ -47,6 +47,6 @@ def unclaimed_dividend_risk(spark: SparkSession, source: Source) -> DataFrame:
     return score_unclaimed_risk(read_table(spark, source, "dividend_ledger"))
 
 
-def enquiry_topics(spark: SparkSession, source: Source, *, max_topics: int = MAX_TOPICS) -> DataFrame:
+def enquiry_topics(spark: SparkSession, source: Source, *, min_share: float = MIN_SHARE) -> DataFrame:
     """Group the free-text enquiries into learned topics, so that differently worded issues are counted together."""
-    return learn_topics(read_table(spark, source, "visits"), max_topics)
+    return learn_topics(read_table(spark, source, "visits"), min_share)

@@ -117,8 +117,7 @@ def test_adjusted_serve_times_are_the_least_squares_fit(spark, folder):
     assert levels == pytest.approx(least_squares_levels(visits) if visits else {}, rel=1e-9)
 
 
-@pytest.mark.parametrize("max_direct_agents", [0, 100])
-def test_unconnected_groups_of_agents_are_fitted_apart(spark, max_direct_agents):
+def test_unconnected_groups_of_agents_are_fitted_apart(spark):
     chance = random.Random(4)
     desks = [["ap", "bp", "bq", "cq", "cr", "dr"], ["es", "fs", "ft"], ["gu", "gv"]]
     groups = [[(*chance.choice(desk), chance.uniform(1, 30)) for _ in range(60)] for desk in desks]
@@ -127,7 +126,7 @@ def test_unconnected_groups_of_agents_are_fitted_apart(spark, max_direct_agents)
         for group in groups
         for agent, enquiry, minutes in group
     ]
-    fitted = adjust_serve_times(inputs(spark, visits=rows).tables["visits"], max_direct_agents)
+    fitted = adjust_serve_times(inputs(spark, visits=rows).tables["visits"])
     expected = {agent: level for group in groups for agent, level in least_squares_levels(group).items()}
     assert dict(tuples(fitted, "username", "adjusted_serve_min")) == pytest.approx(expected, rel=1e-9)
 
@@ -266,3 +265,36 @@ def test_misspelt_and_annotated_enquiries_join_their_topic(spark):
         )
     )
     assert all(found[text] == topic for topic, texts in variants.items() for text in texts)
+
+
+SUBJECTS = ["lost share certificate", "dividend cheque reissue", "change of postal address"]
+
+
+def topics_of(spark, texts):
+    visits = inputs(spark, visits=[{"details": text} for text in texts])
+    return dict(tuples(learning.enquiry_topics(spark, visits), "enquiry", "topic"))
+
+
+@pytest.mark.parametrize(
+    "wording", ["{subject} ref {number}", "please help me with {subject} for {name}", "{opener} {subject} {name} {number}"]
+)
+def test_topics_need_no_exact_repeats(spark, wording):
+    chance = random.Random(0)
+    openers = ["about", "asks about a", "came in for", "needs", "urgent", "query on", "wants", "second visit for"]
+    subject_of = {
+        wording.format(
+            subject=subject, number=number, opener=chance.choice(openers), name="".join(chance.choices("aeiknorsu", k=7))
+        ): subject
+        for subject in SUBJECTS
+        for number in range(300)
+    }
+    found = topics_of(spark, subject_of)
+    assert len({(subject, found[text]) for text, subject in subject_of.items()}) == 3
+    assert len(set(found.values()) - {OTHER_TOPIC}) == 3
+
+
+def test_many_variants_of_one_subject_crowd_out_no_other(spark):
+    variants = [f"{SUBJECTS[0]} {number}" for number in range(70)]
+    found = topics_of(spark, variants * 30 + SUBJECTS[1:] * 25)
+    assert len({found[text] for text in variants} - {OTHER_TOPIC}) == 1
+    assert [found[subject] for subject in SUBJECTS[1:]] == SUBJECTS[1:]
