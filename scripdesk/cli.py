@@ -22,6 +22,7 @@ from scripdesk.plans import (
     ledgers,
     mail,
     reconciliation,
+    registers,
     schedule,
     scorecards,
     transfers,
@@ -41,8 +42,8 @@ from scripdesk.streaming import payments as payment_streams
 from scripdesk.streaming import visits as visit_streams
 
 JOB_MODULES = (
-    schedule, reconciliation, ledgers, workbooks, scorecards, dashboard, visits, calls, mail, learning, transfers,
-    payment_streams, intake_streams, visit_streams, call_streams,
+    schedule, reconciliation, registers, ledgers, workbooks, scorecards, dashboard, visits, calls, mail, learning,
+    transfers, payment_streams, intake_streams, visit_streams, call_streams,
 )
 
 TABLE_HELP = (
@@ -114,7 +115,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter,
     is_list = typing.get_origin(kind) is Sequence
     required = parameter.default is parameter.empty
     default = None if required else parameter.default
-    if parameter.name == "as_of":
+    if parameter.name == "as_of" and not required:
         default = datetime.now().replace(microsecond=0)
     command.add_argument(
         "--" + parameter.name.replace("_", "-"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from scripdesk.functions.numbers import nearest_integer, parse_whole_number
-from scripdesk.functions.times import parse_date, timestamp_literal
+from scripdesk.functions.times import parse_date, parse_timestamp, timestamp_literal
 
 # Spreadsheets hold a date as the number of days since this one.
 DAY_ZERO = datetime(1899, 12, 30)
@@ -46,15 +46,19 @@ def cell_text(cell: Column) -> Column:
     return F.coalesce(cell.text, *(value.cast("string") for value in others))
 
 
-def cell_as(cell: Column, inferred_type: str) -> Column:
-    """A cell's value in a column whose type was inferred as boolean, timestamp, bigint, double or string."""
-    match inferred_type:
+def cell_as(cell: Column, column_type: str) -> Column:
+    """A cell's value in a column of some type, even if it was typed in as text. Null if it does not fit."""
+    match column_type.partition("(")[0]:
+        case "string":
+            return cell_text(cell)
         case "boolean":
-            return cell.bool
-        case "timestamp":
-            return cell_timestamp(cell)
+            return F.coalesce(cell.bool, cell.text.try_cast("boolean"))
+        case "date":
+            return cell_date(cell)
+        case "timestamp" | "timestamp_ntz":
+            return F.coalesce(cell_timestamp(cell), parse_timestamp(cell.text), parse_date(cell.text))
         case "bigint":
-            return cell_integer(cell)
-        case "double":
-            return cell.number
-    return cell_text(cell)
+            return F.coalesce(cell_integer(cell), parse_whole_number(cell.text))
+        case "double" | "decimal":
+            return F.coalesce(cell.number.try_cast(column_type), cell.text.try_cast(column_type))
+    raise ValueError(f"A sheet's column cannot have the type {column_type}.")

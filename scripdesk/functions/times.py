@@ -37,7 +37,7 @@ def parse_timestamp(text: ColumnOrName, other_formats: Sequence[str] = ()) -> Co
     The shape is checked first because a bare cast would read ``1234`` as a year.
     """
     standard = F.when(matches_whole(text, f"{DATE_TEXT}[ T]{CLOCK_TEXT}"), as_column(text).try_cast("timestamp_ntz"))
-    others = [F.try_to_timestamp(text, F.lit(pattern)).cast("timestamp_ntz") for pattern in other_formats]
+    others = [_parse_format(text, pattern) for pattern in other_formats]
     return F.coalesce(standard, *others) if others else standard
 
 
@@ -61,6 +61,13 @@ def epoch_seconds(moment: ColumnOrName) -> Column:
     return (as_column(moment) - timestamp_literal(EPOCH)).cast("bigint")
 
 
+def _parse_format(text: ColumnOrName, pattern: str) -> Column:
+    """The text is read as UTC, since the session's zone would shift the hour that daylight saving skips."""
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    moment = timestamp_literal(EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+    return F.when(F.year(moment).between(1, 9999), moment)
+
+
 def _seconds(text: ColumnOrName, data_type: str) -> Column:
     parts = (F.substring_index(text, ":", 1), F.substring(text, -5, 2), F.substring(text, -2, 2))
     hours, minutes, seconds = (part.try_cast(data_type) for part in parts)

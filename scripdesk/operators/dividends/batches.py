@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from scripdesk.functions.columns import named
 from scripdesk.operators.dividends import matching
 from scripdesk.operators.dividends.matching import HAS_KEY, KEY, LEDGER
-from scripdesk.operators.dividends.updates import UpdatePolicy, update_rows
+from scripdesk.operators.dividends.updates import UPDATABLE_COLUMNS, UpdatePolicy, update_rows
 from scripdesk.operators.joins import lookup, lookup_where, measured
 from scripdesk.operators.ordering import latest_per_key
 
@@ -32,13 +32,47 @@ def match_batches(keyed: DataFrame, batches: DataFrame, ledger: DataFrame) -> Da
     return lookup(reached, batches.withColumnRenamed("method_code", "batch_method"), ["batch_id"], "inner")
 
 
-def apply_batches(ledger: DataFrame, matches: DataFrame, registers: DataFrame) -> DataFrame:
-    """Every ledger row after some ``match_batches``, with the ``last_batch_id`` that set it and ``times_updated``."""
+def match_last_batch(ledger: DataFrame, matches: DataFrame) -> DataFrame:
+    """Every ledger row with the ``last_batch_id`` among some ``match_batches``, its values and ``times_updated``."""
     deciding = latest_per_key(matches, FILED_KEY, BATCH_ORDER, *named(times_updated="count(*)"))
     marked = lookup(ledger, matches.selectExpr(*LEDGER, "true AS touched").distinct(), LEDGER)
-    matched = lookup_where(marked, F.col("touched"), deciding, FILED_KEY).fillna({"times_updated": 0})
-    updated = update_rows(matched, F.isnotnull("batch_id"), F.col("batch_method"), registers, UpdatePolicy())
-    return updated.select(*ledger.columns, *named(last_batch_id="batch_id"), "times_updated")
+    matched = lookup_where(marked, F.col("touched"), deciding, FILED_KEY)
+    return matched.fillna({"times_updated": 0}).withColumnRenamed("batch_id", "last_batch_id")
+
+
+def apply_batches(ledger: DataFrame, matches: DataFrame, registers: DataFrame) -> DataFrame:
+    """Every ledger row after some ``match_batches``, with the ``last_batch_id`` that set it."""
+    matched = match_last_batch(ledger, matches)
+    return update_rows(matched, F.isnotnull("last_batch_id"), F.col("batch_method"), registers, UpdatePolicy())
+
+
+def version_history(ledger: DataFrame, matches: DataFrame, registers: DataFrame) -> DataFrame:
+    """Every state that some ``match_batches`` give each ledger row, from ``version_no`` 0, with its period of validity.
+
+    After its first batch a row's state no longer depends on what the row held. So the changes are worked out once
+    per key, however many rows share it, and each row only checks whether the first of them changes it.
+    """
+    spared = lookup(matches, registers.select("register_id", "keeps_method"), ["register_id"])
+    step = "struct(received_at, batch_id, struct(pay_date, if(keeps_method, NULL, batch_method) AS method) AS sets)"
+    ordered = spared.groupBy(*FILED_KEY).agg(*named(steps=f"sort_array(collect_list({step}))"))
+    changes = ordered.withColumn("steps", F.expr("filter(steps, (s, at) -> NOT s.sets <=> get(steps, at - 1).sets)"))
+    marked = lookup(ledger, matches.selectExpr(*LEDGER, "true AS touched").distinct(), LEDGER)
+
+    given = "struct(payment_date, method_code, paid)"
+    state = "struct(s.sets.pay_date AS payment_date, coalesce(s.sets.method, method_code) AS method_code, 1 AS paid)"
+    later = f"""transform(filter(coalesce(steps, array()), (s, at) -> at > 0 OR {state} <> {given}),
+                          s -> struct({state} AS state, s.batch_id, s.received_at AS since))"""
+    versions = f"array_prepend({later}, struct({given} AS state, NULL::BIGINT AS batch_id, NULL::TIMESTAMP_NTZ AS since))"
+    listed = lookup_where(marked, F.col("touched"), changes, FILED_KEY).withColumn("versions", F.expr(versions))
+    ended = "transform(versions, (own, at) -> struct(own AS own, get(versions, at + 1).since AS until))"
+    return listed.selectExpr("*", f"posexplode({ended}) AS (place, version)").selectExpr(
+        *(name for name in ledger.columns if name not in UPDATABLE_COLUMNS),
+        "BIGINT(place) AS version_no",
+        "version.own.state.*",
+        "version.own.batch_id",
+        "version.own.since AS valid_from",
+        "version.until AS valid_to",
+    )
 
 
 def flag_batch_payments(keyed: DataFrame, matches: DataFrame) -> DataFrame:
@@ -60,8 +94,7 @@ def summarise_batches(flagged: DataFrame, batches: DataFrame) -> DataFrame:
     return batches.join(totals, "batch_id", "left").select(*batches.columns, *zeros)
 
 
-def match_last_workbook(ledger: DataFrame, keyed: DataFrame, ledger_no: int) -> DataFrame:
-    """Like ``match_ledger`` for a single ledger, where the date comes from the last workbook received for a row."""
+def match_last_workbook(ledger: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Every ledger row with its ``payment_rows``, and the date that the last workbook received for it gives."""
     dated = keyed.where(HAS_KEY).select(*KEY, *WORKBOOK_ORDER)
-    deciding = latest_per_key(dated, KEY, WORKBOOK_ORDER, *named(payment_rows="count(*)"))
-    return lookup_where(ledger, F.col("ledger_no") == ledger_no, deciding, KEY)
+    return lookup(ledger, latest_per_key(dated, KEY, WORKBOOK_ORDER, *named(payment_rows="count(*)")), KEY)

@@ -77,13 +77,14 @@ def match_ledger(ledger: DataFrame, keyed: DataFrame) -> DataFrame:
     return matched.fillna({"payment_rows": 0})
 
 
-def match_payments(keyed: DataFrame, ledger: DataFrame, whole_run: DataFrame | None = None) -> DataFrame:
-    """Every keyed payment once, with the number of ``ledger_rows`` that it matches.
+def match_requested(ledger: DataFrame, keyed: DataFrame, how: str) -> DataFrame:
+    """Like ``match_ledger`` for the requested ledgers alone: all their rows if ``how`` is left, or else the matched."""
+    return lookup(requested_rows(ledger, keyed), claims(keyed), KEY, how)
 
-    If the payments are only a part of their run, ``whole_run`` holds all of them, since all of them request ledgers.
-    """
-    requested = requested_rows(ledger, keyed if whole_run is None else whole_run)
-    return _with_ledger_rows(keyed, condense_claimed(requested, keyed, ledger_rows="count(*)"))
+
+def match_payments(keyed: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Every keyed payment once, with the number of ``ledger_rows`` that it matches."""
+    return _with_ledger_rows(keyed, condense_claimed(requested_rows(ledger, keyed), keyed, ledger_rows="count(*)"))
 
 
 def condense_claimed(ledger: DataFrame, keyed: DataFrame, **aggregates: str) -> DataFrame:
@@ -136,7 +137,8 @@ def explain_unmatched(payments: DataFrame, ledger: DataFrame) -> DataFrame:
     """The payments that match nothing, each with the first ``reason`` that applies."""
     keyed = with_match_key(payments)
     reachable = condense_claimed(mark_requested(ledger, keyed), keyed, reachable="bool_or(requested)")
-    unmatched = _mark_existing(lookup(keyed, reachable, KEY).where("reachable IS NOT TRUE"), ledger)
+    unmatched = lookup(keyed, reachable, KEY).where("reachable IS NOT TRUE")
+    unmatched = _mark_existing(unmatched, requested_rows(ledger, keyed))
     reasons = {
         "no_dividend_no": F.isnull("divno"),
         "invalid_number": F.isnull("dividend_no"),
@@ -157,7 +159,7 @@ def validate_numbers(payments: DataFrame) -> DataFrame:
 def route_numbers(payments: DataFrame, ledger: DataFrame, columns: PaymentColumns = PaymentColumns()) -> DataFrame:
     """Give each requested dividend number its ``outcome``: applied, missing_ledger or invalid_number."""
     typed = payments.groupBy("register_id", *named(typed=F.col(columns.dividend).cast("string"))).count()
-    numbers = (
+    numbers = measured(
         typed.where("typed IS NOT NULL")
         .withColumn("dividend_no", parse_whole_number("typed"))
         .groupBy("register_id", "dividend_no", *named(requested="coalesce(CAST(dividend_no AS STRING), typed)"))
@@ -165,7 +167,7 @@ def route_numbers(payments: DataFrame, ledger: DataFrame, columns: PaymentColumn
     )
     failures = {"invalid_number": F.isnull("dividend_no"), "missing_ledger": F.isnull("has_ledger")}
     outcome = first_label(failures, "applied")
-    return _mark_existing(numbers, ledger).select(
+    return _mark_existing(numbers, requested_rows(ledger, numbers)).select(
         "register_id", "requested", *named(outcome=outcome, ledger_name=ledger_name("dividend_no")), "payment_rows"
     )
 

@@ -1,4 +1,4 @@
-"""Looking beyond exact matches: mistyped shareholder numbers, shared bank accounts and a quick match estimate."""
+"""Looking beyond exact matches: mistyped shareholder numbers and shared bank accounts."""
 
 from __future__ import annotations
 
@@ -7,13 +7,10 @@ from pyspark.sql import functions as F
 
 from scripdesk.functions.columns import named
 from scripdesk.operators.components import with_component
-from scripdesk.operators.dividends.matching import HAS_KEY, KEY, match_payments
+from scripdesk.operators.dividends.matching import HAS_KEY, match_payments
 from scripdesk.operators.joins import lookup
 from scripdesk.scratch import materialize
 
-# The sampled keys per register. The standard error of a rate is then at most 0.5 / sqrt(20,000), or 0.0035.
-SAMPLE_KEYS = 20_000
-
 
 def suggest_shareholders(keyed: DataFrame, ledger: DataFrame) -> DataFrame:
     """For unmatched payments, the open ledger rows of the same dividend and amount that are one digit away.
@@ -55,21 +52,3 @@ def link_holders(payments: DataFrame) -> DataFrame:
     return lookup(holders, groups, ["component"]).selectExpr(
         "register_id", "sno", "leader.register_id AS group_register_id", "leader.sno AS group_sno", "group_size"
     )
-
-
-def estimate_match_rates(keyed: DataFrame, ledger: DataFrame, sample_keys: int = SAMPLE_KEYS) -> DataFrame:
-    """Estimate the share of each register's payments that match, from a sample small enough to broadcast.
-
-    The ledger is then scanned but not shuffled. A key is drawn, by its hash, with a chance in proportion to its
-    payments and weighted by the inverse of that chance. Heavy keys are always drawn, and a register with up to
-    ``sample_keys`` payments gets its exact rate.
-    """
-    sizes = keyed.groupBy("register_id").agg(*named(payment_rows="count(*)"))
-    keys = lookup(keyed.groupBy(*KEY).count(), sizes, ["register_id"])
-    draw = f"pmod(xxhash64({', '.join(KEY)}), {2**32}) / {2**32}"
-    chances = keys.withColumn("chance", F.expr(f"least(1, count * {sample_keys} / payment_rows)"))
-    sample = materialize(chances.where(f"{draw} < chance"), "payment-sample")
-    checked = match_payments(sample, ledger, whole_run=keyed)
-    rate = named(rate="sum(if(ledger_rows > 0, count / chance, 0)) / sum(count / chance)")
-    rates = sizes.join(checked.groupBy("register_id").agg(*rate), "register_id", "left")
-    return rates.selectExpr("register_id", "payment_rows", "coalesce(rate, 0) AS match_rate")

@@ -17,7 +17,9 @@ from scripdesk.functions.columns import first_label, named
 from scripdesk.operators.dividends.matching import LEDGER
 from scripdesk.operators.joins import lookup
 from scripdesk.operators.shaping import with_subtotals
+from scripdesk.sources.schemas import SCHEMAS
 
+LEDGER_COLUMNS = SCHEMAS["dividend_ledger"].names
 UPDATABLE_COLUMNS = ("payment_date", "method_code", "paid")
 DATE_AND_METHOD = ("payment_date", "method_code")
 
@@ -38,6 +40,16 @@ class UpdatePolicy:
             raise ValueError(f"An update cannot set {', '.join(sorted(unknown))}.")
 
 
+def for_update(ledger: DataFrame) -> DataFrame:
+    """The ledger with its undeclared columns under neutral names, which no working column can clash with."""
+    return ledger.toDF(*(name if name in LEDGER_COLUMNS else f"_other_{at}" for at, name in enumerate(ledger.columns)))
+
+
+def as_ledger(updated: DataFrame, ledger: DataFrame, *added: str) -> DataFrame:
+    """Rows made from ``for_update(ledger)`` with exactly that ledger's columns again, and any ``added`` ones."""
+    return updated.select(*for_update(ledger).columns, *added).toDF(*ledger.columns, *added)
+
+
 def apply_payments(matched: DataFrame, registers: DataFrame | None, policy: UpdatePolicy) -> DataFrame:
     """Update the matched rows, paid or not. Where all payments of a row lack a date, its date is cleared.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scripdesk.functions.columns import named
@@ -10,6 +10,7 @@ from scripdesk.functions.numbers import parse_count
 from scripdesk.functions.times import duration_seconds, parse_timestamp
 from scripdesk.operators.intake.mail import ATTACHMENT
 from scripdesk.operators.ordering import latest_per_key
+from scripdesk.operators.telephony.cleaning import CALL_COLUMNS
 from scripdesk.sources.csv_files import CsvLayout
 
 # The headers of each export and the columns that they fill.
@@ -29,6 +30,8 @@ CALL_REPORT = CsvLayout(
         "Transcription": "transcription",
     },
     optional={"Charge": "charge"},
+    keeps_others=True,
+    reserved=(*CALL_COLUMNS, "target_table"),
 )
 QUEUE_SUMMARY = CsvLayout(
     required={
@@ -83,3 +86,30 @@ def current_tickets(records: DataFrame) -> DataFrame:
         "source_row",
     )
     return latest_per_key(typed.where("ticket_id IS NOT NULL"), TICKET, TICKET_VERSION)
+
+
+def monthly_service(calls: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Count each mailbox's incoming calls and its tickets per calendar month in which it has any.
+
+    A closed or resolved ticket ends its resolution time after it was created. One without that time stays open.
+    """
+    ended = "status IN ('Closed', 'Resolved') AND resolution_sec IS NOT NULL"
+    resolved_at = "created_at + resolution_sec * INTERVAL 1 SECOND"
+    events = calls.where("direction = 'Incoming'").selectExpr("mailbox_id", "call_time AS at", "1 AS called", "status")
+    for more in (
+        tickets.selectExpr("mailbox_id", "created_at AS at", "1 AS opened"),
+        tickets.where(ended).selectExpr("mailbox_id", f"{resolved_at} AS at", "resolution_sec"),
+    ):
+        events = events.unionByName(more, allowMissingColumns=True)
+    months = events.where("at IS NOT NULL").groupBy("mailbox_id", *named(month_start="trunc(DATE(at), 'month')")).agg(
+        *named(
+            incoming_calls="count(called)",
+            answered_calls="count_if(status = 'Answered')",
+            missed_calls="count_if(status = 'Unanswered')",
+            tickets_opened="count(opened)",
+            tickets_resolved="count(resolution_sec)",
+            avg_resolution_sec="avg(resolution_sec)",
+        )
+    )
+    backlog = F.expr("sum(tickets_opened - tickets_resolved)").over(Window.partitionBy("mailbox_id").orderBy("month_start"))
+    return months.select(*months.columns[:-1], backlog.alias("open_tickets"), "avg_resolution_sec")

@@ -6,18 +6,21 @@ checking a sheet and naming its cells need no join and no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from scripdesk.functions.cells import cell_as, cell_text
-from scripdesk.functions.columns import first_label, named
+from scripdesk.functions.columns import first_label, free_names, named
 from scripdesk.functions.numbers import nearest_integer
 from scripdesk.functions.text import normalize_header
 
 CELL_VALUES = ("cell.text AS text_value", "cell.number AS number_value", "cell.bool AS bool_value", "cell.is_date")
-MAX_COLUMNS = 200
+
+# A column of the wide table has a type if this share of its cells do. Otherwise it is text.
+TYPED_SHARE = 0.8
 
 
 def check_sheets(pieces: DataFrame) -> DataFrame:
@@ -66,8 +69,8 @@ def raw_cells(pieces: DataFrame) -> DataFrame:
     return cells.selectExpr("workbook_id", "row_no", "column_no", name, *CELL_VALUES)
 
 
-def infer_column_types(cells: DataFrame, column: Sequence[str]) -> DataFrame:
-    """Describe each column of some cells: how many values it has and the narrowest type that fits them all."""
+def infer_column_types(cells: DataFrame, column: Sequence[str], share: float = 1.0) -> DataFrame:
+    """Describe each column of some cells: how many values it has and the narrowest type that fits that share of them."""
     counts = cells.groupBy(*column).agg(
         *named(
             filled_cells="count_if(row_no > 1)",
@@ -77,8 +80,15 @@ def infer_column_types(cells: DataFrame, column: Sequence[str]) -> DataFrame:
             numbers="count(number_value)",
         )
     )
-    fitting = {"empty": "0", "boolean": "booleans", "timestamp": "dates", "bigint": "wholes", "double": "numbers"}
-    inferred = first_label({name: F.expr(f"filled_cells = {count}") for name, count in fitting.items()}, "string")
+    fitting = {
+        "empty": "0",
+        "boolean": "booleans",
+        "timestamp": "dates",
+        "bigint": "if(wholes = numbers, wholes, 0)",
+        "double": "numbers",
+    }
+    enough = {name: F.expr(f"{count} >= {share} * filled_cells") for name, count in fitting.items()}
+    inferred = first_label(enough, "string")
     return counts.select(*column, "filled_cells", *named(inferred_type=inferred))
 
 
@@ -96,21 +106,33 @@ def sheet_rows(sheets: DataFrame, names: Sequence[str]) -> tuple[DataFrame, list
     return placed.selectExpr("*", "inline(rows)").drop("rows"), cells
 
 
-def as_table(checked: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFrame:
-    """The ok sheets as one table: a row per sheet row, and a column of inferred type per normalised name.
-
-    The fullest ``max_columns`` names become columns. Cells under any other name are kept in ``other_cells``, as JSON.
-    """
-    described = infer_column_types(named_cells(checked), ["column_name"])
-    usable = described.where("column_name NOT IN ('', 'workbook_id', 'row_no', 'other_cells')")
-    columns = sorted(usable.orderBy(F.desc("filled_cells"), "column_name").limit(max_columns).collect())
-
-    rows, cells = sheet_rows(checked.where("verdict = 'ok'"), [column.column_name for column in columns])
-    values = [cell_as(cell, column.inferred_type).alias(column.column_name) for column, cell in zip(columns, cells)]
-    unplaced = F.expr("map_filter(cells, (column_no, cell) -> array_position(places, column_no) = 0)")
-    by_name = F.transform_keys(unplaced, lambda column_no, _: F.col("names")[column_no])
-    others = F.to_json(F.transform_values(by_name, lambda _, cell: cell_text(cell)))
-    return rows.select("workbook_id", "row_no", *values, *named(other_cells=F.when(F.size(unplaced) > 0, others)))
+def table_types(checked: DataFrame, declared: str = "") -> dict[str, str]:
+    """The type of every normalised name in the ok sheets, in name order: declared in DDL, inferred, or else text."""
+    names = verdicts(checked).where("verdict = 'ok'").selectExpr("explode(map_values(names)) AS column_name").distinct()
+    described = names.join(infer_column_types(named_cells(checked), ["column_name"], TYPED_SHARE), "column_name", "left")
+    types = dict(described.selectExpr("column_name", "coalesce(inferred_type, 'string')").collect())
+    if declared:
+        types |= {column.name.lower(): column.dataType.simpleString() for column in StructType.fromDDL(declared)}
+    return dict(sorted(types.items()))
+
+
+def as_table(checked: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """The ok sheets as one table, with a row per sheet row. A name that is blank or taken gains an underscore."""
+    rows, cells = sheet_rows(checked.where("verdict = 'ok'"), list(types))
+    place = ["workbook_id", "row_no"]
+    return rows.select(*place, *map(cell_as, cells, types.values())).toDF(*place, *free_names(types, place))
+
+
+def misfit_cells(checked: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """The cells that ``as_table`` leaves null because they are not of their column's type, with their text."""
+    cell = F.col("cell")
+    misfits = {
+        kind: F.col("column_name").isin([name for name in types if types[name] == kind]) & cell_as(cell, kind).isNull()
+        for kind in sorted({"string", *types.values()})
+    }
+    cells = _cells(checked.where("verdict = 'ok'"), "names").withColumn("column_name", F.expr("names[column_no]"))
+    judged = named(expected=first_label(misfits, ""), value=cell_text(cell))
+    return cells.select("workbook_id", "row_no", "column_name", *judged).where("expected <> ''")
 
 
 def _cells(pieces: DataFrame, carried: str) -> DataFrame:

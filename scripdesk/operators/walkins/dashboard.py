@@ -1,15 +1,18 @@
-"""The measures of the walk-in dashboard. Each takes the visits of roster agents."""
+"""The measures of the walk-in dashboard. Each takes the visits of roster agents, or their ``agent_sums``."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from scripdesk.functions.columns import named, once
 from scripdesk.functions.numbers import is_valid_duration, nearest_integer
+from scripdesk.functions.text import tidy_text
 from scripdesk.functions.times import time_of_day
 from scripdesk.operators.ordering import most_frequent
 from scripdesk.operators.shaping import union_labelled, with_subtotals
-from scripdesk.operators.walkins.visits import with_enquiry, with_visitor
+from scripdesk.operators.walkins.scorecard import ALL_TIME, TOTALS, score_agents
+from scripdesk.operators.walkins.visits import NO_NAME, with_enquiry, with_visitor
 
 TOP = 10
 
@@ -34,19 +37,31 @@ def top_enquiries(visits: DataFrame, top: int = TOP) -> DataFrame:
 
 def top_hours(visits: DataFrame, top: int = TOP) -> DataFrame:
     """The hours of the day in which most visitors enter."""
-    hours = visits.withColumn("hour_of_day", once((time_of_day("enter_time") / 3600).cast("int")))
-    return most_frequent(hours, "hour_of_day", top, "visit_count")
+    return most_frequent(visits.withColumn("hour_of_day", once(_entry_hour())), "hour_of_day", top, "visit_count")
 
 
-def mean_minutes(visits: DataFrame, duration: str) -> DataFrame:
+def agent_sums(visits: DataFrame) -> DataFrame:
+    """One row per agent with everything that the scorecard and the mean tiles need.
+
+    The tiles take a duration as the feed holds it: rounded to whole minutes, then without negative values.
+    """
+    sums = {name: F.expr(f"{total} FILTER (WHERE counted)") for name, total in TOTALS.items()}
+    for duration in ("wait_min", "serve_min"):
+        whole = F.when(nearest_integer(duration) >= 0, nearest_integer(duration).cast("double"))
+        sums |= {f"{duration}_visits": F.count(whole), f"{duration}_total": F.sum(whole)}
+    counted = is_valid_duration("wait_min") & is_valid_duration("serve_min")
+    return visits.withColumn("counted", counted).groupBy("username").agg(*named(**sums))
+
+
+def mean_minutes(sums: DataFrame, duration: str) -> DataFrame:
     """The mean of a duration in whole minutes, as ``avg_<duration>``, per agent and over all visits."""
     measures = {"visit_count": "coalesce(sum(visits), 0)", f"avg_{duration}": "sum(minutes) / sum(visits)"}
-    return with_subtotals(_minutes_per_agent(visits, duration), ["username"], ["agent", "overall"], *named(**measures))
+    return with_subtotals(_minutes_per_agent(sums, duration), ["username"], ["agent", "overall"], *named(**measures))
 
 
-def serving_time_across_agents(visits: DataFrame) -> DataFrame:
+def serving_time_across_agents(sums: DataFrame) -> DataFrame:
     """One row with the mean serving time read in two ways: every agent weighing the same, or every visit."""
-    return _minutes_per_agent(visits, "serve_min").agg(
+    return _minutes_per_agent(sums, "serve_min").agg(
         *named(
             agent_count="count(*)",
             visit_count="coalesce(sum(visits), 0)",
@@ -74,27 +89,40 @@ def duration_percentiles(visits: DataFrame) -> DataFrame:
     return summaries.select("metric", "row_level", "username", "value_count", *quantiles)
 
 
-def dashboard_tiles(visits: DataFrame, scorecard: DataFrame, top: int = TOP) -> DataFrame:
+def dashboard_tiles(visits: DataFrame, sums: DataFrame, top: int = TOP) -> DataFrame:
     """Every figure on the dashboard, as ``tile``, ``label`` and ``figure``."""
 
     def figures(rows: DataFrame, label: str, figure: str) -> DataFrame:
         return rows.selectExpr(f"CAST({label} AS STRING) AS label", f"CAST({figure} AS DOUBLE) AS figure")
 
     readings = ["mean_of_agent_means", "pooled_mean"]
+    scored = sums.where("visit_count > 0").withColumn("period_label", F.lit(ALL_TIME))
     tiles = {
-        "agent_scorecard": figures(scorecard, "username", "score_pct"),
-        "busiest_counters": figures(top_counters(visits, top), "counter_no", "visit_count"),
-        "frequent_visitors": figures(top_visitors(visits, top), "visitor", "visit_count"),
-        "common_issues": figures(top_enquiries(visits, top), "enquiry", "visit_count"),
-        "busiest_hours": figures(top_hours(visits, top), "hour_of_day", "visit_count"),
-        "average_wait": figures(mean_minutes(visits, "wait_min"), "username", "avg_wait_min"),
-        "average_serve": figures(mean_minutes(visits, "serve_min"), "username", "avg_serve_min"),
-        "serving_time_measure": serving_time_across_agents(visits).unpivot([], readings, "label", "figure"),
+        "agent_scorecard": figures(score_agents(scored, "period_label"), "username", "score_pct"),
+        "average_wait": figures(mean_minutes(sums, "wait_min"), "username", "avg_wait_min"),
+        "average_serve": figures(mean_minutes(sums, "serve_min"), "username", "avg_serve_min"),
+        "serving_time_measure": serving_time_across_agents(sums).unpivot([], readings, "label", "figure"),
     }
-    return union_labelled(tiles, "tile")
+    return union_labelled(tiles, "tile").unionByName(_top_tiles(visits, top))
+
+
+def _top_tiles(visits: DataFrame, top: int) -> DataFrame:
+    """The four rankings from one count. Each task passes on only its own leaders of every tile."""
+    values = named(hour=_entry_hour().cast("bigint"), visitor=tidy_text("visitor_name"), enquiry=tidy_text("details"))
+    stacked = visits.select("counter_no", *values).selectExpr(
+        """stack(4, 'busiest_counters', counter_no, NULL, 'busiest_hours', hour, NULL,
+                    'frequent_visitors', NULL, visitor, 'common_issues', NULL, enquiry) AS (tile, number, text)"""
+    )
+    nameless = (F.col("tile") == "frequent_visitors") & F.col("text").isin(*NO_NAME)
+    counts = stacked.where(F.expr("number IS NOT NULL OR text <> ''") & ~nameless).groupBy(*stacked.columns).count()
+    place = F.row_number().over(Window.partitionBy("tile").orderBy(F.desc("count"), "number", "text"))
+    leaders = counts.withColumn("place", place).where(F.col("place") <= top)
+    return leaders.selectExpr("tile", "coalesce(text, STRING(number)) AS label", "DOUBLE(count) AS figure")
+
+
+def _entry_hour() -> Column:
+    return (time_of_day("enter_time") / 3600).cast("int")
 
 
-def _minutes_per_agent(visits: DataFrame, duration: str) -> DataFrame:
-    """Count and sum a duration as the feed holds it: rounded to whole minutes, then without negative values."""
-    whole = visits.select("username", *named(whole=nearest_integer(duration))).where("whole >= 0")
-    return whole.groupBy("username").agg(*named(visits="count(*)", minutes="sum(CAST(whole AS DOUBLE))"))
+def _minutes_per_agent(sums: DataFrame, duration: str) -> DataFrame:
+    return sums.selectExpr("username", f"{duration}_visits AS visits", f"{duration}_total AS minutes").where("visits > 0")

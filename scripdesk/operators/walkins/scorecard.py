@@ -26,7 +26,14 @@ SCHEDULED_PERIODS = ("1_weeks", "4_weeks", ALL_TIME, "yesterday", "YTD")
 # Minutes are summed as multiples of this step, which add up exactly, and a tiny remainder. A plain sum would
 # vary in its last digit with the row order, and that digit decides how a mean such as 6.025 is rounded.
 SUM_STEP = 2.0**-16
-TOTALS = ("visit_count", "resolved_cases", "wait_steps", "wait_rest", "serve_steps", "serve_rest")
+TOTALS = {
+    "visit_count": "count(*)",
+    "resolved_cases": "count(user_id)",
+    "wait_steps": f"sum(wait_min - wait_min % {SUM_STEP}D)",
+    "wait_rest": f"sum(wait_min % {SUM_STEP}D)",
+    "serve_steps": f"sum(serve_min - serve_min % {SUM_STEP}D)",
+    "serve_rest": f"sum(serve_min % {SUM_STEP}D)",
+}
 
 # Means this close, relative to their size, differ only by the rounding of their division.
 EQUAL_WITHIN = 1e-14
@@ -65,21 +72,14 @@ def counted_visits(visits: DataFrame, roster: DataFrame) -> DataFrame:
 
 def agent_totals(counted: DataFrame, by: str) -> DataFrame:
     """Sum counted visits per value of ``by`` and agent. A case is a visit that carries a user id."""
-    return counted.groupBy(by, "username").agg(
-        *named(
-            visit_count="count(*)",
-            resolved_cases="count(user_id)",
-            wait_steps=f"sum(wait_min - wait_min % {SUM_STEP}D)",
-            wait_rest=f"sum(wait_min % {SUM_STEP}D)",
-            serve_steps=f"sum(serve_min - serve_min % {SUM_STEP}D)",
-            serve_rest=f"sum(serve_min % {SUM_STEP}D)",
-        )
-    )
+    return counted.groupBy(by, "username").agg(*named(**TOTALS))
 
 
-def period_totals(visits: DataFrame, roster: DataFrame, periods: Sequence[str], as_of: datetime) -> DataFrame:
+def period_totals(
+    visits: DataFrame, roster: DataFrame, periods: Sequence[str], as_of: datetime, time_formats: Sequence[str] = ()
+) -> DataFrame:
     """Agent totals for several overlapping periods, from one scan of a table or a stream."""
-    timed = counted_visits(visits, roster).withColumn("arrived_at", parse_timestamp("visit_ts"))
+    timed = counted_visits(visits, roster).withColumn("arrived_at", parse_timestamp("visit_ts", time_formats))
     routes = {label: in_period(F.col("arrived_at"), label, as_of) for label in periods}
     return agent_totals(route_rows(timed, routes, "period_label"), "period_label")
 
@@ -122,13 +122,19 @@ def order_by_score(scorecards: DataFrame, by: str) -> DataFrame:
 
 
 def rolling_scorecards(
-    visits: DataFrame, roster: DataFrame, first: date, last: date, days: int, weights: Weights = Weights()
+    visits: DataFrame,
+    roster: DataFrame,
+    first: date,
+    last: date,
+    days: int,
+    weights: Weights = Weights(),
+    time_formats: Sequence[str] = (),
 ) -> DataFrame:
     """A ranked scorecard for each ``as_of_date`` in a range, over the ``days`` calendar days before it.
 
     Visits are summed per day first, and only those sums are repeated for the dates that they count towards.
     """
-    dated = counted_visits(visits, roster).withColumn("day", once(F.to_date(parse_timestamp("visit_ts"))))
+    dated = counted_visits(visits, roster).withColumn("day", once(F.to_date(parse_timestamp("visit_ts", time_formats))))
     daily = agent_totals(dated.where(F.col("day").between(first - timedelta(days=days), last)), "day")
     spread = daily.withColumn("as_of_date", F.explode(F.sequence(F.date_add("day", 1), F.date_add("day", days))))
     totals = (

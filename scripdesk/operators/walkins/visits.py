@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scripdesk.functions.columns import ColumnOrName, named, once
+from scripdesk.functions.columns import ColumnOrName, first_label, named, once
 from scripdesk.functions.numbers import nearest_integer, valid_duration
 from scripdesk.functions.text import tidy_text
 from scripdesk.functions.times import parse_timestamp, time_of_day
 from scripdesk.operators.joins import lookup
+from scripdesk.operators.ordering import latest_per_key
 
 CLOCK_COLUMNS = ("enter_time", "callout_time", "resolved_time")
 DURATION_COLUMNS = ("wait_min", "serve_min")
@@ -55,6 +58,24 @@ def typed_visits(visits: DataFrame) -> DataFrame:
     )
 
 
+def merge_history(visits: DataFrame, elements: DataFrame, time_formats: Sequence[str]) -> DataFrame:
+    """One row per ticket among live visits and extract elements, with its ``copies`` and its arrival time.
+
+    A live visit wins, and otherwise the last element of the highest extract. ``time_source`` says whether
+    ``arrived_at`` was read from ``visit_ts``, put together from the day and ``enter_time``, or is missing.
+    """
+    united = visits.unionByName(elements, allowMissingColumns=True).where("queue_no IS NOT NULL")
+    order = [F.isnull("extract_id"), "extract_id", "element_no"]
+    winners = latest_per_key(united, ["queue_no"], order, *named(copies="count(*)"))
+    midnight = F.to_date("daily_date").cast("timestamp_ntz")
+    readings = {
+        "visit_ts": parse_timestamp("visit_ts", time_formats),
+        "enter_time": F.timestamp_add("SECOND", time_of_day("enter_time"), midnight),
+    }
+    origin = first_label({name: moment.isNotNull() for name, moment in readings.items()}, "none")
+    return winners.drop("element_no").withColumns({"arrived_at": F.coalesce(*readings.values()), "time_source": origin})
+
+
 def audit_visits(visits: DataFrame, roster: DataFrame) -> DataFrame:
     """Count, for each spelling of a username, the faults that keep visits out of a scorecard or distort it."""
     checked = visits.select(

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scripdesk.defaults import AS_OF
 from scripdesk.operators.walkins import dashboard
 from scripdesk.operators.walkins.dashboard import TOP
 from scripdesk.operators.walkins.demand import issuer_volumes
-from scripdesk.operators.walkins.scorecard import ALL_TIME, period_totals, score_agents
 from scripdesk.operators.walkins.visits import keep_roster, typed_visits
 from scripdesk.sources.store import Store
 from scripdesk.sources.tables import Source, read_tables
@@ -27,13 +25,12 @@ def dashboard_refresh(spark: SparkSession, source: Source, output: str | None =
 
     The visit files are listed once, so both describe the same visits even while new ones are being added.
     """
-    visits, roster = read_tables(spark, source, "visits", "agent_roster")
-    on_roster = keep_roster(visits, roster)
-    scorecard = score_agents(period_totals(visits, roster, [ALL_TIME], AS_OF), "period_label")
+    visits = _roster_visits(spark, source)
     store = Store(spark, output)
     with store.release() as release:
-        release.replace("dashboard_feed", typed_visits(on_roster))
-        release.replace("dashboard_tiles", dashboard.dashboard_tiles(on_roster, scorecard, top))
+        release.replace("dashboard_feed", typed_visits(visits))
+        sums = release.cache(dashboard.agent_sums(visits))
+        release.replace("dashboard_tiles", dashboard.dashboard_tiles(visits, sums, top))
     return store.read("dashboard_tiles")
 
 
@@ -59,17 +56,17 @@ def busiest_hours(spark: SparkSession, source: Source, *, top: int = TOP) -> Dat
 
 def average_wait(spark: SparkSession, source: Source) -> DataFrame:
     """Give the mean waiting time in the feed's whole minutes, per agent and overall."""
-    return dashboard.mean_minutes(_roster_visits(spark, source), "wait_min")
+    return dashboard.mean_minutes(dashboard.agent_sums(_roster_visits(spark, source)), "wait_min")
 
 
 def average_serve(spark: SparkSession, source: Source) -> DataFrame:
     """Give the mean serving time in the feed's whole minutes, per agent and overall."""
-    return dashboard.mean_minutes(_roster_visits(spark, source), "serve_min")
+    return dashboard.mean_minutes(dashboard.agent_sums(_roster_visits(spark, source)), "serve_min")
 
 
 def serving_time_measure(spark: SparkSession, source: Source) -> DataFrame:
     """Give the serving time across agents both as the mean of their means and as the pooled mean."""
-    return dashboard.serving_time_across_agents(_roster_visits(spark, source))
+    return dashboard.serving_time_across_agents(dashboard.agent_sums(_roster_visits(spark, source)))
 
 
 def visit_duration_percentiles(spark: SparkSession, source: Source) -> DataFrame:

@@ -5,19 +5,23 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scripdesk.defaults import AS_OF, REPORT_SUBJECT
-from scripdesk.functions.names import due_date, is_mailed_report
+from scripdesk.functions.names import due_date, is_mailed_report, report_date, safe_name
 from scripdesk.operators.intake import exports, mail
 from scripdesk.operators.intake.exports import CALL_REPORT, QUEUE_SUMMARY, TICKET, TICKET_EXPORT, TICKET_VERSION
 from scripdesk.operators.intake.mail import ATTACHMENT
+from scripdesk.operators.joins import lookup
 from scripdesk.operators.ordering import newer_than
-from scripdesk.operators.telephony.cleaning import CALL_COLUMNS, CallRules
+from scripdesk.operators.telephony.cleaning import CALL_COLUMNS, CallRules, clean_calls
 from scripdesk.plans.outputs import write_archive, write_mailed_calls
-from scripdesk.sources.csv_files import CsvLayout, csv_records, decode_csv, rejected_csv_files
+from scripdesk.sources.csv_files import ADDED, CsvLayout, csv_records, decode_csv, rejected_csv_files
 from scripdesk.sources.store import Release, Store
 from scripdesk.sources.tables import Source, read_table
 
+MAILBOX_MONTH = ("mailbox_id", "report_month")
+
 
 def attachment_naming(spark: SparkSession, source: Source) -> DataFrame:
     """Give every mail attachment its archive folder and safe file name."""
@@ -61,13 +65,51 @@ def mail_to_call_tables(
     return store.read("calls_all").select("mailbox_id", "source_row", *CALL_COLUMNS)
 
 
+def mailed_call_history(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    subject: str = REPORT_SUBJECT,
+    rules: CallRules = CallRules(),
+) -> DataFrame:
+    """Rebuild each office's call history from its mailbox, keeping the columns that the reports gained over time.
+
+    A month's calls come from its latest sound report and replace that month in ``mailed_calls``, even if there are
+    none. Other months stay. Each added column is a column of that table, null where a report lacks it.
+    """
+    store = Store(spark, output)
+    with store.release() as release:
+        reports, calls = _monthly_calls(release, read_table(spark, source, "mail_messages"), subject, rules)
+        release.upsert("mailed_calls", calls, MAILBOX_MONTH, cleared=reports)
+    return store.read("mailed_calls").select("mailbox_id", "report_date", "source_row", *CALL_COLUMNS, ADDED)
+
+
+def monthly_service_report(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    subject: str = REPORT_SUBJECT,
+    rules: CallRules = CallRules(),
+) -> DataFrame:
+    """Report each office's service per month: calls answered and missed, and tickets opened, resolved and open."""
+    messages = read_table(spark, source, "mail_messages")
+    store = Store(spark, output)
+    with store.release() as release:
+        _, calls = _monthly_calls(release, messages, subject, rules)
+        records = _load_exports(release, messages, exports.is_csv_named("tickets_"), TICKET_EXPORT)
+        release.replace("monthly_service", exports.monthly_service(calls, exports.current_tickets(records)))
+    return store.read("monthly_service")
+
+
 def call_report_csv_load(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Load every mailed telephone report into ``raw_calls`` as text, keeping each record's place in its file."""
     store = Store(spark, output)
     with store.release() as release:
         messages = read_table(spark, source, "mail_messages")
         records = _load_exports(release, messages, is_mailed_report("file_name"), CALL_REPORT)
-        release.replace("raw_calls", records)
+        release.replace("raw_calls", records.drop(ADDED))
     return store.read("raw_calls").select(*ATTACHMENT, "source_row", *CALL_REPORT.required.values())
 
 
@@ -101,3 +143,16 @@ def _load_exports(release: Release, messages: DataFrame, is_wanted: Column, layo
     pieces = release.cache(decode_csv(mail.attachments(messages).where(is_wanted), layout))
     release.report_errors("rejected_files", rejected_csv_files(pieces, [*origin, "file_name"]))
     return csv_records(pieces, layout, origin)
+
+
+def _monthly_calls(release: Release, messages: DataFrame, subject: str, rules: CallRules) -> tuple[DataFrame, DataFrame]:
+    """Each mailbox's latest sound report per month, and their cleaned calls. ``rejected_reports`` lists the unsound."""
+    offered = mail.offered_files(mail.with_subject(messages, subject))
+    is_report = (F.col("folder") == safe_name(F.lit(subject))) & report_date("file_name").isNotNull()
+    files = mail.latest_files(offered.where(is_report)).withColumn("report_date", report_date("file_name"))
+    pieces = release.cache(decode_csv(files.withColumn("report_month", F.trunc("report_date", "month")), CALL_REPORT))
+    release.report_errors("rejected_reports", rejected_csv_files(pieces, ["mailbox_id", *ATTACHMENT, "file_name"]))
+
+    latest = pieces.where("reason IS NULL").groupBy(*MAILBOX_MONTH).agg(F.max("report_date").alias("report_date"))
+    kept = lookup(pieces, latest, latest.columns, "left_semi")
+    return latest, clean_calls(csv_records(kept, CALL_REPORT, latest.columns), rules)

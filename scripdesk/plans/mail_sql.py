@@ -55,15 +55,12 @@ def _archive(condition: str) -> str:
 _FIELD = r'(?:"(?:[^"]|"")*"|[^",\r\n][^,\r\n]*|)'
 
 
-def _csv_records(files: str, columns: dict[str, str]) -> str:
-    """The records of the sound CSV files among some attachments, given the column for each required header."""
-    values = ", ".join(
-        f"nullif(fields[list_position(header, '{header}')], '') AS {name}" for header, name in columns.items()
-    )
+def _sound_files(files: str, columns: dict[str, str]) -> str:
+    """The sound CSV files among some attachments, with their ``records``, given the required headers."""
     once_each = " AND ".join(f"len([name FOR name IN records[1] IF name = '{header}']) = 1" for header in columns)
     return rf"""
         WITH texts AS (
-            SELECT mailbox_id, message_seq, attachment_no,
+            SELECT mailbox_id, message_seq, attachment_no, file_name,
                    regexp_replace(TRY(decode(content)), '^\x{{FEFF}}', '') AS text FROM ({files})
         ), parsed AS (
             SELECT * EXCLUDE (text), [
@@ -72,15 +69,29 @@ def _csv_records(files: str, columns: dict[str, str]) -> str:
                 FOR line IN regexp_extract_all(text || chr(10), '({_FIELD}(?:,{_FIELD})*)[\r\n]', 1) IF line <> ''
             ] AS records
             FROM texts WHERE regexp_full_match(text, '{_FIELD}(?:[,\r\n]{_FIELD})*')
-        ), numbered AS (
+        )
+        FROM parsed WHERE {once_each} AND list_max([len(record) FOR record IN records]) = len(records[1])
+    """
+
+
+def _records_of(sound: str, columns: dict[str, str], origin: str) -> str:
+    values = ", ".join(
+        f"nullif(fields[list_position(header, '{header}')], '') AS {name}" for header, name in columns.items()
+    )
+    return f"""
+        SELECT {origin}, source_row, {values} FROM (
             SELECT * EXCLUDE (records), records[1] AS header, unnest(records[2:]) AS fields,
                    generate_subscripts(records[2:], 1) - 1 AS source_row
-            FROM parsed WHERE {once_each} AND list_max([len(record) FOR record IN records]) = len(records[1])
+            FROM ({sound})
         )
-        SELECT mailbox_id, message_seq, attachment_no, source_row, {values} FROM numbered
     """
 
 
+def _csv_records(files: str, columns: dict[str, str]) -> str:
+    """The records of the sound CSV files among some attachments, given the column for each required header."""
+    return _records_of(_sound_files(files, columns), columns, "mailbox_id, message_seq, attachment_no")
+
+
 def _count(text: str) -> str:
     return f"(CASE WHEN regexp_full_match({text}, '[0-9]{{1,18}}') THEN TRY_CAST({text} AS BIGINT) END)"
 
@@ -151,3 +162,53 @@ TICKET_EXPORT_MERGE = f"""
         ORDER BY updated_at DESC NULLS LAST, message_seq DESC, attachment_no DESC, source_row DESC
     ) = 1
 """
+
+_STORED_REPORTS = rf"""
+    FROM ({_REPORT_ARCHIVE})
+    WHERE folder = 'Call reports are ready' AND regexp_full_match(file_name, 'call_report_[0-9]{{8}}\.csv')
+"""
+_MONTH_REPORTS = f"""
+    SELECT *, TRY_CAST(concat_ws('-', file_name[13:16], file_name[19:20], file_name[17:18]) AS DATE) AS report_date
+    FROM ({_sound_files(_STORED_REPORTS, _CALL_HEADERS)}) WHERE report_date IS NOT NULL
+    QUALIFY report_date = max(report_date) OVER (PARTITION BY mailbox_id, date_trunc('month', report_date))
+"""
+_REPORT_AND_ADDED = f"""
+    mailbox_id, report_date, coalesce(array_to_string([
+        header[place] || '=' || fields[place] FOR place IN range(1, len(fields) + 1)
+        IF fields[place] <> '' AND header[place] NOT IN {tuple(_CALL_HEADERS)}
+    ], ';'), '') AS added_columns
+"""
+_MONTH_RECORDS = _records_of(_MONTH_REPORTS, _CALL_HEADERS, _REPORT_AND_ADDED)
+
+MAILED_CALL_HISTORY = f"""
+    SELECT * EXCLUDE (added_columns), added_columns
+    FROM ({cleaned_calls(_MONTH_RECORDS, "mailbox_id, report_date, source_row, added_columns")})
+"""
+
+MONTHLY_SERVICE_REPORT = f"""
+    WITH calls AS MATERIALIZED (
+        SELECT mailbox_id, CAST(date_trunc('month', call_time) AS DATE) AS called, status
+        FROM ({MAILED_CALL_HISTORY}) WHERE direction = 'Incoming'
+    ), tickets AS MATERIALIZED (
+        SELECT mailbox_id, CAST(date_trunc('month', created_at) AS DATE) AS opened, resolution_sec,
+               CASE WHEN status IN ('Closed', 'Resolved')
+                    THEN CAST(date_trunc('month', created_at + to_seconds(resolution_sec)) AS DATE) END AS resolved
+        FROM ({TICKET_EXPORT_MERGE}) WHERE created_at IS NOT NULL
+    ), months(office, month_start) AS (
+        SELECT mailbox_id, called FROM calls UNION SELECT mailbox_id, unnest([opened, resolved]) FROM tickets
+    )
+    SELECT office AS mailbox_id, * EXCLUDE (office) FROM months, LATERAL (
+        SELECT count(*) AS incoming_calls, count(*) FILTER (status = 'Answered') AS answered_calls,
+               count(*) FILTER (status = 'Unanswered') AS missed_calls
+        FROM calls WHERE mailbox_id = office AND called = month_start
+    ), LATERAL (
+        SELECT count(*) FILTER (is_new) AS tickets_opened, count(*) FILTER (is_ended) AS tickets_resolved,
+               count(*) FILTER (is_open) AS open_tickets, avg(resolution_sec) FILTER (is_ended) AS avg_resolution_sec
+        FROM (
+            SELECT opened = month_start AS is_new, resolved = month_start AS is_ended, resolution_sec,
+                   opened <= month_start AND (resolved <= month_start) IS NOT TRUE AS is_open
+            FROM tickets WHERE mailbox_id = office
+        )
+    )
+    WHERE month_start IS NOT NULL
+"""

@@ -8,17 +8,17 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scripdesk.functions.columns import named
+from scripdesk.functions.columns import named, quoted
 from scripdesk.functions.names import label_folder, report_file_name, safe_name
-from scripdesk.operators.dividends import matching
+from scripdesk.operators.dividends import matching, updates
 from scripdesk.operators.dividends.matching import PaymentColumns
-from scripdesk.operators.dividends.updates import UpdatePolicy, apply_payments, count_updates
+from scripdesk.operators.dividends.updates import LEDGER_COLUMNS, UpdatePolicy
 from scripdesk.operators.intake import mail
 from scripdesk.operators.intake.exports import CALL_REPORT
-from scripdesk.operators.shaping import union_all, union_labelled
+from scripdesk.operators.shaping import union_labelled
 from scripdesk.operators.telephony.cleaning import THREE_TABLES, CallRules, clean_calls, split_calls
 from scripdesk.operators.walkins.scorecard import order_by_score
-from scripdesk.sources.csv_files import csv_records, decode_csv
+from scripdesk.sources.csv_files import ADDED, csv_records, decode_csv
 from scripdesk.sources.store import Release, Store
 
 
@@ -65,7 +65,7 @@ def write_report_calls(release: Release, files: DataFrame, senders: DataFrame, d
     ``report_errors`` lists the senders whose report is missing or was rejected.
     """
     pieces = release.cache(decode_csv(files, CALL_REPORT))
-    calls = clean_calls(csv_records(pieces, CALL_REPORT, senders.columns), rules)
+    calls = clean_calls(csv_records(pieces, CALL_REPORT, senders.columns).drop(ADDED), rules)
     write_call_tables(release, split_calls(calls, THREE_TABLES), THREE_TABLES)
     received = senders.join(pieces.where("first_row = 0"), senders.columns, "left")
     errors = received.where("first_row IS NULL OR reason IS NOT NULL").select(
@@ -74,49 +74,62 @@ def write_report_calls(release: Release, files: DataFrame, senders: DataFrame, d
     release.report_errors("report_errors", errors)
 
 
-def write_preview(release: Release, payments: DataFrame, ledger: DataFrame, columns: PaymentColumns) -> DataFrame:
-    """Export each register's ``preview_report`` in the sections Matched, Unmatched and All, and return its rows.
+def write_preview(release: Release, payments: DataFrame, keyed: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Export each register's ``preview_report``, and return its rows.
 
+    The sections Matched and Unmatched are folders within the register's, which as a whole is the section All.
     ``payment_matches`` keeps the same facts compactly: each payment once, with its number of ledger rows.
     """
-    matched = matching.match_payments(matching.with_match_key(payments, columns), ledger)
-    release.replace("payment_matches", matched.select(*payments.columns, "ledger_rows"))
+    matched = matching.match_payments(keyed, ledger).select(*quoted(payments.columns), "ledger_rows")
+    release.replace("payment_matches", matched.hint("rebalance", "register_id"))
     preview = matching.preview_rows(release.read("payment_matches"))
-    sections = union_all(preview.withColumn("section", section) for section in (F.col("match_status"), F.lit("All")))
+    sections = preview.withColumn("section", F.col("match_status"))
     release.replace("preview_report", sections, ["register_id", "section"], "csv")
     return preview
 
 
+def open_ledgers(ledger: DataFrame, numbers: Sequence[int]) -> DataFrame:
+    """The rows of some ledgers, ready to be updated and handed to ``write_ledgers``. No other partition is read."""
+    return updates.for_update(ledger).where(F.col("ledger_no").isin(numbers))
+
+
+def write_ledgers(release: Release, ledger: DataFrame, numbers: Sequence[int], updated: DataFrame) -> None:
+    """Publish ``dividend_ledger`` with the opened ledgers updated. Of a published ledger, only they are written."""
+    release.replace_parts("dividend_ledger", ledger, "ledger_no", numbers, updates.as_ledger(updated, ledger))
+
+
+def write_outcomes(release: Release, payments: DataFrame, ledger: DataFrame, columns: PaymentColumns) -> list[int]:
+    """Report on each requested dividend number, and return those that have a ledger."""
+    release.replace("dividend_outcomes", matching.route_numbers(payments, ledger, columns))
+    outcomes = release.read("dividend_outcomes")
+    release.report_errors("failed_dividends", outcomes.where("outcome <> 'applied'"))
+    return [int(number) for (number,) in outcomes.where("outcome = 'applied'").select("requested").distinct().collect()]
+
+
 def write_ledger_update(
     release: Release,
-    payments: DataFrame,
+    keyed: DataFrame,
     ledger: DataFrame,
+    numbers: Sequence[int],
     registers: DataFrame | None,
     policy: UpdatePolicy,
-    columns: PaymentColumns,
 ) -> DataFrame:
-    """Replace ``dividend_ledger`` with the updated ledger, report on the run, and return the written ledger.
+    """Apply keyed payments to the ledgers of some numbers, with one join, and report the ``update_counts``.
 
-    Each written row records whether this run ``requested`` its ledger and how many ``payment_rows`` matched it.
-    Everything that follows is worked out from those marks, so the ledger is joined only once.
+    The matched rows, each with its number of ``payment_rows``, are kept in ``updated_rows`` and returned.
     """
-    matched = matching.match_ledger(ledger, matching.with_match_key(payments, columns))
-    updated = apply_payments(matched, registers, policy)
-    release.replace("dividend_ledger", updated.select(*ledger.columns, "requested", "payment_rows"))
-    release.replace("dividend_outcomes", matching.route_numbers(payments, ledger, columns))
-    release.report_errors("failed_dividends", release.read("dividend_outcomes").where("outcome <> 'applied'"))
-    written = release.read("dividend_ledger")
-    release.replace("update_counts", count_updates(written.where("requested")))
-    return written
+    matched = matching.match_ledger(open_ledgers(ledger, numbers), keyed)
+    updated = release.cache(updates.apply_payments(matched, registers, policy))
+    write_ledgers(release, ledger, numbers, updated)
+    release.replace("updated_rows", updated.where("payment_rows > 0").select(*LEDGER_COLUMNS, "payment_rows"))
+    release.replace("update_counts", updates.count_updates(updated.where("requested")))
+    return release.read("updated_rows")
 
 
-def write_flagged_payments(
-    release: Release, payments: DataFrame, written_ledger: DataFrame, columns: PaymentColumns
-) -> DataFrame:
+def write_flagged_payments(release: Release, payments: DataFrame, keyed: DataFrame, updated: DataFrame) -> DataFrame:
     """Replace ``payments`` with the payments flagged by a ledger update, and return the ones left over."""
-    keyed = matching.with_match_key(payments, columns)
-    matched = matching.count_partners(keyed, written_ledger.where("payment_rows > 0"))
-    release.replace("payments", matching.flag_matched(matched).select(*payments.columns))
+    flagged = matching.flag_matched(matching.count_partners(keyed, updated))
+    release.replace("payments", flagged.select(*quoted(payments.columns)))
     return matching.leftovers(release.read("payments"))
 
 

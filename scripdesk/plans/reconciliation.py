@@ -1,7 +1,8 @@
 """Jobs that preview a reconciliation, carry it out and report on it.
 
 Unless a job says otherwise, all of a register's staged payments form one run. No job changes its input: the updated
-``dividend_ledger`` and ``payments`` are published to ``output``, from where the next run can take them.
+``dividend_ledger`` and ``payments`` are published to ``output``, from where the next run can take them. Both keep
+the columns that the jobs don't know.
 """
 
 from __future__ import annotations
@@ -9,12 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scripdesk.functions.columns import quoted
 from scripdesk.operators.dividends import batches, matching, tracing, updates
 from scripdesk.operators.dividends.matching import PaymentColumns, with_match_key
 from scripdesk.operators.dividends.methods import describe_method
-from scripdesk.operators.dividends.updates import DATE_AND_METHOD, UpdatePolicy
+from scripdesk.operators.dividends.updates import DATE_AND_METHOD, LEDGER_COLUMNS, UpdatePolicy
 from scripdesk.operators.joins import lookup
-from scripdesk.plans.outputs import export_leftovers, write_flagged_payments, write_ledger_update, write_preview
+from scripdesk.plans.outputs import (
+    export_leftovers,
+    open_ledgers,
+    write_flagged_payments,
+    write_ledger_update,
+    write_ledgers,
+    write_outcomes,
+    write_preview,
+)
 from scripdesk.sources.store import Store
 from scripdesk.sources.tables import Source, read_table, read_tables
 
@@ -26,11 +36,12 @@ def reconciliation_preview(spark: SparkSession, source: Source, output: str | No
 
     Requested ledgers that don't exist are listed in ``missing_ledgers``.
     """
-    payments, ledger = _payments_and_ledger(spark, source)
+    payments = read_table(spark, source, "payments", keep_unknown=True)
+    ledger = read_table(spark, source, "dividend_ledger")
     with Store(spark, output).release() as release:
         outcomes = matching.route_numbers(payments, ledger)
         release.report_errors("missing_ledgers", outcomes.where("outcome = 'missing_ledger'"))
-        return write_preview(release, payments, ledger, PaymentColumns())
+        return write_preview(release, payments, release.cache(with_match_key(payments)), ledger)
 
 
 def dividend_reconciliation(
@@ -41,14 +52,17 @@ def dividend_reconciliation(
     The new ledger, which is returned, and the flagged payments are published together or not at all. Invalid
     dividend numbers and missing ledgers are reported and don't stop the run.
     """
-    payments, ledger = _payments_and_ledger(spark, source)
+    payments, ledger = read_tables(spark, source, "payments", "dividend_ledger", keep_unknown=True)
     registers, methods = read_tables(spark, source, "registers", "payment_methods")
-    with Store(spark, output).release() as release:
-        updated = write_ledger_update(release, payments, ledger, registers, policy, PaymentColumns())
-        leftovers = write_flagged_payments(release, payments, updated, PaymentColumns())
+    store = Store(spark, output)
+    with store.release() as release:
+        keyed = release.cache(with_match_key(payments))
+        numbers = write_outcomes(release, keyed, ledger, PaymentColumns())
+        updated = write_ledger_update(release, keyed, ledger, numbers, registers, policy)
+        leftovers = write_flagged_payments(release, payments, keyed, updated)
         coded = leftovers.withColumn("method_code", F.lit(policy.method_code))
         export_leftovers(release, describe_method(coded, methods))
-    return updated.select(*ledger.columns)
+    return store.read("dividend_ledger")
 
 
 def date_and_method_update(
@@ -65,11 +79,12 @@ def date_and_method_update(
     match on, and ``policy`` the ledger columns to set.
     """
     payments = read_table(spark, source, "payments", keep_unknown=columns != PaymentColumns())
-    ledger = read_table(spark, source, "dividend_ledger")
+    ledger = read_table(spark, source, "dividend_ledger", keep_unknown=True)
     registers = read_table(spark, source, "registers") if policy.spare_registers else None
     with Store(spark, output).release() as release:
-        updated = write_ledger_update(release, payments, ledger, registers, policy, columns)
-    return updated.where("payment_rows > 0").select(*ledger.columns)
+        keyed = release.cache(with_match_key(payments, columns).select(*matching.KEY, "pay_date"))
+        numbers = write_outcomes(release, payments, ledger, columns)
+        return write_ledger_update(release, keyed, ledger, numbers, registers, policy).drop("payment_rows")
 
 
 def batch_by_batch_reconciliation(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -77,31 +92,51 @@ def batch_by_batch_reconciliation(spark: SparkSession, source: Source, output: s
 
     The final ledger and the flagged payments are published together. Payments of unlisted batches are ignored.
     """
-    payments, ledger = _payments_and_ledger(spark, source)
+    payments, ledger = read_tables(spark, source, "payments", "dividend_ledger", keep_unknown=True)
     listed, registers = read_tables(spark, source, "payment_batches", "registers")
-    keyed = with_match_key(payments)
     store = Store(spark, output)
     with store.release() as release:
-        release.replace("batch_matches", batches.match_batches(keyed, listed, ledger))
+        keyed = release.cache(with_match_key(payments))
+        release.replace("batch_matches", batches.match_batches(keyed, listed, ledger.select(*LEDGER_COLUMNS)))
         matches = release.read("batch_matches")
-        release.replace("dividend_ledger", batches.apply_batches(ledger, matches, registers))
-        release.replace("payments", batches.flag_batch_payments(keyed, matches).select(*payments.columns))
-    return store.read("dividend_ledger")
+        numbers = [number for (number,) in matches.select("ledger_no").distinct().collect()]
+        updated = batches.apply_batches(open_ledgers(ledger, numbers), matches, registers)
+        write_ledgers(release, ledger, numbers, updated)
+        release.replace("payments", batches.flag_batch_payments(keyed, matches).select(*quoted(payments.columns)))
+    final = batches.match_last_batch(store.read("dividend_ledger").select(*LEDGER_COLUMNS), matches)
+    return final.select(*LEDGER_COLUMNS, "last_batch_id", "times_updated")
+
+
+def ledger_version_history(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Keep every state that the payment files gave each ledger row, to trace overwritten payments or restore a ledger.
+
+    Version 0 is the row as given, and each batch that changes it adds one, valid from the batch's arrival until the
+    next version's. The versions without an end are the ledger of ``batch_by_batch_reconciliation``.
+    """
+    payments, ledger = _payments_and_ledger(spark, source)
+    listed, registers = read_tables(spark, source, "payment_batches", "registers")
+    store = Store(spark, output)
+    with store.release() as release:
+        matches = release.cache(batches.match_batches(with_match_key(payments), listed, ledger))
+        release.replace("ledger_history", batches.version_history(ledger, matches, registers))
+    return store.read("ledger_history")
 
 
 def payment_match_flags(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Replace the staged payments with a copy in which those that have a ledger row are flagged."""
-    payments, ledger = _payments_and_ledger(spark, source)
+    payments = read_table(spark, source, "payments", keep_unknown=True)
+    ledger = read_table(spark, source, "dividend_ledger")
     flagged = matching.flag_matched(matching.match_payments(with_match_key(payments), ledger))
     store = Store(spark, output)
     with store.release() as release:
-        release.replace("payments", flagged.select(*payments.columns))
+        release.replace("payments", flagged.select(*quoted(payments.columns)))
     return store.read("payments")
 
 
 def leftover_payments_export(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Export the payments still unflagged after their own batch's run, in one report per register and method."""
-    payments, ledger = _payments_and_ledger(spark, source)
+    payments = read_table(spark, source, "payments", keep_unknown=True)
+    ledger = read_table(spark, source, "dividend_ledger")
     listed, registers, methods = read_tables(spark, source, "payment_batches", "registers", "payment_methods")
     keyed = with_match_key(payments)
     leftovers = matching.leftovers(batches.flag_batch_payments(keyed, batches.match_batches(keyed, listed, ledger)))
@@ -110,7 +145,7 @@ def leftover_payments_export(spark: SparkSession, source: Source, output: str |
     columns = ["register_name", "method_label", *(name for name in payments.columns if name != "matched_flag")]
     store = Store(spark, output)
     with store.release() as release:
-        release.replace("leftover_payments", described.select(*columns))
+        release.replace("leftover_payments", described.select(*quoted(columns)))
         export_leftovers(release, release.read("leftover_payments"))
     return store.read("leftover_payments")
 
@@ -136,7 +171,7 @@ def dividend_update_outcomes(spark: SparkSession, source: Source) -> DataFrame:
 def ledger_update_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Count the ledger rows that a reconciliation updates, per ledger, per register and in total."""
     payments, ledger = _payments_and_ledger(spark, source)
-    return updates.count_updates(matching.match_ledger(ledger, with_match_key(payments)).where("requested"))
+    return updates.count_updates(matching.match_requested(ledger, with_match_key(payments), "left"))
 
 
 def preview_match_counts(spark: SparkSession, source: Source) -> DataFrame:
@@ -145,10 +180,13 @@ def preview_match_counts(spark: SparkSession, source: Source) -> DataFrame:
     return matching.preview_counts(matching.match_payments(with_match_key(payments), ledger))
 
 
-def match_rate_estimate(spark: SparkSession, source: Source, *, sample_keys: int = tracing.SAMPLE_KEYS) -> DataFrame:
-    """Estimate quickly what share of each register's staged payments will match, before a full preview."""
-    payments, ledger = _payments_and_ledger(spark, source)
-    return tracing.estimate_match_rates(with_match_key(payments), ledger, sample_keys)
+def match_rate_estimate(spark: SparkSession, source: Source) -> DataFrame:
+    """Tell what share of each register's staged payments will match, without building the preview.
+
+    The share is exact, since a sample of the payments would need the same scan of the ledger.
+    """
+    counts = preview_match_counts(spark, source).withColumn("payment_rows", F.expr("matched_payments + unmatched_rows"))
+    return counts.selectExpr("register_id", "payment_rows", "matched_payments / payment_rows AS match_rate")
 
 
 def unmatched_payment_reasons(spark: SparkSession, source: Source) -> DataFrame:
@@ -165,7 +203,7 @@ def leftover_match_suggestions(spark: SparkSession, source: Source) -> DataFrame
 def ledger_change_log(spark: SparkSession, source: Source, *, policy: UpdatePolicy = UpdatePolicy()) -> DataFrame:
     """Show exactly which ledger values a reconciliation changes, old beside new."""
     payments, ledger, registers = read_tables(spark, source, "payments", "dividend_ledger", "registers")
-    return updates.list_changes(matching.match_ledger(ledger, with_match_key(payments)), registers, policy)
+    return updates.list_changes(matching.match_requested(ledger, with_match_key(payments), "inner"), registers, policy)
 
 
 def _payments_and_ledger(spark: SparkSession, source: Source) -> list[DataFrame]:

@@ -83,6 +83,26 @@ BATCH_BY_BATCH_RECONCILIATION = f"""
     FROM entry LEFT JOIN last_run USING (entry_id) LEFT JOIN registers USING (register_id)
 """
 
+LEDGER_VERSION_HISTORY = f"""
+    WITH {_BATCH_MATCHING}, runs AS (
+        SELECT entry_id, batch_id, received_at, method_code AS batch_method, max(pay_date) AS pay_date
+        FROM pair JOIN payment USING (payment_id) JOIN payment_batches USING (batch_id) GROUP BY ALL
+    ), states AS (
+        SELECT entry_id, payment_date, method_code, paid, NULL AS batch_id, NULL AS valid_from FROM entry
+        UNION ALL
+        SELECT entry_id, pay_date, CASE WHEN keeps_method THEN method_code ELSE batch_method END, 1, batch_id,
+               received_at
+        FROM runs JOIN entry USING (entry_id) LEFT JOIN registers USING (register_id)
+    ), changes AS (
+        FROM states QUALIFY (payment_date, method_code, paid) IS DISTINCT FROM lag((payment_date, method_code, paid))
+            OVER (PARTITION BY entry_id ORDER BY valid_from NULLS FIRST, batch_id)
+    )
+    SELECT {_LEDGER_KEY_COLUMNS}, amount, row_number() OVER history - 1 AS version_no, changes.* EXCLUDE (entry_id),
+           lead(valid_from) OVER history AS valid_to
+    FROM changes JOIN entry USING (entry_id)
+    WINDOW history AS (PARTITION BY entry_id ORDER BY valid_from NULLS FIRST, batch_id)
+"""
+
 PAYMENT_MATCH_FLAGS = f"""
     WITH {MATCHING}
     SELECT * EXCLUDE (number, payment_id)

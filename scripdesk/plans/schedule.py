@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,7 @@ def scheduled_refresh(
     *,
     as_of: datetime = AS_OF,
     weights: Weights = Weights(),
+    time_formats: Sequence[str] = (),
     subject: str = REPORT_SUBJECT,
     rules: CallRules = CallRules(),
 ) -> DataFrame:
@@ -43,7 +45,8 @@ def scheduled_refresh(
     """
 
     def scorecards(release: Release) -> None:
-        totals = period_totals(*read_tables(spark, source, "visits", "agent_roster"), SCHEDULED_PERIODS, as_of)
+        visits, roster = read_tables(spark, source, "visits", "agent_roster")
+        totals = period_totals(visits, roster, SCHEDULED_PERIODS, as_of, time_formats)
         write_scorecards(release, score_agents(totals, "period_label", weights), SCHEDULED_PERIODS)
 
     def calls(release: Release) -> None:

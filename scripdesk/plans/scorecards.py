@@ -35,10 +35,11 @@ def agent_scorecard(
     as_of: datetime = AS_OF,
     weights: Weights = Weights(),
     roster: Sequence[str] | None = None,
+    time_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Score each roster agent over one period on waiting time, serving time and cases, and publish the scorecard."""
-    scorecards = period_scorecards(spark, source, output, periods=[period], as_of=as_of, weights=weights, roster=roster)
-    return scorecards.drop("period_label")
+    settings = {"as_of": as_of, "weights": weights, "roster": roster, "time_formats": time_formats}
+    return period_scorecards(spark, source, output, periods=[period], **settings).drop("period_label")
 
 
 def period_scorecards(
@@ -50,12 +51,14 @@ def period_scorecards(
     as_of: datetime = AS_OF,
     weights: Weights = Weights(),
     roster: Sequence[str] | None = None,
+    time_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Publish a scorecard table and a report for each period, from one scan of the visits.
 
-    ``roster`` names the agents to score, in place of the ``agent_roster`` table.
+    ``roster`` names the agents to score, in place of the ``agent_roster`` table. ``time_formats`` are Spark datetime
+    patterns in which arrival times are accepted besides ``yyyy-MM-dd HH:mm:ss``.
     """
-    totals = period_totals(*_visits_and_roster(spark, source, roster), periods, as_of)
+    totals = period_totals(*_visits_and_roster(spark, source, roster), periods, as_of, time_formats)
     store = Store(spark, output)
     with store.release() as release:
         write_scorecards(release, score_agents(totals, "period_label", weights), periods)
@@ -71,12 +74,13 @@ def scorecard_backfill(
     last: date = AS_OF.date(),
     weeks: int = 4,
     weights: Weights = Weights(),
+    time_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Rebuild the rolling scorecard as it stood on each morning of a date range, to show every agent's trend.
 
     Those dates are replaced in ``scorecard_history``, even where they now have no rows, and other dates stay.
     """
-    scorecards = rolling_scorecards(*_visits_and_roster(spark, source), first, last, 7 * weeks, weights)
+    scorecards = rolling_scorecards(*_visits_and_roster(spark, source), first, last, 7 * weeks, weights, time_formats)
     dates = spark.range((last - first).days + 1).select(*named(as_of_date=F.date_add(F.lit(first), F.expr("INT(id)"))))
     store = Store(spark, output)
     with store.release() as release:

@@ -13,9 +13,13 @@ from scripdesk.operators.shaping import expand_table_column, search_rows
 from scripdesk.operators.telephony.reports import call_history
 from scripdesk.operators.walkins import demand
 from scripdesk.operators.walkins.visitors import cluster_names
-from scripdesk.operators.walkins.visits import keep_roster
+from scripdesk.operators.walkins.visits import keep_roster, merge_history
+from scripdesk.sources.store import Store
 from scripdesk.sources.tables import Source, read_table, read_tables
 
+# How other systems write an arrival time.
+EXTRACT_TIME_FORMATS = ("yyyy/MM/dd HH:mm:ss", "MM/dd/yyyy HH:mm:ss")
+
 
 def visit_extract_expansion(spark: SparkSession, source: Source) -> DataFrame:
     """Flatten extracts whose cells hold whole visit tables into ordinary rows."""
@@ -23,6 +27,34 @@ def visit_extract_expansion(spark: SparkSession, source: Source) -> DataFrame:
     return expand_table_column(extracts, "visit_rows", "element_no")
 
 
+def visit_history_merge(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    time_formats: Sequence[str] = EXTRACT_TIME_FORMATS,
+) -> DataFrame:
+    """Merge the live visits and all dashboard extracts into ``visit_history``, recovering unreadable arrival times.
+
+    Elements without a ticket number are listed in ``unnumbered_elements``, and visits whose time cannot be recovered,
+    which stay in the history, in ``untimed_visits``.
+    """
+    visits, extracts = read_tables(spark, source, "visits", "visit_extracts")
+    filled = extracts.where("size(visit_rows) > 0").select("extract_id", "visit_rows")
+    elements = expand_table_column(filled, "visit_rows", "element_no")
+    with Store(spark, output).release() as release:
+        release.replace("visit_history", merge_history(visits, elements, time_formats))
+        unnumbered = elements.where("queue_no IS NULL").select("extract_id", "element_no")
+        release.report_errors("unnumbered_elements", unnumbered)
+        history = release.read("visit_history")
+        untimed = history.where("arrived_at IS NULL").select("queue_no", "visit_ts", "daily_date", "enter_time")
+        release.report_errors("untimed_visits", untimed)
+    return history.select(
+        *("queue_no", "extract_id", "copies", "arrived_at", "time_source", "username", "user_id", "counter_no"),
+        *("wait_min", "serve_min", "visitor_name", "details"),
+    )
+
+
 def visit_search(
     spark: SparkSession, source: Source, *, column: str = "details", term: str = "Cheque|Bank.*Mandate"
 ) -> DataFrame:

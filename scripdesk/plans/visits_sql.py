@@ -110,3 +110,28 @@ VISITOR_NAME_CLUSTERS = f"""
     )
     SELECT visitor, visit_count, cluster_name, cluster_visits FROM names JOIN clusters ON origin = visitor
 """
+
+# An arrival time with its date turned from yyyy/MM/dd or MM/dd/yyyy into the standard form.
+_STANDARD_TIME = r"""
+    regexp_replace(regexp_replace(visit_ts, '^(\d{4})/(\d\d)/(\d\d) ', '\1-\2-\3 '), '^(\d\d)/(\d\d)/(\d{4}) ', '\3-\1-\2 ')
+"""
+
+VISIT_HISTORY_MERGE = f"""
+    WITH elements AS (
+        SELECT extract_id, generate_subscripts(visit_rows, 1) AS place, unnest(visit_rows, recursive := true)
+        FROM visit_extracts
+    ), winners AS (
+        SELECT *, count(*) OVER (PARTITION BY queue_no) AS copies, {_STANDARD_TIME} AS standard
+        FROM (FROM visits UNION ALL BY NAME FROM elements) WHERE queue_no IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY queue_no ORDER BY extract_id DESC NULLS FIRST, place DESC) = 1
+    ), timed AS (
+        SELECT *, {timestamp("standard")} AS written,
+               CAST(daily_date AS DATE) + to_seconds({clock("enter_time")}) AS entered
+        FROM winners
+    )
+    SELECT queue_no, extract_id, copies, coalesce(written, entered) AS arrived_at,
+           CASE WHEN written IS NOT NULL THEN 'visit_ts' WHEN entered IS NOT NULL THEN 'enter_time' ELSE 'none' END
+               AS time_source,
+           username, user_id, counter_no, wait_min, serve_min, visitor_name, details
+    FROM timed
+"""

@@ -6,21 +6,22 @@ A workbook that cannot be loaded is listed with a reason in ``rejected_workbooks
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scripdesk.defaults import METHOD_CODE, PAYMENT_SHEET
+from scripdesk.operators.dividends import updates
 from scripdesk.operators.dividends.batches import match_last_workbook
 from scripdesk.operators.dividends.matching import PaymentColumns, with_match_key
-from scripdesk.operators.dividends.updates import DATE_AND_METHOD, UpdatePolicy, apply_payments, count_updates
+from scripdesk.operators.dividends.updates import DATE_AND_METHOD, LEDGER_COLUMNS, UpdatePolicy
 from scripdesk.operators.intake import payment_sheets, sheets
 from scripdesk.operators.intake.payment_sheets import OlderHeaders, check_payment_sheets
-from scripdesk.plans.outputs import write_flagged_payments, write_ledger_update, write_preview
+from scripdesk.plans import outputs
 from scripdesk.sources.store import Release, Store
 from scripdesk.sources.tables import Source, read_table, read_tables
 from scripdesk.sources.xlsx import decode_sheets
 
 RAW_COLUMN = ("workbook_id", "column_no", "column_name")
 STAGED_COLUMNS = PaymentColumns(dividend="dividend_no")
+PAYMENT_TYPES = "sno bigint, divno bigint, date date, amount decimal(14, 2), matched bigint"
 
 
 def workbook_import(
@@ -43,16 +44,21 @@ def workbook_table_load(
     *,
     sheet: str | None = None,
     table: str = "workbook_rows",
-    max_columns: int = sheets.MAX_COLUMNS,
+    types: str = "",
 ) -> DataFrame:
-    """Load the workbooks into one ordinary table with normalised, typed columns, ready to be copied to a database."""
-    pieces = decode_sheets(read_table(spark, source, "workbooks"), sheet)
-    store = Store(spark, output)
-    with store.release() as release:
-        checked = release.cache(sheets.check_sheets(pieces))
-        release.replace(table, sheets.as_table(checked, max_columns))
-        release.report_errors("rejected_workbooks", sheets.rejected_workbooks(checked))
-    return store.read(table)
+    """Load the workbooks into one ordinary table with normalised, typed columns, ready to be copied to a database.
+
+    Every header gives a column. ``types`` declares some of them, as in ``sno bigint, date date``, and the others
+    take the type that most of their cells have. A cell that does not fit is null, and is kept in ``misfit_cells``.
+    """
+    return _load_table(Store(spark, output), read_table(spark, source, "workbooks"), sheet, table, types)
+
+
+def bank_workbook_load(
+    spark: SparkSession, source: Source, output: str | None = None, *, types: str = PAYMENT_TYPES
+) -> DataFrame:
+    """Load the spreadsheets that paying banks return into ``bank_rows``, with whatever columns each bank has added."""
+    return _load_table(Store(spark, output), read_table(spark, source, "bank_workbooks"), None, "bank_rows", types)
 
 
 def workbook_import_raw_headers(
@@ -96,14 +102,17 @@ def workbook_to_reconciliation(
 
     Everything is published together or not at all. The matched ledger rows are returned.
     """
-    files, ledger, registers = read_tables(spark, source, "workbooks", "dividend_ledger", "registers")
+    files, registers = read_tables(spark, source, "workbooks", "registers")
+    ledger = read_table(spark, source, "dividend_ledger", keep_unknown=True)
     with Store(spark, output).release() as release:
         payments = _stage(release, files, sheet)
-        write_preview(release, payments, ledger, STAGED_COLUMNS)
-        updated = write_ledger_update(release, payments, ledger, registers, policy, STAGED_COLUMNS)
-        leftovers = write_flagged_payments(release, payments, updated, STAGED_COLUMNS)
+        keyed = with_match_key(payments, STAGED_COLUMNS)
+        outputs.write_preview(release, payments, keyed, ledger)
+        numbers = outputs.write_outcomes(release, payments, ledger, STAGED_COLUMNS)
+        updated = outputs.write_ledger_update(release, keyed, ledger, numbers, registers, policy)
+        leftovers = outputs.write_flagged_payments(release, payments, keyed, updated)
         release.export("leftover_reports", leftovers, ["register_id"])
-    return updated.where("payment_rows > 0").select(*ledger.columns, "payment_rows")
+    return updated
 
 
 def workbook_import_and_apply(
@@ -120,7 +129,8 @@ def workbook_import_and_apply(
     A matched row gets the method code and the date given by the last workbook received for it. Paid flags stay as
     they are, and so do all other ledgers.
     """
-    files, ledger = read_tables(spark, source, "workbooks", "dividend_ledger")
+    files = read_table(spark, source, "workbooks")
+    ledger = read_table(spark, source, "dividend_ledger", keep_unknown=True)
     policy = UpdatePolicy(method_code, DATE_AND_METHOD, spare_registers=False)
     with Store(spark, output).release() as release:
         pieces = release.cache(decode_sheets(files))
@@ -128,12 +138,22 @@ def workbook_import_and_apply(
         release.report_errors("rejected_workbooks", sheets.unreadable_workbooks(pieces))
 
         keyed = with_match_key(release.read("staged_payments"), STAGED_COLUMNS)
-        updated = apply_payments(match_last_workbook(ledger, keyed, ledger_no), None, policy)
-        release.replace("dividend_ledger", updated.select(*ledger.columns, "workbook_id", "payment_rows"))
+        matched = match_last_workbook(outputs.open_ledgers(ledger, [ledger_no]), keyed)
+        updated = release.cache(updates.apply_payments(matched, None, policy))
+        outputs.write_ledgers(release, ledger, [ledger_no], updated)
+        release.replace("update_counts", updates.count_updates(updated))
+        release.replace("applied_ledger", updated.select(*LEDGER_COLUMNS, "workbook_id"))
+        return release.read("applied_ledger")
+
 
-        written = release.read("dividend_ledger").where(F.col("ledger_no") == ledger_no)
-        release.replace("update_counts", count_updates(written))
-    return written.drop("payment_rows")
+def _load_table(store: Store, files: DataFrame, sheet: str | None, table: str, declared: str) -> DataFrame:
+    with store.release() as release:
+        checked = release.cache(sheets.check_sheets(decode_sheets(files, sheet, custom_dates=True)))
+        types = sheets.table_types(checked, declared)
+        release.replace(table, sheets.as_table(checked, types))
+        release.report_errors("misfit_cells", sheets.misfit_cells(checked, types))
+        release.report_errors("rejected_workbooks", sheets.rejected_workbooks(checked))
+    return store.read(table)
 
 
 def _stage(release: Release, files: DataFrame, sheet: str) -> DataFrame:

@@ -8,25 +8,33 @@ from __future__ import annotations
 import csv
 import io
 import itertools
+import re
 import sys
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scripdesk.functions.columns import free_names
 from scripdesk.sources.decoding import decode_files
 
 PIECE_SCHEMA = "reason STRING, header ARRAY<STRING>, first_row BIGINT, records ARRAY<ARRAY<STRING>>"
 RECORDS_PER_PIECE = 1000
+ADDED = "added_columns"
 
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """The headers that a kind of file must have, once each, and those it may have, with their column names."""
+    """The headers that a kind of file must have, once each, and those it may have, with their column names.
+
+    With ``keeps_others``, any further header gives a column too, named unlike the ``reserved`` ones of later steps.
+    """
 
     required: Mapping[str, str]
     optional: Mapping[str, str] = field(default_factory=dict)
+    keeps_others: bool = False
+    reserved: Sequence[str] = ()
 
 
 def decode_csv(files: DataFrame, layout: CsvLayout) -> DataFrame:
@@ -42,13 +50,24 @@ def decode_csv(files: DataFrame, layout: CsvLayout) -> DataFrame:
 
 
 def csv_records(pieces: DataFrame, layout: CsvLayout, file_columns: Sequence[str]) -> DataFrame:
-    """The records of the sound files as text, numbered from 0 in ``source_row``. Empty and absent fields are null."""
-    columns = {**layout.required, **layout.optional}
-    places = F.transform(F.lit(list(columns)), lambda name: (F.array_position("header", name) - 1).cast("int"))
-    sound = pieces.where("reason IS NULL").withColumn("places", places)
-    records = sound.selectExpr(*file_columns, "places", "first_row", "posexplode(records) AS (place, record)")
-    values = (f"nullif(get(record, places[{index}]), '') AS {name}" for index, name in enumerate(columns.values()))
-    return records.selectExpr(*file_columns, "first_row + place AS source_row", *values)
+    """The records of the sound files as text, numbered from 0 in ``source_row``. Empty and absent fields are null.
+
+    A layout that keeps other columns also gets ``added_columns``: each record's values beyond the required ones, as
+    ``header=value`` in the file's order and joined by semicolons.
+    """
+    sound = pieces.where("reason IS NULL")
+    fields = {name: (header, 0) for header, name in {**layout.required, **layout.optional}.items()}
+    if layout.keeps_others:
+        others = [found for found in _headers_in(sound) if found not in fields.values()]
+        wanted = (re.sub(r"\W+", "_", header.lower()).strip("_") or "unnamed" for header, _ in others)
+        fields |= dict(zip(free_names(wanted, [*fields, *file_columns, "source_row", ADDED, *layout.reserved]), others))
+
+    places = F.array(*(_place(header, occurrence) for header, occurrence in fields.values()))
+    records = sound.withColumn("places", places).selectExpr("*", "posexplode(records) AS (place, record)")
+    values = [F.expr(f"nullif(get(record, places[{index}]), '')").alias(name) for index, name in enumerate(fields)]
+    if layout.keeps_others:
+        values.append(_added_values(layout).alias(ADDED))
+    return records.select(*file_columns, F.expr("first_row + place AS source_row"), *values)
 
 
 def rejected_csv_files(pieces: DataFrame, file_columns: Sequence[str]) -> DataFrame:
@@ -56,6 +75,24 @@ def rejected_csv_files(pieces: DataFrame, file_columns: Sequence[str]) -> DataFr
     return pieces.where("reason IS NOT NULL AND first_row = 0").select(*file_columns, "reason")
 
 
+def _headers_in(sound: DataFrame) -> list[tuple[str, int]]:
+    """Every header that some file has, with 0 for its first occurrence in that file, 1 for a second and so on."""
+    named = sound.select("header").distinct().withColumn("name", F.explode("header"))
+    most = named.groupBy("header", "name").count().groupBy("name").max("count")
+    return sorted((name, occurrence) for name, count in most.collect() for occurrence in range(count))
+
+
+def _place(header: str, occurrence: int) -> Column:
+    return F.get(F.array_compact(F.transform("header", lambda name, at: F.when(name == header, at))), occurrence)
+
+
+def _added_values(layout: CsvLayout) -> Column:
+    def labelled(header: Column, value: Column) -> Column:
+        return F.when(~header.isin(*layout.required) & (value != ""), F.concat_ws("=", header, value))
+
+    return F.array_join(F.zip_with("header", "record", labelled), ";")
+
+
 def _pieces(content: bytes | None) -> Iterator[tuple]:
     """Check a file in a first pass, so that a fault near its end rejects all of it, and cut it up in a second."""
     if fault := _fault(content):

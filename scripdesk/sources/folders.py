@@ -59,6 +59,7 @@ class Folder:
 
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that is not yet taken."""
+        self._system.mkdirs(self._hadoop_path(new_name).getParent())
         if self.exists(new_name) or not self._system.rename(self._hadoop_path(name), self._hadoop_path(new_name)):
             raise FileExistsError(self.path(new_name))
 

@@ -1,61 +1,150 @@
-"""A ledger that is kept as one table per dividend: ``Dividend``, ``Dividend2``, ``Dividend3`` and so on."""
+"""Ledgers as the registers' own system keeps them: one Parquet table per dividend, and a folder per register::
+
+    <folder>/Register3/Payments
+    <folder>/Register3/Dividend
+    <folder>/Register3/Dividend2
+
+Names are matched ignoring case. A table outside a register's folder must have a ``register_id`` column.
+"""
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict, dataclass
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from scripdesk.functions.names import LEDGER_PREFIX
+from scripdesk.operators.joins import lookup
 from scripdesk.sources.folders import Folder
 from scripdesk.sources.schemas import SCHEMAS
-from scripdesk.sources.tables import missing_columns
 
 # Ledger 1 has no number in its name. Names such as Dividend1, Dividend07 or DividendPaymentMethods are no ledgers.
-TABLE_NAME = rf"(?i){LEDGER_PREFIX}(?!1(?![0-9]))(|0|-?[1-9][0-9]*)(?:\.parquet)?"
+LEDGER_NAME = rf"(?i){LEDGER_PREFIX}(?!1(?![0-9]))(|0|-?[1-9][0-9]*)(?:\.parquet)?"
+PAYMENTS_NAME = r"(?i)Payments()(?:\.parquet)?"
+REGISTER_NAME = r"(?i)Register(0|-?[1-9][0-9]*)"
 
 LEDGER_SCHEMA = SCHEMAS["dividend_ledger"]
-TABLE_SCHEMA = StructType([column for column in LEDGER_SCHEMA if column.name != "ledger_no"])
-
 PARALLEL_CHECKS = 8
 
 
-def find_ledger_tables(folder: Folder) -> list[str]:
-    """The entries of a folder that are named like ledger tables, ignoring case."""
-    tables: dict[str, str] = {}
-    for name in folder.names():
-        match = re.fullmatch(TABLE_NAME, name)
-        if match is None:
-            continue
-        if match[1] in tables:
-            raise ValueError(f"{tables[match[1]]} and {name} name the same ledger.")
-        tables[match[1]] = name
-    return list(tables.values())
+@dataclass(frozen=True)
+class LedgerColumns:
+    """What the tables call the columns that a reconciliation matches on and sets."""
+
+    shareholder_no: str = "shareholder_no"
+    dividend_no: str = "dividend_no"
+    payment_date: str = "payment_date"
+    method_code: str = "method_code"
+    paid: str = "paid"
+
+    def of_row(self) -> dict[str, Column]:
+        """Those fields of the struct ``row``, under the ledger's names and types."""
+        return {name: F.col("row")[own].cast(LEDGER_SCHEMA[name].dataType) for name, own in asdict(self).items()}
+
 
+@dataclass(frozen=True)
+class Table:
+    """A table that was found: its name below the folder, where its rows lie, and what its name says about them."""
 
-def read_ledger_family(spark: SparkSession, location: str) -> DataFrame:
-    """All Parquet ledger tables in a folder as one ledger, with ``ledger_no`` taken from each table's name.
+    name: str
+    path: str
+    register_id: int | None
+    ledger_no: int
 
-    Each table is checked for the ledger columns, and all are then read in a single scan.
+
+@dataclass(frozen=True)
+class Scan:
+    """Tables with the same columns, read at once.
+
+    A row has its table's place in ``tables`` as ``table_no``, its ``register_id`` and ``ledger_no``, and its own
+    columns in the struct ``row``.
     """
-    folder = Folder(spark, location)
-    tables = find_ledger_tables(folder)
-    if not tables:
-        return spark.createDataFrame([], LEDGER_SCHEMA)
 
-    def check(table: str) -> None:
-        if missing := missing_columns(spark.read.parquet(folder.path(table)), TABLE_SCHEMA):
-            raise ValueError(f"{table} lacks the ledger columns {', '.join(missing)}.")
+    tables: Sequence[Table]
+    rows: DataFrame
+
+
+def find_ledgers(spark: SparkSession, location: str) -> list[Table]:
+    """The ledger tables in a folder and in its registers' folders."""
+    return _find_tables(spark, location, LEDGER_NAME)
+
 
+def find_payments(spark: SparkSession, location: str) -> list[Table]:
+    """The payment tables in a folder and in its registers' folders."""
+    return _find_tables(spark, location, PAYMENTS_NAME)
+
+
+def scan_tables(spark: SparkSession, tables: Sequence[Table], required: Sequence[str]) -> list[Scan]:
+    """Check that each table has some columns, and read them with as many scans as they have distinct schemas."""
+
+    def inspect(table: Table) -> tuple[str, list[str]]:
+        rows = spark.read.parquet(table.path)
+        needed = [*required, *["register_id"] * (table.register_id is None)]
+        if missing := [name for name in needed if name.lower() not in map(str.lower, rows.columns)]:
+            raise ValueError(f"{table.name} lacks the ledger columns {', '.join(missing)}.")
+        return rows.schema.toDDL(), rows.inputFiles()
+
+    alike = defaultdict(dict)
     with ThreadPoolExecutor(PARALLEL_CHECKS) as pool:
-        for checking in [pool.submit(inheritable_thread_target(spark)(check), table) for table in tables]:
-            checking.result()
+        checks = [pool.submit(inheritable_thread_target(spark)(inspect), table) for table in tables]
+        for table, check in zip(tables, checks):
+            schema, files = check.result()
+            alike[schema][table] = files
+    return [_scan(spark, schema, files) for schema, files in alike.items()]
+
+
+def read_ledger_tables(
+    spark: SparkSession, tables: Sequence[Table], columns: LedgerColumns, required: Sequence[str] = ()
+) -> DataFrame:
+    """Some tables as one ledger under the declared names. Their other columns follow, null where a table lacks them."""
+    ledger = spark.createDataFrame([], LEDGER_SCHEMA).limit(0)
+    renamed = list(asdict(columns).values())
+    for scan in scan_tables(spark, tables, [*renamed, *required]):
+        known = {"register_id", "ledger_no", *map(str.lower, renamed)}
+        others = [name for name in scan.rows.schema["row"].dataType.names if name.lower() not in known]
+        rows = scan.rows.withColumns(columns.of_row()).select(
+            "register_id", "ledger_no", *columns.of_row(), *(F.col("row")[name].alias(name) for name in others)
+        )
+        ledger = ledger.unionByName(rows, allowMissingColumns=True)
+    return ledger
+
+
+def _find_tables(spark: SparkSession, location: str, pattern: str) -> list[Table]:
+    top = Folder(spark, location)
+    homes = {None: ""} | {int(number): f"{name}/" for number, name in _numbered(top, REGISTER_NAME).items()}
+    return [
+        Table(home + name, top.path(home + name), register_id, int(number or 1))
+        for register_id, home in homes.items()
+        for number, name in _numbered(Folder(spark, top.path(home)), pattern).items()
+    ]
+
+
+def _numbered(folder: Folder, pattern: str) -> dict[str, str]:
+    """The entries whose names match a pattern, by the number that it captures."""
+    entries: dict[str, str] = {}
+    for match in filter(None, (re.fullmatch(pattern, name) for name in folder.names())):
+        if entries.setdefault(match[1], match[0]) != match[0]:
+            raise ValueError(f"{entries[match[1]]} and {match[0]} name the same ledger, register or payments.")
+    return entries
+
 
-    number = F.substr(F.substring_index(folder.entry_of_row(), ".", 1), F.lit(len(LEDGER_PREFIX) + 1))
-    rows = spark.read.schema(TABLE_SCHEMA).parquet(*map(folder.path, tables))
-    numbered = rows.withColumn("number", number).withColumn("ledger_no", F.expr("if(number = '', 1, BIGINT(number))"))
-    return numbered.select(*LEDGER_SCHEMA.names)
+def _scan(spark: SparkSession, schema: str, files: dict[Table, list[str]]) -> Scan:
+    # Spark spells a location without a host with three slashes in a listing, and with one in a scan.
+    owners = [
+        {"file": file.replace(":///", ":/"), "table_no": number, "home": table.register_id, "ledger_no": table.ledger_no}
+        for number, table in enumerate(files)
+        for file in files[table]
+    ]
+    listing = spark.createDataFrame(pa.Table.from_pylist(owners), "file string, table_no int, home long, ledger_no long")
+    rows = spark.read.schema(schema).parquet(*(table.path for table in files))
+    file = F.replace("_metadata.file_path", F.lit(":///"), F.lit(":/"))
+    owned = lookup(rows.select(F.struct("*").alias("row"), file.alias("file")), listing, ["file"])
+    register = "coalesce(home, row.register_id)" if "register_id" in map(str.lower, rows.columns) else "home"
+    return Scan(list(files), owned.selectExpr("table_no", f"{register} AS register_id", "ledger_no", "row"))

@@ -77,6 +77,7 @@ SCHEMAS = {
     "workbooks": _struct(
         workbook_id=BIGINT, register_id=BIGINT, received_at=TIMESTAMP, file_name=TEXT, content=BinaryType()
     ),
+    "bank_workbooks": _struct(workbook_id=BIGINT, received_at=TIMESTAMP, file_name=TEXT, content=BinaryType()),
     "agent_roster": _struct(username=TEXT),
     "visits": VISITS,
     "visit_extracts": _struct(extract_id=BIGINT, extract_name=TEXT, visit_rows=ArrayType(VISITS)),

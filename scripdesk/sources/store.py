@@ -21,14 +21,14 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor, as_completed
 from contextlib import contextmanager
 from contextvars import copy_context
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scripdesk.functions.columns import named
+from scripdesk.functions.columns import named, quoted
 from scripdesk.operators.joins import lookup
 from scripdesk.scratch import NO_SUCCESS_FILE, scratch_folder
 from scripdesk.session import temporary_settings
@@ -61,13 +61,15 @@ MAX_CHANGE_SETS = 24
 
 @dataclass(frozen=True)
 class Entry:
-    """A manifest's record of one table: its last whole copy and the change sets written since."""
+    """A manifest's record of one table: its folder, partitions ``kept`` from earlier ones, and later change sets."""
 
     folder: str
     schema: dict
     format: str = "parquet"
     key: Sequence[str] = ()
     changes: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
+    kept: Sequence[str] = ()
 
 
 class Store:
@@ -93,13 +95,18 @@ class Store:
         return self.load(entry) if entry else None
 
     def path(self, name: str) -> str:
-        """The folder of a report, or of a table's last whole copy."""
-        return self.root.path(self._current()[1][name].folder)
+        """The folder of a report, or the one that a table was last written to."""
+        return self.paths()[name]
+
+    def paths(self) -> dict[str, str]:
+        """The ``path`` of everything published."""
+        return {name: self.root.path(entry.folder) for name, entry in self._current()[1].items()}
 
     def superseded(self) -> list[str]:
         """The release folders that no published table uses any more, for a retention policy to deal with."""
         number, entries = self._current()
-        used = {folder.split("/")[0] for entry in entries.values() for folder in (entry.folder, *entry.changes)}
+        folders = (folder for entry in entries.values() for folder in (entry.folder, *entry.kept, *entry.changes))
+        used = {folder.split("/")[0] for folder in folders}
         releases = [name for name in self.root.names() if re.fullmatch(RELEASE_FOLDER, name)] if number else []
         return [self.root.path(name) for name in releases if name not in used and int(name.split("-")[0]) <= number]
 
@@ -125,14 +132,17 @@ class Store:
         """The rows of a manifest entry. A key that change sets mention takes its rows from the last of them."""
         schema = StructType.fromJson(entry.schema)
         options = FORMAT_OPTIONS[entry.format]
-        rows = self.spark.read.load(self.root.path(entry.folder), entry.format, schema, **options)
+        if entry.kept:
+            options = {**options, "basePath": self.root.location, "ignoreInvalidPartitionPaths": "true"}
+        paths = [self.root.path(folder) for folder in (entry.folder, *entry.kept)]
+        rows = self.spark.read.load(paths, entry.format, schema, **options)
         if entry.changes:
             marked = StructType(list(schema)).add("_release", "long").add("_is_row", "boolean")
             changes = self.spark.read.schema(marked).parquet(*map(self.root.path, entry.changes))
             last_change = changes.groupBy(*entry.key).agg(*named(_last="max(_release)"))
             versions = rows.unionByName(changes.where("_is_row"), allowMissingColumns=True)
             rows = lookup(versions, last_change, entry.key, nulls_match=True).where("_release <=> _last")
-        return rows if rows.columns == schema.names else rows.select(*schema.names)
+        return rows if rows.columns == schema.names else rows.select(*quoted(schema.names))
 
     def _current(self) -> tuple[int, dict[str, Entry]]:
         name = self._manifests.last_name("*.json")
@@ -156,9 +166,24 @@ class Release:
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), format: str = "parquet") -> None:
         """Replace a table with ``rows``."""
-        entry = Entry(f"{self._folder}/{name}", rows.schema.jsonValue(), format)
+        entry = Entry(f"{self._folder}/{name}", rows.schema.jsonValue(), format, partition_by=partition_by)
         self._start({name: entry}, lambda: self._save(rows, entry.folder, format, partition_by))
 
+    def replace_parts(self, name: str, table: DataFrame, by: str, values: Sequence[int], rows: DataFrame) -> None:
+        """Publish ``table`` partitioned by a whole-number column, with ``rows`` in place of those of some values.
+
+        If ``table`` is what is published now, its other partitions stay where they are. Otherwise they are copied.
+        """
+        entry, kept = self.entries.get(name), []
+        if entry and list(entry.partition_by) == [by] and not entry.changes and _same(table, self._store.load(entry)):
+            own = Folder(self._store.spark, self._store.root.path(entry.folder)).names()
+            parts = [*entry.kept, *(f"{entry.folder}/{part}" for part in own if part.startswith(f"{by}="))]
+            kept = [part for part in parts if not part.endswith(tuple(f"/{by}={value}" for value in values))]
+        else:
+            rows = rows.unionByName(table.where(~F.col(by).isin(values) | F.isnull(by)))
+        self.replace(name, rows.hint("rebalance", by), [by])
+        self.entries[name] = replace(self.entries[name], kept=kept)
+
     def export(self, name: str, rows: DataFrame, by: Sequence[str]) -> None:
         """Replace a set of CSV reports: a folder for each value of ``by``, holding one file unless it is large."""
         self.replace(name, rows.hint("rebalance", *by), by, "csv")
@@ -181,7 +206,14 @@ class Release:
 
         self._start(entries, write)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], cleared: DataFrame | None = None) -> None:
+    def upsert(
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        cleared: DataFrame | None = None,
+        partition_by: Sequence[str] = (),
+    ) -> None:
         """Replace the rows of every key that occurs in ``rows`` or ``cleared``, and leave other keys alone.
 
         A key may have many rows, such as a site's month. ``cleared`` is for keys that may now have none. Columns
@@ -189,7 +221,7 @@ class Release:
         """
         entry = self.entries.get(name)
         if entry is None:
-            self.replace(name, rows)
+            self.replace(name, rows, partition_by)
             return
         if entry.changes and list(entry.key) != list(key):
             raise ValueError(f"{name} is kept by the key {', '.join(entry.key)}.")
@@ -198,13 +230,14 @@ class Release:
             changes = changes.unionByName(cleared.select(*key), allowMissingColumns=True)
         known = StructType.fromJson(entry.schema)
         schema = StructType([*known, *(column for column in rows.schema if column.name not in known.names)]).jsonValue()
-        extended = Entry(entry.folder, schema, key=key, changes=[*entry.changes, f"{self._folder}/{name}-changes"])
-        whole = Entry(f"{self._folder}/{name}", schema) if len(extended.changes) > MAX_CHANGE_SETS else None
+        extended = replace(entry, schema=schema, key=key, changes=[*entry.changes, f"{self._folder}/{name}-changes"])
+        is_due = len(extended.changes) > MAX_CHANGE_SETS
+        whole = Entry(f"{self._folder}/{name}", schema, partition_by=partition_by) if is_due else None
 
         def write() -> None:
             self._save(changes.withColumn("_release", F.lit(self.number).cast("bigint")), extended.changes[-1])
             if whole:
-                self._save(self._store.load(extended), whole.folder)
+                self._save(self._store.load(extended), whole.folder, partition_by=partition_by)
 
         self._start({name: whole or extended}, write)
 
@@ -265,3 +298,9 @@ class Release:
     def _save(self, rows: DataFrame, folder: str, format: str = "parquet", partition_by: Sequence[str] = ()) -> None:
         writer = rows.write.options(**FORMAT_OPTIONS[format], **NO_SUCCESS_FILE)
         writer.save(self._store.root.path(folder), format, partitionBy=list(partition_by) or None)
+
+
+def _same(one: DataFrame, other: DataFrame) -> bool:
+    """Whether two DataFrames are known to hold the same rows, once casts and renamings without effect are removed."""
+    this, that = (rows._jdf.queryExecution().optimizedPlan() for rows in (one, other))
+    return one.columns == other.columns and this.sameResult(that)

@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from scripdesk.functions.columns import quoted
 from scripdesk.sources.schemas import SCHEMAS
 
 # Columns that a table may lack. They are added, holding nulls.
@@ -41,14 +42,14 @@ def read_table(spark: SparkSession, source: Source, name: str, *, keep_unknown:
         raise ValueError(f"No location was given for the input table {name}.")
     path = f"{inputs.folder.rstrip('/')}/{name}.parquet"
     if keep_unknown:
-        schema = StructType([*schema, *_unknown_fields(spark.read.parquet(path), schema)])
+        schema = with_unknown_fields(schema, spark.read.parquet(path))
     rows = spark.read.schema(schema).parquet(path)
-    return rows if rows.columns == schema.names else rows.select(*schema.names)
+    return rows if rows.columns == schema.names else rows.select(*quoted(schema.names))
 
 
-def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFrame]:
+def read_tables(spark: SparkSession, source: Source, *names: str, keep_unknown: bool = False) -> list[DataFrame]:
     """Read several input tables, in the order named."""
-    return [read_table(spark, source, name) for name in names]
+    return [read_table(spark, source, name, keep_unknown=keep_unknown) for name in names]
 
 
 def read_csv_table(spark: SparkSession, path: str) -> DataFrame:
@@ -69,8 +70,8 @@ def conform(rows: DataFrame, schema: StructType, *, keep_unknown: bool = False)
         f"CAST({'NULL' if column.name in absent else column.name} AS {column.dataType.simpleString()}) AS {column.name}"
         for column in schema
     ]
-    unknown = _unknown_fields(rows, schema).names if keep_unknown else []
-    return rows.selectExpr(*declared, *("`" + name.replace("`", "``") + "`" for name in unknown))
+    unknown = with_unknown_fields(schema, rows).names[len(schema) :] if keep_unknown else []
+    return rows.selectExpr(*declared, *quoted(unknown))
 
 
 def missing_columns(rows: DataFrame, schema: StructType) -> list[str]:
@@ -79,5 +80,6 @@ def missing_columns(rows: DataFrame, schema: StructType) -> list[str]:
     return [name for name in schema.names if name not in present]
 
 
-def _unknown_fields(rows: DataFrame, schema: StructType) -> StructType:
-    return StructType([column for column in rows.schema if column.name.lower() not in schema.names])
+def with_unknown_fields(schema: StructType, rows: DataFrame) -> StructType:
+    """The declared columns, followed by the others that a table has."""
+    return StructType([*schema, *(column for column in rows.schema if column.name.lower() not in schema.names)])

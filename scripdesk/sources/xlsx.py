@@ -6,6 +6,7 @@ import io
 import itertools
 import math
 import posixpath
+import re
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
@@ -32,6 +33,10 @@ MAX_HELD_ROWS = 50_000
 # The built-in number formats that show a date or a time.
 DATE_FORMATS = range(14, 23)
 
+# The parts of a custom number format whose letters mean nothing: quoted, escaped and padding text, and colours,
+# conditions and locales in brackets.
+FORMAT_LITERALS = r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]'
+
 # Some workbooks count their days from 1904.
 DAYS_TO_1904 = 1462
 
@@ -39,22 +44,26 @@ DAYS_TO_1904 = 1462
 DAMAGE = (BadZipFile, zlib.error, LZMAError, EOFError, OSError, RuntimeError, SyntaxError, LookupError, ValueError)
 
 
-def decode_sheets(workbooks: DataFrame, sheet: str | None = None, *, or_first: bool = False) -> DataFrame:
+def decode_sheets(
+    workbooks: DataFrame, sheet: str | None = None, *, or_first: bool = False, custom_dates: bool = False
+) -> DataFrame:
     """Cut one sheet of each workbook into pieces of rows: the named sheet, or else the first in tab order.
 
     A workbook that lacks the named sheet has the ``fault`` missing_sheet, unless ``or_first`` lets its first
     sheet stand in. One that cannot be opened has the fault unreadable. Every workbook has a piece numbered 0.
 
     Cells are keyed by their zero-based column. Error cells and empty text are left out, and so are rows without
-    cells. ``headers`` holds sheet row 1, with a null for each column that has values but no header.
+    cells. ``headers`` holds sheet row 1, with a null for each column that has values but no header. A number
+    ``is_date`` if it has a built-in date format, or with ``custom_dates`` one such as ``dd/mm/yyyy``.
     """
-    return decode_files(workbooks, _pieces, PIECE_SCHEMA, sheet=sheet, or_first=or_first or sheet is None)
+    options = {"sheet": sheet, "or_first": or_first or sheet is None, "custom_dates": custom_dates}
+    return decode_files(workbooks, _pieces, PIECE_SCHEMA, **options)
 
 
-def _pieces(content: bytes | None, sheet: str | None, or_first: bool) -> Iterator[tuple]:
+def _pieces(content: bytes | None, sheet: str | None, or_first: bool, custom_dates: bool) -> Iterator[tuple]:
     first_row, columns, held, data_rows = {}, set(), [], 0
     try:
-        book = _Workbook(content or b"")
+        book = _Workbook(content or b"", custom_dates)
         if sheet not in book.sheets and not or_first:
             yield "missing_sheet", None, 0, None, None, None
             return
@@ -79,7 +88,7 @@ def _pieces(content: bytes | None, sheet: str | None, or_first: bool) -> Iterato
 class _Workbook:
     """The parts of an XLSX package that cell values depend on."""
 
-    def __init__(self, content: bytes) -> None:
+    def __init__(self, content: bytes, custom_dates: bool) -> None:
         self.package = ZipFile(io.BytesIO(content))
         parts = {}
         for link in self._parse("xl/_rels/workbook.xml.rels"):
@@ -93,9 +102,11 @@ class _Workbook:
             if attribute.endswith("}id")
         }
         self.strings = [_text(item) for item in self._parse(parts.get("sharedStrings"))]
-        styles = self._parse(parts.get("styles")).iterfind("{*}cellXfs/{*}xf")
-        formats = [int(style.get("numFmtId", 0)) for style in styles]
-        self.date_styles = {str(place) for place, number in enumerate(formats) if number in DATE_FORMATS}
+        styles, dates = self._parse(parts.get("styles")), set(DATE_FORMATS)
+        if custom_dates:
+            dates |= {int(own.attrib["numFmtId"]) for own in styles.iterfind("{*}numFmts/{*}numFmt") if _is_date(own)}
+        formats = [int(style.get("numFmtId", 0)) for style in styles.iterfind("{*}cellXfs/{*}xf")]
+        self.date_styles = {str(place) for place, number in enumerate(formats) if number in dates}
         from_1904 = any(options.get("date1904") in ("1", "true") for options in book.iterfind("{*}workbookPr"))
         self.date_shift = DAYS_TO_1904 if from_1904 else 0
 
@@ -138,6 +149,11 @@ class _Workbook:
         return ElementTree.fromstring(self.package.read(part)) if part else Element("absent")
 
 
+def _is_date(number_format: Element) -> bool:
+    code = re.sub(FORMAT_LITERALS, "", number_format.get("formatCode", "").lower())
+    return any(letter in code for letter in "ymdhs")
+
+
 def _text(item: Element | None) -> str:
     """A string item's plain text or its formatted runs, without pronunciation hints."""
     parts = [] if item is None else item.findall("{*}t") or item.findall("{*}r/{*}t")

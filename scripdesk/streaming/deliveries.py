@@ -16,9 +16,13 @@ from scripdesk.session import shuffle_partitions, temporary_settings
 from scripdesk.sources.folders import Folder
 from scripdesk.sources.schemas import SCHEMAS
 from scripdesk.sources.store import Release, Store
+from scripdesk.sources.tables import with_unknown_fields
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Spark skips files that are a week older than the newest it has seen, and a renamed delivery keeps its file times.
+LANDING_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "365000d"}
+
 
 def state_on_disk(spark: SparkSession, partitions: int | None) -> dict[str, str]:
     """Settings for state that grows with the input: it lives on the executors' disks, and only changes are saved.
@@ -33,9 +37,15 @@ def state_on_disk(spark: SparkSession, partitions: int | None) -> dict[str, str]
     }
 
 
-def read_deliveries(spark: SparkSession, landing: str, table: str) -> DataFrame:
-    """Stream the rows of an input table under its declared schema, each with the name of its ``delivery``."""
-    rows = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", "true").parquet(landing)
+def read_deliveries(spark: SparkSession, landing: str, table: str, *, keep_unknown: bool = False) -> DataFrame:
+    """Stream the rows of an input table under its declared schema, each with the name of its ``delivery``.
+
+    With ``keep_unknown``, the other columns of the files that have landed when the stream starts are read too.
+    """
+    schema = SCHEMAS[table]
+    if keep_unknown and spark.read.schema(schema).options(**LANDING_OPTIONS).parquet(landing).inputFiles():
+        schema = with_unknown_fields(schema, spark.read.options(**LANDING_OPTIONS, mergeSchema=True).parquet(landing))
+    rows = spark.readStream.schema(schema).options(**LANDING_OPTIONS).parquet(landing)
     return rows.withColumn("delivery", Folder(spark, landing).entry_of_row())
 
 

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from scripdesk.functions.columns import named
+from scripdesk.functions.columns import named, quoted
 from scripdesk.operators.dividends import batches
 from scripdesk.operators.dividends.batches import FILED_KEY
 from scripdesk.operators.dividends.matching import requested_rows, with_match_key
+from scripdesk.operators.dividends.updates import as_ledger, for_update
 from scripdesk.operators.joins import lookup
 from scripdesk.scratch import materialize
 from scripdesk.sources.store import Release, Store
-from scripdesk.sources.tables import Source, read_tables
+from scripdesk.sources.tables import Source, read_table, read_tables
 from scripdesk.streaming.deliveries import publish_stream, read_deliveries
 
 
@@ -28,22 +29,24 @@ def stream_payment_batches(
     store = Store(spark, output)
 
     def write(release: Release, delivered: DataFrame) -> None:
-        ledger, listed, registers = read_tables(spark, source, "dividend_ledger", "payment_batches", "registers")
-        keyed = with_match_key(delivered)
-        matches = materialize(batches.match_batches(keyed, listed, ledger), "batch-matches")
+        ledger = read_table(spark, source, "dividend_ledger", keep_unknown=True).drop("last_batch_id")
+        listed, registers = read_tables(spark, source, "payment_batches", "registers")
+        keyed, rows = with_match_key(delivered), for_update(ledger)
+        matches = materialize(batches.match_batches(keyed, listed, rows), "batch-matches")
 
         if (earlier := store.find("batch_matches")) is None:
-            updated = batches.apply_batches(ledger, matches, registers)
+            updated = batches.apply_batches(rows, matches, registers).hint("rebalance", "ledger_no")
         else:
             rivals = lookup(earlier, matches.select(*FILED_KEY).distinct(), FILED_KEY, "left_semi")
-            decided = batches.apply_batches(requested_rows(ledger, keyed), matches.unionByName(rivals), registers)
+            decided = batches.apply_batches(requested_rows(rows, keyed), matches.unionByName(rivals), registers)
             updated = decided.where("last_batch_id IS NOT NULL")
-        release.upsert("dividend_ledger", updated.drop("times_updated"), FILED_KEY)
+        updated = as_ledger(updated, ledger, "last_batch_id")
+        release.upsert("dividend_ledger", updated, FILED_KEY, partition_by=["ledger_no"])
         release.upsert("batch_matches", matches, ["batch_id"])
 
         one_copy = delivered.groupBy("batch_id").agg(*named(delivery="max(delivery)"))
         flagged = batches.flag_batch_payments(lookup(keyed, one_copy, one_copy.columns, "left_semi"), matches)
-        release.upsert("payments", flagged.select(*delivered.columns).drop("delivery"), ["batch_id"])
+        release.upsert("payments", flagged.select(*quoted(delivered.columns)).drop("delivery"), ["batch_id"])
 
-    deliveries = read_deliveries(spark, landing, "payments")
+    deliveries = read_deliveries(spark, landing, "payments", keep_unknown=True)
     return publish_stream(deliveries, store, write, name="payment_batches", every=every)

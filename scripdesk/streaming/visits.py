@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scripdesk.defaults import AS_OF
 from scripdesk.functions.columns import named
 from scripdesk.functions.numbers import valid_duration
 from scripdesk.functions.times import hour_start
@@ -33,18 +32,20 @@ def stream_scorecards(
     source: Source,
     output: str,
     *,
-    as_of: datetime = AS_OF,
+    as_of: datetime,
     periods: Sequence[str] = SCHEDULED_PERIODS,
     weights: Weights = Weights(),
+    time_formats: Sequence[str] = (),
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep the scorecard tables current as tickets arrive. ``source`` holds the roster.
 
     One visit can move every score of its periods, so all agents are scored again after each delivery. The running
     totals hold for one ``as_of`` and one set of periods; with others, the landing folder is read from its start.
+    So ``as_of`` has no default: the time of the restart would never resume anything.
     """
     visits = read_deliveries(spark, landing, "visits")
-    totals = period_totals(visits, read_table(spark, source, "agent_roster"), periods, as_of)
+    totals = period_totals(visits, read_table(spark, source, "agent_roster"), periods, as_of, time_formats)
 
     def write(release: Release, current: DataFrame) -> None:
         scorecards = score_agents(current, "period_label", weights)

@@ -133,6 +133,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "visit_extracts": [{"extract_id": number, "visit_rows": rows} for number, rows in enumerate(lists)],
         "call_log": _call_log(chance),
         "mail_messages": [_message(chance, number) for number in chance.sample(range(-5, 100_000), 150)],
+        "bank_workbooks": _workbooks(chance),
     }
 
 

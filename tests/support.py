@@ -22,6 +22,8 @@ from scripdesk.sources.tables import Inputs
 
 def data_folder(name: str) -> str:
     """One of the sets of test tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 

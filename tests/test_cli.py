@@ -83,3 +83,9 @@ def test_payments_can_come_from_csv_files_with_untidy_headers(spark, tmp_path, o
 def test_the_readme_lists_every_job():
     readme = (Path(__file__).parents[1] / "README.md").read_text()
     assert [name for name in cli.jobs() if f"| `{name}` |" not in readme] == []
+
+
+def test_the_scorecard_stream_needs_a_fixed_moment_to_resume_from(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["stream_scorecards", "--landing", "in", "--output", "out"])
+    assert "required: --as-of" in capsys.readouterr().err

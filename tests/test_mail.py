@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 import pytest
 
@@ -115,3 +116,46 @@ def test_a_failed_scheduled_run_is_finished_by_the_next(spark, folders, output,
     totals = tuples(scheduled_refresh(spark, folders["awkward"], output))
     assert totals == tuples(scheduled_refresh(spark, folders["awkward"]))
     assert all(f"Wrote {table}" in caplog.text for table, _, _ in totals)
+
+
+def widened(report: bytes, headers: str, values: str) -> bytes:
+    header, *lines = report.decode().splitlines()
+    return "\n".join([f"{header},{headers}", *(f"{line},{values}" for line in lines)]).encode()
+
+
+def test_added_report_columns_reach_the_call_tables(spark, output):
+    report = widened(call_report("5550001"), "Queue No.,Call Date,queue no", "7,soon,8")
+    mail.mail_to_call_tables(spark, inputs(spark, mail_messages=[message(1, (MAILED_REPORT, report))]), output)
+    published = tuples(Store(spark, output).read("calls_all"), "queue_no", "queue_no_", "call_date_", "call_date")
+    assert published == [("7", "8", "soon", date(2025, 2, 3))]
+
+
+def test_the_mailed_history_replaces_months_from_their_latest_sound_report(spark, output):
+    def load(*files):
+        history = mail.mailed_call_history(spark, inputs(spark, mail_messages=[message(1, *files)]), output)
+        return tuples(history, "report_date", "caller", "added_columns")
+
+    files = [
+        ("thismonth_3101_a.csv", call_report("5550001")),
+        ("thismonth_0502_a.csv", call_report("5550002")),
+        ("thismonth_0602_a.csv", widened(call_report("5550003"), "Trunk,Note,Charge", " T1,,0.5")),
+        ("thismonth_0702_a.csv", b"junk"),
+    ]
+    expected = [(date(2025, 1, 31), "5550001", ""), (date(2025, 2, 6), "5550003", "Trunk= T1;Charge=0.5")]
+    assert load(files[0]) == expected[:1]
+    assert load(*files) == expected
+    assert tuples(Store(spark, output).read("mailed_calls"), "trunk") == [(None,), (" T1",)]
+    assert tuples(Store(spark, output).read("rejected_reports"), "reason") == [("missing_header",)]
+    assert load(("thismonth_0802_a.csv", call_report("AGM line"))) == expected[:1]
+
+
+def test_tickets_stay_open_until_the_month_in_which_they_are_resolved(spark):
+    endings = [("Closed", "01:00:00"), ("Closed", ""), ("Open", "00:00:01")]
+    tickets = [[number, "", status, "2024-12-31 23:00:00", "", span] for number, (status, span) in enumerate(endings)]
+    export = csv_file([list(TICKET_EXPORT.required), *tickets])
+    messages = [message(1, ("tickets_a.csv", export), (MAILED_REPORT, call_report("5550001", "5550001")))]
+    assert tuples(mail.monthly_service_report(spark, inputs(spark, mail_messages=messages))) == [
+        (1, date(2024, 12, 1), 0, 0, 0, 3, 0, 3, None),
+        (1, date(2025, 1, 1), 0, 0, 0, 0, 1, 2, 3600),
+        (1, date(2025, 2, 1), 2, 2, 0, 0, 0, 2, None),
+    ]

@@ -45,12 +45,10 @@ def test_preview_exports_three_sections_and_changes_no_table(spark, source, outp
     preview = reconciliation.reconciliation_preview(spark, source, output)
     assert tuples(preview.groupBy("match_status").count()) == [("Matched", 5), ("Unmatched", 4)]
     store = Store(spark, output)
-    sections = Path(store.path("preview_report"), "register_id=1").glob("section=*")
-    assert {section.name: len(report_rows(section)) for section in sections} == {
-        "section=Matched": 5,
-        "section=Unmatched": 4,
-        "section=All": 9,
-    }
+    report = Path(store.path("preview_report"), "register_id=1")
+    sections = {section.name: len(report_rows(section)) for section in report.glob("section=*")}
+    assert sections == {"section=Matched": 5, "section=Unmatched": 4}
+    assert len(report_rows(report)) == 9
     assert tuples(store.read("missing_ledgers"), "ledger_name") == [("Dividend7",)]
     assert not {"dividend_ledger", "payments"} & set(store.names())
 

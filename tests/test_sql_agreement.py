@@ -26,10 +26,14 @@ STATEMENTS = _statements()
 JOINING_JOBS = [
     "batch_by_batch_reconciliation",
     "call_report_changes",
+    "dividend_reconciliation",
     "ledger_change_log",
+    "ledger_version_history",
     "leftover_match_suggestions",
     "linked_shareholder_accounts",
+    "mailed_call_history",
     "missed_call_callbacks",
+    "reconciliation_preview",
     "repeat_visit_rate",
     "unmatched_payment_reasons",
     "visitor_name_clusters",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -12,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from scripdesk.defaults import AS_OF
 from scripdesk.operators.walkins.scorecard import SCHEDULED_PERIODS
 from scripdesk.plans.outputs import read_group
 from scripdesk.plans.scorecards import period_scorecards
@@ -35,12 +38,16 @@ class Feed:
         self.start = partial(job, spark, landing=str(self.landing), output=str(folder / "output"))
 
     def deliver(self, *deliveries: list[dict]) -> None:
-        """Land some deliveries together, as files and folders in turn, and run the job until it has caught up."""
+        """Land some deliveries together, as files and folders in turn, and run the job until it has caught up.
+
+        Each one's file is dated a year before the one that landed ahead of it, like a delivery that was held back.
+        """
         for rows in deliveries:
             number = len(list(self.landing.iterdir()))
             path = self.landing / (f"{number}.parquet" if number % 3 else f"{number}/part.parquet")
             path.parent.mkdir(exist_ok=True)
             pq.write_table(arrow_rows(self.table, rows), path)
+            os.utime(path, (time.time() - number * 365 * 86400,) * 2)
         self.start().awaitTermination()
 
     def deliver_and_replay(self, *deliveries: list[dict]) -> None:
@@ -179,8 +186,22 @@ def test_the_batch_received_last_decides_whenever_it_is_delivered(spark, tmp_pat
     ]
 
 
+def test_the_payment_stream_keeps_all_columns_and_writes_only_changes(spark, tmp_path, without_broadcasts):
+    source = inputs(spark, dividend_ledger=[ledger_row(1, 1), ledger_row(1, 2)], payment_batches=[batch(2, 10, 7)])
+    source.tables["dividend_ledger"] = source.tables["dividend_ledger"].selectExpr("*", "'mine' AS pay_date")
+    feed = Feed(spark, tmp_path, "payments", partial(stream_payment_batches, source=source))
+    first = arrow_rows("payments", [payment(1, "1", 2)]).append_column("payee", [["Ada"]])
+    pq.write_table(first, feed.landing / "first.parquet")
+    feed.deliver()
+    whole = feed.store.path("dividend_ledger")
+    feed.deliver([payment(1, "2", 3, batch_id=2)])
+    assert feed.store.path("dividend_ledger") == whole and Path(whole, "ledger_no=1").is_dir()
+    assert feed.rows("dividend_ledger", "payment_date", "pay_date") == [(None, "mine"), (january(3), "mine")]
+    assert feed.rows("payments", "batch_id", "payee") == [(1, "Ada"), (2, None)]
+
+
 def test_live_scorecards_equal_the_scheduled_ones(spark, tmp_path, folders):
-    feed = Feed(spark, tmp_path, "visits", partial(stream_scorecards, source=folders["awkward"]))
+    feed = Feed(spark, tmp_path, "visits", partial(stream_scorecards, source=folders["awkward"], as_of=AS_OF))
     visits = table_rows(folders["awkward"], "visits")
     feed.deliver(visits[1::2])
     feed.deliver_and_replay(visits[::2])
@@ -189,8 +210,8 @@ def test_live_scorecards_equal_the_scheduled_ones(spark, tmp_path, folders):
 
 
 def test_hourly_visits_count_each_ticket_once_however_late(spark, tmp_path):
-    def ticket(number: int, time: str, wait: float | None) -> dict:
-        return {"queue_no": number, "visit_ts": time, "wait_min": wait}
+    def ticket(number: int, arrival: str, wait: float | None) -> dict:
+        return {"queue_no": number, "visit_ts": arrival, "wait_min": wait}
 
     feed = Feed(spark, tmp_path, "visits", stream_hourly_visits)
     first = ticket(1, "2025-01-06 09:10:00", 2)

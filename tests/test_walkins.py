@@ -156,3 +156,28 @@ def test_leaving_and_entering_in_one_second_do_not_overlap(spark):
         spark, *({"daily_date": datetime(2025, 1, 6), "enter_time": start, "callout_time": end} for start, end in waits)
     )
     assert tuples(visits.peak_queue_length(spark, source)) == [(date(2025, 1, 6), 4, 2, 30)]
+
+
+def test_the_dashboard_reads_the_visits_three_times(spark, folders, output):
+    rows, roster = read_tables(spark, folders["ordinary"], "visits", "agent_roster")
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    source = Inputs(tables={"visits": rows.mapInArrow(counted, rows.schema), "agent_roster": roster})
+    dashboard.dashboard_refresh(spark, source, output)
+    assert rows_read.value == 3 * rows.count()
+
+
+def test_scorecards_accept_other_time_formats(spark):
+    source = office(spark, {"visit_ts": "26.02.2025 09:30"})
+    assert scorecards.agent_scorecard(spark, source, period="yesterday").count() == 0
+    assert scorecards.period_scorecards(spark, source, time_formats=["dd.MM.yyyy HH:mm"]).count() == 5
+
+
+def test_searching_a_very_long_enquiry_does_not_stall(spark):
+    enquiries = [{"details": "bank " * 100_000 + ending} for ending in ("", "\nmandate", "MANDATE")]
+    assert tuples(visits.visit_search(spark, office(spark, *enquiries)), "queue_no") == [(2,)]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import io
-import json
 import random
 import zipfile
 from collections import defaultdict
@@ -169,15 +168,40 @@ def test_import_and_apply(spark, folder, output):
     assert tuples(store.read("update_counts").where("row_level = 'total'"), "rows_updated") == [(updated,)]
 
 
-def test_table_load_keeps_every_cell(spark, folder):
-    table = workbooks.workbook_table_load(spark, folder, max_columns=4).toArrow().to_pylist()
-    kept = [
-        (row["workbook_id"], row["row_no"], name)
-        for row in table
-        for name, value in [*list(row.items())[2:-1], *json.loads(row["other_cells"] or "{}").items()]
+def filled_cells(table, store: Store) -> list[tuple]:
+    """Where the wide table has a value, and where a cell is listed as not fitting."""
+    values = [
+        (row["workbook_id"], row["row_no"], name.removesuffix("_"))
+        for row in table.toArrow().to_pylist()
+        for name, value in list(row.items())[2:]
         if value is not None
     ]
-    assert sorted(kept) == tuples(workbooks.workbook_import(spark, folder), "workbook_id", "row_no", "column_name")
+    return sorted(values + tuples(store.read("misfit_cells"), "workbook_id", "row_no", "column_name"))
+
+
+def test_table_load_keeps_every_cell(spark, folder, output):
+    table = workbooks.workbook_table_load(spark, folder, output, types="sno bigint, date date, amount decimal(14,2)")
+    assert {("sno", "bigint"), ("date", "date"), ("amount", "decimal(14,2)")} <= set(table.dtypes)
+    cells = tuples(workbooks.workbook_import(spark, folder), "workbook_id", "row_no", "column_name")
+    assert filled_cells(table, Store(spark, output)) == cells
+
+
+def test_bank_workbooks_load_typed_and_whole(spark, output):
+    folder = data_folder("sf0.01")
+    table = workbooks.bank_workbook_load(spark, folder, output)
+    assert {("valuedate", "timestamp_ntz"), ("daysheld", "bigint"), ("matched", "bigint")} <= set(table.dtypes)
+    files = spark.read.parquet(f"{folder}/bank_workbooks.parquet").selectExpr("*", "1 AS register_id")
+    cells = workbooks.workbook_import(spark, Inputs(tables={"workbooks": files}))
+    assert filled_cells(table, Store(spark, output)) == tuples(cells, "workbook_id", "row_no", "column_name")
+
+
+def test_every_header_gives_a_column_and_custom_formats_tell_dates(spark):
+    styled = [Markup(f' s="{style}"><v>45664</v>') for style, _ in enumerate(plain.FORMATS, 2)]
+    rows = [[*(f"c{place:03}" for place in range(300)), "Matched"], [*styled, *range(300 - len(styled))]]
+    table = workbooks.workbook_table_load(spark, inputs(spark, workbooks=[workbook_row(1, workbook({"a": rows}))]))
+    dated = ["timestamp_ntz" if is_date else "bigint" for is_date in plain.FORMATS.values()]
+    assert [kind for _, kind in table.dtypes[2:-1]] == [*dated, *["bigint"] * (300 - len(styled))]
+    assert tuples(table, "c000", "c002", "c299", "matched") == [(datetime(2025, 1, 7), 45664, 294, None)]
 
 
 def test_table_load_unites_layouts_and_infers_types(spark):
@@ -185,11 +209,11 @@ def test_table_load_unites_layouts_and_infers_types(spark):
     second = [["paid", "sno", "amount", "ref."], [True, 6, 2.5, Day(45664)], [None, None, None, "x"]]
     files = [workbook_row(number, workbook({"Sheet1": rows})) for number, rows in enumerate([first, second])]
     table = workbooks.workbook_table_load(spark, inputs(spark, workbooks=files))
-    types = {"amount": "double", "date": "timestamp_ntz", "paid": "boolean", "ref.": "string", "sno": "bigint"}
-    assert table.dtypes[2:-1] == list(types.items())
+    types = ["double", "timestamp_ntz", "boolean", "string", "string", "bigint"]
+    assert table.dtypes[2:] == list(zip(["amount", "date", "paid", "ref.", "row_no_", "sno"], types))
     assert tuples(table) == [
-        (0, 2, 1, datetime(2025, 1, 7, 12), None, "12345678", 5, '{"row_no":"mine"}'),
-        (1, 2, 2.5, None, True, "2025-01-07 00:00:00", 6, None),
+        (0, 2, 1, datetime(2025, 1, 7, 12), None, "12345678", "mine", 5),
+        (1, 2, 2.5, None, True, "2025-01-07 00:00:00", None, 6),
         (1, 3, None, None, None, "x", None, None),
     ]
 

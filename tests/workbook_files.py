@@ -9,6 +9,7 @@ import zipfile
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import date, timedelta
 from decimal import ROUND_HALF_UP, Decimal
+from string import ascii_uppercase
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -24,6 +25,9 @@ class Markup(str):
 
 ERROR = Markup(' t="e"><v>#N/A</v>')
 
+# Custom number formats, which are the cell styles from 2 on, and whether each shows a date.
+FORMATS = {"dd/mm/yyyy": True, r"[$-409]d\-mmm\-yy;@": True, '0" days"': False, r"0\d": False, "[Red]0.00": False}
+
 Grid = dict[int, dict[int, object]]
 
 
@@ -42,7 +46,7 @@ def workbook(sheets: Mapping[str, Sequence[Sequence]], *, shared: bool = True, p
         return f' s="1"><v>{float(value)}</v>' if isinstance(value, Day) else f"><v>{value}</v>"
 
     def row(number: int, values: Sequence) -> str:
-        letters = [*map(chr, range(65, 91)), "AA", "AB"]
+        letters = (first + second for first in ("", *ascii_uppercase) for second in ascii_uppercase)
         cells = (
             f'<c r="{letter}{number}"{cell(value)}</c>' for letter, value in zip(letters, values) if value is not None
         )
@@ -64,9 +68,10 @@ def workbook(sheets: Mapping[str, Sequence[Sequence]], *, shared: bool = True, p
         "xl/workbook.xml"
     ] = f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">{properties}<sheets>{"".join(tabs)}</sheets></workbook>'
     parts["xl/sharedStrings.xml"] = f'<sst xmlns="{MAIN}">{"".join(f"<si>{text}</si>" for text in strings)}</sst>'
-    parts[
-        "xl/styles.xml"
-    ] = f'<styleSheet xmlns="{MAIN}"><cellXfs><xf numFmtId="0"/><xf numFmtId="14"/></cellXfs></styleSheet>'
+    formats = (f'<numFmt numFmtId="{at}" formatCode="{html.escape(code)}"/>' for at, code in enumerate(FORMATS, 164))
+    styles = (f'<xf numFmtId="{number}"/>' for number in (0, 14, *range(164, 164 + len(FORMATS))))
+    looks = f"<numFmts>{''.join(formats)}</numFmts><cellXfs>{''.join(styles)}</cellXfs>"
+    parts["xl/styles.xml"] = f'<styleSheet xmlns="{MAIN}">{looks}</styleSheet>'
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as package:
         for name, text in parts.items():
