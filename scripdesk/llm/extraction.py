@@ -1,162 +1,89 @@
-"""The main text of web pages, found with a suffix array over each host's pages.
+"""The main text of web pages, found with suffix arrays over each host's pages.
 
 A host's token streams are concatenated and their suffixes sorted, which puts every long repeated substring next to
 its other occurrences. Text covered by substrings that recur on distinct pages is boilerplate, and the unique runs
 are kept. Articles also quote and copy each other, so where a host keeps its articles, text has to recur on nearly
 all pages before it goes. What the markup itself calls a menu, advert or comment goes too, repeated or not.
 
-A large host is split by a hash of the page into shards, each with its own suffix array. A shard is a random sample
-of about a thousand pages, so it sees the host's templates, but not a repeat that is confined to a few pages.
+A large host is split into shards, each with its own suffix array. The shards twice exchange their counts, so every
+decision rests on all the host's pages and the result does not depend on the split. The pages are parsed and shuffled
+once, and all three passes read that shuffle.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from itertools import chain, groupby
-from operator import itemgetter
+from collections.abc import Callable
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scripdesk.functions.columns import named
-from scripdesk.llm.arrays import lists, offsets, ranges
 from scripdesk.llm.expressions import or_empty
-from scripdesk.llm.page_tokens import read_page
+from scripdesk.llm.page_suffixes import Repeats, Shard, tokenize_pages
 from scripdesk.operators.joins import lookup
 from scripdesk.session import shuffle_partitions
 
 HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
+SHARD_BYTES = 2 << 20
 # A page counts as this many bytes more than its markup, which bounds the rows of a shard.
 PAGE_BYTES = 256
 
+SHARD = ("host", "shard")
+COUNTS = "key bigint, amount bigint, host bigint, shard bigint, shards bigint"
 
-@dataclass(frozen=True)
-class Repeats:
-    """When repeated text is boilerplate.
 
-    A block goes if the share ``covered`` of its words lies in substrings of at least ``tokens`` tags and words that
-    recur on two distinct pages. In a region of mostly unique text they must recur on the share ``template`` of the
-    pages, and in a declared article also on at least ``article_pages``. Without ``trust_markup``, only repeats decide.
-    """
-
-    tokens: int = 8
-    covered: float = 0.7
-    template: float = 0.8
-    article_pages: int = 5
-    trust_markup: bool = True
-    shard_bytes: int = 4 << 20
-
-
-def extract_text(pages: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
+def extract_text(pages: DataFrame, repeats: Repeats = Repeats(), shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """One row per row of ``page_id``, ``url`` and ``html``: the first two, and the kept blocks as lines of ``text``.
 
     A null or empty page gives an empty text. Pages without a URL form one host. Pages with the same tokens count as
     one, so copies and repeated rows never erase each other. Other columns are ignored.
     """
-    host = F.lower(F.regexp_extract(or_empty("url"), HOST, 1))
-    rows = pages.select(F.col("page_id").cast("bigint"), "url", *named(host=F.xxhash64(host), html=or_empty("html")))
-    rows = rows.withColumn("size", F.octet_length("html"))
-    shards = F.ceil(F.sum(F.col("size") + PAGE_BYTES) / repeats.shard_bytes)
+
+    def first_counts(members: pa.Table) -> pa.Table:
+        return _counts(members, lambda: Shard(members, None, repeats).first_counts())
+
+    def second_counts(members: pa.Table, notes: pa.Table) -> pa.Table:
+        return _counts(members, lambda: Shard(members, notes, repeats).second_counts())
+
+    def texts(members: pa.Table, notes: pa.Table) -> pa.Table:
+        found = Shard(members, notes, repeats).texts() if len(members) else pa.array([], pa.string())
+        return members.select(["page_id", "url"]).append_column("text", found)
+
+    shards = _shards(pages, shard_bytes).groupBy(*SHARD)
+    notes = _host_notes(shards.applyInArrow(first_counts, COUNTS))
+    more = _host_notes(shards.cogroup(notes.groupBy("to_host", "to_shard")).applyInArrow(second_counts, COUNTS))
+    informed = shards.cogroup(notes.unionByName(more).groupBy("to_host", "to_shard"))
+    return informed.applyInArrow(texts, "page_id bigint, url string, text string")
+
+
+def _shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
+    """The tokenized pages, dealt to the ``shards`` of their host by content, so that copies stay together."""
+    host = F.xxhash64(F.lower(F.regexp_extract(or_empty("url"), HOST, 1)))
+    html = or_empty("html").cast("binary")
+    rows = pages.select(*named(page_id="bigint(page_id)", url="string(url)", host=host, html=html))
+    shards = F.ceil(F.sum(F.length("html") + PAGE_BYTES) / shard_bytes)
     large = rows.groupBy("host").agg(shards.alias("shards")).where("shards > 1")
-    shard = "xxhash64(host, pmod(xxhash64(html), coalesce(shards, 1)))"
-    rows = lookup(rows, large, ["host"]).select("page_id", "url", "size", *named(shard=shard, html="binary(html)"))
-    dealt = rows.mapInArrow(_compress, rows.schema).repartition(shuffle_partitions(pages.sparkSession), "shard")
-
-    def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
-        for _, members in groupby(chain.from_iterable(batch.to_pylist() for batch in batches), itemgetter("shard")):
-            members = list(members)
-            markup = (pa.decompress(page["html"], page["size"], "zstd", asbytes=True) for page in members)
-            found = main_texts([html.decode(errors="replace") for html in markup], repeats)
-            yield pa.RecordBatch.from_pylist([page | {"text": text} for page, text in zip(members, found)], schema)
-
-    return dealt.sortWithinPartitions("shard").mapInArrow(extract, "page_id bigint, url string, text string")
-
-
-def main_texts(markup: Sequence[str], repeats: Repeats = Repeats()) -> list[str]:
-    """The main text of each page of one host."""
-    numbers, streams, blocks, page_of = {}, [], [], []
-    for html in markup:
-        tokens, own_blocks = read_page(html)
-        page_of.append(numbers.setdefault("\n".join(tokens), len(streams)))
-        if page_of[-1] == len(streams):
-            blocks += [(len(streams), *block) for block in own_blocks]
-            streams.append(pa.array([*tokens, f"<end of page {len(streams)}>"]))
-
-    lines = [[] for _ in streams]
-    if blocks:
-        stream, sizes = pa.concat_arrays(streams), np.array([len(tokens) for tokens in streams])
-        support = page_support(stream.dictionary_encode().indices.to_numpy(), sizes, repeats.tokens)
-        page, start, end, *marks = np.array(blocks).T
-        words = ranges(offsets(sizes)[page] + start, end - start)
-        kept = ~_boilerplate(support[words], end - start, *marks, len(streams), repeats)
-        shown = pc.binary_join(lists(stream.take(words), end - start), " ")
-        for number, line in zip(page[kept], shown.filter(kept).to_pylist()):
-            lines[number].append(line)
-    return ["\n".join(lines[number]) for number in page_of]
-
-
-def suffix_array(codes: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The suffixes in the order of their first ``depth`` tokens, by prefix doubling, and the rank of each.
-
-    Suffixes that agree that far share a rank and stay in text order. Sorting deeper would add nothing, since a longer
-    repeat is a run of repeats of this length.
-    """
-    ranks, known, size = codes.astype(np.int64), 1, len(codes)
-    while known < depth:
-        step = min(known, depth - known)
-        following = np.concatenate([ranks[step:] + 1, np.zeros(min(step, size), dtype=np.int64)])
-        ranks = np.unique(ranks * (size + 1) + following, return_inverse=True)[1]
-        known += step
-    ranks, suffixes = np.divmod(np.sort(ranks * size + np.arange(size)), size)
-    return suffixes, ranks
-
-
-def page_support(codes: np.ndarray, page_sizes: np.ndarray, length: int) -> np.ndarray:
-    """For each token, the most distinct pages that share a substring of ``length`` tokens which covers it."""
-    suffixes, ranks = suffix_array(codes, length)
-    pages = np.repeat(np.arange(len(page_sizes)), page_sizes)[suffixes]
-    another_page = (np.diff(ranks, prepend=-1) != 0) | (np.diff(pages, prepend=-1) != 0)
-    starting_here = np.empty(len(codes), dtype=np.int32)
-    starting_here[suffixes] = np.bincount(ranks[another_page])[ranks]
-    support = starting_here.copy()
-    for back in range(1, length):
-        np.maximum(support[back:], starting_here[:-back], out=support[back:])
-    return support
-
-
-def _compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pack each page for the shuffle, whose own codec does little for prose."""
-    for batch in batches:
-        packed = pa.array((pa.compress(html.as_buffer(), "zstd", asbytes=True) for html in batch["html"]), pa.binary())
-        yield batch.drop_columns("html").append_column("html", packed)
-
-
-def _boilerplate(
-    support: np.ndarray,
-    sizes: np.ndarray,
-    region: np.ndarray,
-    in_article: np.ndarray,
-    is_furniture: np.ndarray,
-    pages: int,
-    repeats: Repeats,
-) -> np.ndarray:
-    """Which blocks go, given the page support of all their words end to end."""
-
-    def covered_words(needed: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(support >= np.repeat(needed, sizes), offsets(sizes)[:-1], dtype=np.int64)
-
-    needed = np.full(len(sizes), 2)
-    regions = np.unique(region, return_inverse=True)[1]
-    mostly_unique = 2 * np.bincount(regions, covered_words(needed)) < np.bincount(regions, sizes)
-    template_pages = max(2, math.ceil(repeats.template * pages))
-    needed[mostly_unique[regions]] = template_pages
-    if repeats.trust_markup:
-        needed[in_article > 0] = max(template_pages, repeats.article_pages)
-        needed[is_furniture > 0] = 1
-    return covered_words(needed) >= repeats.covered * sizes
+    columns = "page_id bigint, url string, host bigint, shards bigint, tokens binary, size bigint, blocks binary"
+    tokenized = lookup(rows, large, ["host"]).fillna({"shards": 1}).mapInArrow(tokenize_pages, columns)
+    dealt = tokenized.withColumn("shard", F.expr("pmod(xxhash64(tokens), shards)"))
+    return dealt.repartition(shuffle_partitions(pages.sparkSession), *SHARD)
+
+
+def _counts(members: pa.Table, count: Callable[[], pa.Table]) -> pa.Table:
+    """A shard's counts under its address. A host's only shard has nobody to tell."""
+    nothing = pa.array([], pa.int64())
+    is_split = len(members) and members["shards"][0].as_py() > 1
+    counts = count() if is_split else pa.table({"key": nothing, "amount": nothing})
+    for name in (*SHARD, "shards"):
+        counts = counts.append_column(name, pa.repeat(members[name][0], len(counts)) if is_split else nothing)
+    return counts
+
+
+def _host_notes(counts: DataFrame) -> DataFrame:
+    """Send each total to the shards that had only part of it, and each key without an amount to all shards."""
+    same_key = Window.partitionBy("host", "key")
+    summed = counts.withColumns({"total": F.sum("amount").over(same_key), "first": F.min("shard").over(same_key)})
+    recipients = """explode(CASE WHEN total <> amount THEN array(shard)
+                                 WHEN total IS NULL AND shard = first THEN sequence(0, shards - 1) END)"""
+    return summed.select("key", "total", *named(to_host="host", to_shard=recipients))

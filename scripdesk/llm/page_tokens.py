@@ -24,6 +24,8 @@ FURNITURE_NAMES = re.compile(
     r"|consent|contentinfo|cookies?|footer|masthead|menu|nav|navbar|navigation|newsletter|notice|promo|related|share"
     r"|sidebar|sponsor\w*)(?![a-z])"
 )
+# What the markup declares a block to be.
+PLAIN, ARTICLE, FURNITURE = range(3)
 
 
 class Block(NamedTuple):
@@ -33,10 +35,9 @@ class Block(NamedTuple):
     """
 
     start: int
-    end: int
+    size: int
     region: int
-    in_article: bool
-    is_furniture: bool
+    kind: int
 
 
 class _Element(NamedTuple):
@@ -74,7 +75,7 @@ class _PageReader(HTMLParser):
         region = outer.region
         if tag not in INLINE_TAGS and tag not in UNSEEN_TAGS:
             self._end_block()
-            self.tokens.append(f"<{tag} {re.sub('[0-9]+', '', names) if names else ''}>")
+            self.tokens.append(f"<{tag} {re.sub(r'[0-9\n]+', '', names) if names else ''}>")
             if names or tag != "p":
                 region = zlib.crc32(self.tokens[-1].encode(), region)
         if tag in VOID_TAGS:
@@ -107,10 +108,9 @@ class _PageReader(HTMLParser):
 
     def _end_block(self) -> None:
         if words := "".join(self._pieces).split():
-            element, start = self._open[-1], len(self.tokens)
+            element = self._open[-1]
             menu = self._linked > 0 and not element.in_article and 3 * self._linked > 2 * sum(map(len, words))
+            kind = FURNITURE if element.is_furniture or menu else ARTICLE if element.in_article else PLAIN
+            self.blocks.append(Block(len(self.tokens), len(words), element.region, kind))
             self.tokens += words
-            self.blocks.append(
-                Block(start, len(self.tokens), element.region, element.in_article, element.is_furniture or menu)
-            )
         self._pieces, self._linked = [], 0

@@ -9,10 +9,11 @@ import re
 import numpy as np
 import pytest
 
-from scripdesk.llm.extraction import Repeats, extract_text, main_texts, page_support
+from scripdesk.llm.extraction import extract_text
+from scripdesk.llm.page_suffixes import Repeats, pages_per_interval
 from scripdesk.llm.queries import page_texts
 from tests.llm.corpora import prose
-from tests.support import data_folder, frame, in_order, table_rows, tuples
+from tests.support import data_folder, executed_plan, frame, in_order, table_rows, tuples
 
 COLUMNS = "page_id bigint, url string, html string, shard string, text string"
 
@@ -27,43 +28,49 @@ def unlabelled_page(article, number):
     )
 
 
-def test_page_support_agrees_with_a_plain_search():
+def test_the_suffix_array_agrees_with_a_plain_search():
     draw = random.Random(0)
     for length in (1, 2, 3, 5, 8):
         pages = [[*draw.choices([0, 1], k=draw.randrange(40)), 2 + number] for number in range(9)]
         windows = [[tuple(page[at : at + length]) for at in range(len(page))] for page in pages]
-        expected = [
-            max(sum(window in other for other in windows) for window in own[max(at - length + 1, 0) : at + 1])
-            for own in windows
-            for at in range(len(own))
-        ]
-        assert page_support(np.concatenate(pages), np.array(list(map(len, pages))), length).tolist() == expected
+        expected = [sum(window in other for other in windows) for own in windows for window in own]
+        interval_at, counts = pages_per_interval(np.concatenate(pages), np.array(list(map(len, pages))), length)
+        assert counts[interval_at].tolist() == expected
 
 
-@pytest.mark.parametrize("shard_bytes", [1 << 22, 60_000])
+@pytest.mark.parametrize("shard_bytes", [1 << 22, 60_000, 1500])
 def test_repeats_alone_remove_a_template_and_spare_quotes_and_copies(spark, shard_bytes):
     quote = "A well known saying that many of these articles like to quote at length"
+    notice = '<div class="e">A rare notice that just two pages of the whole host happen to show</div>'
     articles = [prose(n % 190, 60) + f"\n{quote}" * (n % 4 == 0) for n in range(200)]
-    rows = [(n, f"https://News.example.org:80/{n}", unlabelled_page(text, n)) for n, text in enumerate(articles)]
-    found = extract_text(frame(spark, COLUMNS, rows), Repeats(shard_bytes=shard_bytes, trust_markup=False))
+    pages = [unlabelled_page(text, n) + notice * (n in (7, 8)) for n, text in enumerate(articles)]
+    rows = [(n, f"https://News.example.org:80/{n}", page) for n, page in enumerate(pages)]
+    found = extract_text(frame(spark, COLUMNS, rows), Repeats(trust_markup=False), shard_bytes)
     assert tuples(found, "page_id", "text") == list(enumerate(articles))
 
 
-@pytest.mark.parametrize(
-    ("markup", "text"),
-    [
-        ("<p>a&amp;b &lt;i&gt; &#233;\n c<b>d</b><br>e<p>f", "a&b <i> é cd\ne\nf"),
-        ("<title>t</title><script>x='</p>'</script><style>p{}</style><!-- c -->kept", "kept"),
-        ("<header>h</header><nav>n</nav><article><header>Title</header>Body</article><footer>f", "Title\nBody"),
-        ("<main>Body<div id='comments'><article>Nice</article></div><form>Name</form></main><aside>s", "Body"),
-        ("<div class='cookie-notice'>c</div><div class='has-sidebar address'>Body</div><div><a>Next</a></div>", "Body"),
-        ("</div></b>stray <![if x]> tags <", "stray tags <"),
-        ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
-    ],
-    ids=range(7),
-)
-def test_a_lone_page_is_read_from_its_markup(markup, text):
-    assert main_texts([markup]) == [text]
+@pytest.mark.parametrize("shard_bytes", [1 << 22, 2000])
+def test_article_text_goes_from_exactly_the_template_share_on_however_the_host_is_split(spark, shard_bytes):
+    template, common = (" ".join(prose(seed, 12).split()) for seed in ("template", "common"))
+    lines = [[f"own{n}", *[template] * (n < 40), f"more{n}", *[common] * (n >= 11)] for n in range(50)]
+    rows = [(n, "a.example", "<article>" + "<p>".join(own)) for n, own in enumerate(lines)]
+    found = extract_text(frame(spark, COLUMNS, rows), shard_bytes=shard_bytes)
+    assert [text.split("\n") for _, _, text in tuples(found)] == [[x for x in own if x != template] for own in lines]
+    assert executed_plan(found).partition("Initial Plan")[0].count("tokenize_pages") == 1
+
+
+def test_a_lone_page_is_read_from_its_markup(spark):
+    cases = {
+        "<p>a&amp;b &lt;i&gt; &#233;\n c<b>d</b><br>e<p class='x\ny'>f": "a&b <i> é cd\ne\nf",
+        "<title>t</title><script>x='</p>'</script><style>p{}</style><!-- c -->kept": "kept",
+        "<header>h</header><nav>n</nav><article><header>Title</header>Body</article><footer>f": "Title\nBody",
+        "<main>Body<div id='comments'><article>Nice</article></div><form>Name</form></main><aside>s": "Body",
+        "<div class='cookie-notice'>c</div><div class='has-sidebar address'>Body</div><div><a>Next</a></div>": "Body",
+        "</div></b>stray <![if x]> tags <": "stray tags <",
+        "<div>" * 20_000 + "deep" + "</span>" * 20_000: "deep",
+    }
+    rows = [(n, f"//host{n}.example", markup) for n, markup in enumerate(cases)]
+    assert tuples(extract_text(frame(spark, COLUMNS, rows)), "page_id", "text") == list(enumerate(cases.values()))
 
 
 def test_odd_rows_and_an_empty_table(spark):
