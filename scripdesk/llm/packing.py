@@ -51,8 +51,9 @@ def form_batches(
     """Add ``bucket``, ``padded_length``, ``batch_id`` and ``slot`` to rows of ``doc_id``, ``piece`` and ``n_tokens``.
 
     The rows may hold anything else, such as the ids from a tokenizer; a column named like an added one is replaced.
-    A null length counts as 0. A batch holds as many padded sequences as fit in ``batch_tokens``, so only the last
-    of each bucket can be short. Sequences are dealt in a seeded random order, and repeated rows get a slot each.
+    A null length counts as 0. A bucket has the fewest batches that hold its padded sequences within
+    ``batch_tokens`` each. They are dealt out like cards, in a seeded random order, so the batches are equally full and
+    the copies of a repeated row go to different ones.
     """
     rows = sequences.select(whole_row(), *named(length="greatest(n_tokens, 0)"))
     # Overlong sequences share one cell, which bounds the histogram by the budget.
@@ -62,7 +63,7 @@ def form_batches(
 
     plan = constant(
         _bucket_plan(histogram, buckets, batch_tokens),
-        "array<struct<bucket int, padded_length bigint, batch_rows bigint, first_batch bigint>>",
+        "array<struct<bucket int, padded_length bigint, batches bigint, first_batch bigint>>",
     )
     fitting = F.filter(plan, lambda bucket: bucket["padded_length"] >= F.col("length"))
     bucketed = rows.select("row", F.inline(F.slice(fitting, 1, 1)))
@@ -71,8 +72,8 @@ def form_batches(
     added = {
         "bucket": "bucket",
         "padded_length": "padded_length",
-        "batch_id": "first_batch + place DIV batch_rows",
-        "slot": "place % batch_rows",
+        "batch_id": "first_batch + place % batches",
+        "slot": "place DIV batches",
     }
     kept = [F.col("row")[name].alias(name) for name in sequences.columns if name.lower() not in added]
     return placed.select(*kept, *named(**added))
@@ -100,9 +101,10 @@ def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
 
 
 def _bucket_plan(histogram: Mapping[int, int], buckets: int, batch_tokens: int) -> list[dict]:
-    plan, batches = [], 0
+    plan, first_batch = [], 0
     for bucket, (lower, upper) in enumerate(pairwise([-1, *optimal_boundaries(histogram, buckets)])):
-        batch_rows = batch_tokens // max(upper, 1)
-        plan.append({"bucket": bucket, "padded_length": upper, "batch_rows": batch_rows, "first_batch": batches})
-        batches += math.ceil(sum(count for length, count in histogram.items() if lower < length <= upper) / batch_rows)
+        sequences = sum(count for length, count in histogram.items() if lower < length <= upper)
+        batches = math.ceil(sequences / (batch_tokens // max(upper, 1)))
+        plan.append({"bucket": bucket, "padded_length": upper, "batches": batches, "first_batch": first_batch})
+        first_batch += batches
     return plan

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import random
 from collections import defaultdict
 from itertools import combinations
@@ -26,7 +27,7 @@ def test_boundaries_are_as_good_as_any():
         assert padded_size(histogram, found) == min(padded_size(histogram, [*cut, longest]) for cut in choices)
 
 
-def test_batches_are_full_within_budget_and_lose_no_text(spark):
+def test_batches_are_fewest_within_budget_and_lose_no_text(spark):
     rows = [(n, prose(n, n % 7 * 20 + n % 3), None) for n in range(200)] + odd_rows()
     packed = pack(corpus(spark, rows), max_length=100, buckets=4, batch_tokens=450).orderBy("piece").collect()
     batches, joined = defaultdict(list), defaultdict(str)
@@ -38,13 +39,15 @@ def test_batches_are_full_within_budget_and_lose_no_text(spark):
     assert sum(map(len, joined.values())) == sum(len(text or "") for _, text, _ in rows)
 
     assert sorted(batches) == list(range(len(batches)))
-    short = []
+    sizes = defaultdict(list)
     for members in batches.values():
         (length,) = {row.padded_length for row in members}
         assert sorted(row.slot for row in members) == list(range(len(members)))
         assert len(members) * length <= 450
-        short += [length] * (len(members) < 450 // max(length, 1))
-    assert len(short) == len(set(short)) <= 4
+        assert len({(row.doc_id, row.text) for row in members}) == len(members)
+        sizes[length].append(len(members))
+    for length, own in sizes.items():
+        assert len(own) == math.ceil(sum(own) / (450 // max(length, 1))) and max(own) - min(own) <= 1
 
 
 def test_partitioning_does_not_matter(spark):
