@@ -104,7 +104,8 @@ def _spans(text: Column, model: SpanModel, threshold: float) -> Column:
         fields = (span[name].alias(name) for name in ("kind", "start", "end", "certain"))
         return F.struct(*fields, model.probability(span).alias("probability"))
 
-    return F.filter(F.transform(candidates(text), scored), lambda span: span["certain"] | (span["probability"] >= threshold))
+    spans = F.transform(candidates(text), scored)
+    return F.filter(spans, lambda span: span["certain"] | (span["probability"] >= threshold))
 
 
 def _masked(text: Column, spans: Column) -> Column:

@@ -16,16 +16,18 @@ from scripdesk.functions.columns import named
 from scripdesk.llm.expressions import let, running
 
 CONTEXT_CHARS = 32
+LOCAL_PHONE = r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
 
 # Gazetteers: common names, words that mark a thing or a place, and the usual starts and ends of identifiers.
 GIVEN_NAMES = """
     ahmed alice amina ana andrea anna anne antonio barbara carlos carmen charles chen daniel david elena elizabeth emily
     emma fatima francisco hans ivan james jane jean jennifer john jose joseph juan julia karen laura linda luis maria
-    marie mary michael mohammed olga patricia paul peter pierre priya richard robert sarah sophie susan thomas wei william
+    marie mary michael mohammed olga patricia paul peter pierre priya richard robert sarah sophie susan thomas
+    wei william
 """.split()
 SURNAMES = """
-    ali anderson bernard brown davis doe dubois fernandez fischer garcia gonzalez hernandez ivanov johnson jones khan kim
-    kumar lee lopez martin martinez meyer miller moore müller nguyen patel perez rodriguez rossi sanchez schmidt
+    ali anderson bernard brown davis doe dubois fernandez fischer garcia gonzalez hernandez ivanov johnson jones khan
+    kim kumar lee lopez martin martinez meyer miller moore müller nguyen patel perez rodriguez rossi sanchez schmidt
     schneider silva singh smith taylor wang weber williams wilson zhang
 """.split()
 IMPERSONAL_WORDS = """
@@ -93,11 +95,15 @@ KINDS = {
         "call|fax|mobile|phone|tel|telephone",
         lambda span: F.length(_digits(span)).between(9, 15),
     ),
+    # The two patterns above run on into a number that follows, and then fail. The next two also find those cases.
+    "listed_card": Kind(
+        r"(?<![0-9])(?:(?<=[0-9][ -])[0-9]{13,19}(?![0-9])|[0-9]{13,19}(?=[ -][0-9]))", "digit", "cards", _is_card
+    ),
     "local_phone": Kind(
-        r"(?<![\w.+-])(?<![0-9] )(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])",
+        rf"(?<![\w.+-])(?:(?<![0-9] ){LOCAL_PHONE}(?![\w-])|(?:\+[0-9]{{1,3}} )?{LOCAL_PHONE}(?= [0-9]))",
         "digit",
         "call|fax|mobile|phone|tel|telephone",
-        lambda span: F.when(span.rlike(r"^\(?[2-9].*[.-]"), True),
+        lambda span: F.when(span.rlike(r"^\+|^\(?[2-9].*[.-]"), True),
     ),
     "national_id": Kind(
         r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])",

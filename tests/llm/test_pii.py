@@ -18,6 +18,8 @@ REDACTIONS = {
     "card 4111 1111 1111 1111 from 10.0.0.255": "card [CARD] from [IP]",
     "+1 (555) 555-0100 or 555-555-0199": "[PHONE] or [LOCAL_PHONE]",
     "+1 (555) 555-0100 1.2.3.4 end": "[PHONE] end",
+    "4111111111111111 5500000000000004 end": "[LISTED_CARD] [LISTED_CARD] end",
+    "+1 (555) 555-0100 190.137.223.204 end": "[LOCAL_PHONE] [IP] end",
     'token = "0b96a8c8d79c4a5085c919698889f59b"': 'token = "[SECRET]"',
     "ask Maria Garcia or Dr. Quillon Vex today": "ask [NAME] or Dr. [NAME] today",
     "SSN 123-45-6789, born on 1980-02-03": "SSN [NATIONAL_ID], born on [BIRTH_DATE]",
@@ -59,12 +61,13 @@ def model(spark):
 
 def test_certain_spans_agree_with_the_plain_patterns(spark, model):
     draw = random.Random(0)
-    pieces = [*"@..-+ _(é😀\n", "a", "a@b.c", "0", "12", "255.", "256", "007.", "1.2.", "+1", "4111111111111111", "5550100"]
+    pieces = [*"@..-+ _(é😀\n", *"a a@b.c 0 12 255. 256 007. 1.2. +1 4111111111111111 5550100".split()]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(40))) for _ in range(1500)]
     found = pii.find_spans(corpus(spark, enumerate(texts)), model)
     assert_native(executed_plan(found))
     for row in found.collect():
-        assert [(span.kind, span.start, span.end) for span in row.spans if span.certain] == plain_spans(texts[row.doc_id])
+        certain = [(span.kind, span.start, span.end) for span in row.spans if span.certain]
+        assert certain == plain_spans(texts[row.doc_id])
 
 
 def test_redaction_masks_personal_data_and_nothing_else(spark, model):
