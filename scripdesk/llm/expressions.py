@@ -52,9 +52,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The running sum, maximum or other associative combination of an array, in n log n steps."""
 
-    def widen(partial: Column, bit: Column) -> Column:
+    def widen(sums: Column, bit: Column) -> Column:
         reach = F.pow(2, bit).cast("int")
-        return F.transform(partial, lambda own, at: F.when(at >= reach, combine(partial[at - reach], own)).otherwise(own))
+        return F.transform(sums, lambda own, at: F.when(at >= reach, combine(sums[at - reach], own)).otherwise(own))
 
     def scan(array: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(array))) - 1), array, widen)

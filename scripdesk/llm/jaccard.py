@@ -118,7 +118,8 @@ def _classified(documents: DataFrame, similarity: Similarity) -> DataFrame:
 def _neighbourhoods(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``group`` of every ``node`` that has a candidate left after pruning."""
     width = similarity.band_rows
-    bands = ", ".join(f"xxhash64({at}, slice(signature, {at + 1}, {width}))" for at in range(0, similarity.hashes, width))
+    starts = range(1, similarity.hashes + 1, width)
+    bands = ", ".join(f"xxhash64({start}, slice(signature, {start}, {width}))" for start in starts)
     entries = nodes.selectExpr("node", f"explode(array({bands})) AS `group`")
     shared = materialize(entries.groupBy("group").count().where("count > 1").drop("count"), "shared-bands")
     members = lookup(entries, shared, ["group"], "left_semi").join(nodes.select("node", "copies", "signature"), "node")
@@ -174,7 +175,8 @@ def _sketch(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterat
         short = (shingles >> np.uint64(32)).astype(np.uint32)
         minima = np.column_stack([np.minimum.reduceat(short * multiplier, starts[:-1]) for multiplier in multipliers])
         signatures = lists(minima.astype(np.int16).ravel(), np.full(len(slab), similarity.hashes))
-        yield slab.drop_columns("text").append_column("digest", pa.array(digests)).append_column("signature", signatures)
+        sketched = slab.append_column("digest", pa.array(digests)).append_column("signature", signatures)
+        yield sketched.drop_columns("text")
 
 
 def _shingle_sets(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,9 @@ NAMES = {
     "apache": ("Apache License, Version 2.0", "Apache License", "Apache-2.0"),
     "bsd": ("BSD License", "BSD-2-Clause", "BSD-3-Clause", "BSD-style license"),
     "cc-by": ("CC BY 3.0", "CC BY 4.0", "Creative Commons Attribution 4.0", "Creative Commons Attribution License"),
-    "cc-by-nc": ("CC BY-NC", "CC BY-NC 4.0", "CC BY-NC-ND", "CC BY-NC-SA", "Creative Commons Attribution-NonCommercial"),
+    "cc-by-nc": (
+        "CC BY-NC", "CC BY-NC 4.0", "CC BY-NC-ND", "CC BY-NC-SA", "Creative Commons Attribution-NonCommercial",
+    ),
     "cc-by-nd": ("CC BY-ND", "CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives"),
     "cc-by-sa": ("CC BY-SA", "CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike"),
     "gpl": ("GNU General Public License", "GNU GPL", "GPL-2.0", "GPL-3.0", "GPLv2", "GPLv3"),

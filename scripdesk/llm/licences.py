@@ -82,12 +82,11 @@ def scan_licences(
     one's ``probability``, and the largest share of a family template's n-grams that it contains as ``overlap``. It is
     ``confirmed`` if that reaches ``min_overlap``. Of equally likely classes, the first in ``CLASSES`` wins.
     """
-    templates = constant(
-        {family: [*NAMES.get(family, ()), *WORDINGS.get(family, ())] for family in CLASSES}, "map<string, array<string>>"
-    )
+    wordings = {family: [*NAMES.get(family, ()), *WORDINGS.get(family, ())] for family in CLASSES}
+    templates = constant(wordings, "map<string, array<string>>")
 
-    def classify(paragraph: Column, number: Column) -> Column:
-        return let(ngrams(paragraph), lambda grams: let(model.probabilities(grams), lambda odds: notice(number, grams, odds)))
+    def classify(grams: Column, number: Column) -> Column:
+        return let(model.probabilities(grams), lambda chances: notice(number, grams, chances))
 
     def notice(number: Column, grams: Column, chances: Column) -> Column:
         def contained(template: Column) -> Column:
@@ -102,7 +101,8 @@ def scan_licences(
     def confirm(found: Column) -> Column:
         return found.withField("confirmed", found["overlap"] >= min_overlap)
 
-    notices = F.transform(F.array_compact(F.transform(F.split(or_empty(), "\n"), classify)), confirm)
+    paragraphs = F.transform(F.split(or_empty(), "\n"), ngrams)
+    notices = F.transform(F.array_compact(F.transform(paragraphs, classify)), confirm)
     return documents.select("doc_id", once(notices).alias("notices"))
 
 

@@ -88,7 +88,7 @@ def plan_mix(
         raise ValueError("The scale must not be negative, and the epochs and block size must be positive.")
     shards = shards or shuffle_partitions(documents.sparkSession)
     measures = named(size=word_count(), lot=F.xxhash64("doc_id", "text", F.lit(seed)))
-    sizes = documents.select("doc_id", "source", row_key("source", "text"), *measures)
+    sizes = documents.select("doc_id", F.col("source").cast("string"), row_key("source", "text"), *measures)
     sizes = materialize(sizes.withColumn("row_no", F.monotonically_increasing_id()), "mix-sizes")
     targets = materialize(source_targets(sizes, weight, scale, max_epochs), "mix-targets")
     sized = lookup(sizes, targets, ["source"], nulls_match=True)
@@ -122,7 +122,8 @@ def source_targets(sizes: DataFrame, weight: Column, scale: float, max_epochs: f
     budget = F.sum("source_size").over(Window.partitionBy()) * float(scale)
     levels = sources.withColumn("level", F.when(F.col("weight") > 0, F.try_divide(budget - capped, open_weight)))
     level = F.coalesce(F.max("level").over(Window.partitionBy()), F.lit(0.0))
-    return levels.select("source", "source_no", "source_size", F.least("ceiling", level * F.col("weight")).alias("target"))
+    target = F.least("ceiling", level * F.col("weight"))
+    return levels.select("source", "source_no", "source_size", target.alias("target"))
 
 
 def split_quotas(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:

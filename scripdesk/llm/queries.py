@@ -88,10 +88,10 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
-    """Score every document with a trigram model and a unigram baseline, neither of which has seen a held-out seventh."""
-    return language_model.score_texts(read_corpus(spark, source), ~in_fold(2, 7)).selectExpr(
-        "doc_id", "NOT trains AS held_out", "n_tokens", "n_known", "train_tokens", "unigram_score AS base_score", "score"
-    )
+    """Score every document with a trigram model and a unigram baseline that have not seen a held-out seventh."""
+    scored = language_model.score_texts(read_corpus(spark, source), ~in_fold(2, 7))
+    counts = ("n_tokens", "n_known", "train_tokens")
+    return scored.selectExpr("doc_id", "NOT trains AS held_out", *counts, "unigram_score AS base_score", "score")
 
 
 def personal_data(spark: SparkSession, source: str) -> DataFrame:
@@ -102,9 +102,10 @@ def personal_data(spark: SparkSession, source: str) -> DataFrame:
         return F.array_join(labels, ",")
 
     documents = read_corpus(spark, source)
-    counts = {f"n_{kind}": f"bigint(size(filter(spans, s -> s.certain AND s.kind = '{kind}')))" for kind in CERTAIN_KINDS}
-    digest = F.sha2(listed(F.expr("filter(spans, s -> s.certain)")), 256)
     found = pii.find_spans(documents, pii.fit_span_model(documents))
+    found = found.withColumn("certain", F.expr("filter(spans, span -> span.certain)"))
+    counts = {f"n_{kind}": f"bigint(size(filter(certain, span -> span.kind = '{kind}')))" for kind in CERTAIN_KINDS}
+    digest = F.sha2(listed(F.col("certain")), 256)
     return found.select("doc_id", *named(**counts, base_sha256=digest, spans=listed(F.col("spans"))))
 
 

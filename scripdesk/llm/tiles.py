@@ -88,7 +88,8 @@ def tile_pairs(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _mark_core(crowd: DataFrame, items: str, closeness: Fraction) -> DataFrame:
-    holders = crowd.select("group", "members", F.explode(items).alias("item")).groupBy("group", "members", "item").count()
+    holders = crowd.select("group", "members", F.explode(items).alias("item"))
+    holders = holders.groupBy(*holders.columns).count()
     consensus = holders.where("2 * count > members").groupBy("group").agg(*named(consensus="collect_list(item)"))
     shared = F.array_size(F.array_intersect(items, "consensus")).cast("bigint")
     both = (F.array_size(items) + F.array_size("consensus")).cast("bigint")

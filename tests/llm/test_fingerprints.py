@@ -50,7 +50,8 @@ def test_likeness_and_first_edit(spark):
     pairs = frame(spark, "a string, b string, likeness double, edit int", cases)
     trees = materialize(pairs.withColumns({name: merkle_tree(name) for name in "ab"}), "trees")
     both = F.col("a"), F.col("b")
-    for alike, edit, expected_alike, expected_edit in trees.select(likeness(*both), first_edit(*both), "likeness", "edit").collect():
+    compared = trees.select(likeness(*both), first_edit(*both), "likeness", "edit")
+    for alike, edit, expected_alike, expected_edit in compared.collect():
         assert edit == expected_edit
         assert 0 < alike < 1 if expected_alike is None else alike == pytest.approx(expected_alike)
 

@@ -70,7 +70,7 @@ def test_one_whole_row_of_each_class_stays(spark):
 
 def test_a_tight_group_is_not_paired_with_itself(spark):
     tight = [(0, node, 1, [*range(100), 1000 + node]) for node in range(500)]
-    members = frame(spark, "`group` bigint, node bigint, copies bigint, items array<bigint>", [*tight, (0, 500, 1, [1])])
+    members = frame(spark, "`group` long, node long, copies long, items array<long>", [*tight, (0, 500, 1, [1])])
     tiles, core = deal_to_tiles(members, "items", Fraction(9, 10), block_load=6010)
     assert tuples(core) == [(node, 0, 499) for node in range(500)]
     assert tiles.count() == 500 + 51

@@ -53,7 +53,8 @@ def test_stems_are_learned_and_a_much_copied_text_does_not_mislead(spark):
         return prose(n, 80) + (f" grawl{'aeiou'[n % 5]}x{n % 7 * 'z'} grawlish" if n % 4 == 0 else "")
 
     rows = [(n, text(n)) for n in range(300)] + [(n, text(0)) for n in range(400, 600, 4)] + odd_rows()
-    marks = [(row[0], int(row[0] % 4 == 0)) for row in rows[100:350]] + [(None, 1), (-1, 0), (-6, 0), (-6, 0), (5, None)]
+    marks = [(row[0], int(row[0] % 4 == 0)) for row in rows[100:350]]
+    marks += [(None, 1), (-1, 0), (-6, 0), (-6, 0), (5, None)]
     lexicon = learn_lexicon(corpus(spark, rows), frame(spark, "doc_id bigint, toxic int", marks))
     unseen = score_toxicity(corpus(spark, rows[:100]), lexicon).collect()
     assert all((row.score >= 0.7) == (row.doc_id % 4 == 0) for row in unseen)
