@@ -47,7 +47,7 @@ def learn_topics(visits: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     vectors = materialize(_vectors(wordings), "wording-vectors")
     min_visits = max(2, min_share * (wordings.agg(F.sum("visit_count")).first()[0] or 0))
 
-    repeated = wordings.where(F.col("visit_count") >= min_visits).selectExpr("*", "wording AS topic", "enquiry AS label")
+    repeated = wordings.where(f"visit_count >= {min_visits}").selectExpr("*", "wording AS topic", "enquiry AS label")
     placed = materialize(_nearest_topic(vectors, _distinct_topics(repeated, vectors)), "placed-wordings")
     phrased = materialize(_key_phrases(wordings.join(placed, "wording", "left_anti"), min_visits), "key-phrases")
     members = placed.select("wording", "topic")

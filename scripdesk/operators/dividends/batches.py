@@ -62,7 +62,8 @@ def version_history(ledger: DataFrame, matches: DataFrame, registers: DataFrame)
     state = "struct(s.sets.pay_date AS payment_date, coalesce(s.sets.method, method_code) AS method_code, 1 AS paid)"
     later = f"""transform(filter(coalesce(steps, array()), (s, at) -> at > 0 OR {state} <> {given}),
                           s -> struct({state} AS state, s.batch_id, s.received_at AS since))"""
-    versions = f"array_prepend({later}, struct({given} AS state, NULL::BIGINT AS batch_id, NULL::TIMESTAMP_NTZ AS since))"
+    original = f"struct({given} AS state, NULL::BIGINT AS batch_id, NULL::TIMESTAMP_NTZ AS since)"
+    versions = f"array_prepend({later}, {original})"
     listed = lookup_where(marked, F.col("touched"), changes, FILED_KEY).withColumn("versions", F.expr(versions))
     ended = "transform(versions, (own, at) -> struct(own AS own, get(versions, at + 1).since AS until))"
     return listed.selectExpr("*", f"posexplode({ended}) AS (place, version)").selectExpr(

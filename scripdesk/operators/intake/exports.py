@@ -111,5 +111,6 @@ def monthly_service(calls: DataFrame, tickets: DataFrame) -> DataFrame:
             avg_resolution_sec="avg(resolution_sec)",
         )
     )
-    backlog = F.expr("sum(tickets_opened - tickets_resolved)").over(Window.partitionBy("mailbox_id").orderBy("month_start"))
+    so_far = Window.partitionBy("mailbox_id").orderBy("month_start")
+    backlog = F.expr("sum(tickets_opened - tickets_resolved)").over(so_far)
     return months.select(*months.columns[:-1], backlog.alias("open_tickets"), "avg_resolution_sec")

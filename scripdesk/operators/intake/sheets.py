@@ -70,7 +70,7 @@ def raw_cells(pieces: DataFrame) -> DataFrame:
 
 
 def infer_column_types(cells: DataFrame, column: Sequence[str], share: float = 1.0) -> DataFrame:
-    """Describe each column of some cells: how many values it has and the narrowest type that fits that share of them."""
+    """Describe each column of some cells: its number of values and the narrowest type that fits a share of them."""
     counts = cells.groupBy(*column).agg(
         *named(
             filled_cells="count_if(row_no > 1)",
@@ -109,7 +109,8 @@ def sheet_rows(sheets: DataFrame, names: Sequence[str]) -> tuple[DataFrame, list
 def table_types(checked: DataFrame, declared: str = "") -> dict[str, str]:
     """The type of every normalised name in the ok sheets, in name order: declared in DDL, inferred, or else text."""
     names = verdicts(checked).where("verdict = 'ok'").selectExpr("explode(map_values(names)) AS column_name").distinct()
-    described = names.join(infer_column_types(named_cells(checked), ["column_name"], TYPED_SHARE), "column_name", "left")
+    inferred = infer_column_types(named_cells(checked), ["column_name"], TYPED_SHARE)
+    described = names.join(inferred, "column_name", "left")
     types = dict(described.selectExpr("column_name", "coalesce(inferred_type, 'string')").collect())
     if declared:
         types |= {column.name.lower(): column.dataType.simpleString() for column in StructType.fromDDL(declared)}

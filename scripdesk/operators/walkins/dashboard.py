@@ -125,4 +125,5 @@ def _entry_hour() -> Column:
 
 
 def _minutes_per_agent(sums: DataFrame, duration: str) -> DataFrame:
-    return sums.selectExpr("username", f"{duration}_visits AS visits", f"{duration}_total AS minutes").where("visits > 0")
+    own = sums.selectExpr("username", f"{duration}_visits AS visits", f"{duration}_total AS minutes")
+    return own.where("visits > 0")

@@ -145,7 +145,9 @@ def _load_exports(release: Release, messages: DataFrame, is_wanted: Column, layo
     return csv_records(pieces, layout, origin)
 
 
-def _monthly_calls(release: Release, messages: DataFrame, subject: str, rules: CallRules) -> tuple[DataFrame, DataFrame]:
+def _monthly_calls(
+    release: Release, messages: DataFrame, subject: str, rules: CallRules
+) -> tuple[DataFrame, DataFrame]:
     """Each mailbox's latest sound report per month, and their cleaned calls. ``rejected_reports`` lists the unsound."""
     offered = mail.offered_files(mail.with_subject(messages, subject))
     is_report = (F.col("folder") == safe_name(F.lit(subject))) & report_date("file_name").isNotNull()

@@ -61,7 +61,8 @@ def update_registers(
         for scan in scan_tables(spark, _current(store, requested), list(asdict(columns).values())):
             rows = scan.rows.withColumns(columns.of_row())
             updated = apply_payments(lookup(rows, matching.claims(keyed), KEY), registers, policy)
-            _write_each(release, scan, _set_fields(updated, {name: getattr(columns, name) for name in policy.set_columns}))
+            fields = {name: getattr(columns, name) for name in policy.set_columns}
+            _write_each(release, scan, _set_fields(updated, fields))
             ledger = ledger.unionByName(rows.select(*ledger.columns))
 
         ledger = release.cache(ledger.groupBy(*ledger.columns).count())
@@ -80,7 +81,7 @@ def update_registers(
 def _keyed(payments: Scan) -> DataFrame:
     has_flag = "matched_flag" in map(str.lower, payments.rows.schema["row"].dataType.names)
     flag = "INT(row.matched_flag)" if has_flag else "INT(NULL)"
-    fields = ("BIGINT(row.sno) AS sno", "row.divno AS divno", "DATE(row.pay_date) AS pay_date", f"{flag} AS matched_flag")
+    fields = ("BIGINT(row.sno) AS sno", "row.divno", "DATE(row.pay_date) AS pay_date", f"{flag} AS matched_flag")
     return matching.with_match_key(payments.rows.selectExpr("table_no", "register_id", "row", *fields))
 
 

@@ -113,7 +113,8 @@ VISITOR_NAME_CLUSTERS = f"""
 
 # An arrival time with its date turned from yyyy/MM/dd or MM/dd/yyyy into the standard form.
 _STANDARD_TIME = r"""
-    regexp_replace(regexp_replace(visit_ts, '^(\d{4})/(\d\d)/(\d\d) ', '\1-\2-\3 '), '^(\d\d)/(\d\d)/(\d{4}) ', '\3-\1-\2 ')
+    regexp_replace(regexp_replace(visit_ts, '^(\d{4})/(\d\d)/(\d\d) ', '\1-\2-\3 '),
+                   '^(\d\d)/(\d\d)/(\d{4}) ', '\3-\1-\2 ')
 """
 
 VISIT_HISTORY_MERGE = f"""

@@ -138,11 +138,12 @@ def _numbered(folder: Folder, pattern: str) -> dict[str, str]:
 def _scan(spark: SparkSession, schema: str, files: dict[Table, list[str]]) -> Scan:
     # Spark spells a location without a host with three slashes in a listing, and with one in a scan.
     owners = [
-        {"file": file.replace(":///", ":/"), "table_no": number, "home": table.register_id, "ledger_no": table.ledger_no}
-        for number, table in enumerate(files)
+        {"file": file.replace(":///", ":/"), "table_no": at, "home": table.register_id, "ledger_no": table.ledger_no}
+        for at, table in enumerate(files)
         for file in files[table]
     ]
-    listing = spark.createDataFrame(pa.Table.from_pylist(owners), "file string, table_no int, home long, ledger_no long")
+    columns = "file string, table_no int, home bigint, ledger_no bigint"
+    listing = spark.createDataFrame(pa.Table.from_pylist(owners), columns)
     rows = spark.read.schema(schema).parquet(*(table.path for table in files))
     file = F.replace("_metadata.file_path", F.lit(":///"), F.lit(":/"))
     owned = lookup(rows.select(F.struct("*").alias("row"), file.alias("file")), listing, ["file"])

@@ -276,14 +276,18 @@ def topics_of(spark, texts):
 
 
 @pytest.mark.parametrize(
-    "wording", ["{subject} ref {number}", "please help me with {subject} for {name}", "{opener} {subject} {name} {number}"]
+    "wording",
+    ["{subject} ref {number}", "please help me with {subject} for {name}", "{opener} {subject} {name} {number}"],
 )
 def test_topics_need_no_exact_repeats(spark, wording):
     chance = random.Random(0)
     openers = ["about", "asks about a", "came in for", "needs", "urgent", "query on", "wants", "second visit for"]
     subject_of = {
         wording.format(
-            subject=subject, number=number, opener=chance.choice(openers), name="".join(chance.choices("aeiknorsu", k=7))
+            subject=subject,
+            number=number,
+            opener=chance.choice(openers),
+            name="".join(chance.choices("aeiknorsu", k=7)),
         ): subject
         for subject in SUBJECTS
         for number in range(300)

@@ -60,7 +60,8 @@ def test_a_run_on_a_published_ledger_writes_only_the_requested_one(spark, tables
     assert store.superseded() == []
     published = store.read("dividend_ledger")
     assert published.dtypes == ledger.dtypes
-    assert tuples(published, "shareholder_no", "ledger_no", "payment_date", "`Tax (5.0%)`", "pay_date", "requested") == [
+    undeclared = ("`Tax (5.0%)`", "pay_date", "requested")
+    assert tuples(published, "shareholder_no", "ledger_no", "payment_date", *undeclared) == [
         (sno, number, january(5) if (sno, number) == (1, 81) else None, 7, "mine", "too")
         for sno in (1, 2)
         for number in (8, 81, 181)

@@ -85,7 +85,8 @@ def test_gaps_run_to_the_month_end_or_the_due_date(spark):
 
 
 def test_the_catalog_orders_reports_by_date_and_not_by_name(spark):
-    lines = [call_line(1), call_line(2), call_line(3, january(31)), call_line(4, report_file="call_report_20250230.csv")]
+    misnamed = call_line(4, report_file="call_report_20250230.csv")
+    lines = [call_line(1), call_line(2), call_line(3, january(31)), misnamed]
     assert tuples(calls.call_report_catalog(spark, inputs(spark, call_log=lines))) == [
         (1, "call_report_20250230.csv", None, 1, False, False, False),
         (1, "call_report_20252602.csv", date(2025, 2, 26), 2, True, True, False),
@@ -183,7 +184,8 @@ def test_only_batches_that_change_a_row_give_it_a_version(spark):
 def test_each_row_enters_its_own_side_of_a_variance_once(spark):
     ledger = [ledger_row(number, 1, amount=TEN) for number in (1, 1, 1, 2, 3)]
     amounts = [(1, Decimal("14.99")), (1, Decimal(15)), (2, TEN), (3, None), (4, TEN)]
-    source = inputs(spark, dividend_ledger=ledger, payments=[payment(sno, "1", 1, amount=paid) for sno, paid in amounts])
+    payments = [payment(sno, "1", 1, amount=paid) for sno, paid in amounts]
+    source = inputs(spark, dividend_ledger=ledger, payments=payments)
     assert tuples(ledgers.payment_amount_variance(spark, source)) == [
         (1, 1, 1, 3, 30, 2, Decimal("29.99"), Decimal("-0.01")),
         (1, 3, 1, 1, 10, 1, 0, -10),
@@ -194,11 +196,13 @@ def test_only_open_rows_are_cleared_or_outstanding(spark):
     states = [(1, 1), (2, None), (3, 0), (3, 0), (None, 0)]
     ledger = [*(ledger_row(sno, 1, paid=paid, amount=TEN) for sno, paid in states), ledger_row(4, None, ledger_no=1)]
     source = inputs(spark, dividend_ledger=ledger, payments=[payment(sno, "1", 1) for sno in (1, 2, 2)])
-    assert tuples(ledgers.outstanding_dividends(spark, source)) == [(1, None, 1, 0, 0, 1, 0, 1), (1, 1, 5, 1, 10, 3, 30, 1)]
+    expected = [(1, None, 1, 0, 0, 1, 0, 1), (1, 1, 5, 1, 10, 3, 30, 1)]
+    assert tuples(ledgers.outstanding_dividends(spark, source)) == expected
 
 
 def test_shared_accounts_link_holders_across_registers(spark):
-    paid_into = [(2, 1, "x"), (1, 9, "x"), (1, 9, "y"), (1, 10, "y"), (1, 3, ""), (1, 4, ""), (1, 5, "X"), (1, None, "x")]
+    paid_into = [(2, 1, "x"), (1, 9, "x"), (1, 9, "y"), (1, 10, "y")]
+    paid_into += [(1, 3, ""), (1, 4, ""), (1, 5, "X"), (1, None, "x")]
     payments = [payment(sno, None, 1, register_id=home, bank_account=account) for home, sno, account in paid_into]
     assert tuples(ledgers.linked_shareholder_accounts(spark, inputs(spark, payments=payments))) == [
         *((1, sno, 1, sno, 1) for sno in (3, 4, 5)),
