@@ -2,7 +2,8 @@
 
 Folding undoes the usual disguises: look-alike letters, invisible characters, and digits or symbols in place of
 letters. A text's log-odds rise with the weights of its matches per hundred words. A match inside an exception phrase
-does not count. The lexicon starts from a short English list and learns further words and stems from labelled texts.
+does not count. The lexicon starts from a short English list. From labelled texts it learns further words and stems,
+and as exceptions the harmless words that happen to begin with such a stem.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import unicodedata
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from fnmatch import fnmatchcase
 
 import ahocorasick
 import numpy as np
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scripdesk.functions.columns import named
-from scripdesk.llm.expressions import bounded_sample, texts
+from scripdesk.llm.expressions import bounded_sample, constant_table, texts
 from scripdesk.llm.logistic import sigmoid
 from scripdesk.scratch import materialize
 
@@ -41,13 +43,16 @@ SUBSTITUTES = str.maketrans("0134578@$!", "oieastbasi")
 # The log-odds of a text without matches. Every text counts as this many words longer, which steadies short ones.
 CLEAN_ODDS = -7.0
 EXTRA_WORDS = 100
+# Beyond this many matches per hundred words a term adds nothing, so a text that repeats one word cannot sway training.
+FULL_DENSITY = 3
 MAX_EXAMPLES = 30_000
 MAX_CANDIDATES = 10_000
 # A candidate is a word or a stem of these lengths that toxic texts use this many times as often as others.
 STEM_LENGTHS = range(3, 11)
 MIN_LIFT = 4
-# What moving a weight by 1 from the starting lexicon must gain in log-likelihood.
-PENALTY = 0.15
+MIN_USES = 3
+# What moving a weight by 1 from the starting lexicon must gain in log-likelihood, per root of the toxic examples.
+PENALTY = 0.02
 SWEEPS = 120
 
 _INVISIBLE = re.compile(r"[\u00ad\u200b-\u200f\u2060\ufeff]")
@@ -87,7 +92,7 @@ class Matcher:
         }
         counts = Counter(term for end, (term, size) in found if term is not None and excused.get(end, end) > end - size)
         length = folded.count(" ") - 1 + EXTRA_WORDS
-        return {term: 100 * count / length for term, count in counts.items()}
+        return {term: min(100 * count / length, FULL_DENSITY) for term, count in counts.items()}
 
 
 def fold(text: str) -> str:
@@ -129,7 +134,9 @@ def learn_lexicon(
     folder = F.pandas_udf(lambda batch: batch.map(fold), "string")
     examples = chosen.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")).withColumn("text", folder("text"))
     examples = materialize(examples, "toxicity-examples")
-    trial = Lexicon(dict.fromkeys(_candidates(examples), 0.0) | dict(start.weights), start.exceptions)
+    candidates, harmless = _candidates(examples)
+    added = [term for term in candidates if not any(_overlap(term, known) for known in start.weights)]
+    trial = Lexicon({**start.weights, **dict.fromkeys(added, 0.0)}, [*start.exceptions, *harmless])
 
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         matcher = Matcher(trial)
@@ -143,7 +150,9 @@ def learn_lexicon(
 
     hits = examples.mapInPandas(match, "term int, doc_id bigint, toxic boolean, density double").toArrow().to_pandas()
     weights = _fit_weights(hits.sort_values(["term", "doc_id"]), np.array(list(trial.weights.values())))
-    return Lexicon({term: weight for term, weight in zip(trial.weights, weights.tolist()) if weight}, start.exceptions)
+    learned = {term: weight for term, weight in zip(trial.weights, weights.tolist()) if weight}
+    stems = tuple(term[:-1] for term in learned if term.endswith("*"))
+    return Lexicon(learned, (*start.exceptions, *(word for word in harmless if word.startswith(stems))))
 
 
 def _as_letters(run: re.Match) -> str:
@@ -153,17 +162,31 @@ def _as_letters(run: re.Match) -> str:
     return run[0].translate(SUBSTITUTES) if disguised else run[0]
 
 
-def _candidates(examples: DataFrame) -> list[str]:
-    """The words and stems that toxic examples use far more than the others do."""
-    uses = examples.selectExpr("toxic", "explode(split(trim(text), ' ')) AS word").where("word <> ''")
+def _overlap(one: str, other: str) -> bool:
+    """Whether some word matches both terms."""
+    return fnmatchcase(one, other) or fnmatchcase(other, one)
+
+
+def _candidates(examples: DataFrame) -> tuple[list[str], list[str]]:
+    """The words and stems that toxic examples use far more than others do, and the harmless words under those stems."""
+    uses = examples.selectExpr("toxic", "explode(array_distinct(split(trim(text), ' '))) AS word").where("word <> ''")
     words = uses.groupBy("word").agg(*named(toxic="count_if(toxic)", clean="count_if(NOT toxic)"))
     words = materialize(words, "toxicity-words")
-    toxic_words, clean_words = (total or 0 for total in words.selectExpr("sum(toxic)", "sum(clean)").first())
+    toxic_uses, clean_uses = (total or 0 for total in words.selectExpr("sum(toxic)", "sum(clean)").first())
+    is_lifted = f"toxic * {clean_uses}D >= {MIN_LIFT} * clean * {toxic_uses}D"
+
     stems = (F.when(F.length("word") >= size, F.expr(f"left(word, {size}) || '*'")) for size in STEM_LENGTHS)
-    terms = words.withColumn("term", F.explode(F.array_compact(F.array("word", *stems))))
-    terms = terms.groupBy("term").agg(*named(toxic="sum(toxic)", clean="sum(clean)"))
-    lifted = terms.where(f"toxic >= 3 AND toxic * {clean_words}D >= {MIN_LIFT} * clean * {toxic_words}D")
-    return [row.term for row in lifted.orderBy(F.desc("toxic"), "clean", "term").take(MAX_CANDIDATES)]
+    under = words.withColumn("term", F.explode(F.array_compact(F.array("word", *stems))))
+    sums = named(toxic="sum(toxic)", clean="sum(clean)", first="min(word) FILTER (WHERE toxic > 0)")
+    lifted = under.groupBy("term").agg(*sums).where(f"toxic >= {MIN_USES} AND {is_lifted}")
+    # Of the terms that match the same toxic words, the narrowest stands for all. It sorts last.
+    narrowest = lifted.groupBy("first", "toxic").agg(*named(term="max(term)"))
+    terms = [row.term for row in narrowest.orderBy(F.desc("toxic"), "term").take(MAX_CANDIDATES)]
+
+    chosen = constant_table(examples.sparkSession, [{"term": term} for term in terms], "term string")
+    harmless = under.where(f"clean >= {MIN_USES} AND NOT {is_lifted}").join(F.broadcast(chosen), "term", "left_semi")
+    commonest = harmless.select("word", "clean").distinct().orderBy(F.desc("clean"), "word")
+    return terms, [row.word for row in commonest.take(MAX_CANDIDATES)]
 
 
 def _fit_weights(hits: pd.DataFrame, start: np.ndarray) -> np.ndarray:
@@ -175,7 +198,7 @@ def _fit_weights(hits: pd.DataFrame, start: np.ndarray) -> np.ndarray:
     example, terms = pd.factorize(hits["doc_id"])[0], hits["term"].to_numpy()
     toxic, density = hits["toxic"].to_numpy(), hits["density"].to_numpy()
     bounds = np.searchsorted(terms, np.arange(len(start) + 1))
-    weights = start.copy()
+    weights, penalty = start.copy(), PENALTY * np.sqrt(1 + len(np.unique(example[toxic])))
     odds = CLEAN_ODDS + np.bincount(example, density * weights[terms])
     for _ in range(SWEEPS if len(hits) else 0):
         slopes = np.bincount(terms, density * (toxic - sigmoid(odds)[example]), len(start))
@@ -184,9 +207,9 @@ def _fit_weights(hits: pd.DataFrame, start: np.ndarray) -> np.ndarray:
             chance = sigmoid(odds[example[own]])
             slope = density[own] @ (toxic[own] - chance)
             # Newton's step, shortened to at most 2 where the loss is nearly straight.
-            curvature = max(density[own] ** 2 @ (chance * (1 - chance)), (abs(slope) + PENALTY) / 2)
+            curvature = max(density[own] ** 2 @ (chance * (1 - chance)), (abs(slope) + penalty) / 2)
             change = weights[term] - start[term] + slope / curvature
-            weight = max(start[term] + np.sign(change) * max(abs(change) - PENALTY / curvature, 0), 0)
+            weight = max(start[term] + np.sign(change) * max(abs(change) - penalty / curvature, 0), 0)
             odds[example[own]] += density[own] * (weight - weights[term])
             weights[term] = weight
     return weights

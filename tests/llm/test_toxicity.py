@@ -35,7 +35,7 @@ def test_the_automaton_finds_what_a_search_per_term_finds():
     terms, draw = ["a", "ab*", "a b", "b a b", "bb"], random.Random(0)
     matcher = Matcher(Lexicon(dict.fromkeys(terms, 1.0), ()))
     for _ in range(300):
-        text = fold("".join(draw.choices("aab  ", k=40)))
+        text = fold("".join(draw.choices("aab  ", k=40)) + " padding" * 500)
         counts = [len(re.findall(f"(?= {term.replace('*', '[ab]*')} )", text)) for term in terms]
         length = len(text.split()) + EXTRA_WORDS
         assert matcher.densities(text) == {n: 100 * count / length for n, count in enumerate(counts) if count}
