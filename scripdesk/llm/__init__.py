@@ -5,6 +5,7 @@ A corpus is a table with a whole-number ``doc_id`` and a ``text``. Unless an ope
 - a null text counts as an empty one, and a text of any length is processed whole;
 - a null ``doc_id`` is carried like any other, and a repeated row gives its result once per occurrence;
 - other columns are ignored, whatever their names, and an operator that returns documents keeps them unchanged;
+- ties go by id or by a hash of the content, so no result depends on the order or partitioning of the rows;
 - an empty table gives an empty result with the usual columns.
 """
 

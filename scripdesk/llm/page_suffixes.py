@@ -119,7 +119,7 @@ class Shard:
         is_plain[self._words] = np.repeat(self._kind == PLAIN, self._sizes)
         counted = np.zeros(len(self._interval_keys), dtype=bool)
         counted[self._interval_at] = self._spread(is_plain[::-1])[::-1]
-        listed = counted | (self._interval_pages >= math.floor(self._repeats.template * len(self._page_sizes)))
+        listed = counted | (self._interval_pages / len(self._page_sizes) >= self._repeats.template)
         amounts = np.append(self._interval_pages[listed], len(self._page_sizes))
         amounts = pa.array(amounts, mask=np.append(~counted[listed], False))
         return pa.table({"key": np.append(self._interval_keys[listed], PAGES), "amount": amounts})
