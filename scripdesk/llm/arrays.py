@@ -63,3 +63,14 @@ def lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
 def flat(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The values of a column of lists, end to end."""
     return np.asarray(pc.list_flatten(column))
+
+
+def blobs(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """Consecutive values as a binary column, which Spark moves without looking at each value."""
+    ends = pa.array(offsets(lengths) * values.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, ends, pa.py_buffer(values)])
+
+
+def from_blobs(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The values of a binary column, end to end."""
+    return np.frombuffer(b"".join(column.to_pylist()), dtype)

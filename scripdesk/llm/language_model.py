@@ -16,7 +16,6 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import ArrayLike
@@ -24,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scripdesk.functions.columns import named
-from scripdesk.llm.arrays import chain_hash, coded_words, flat, lists, offsets, ranges, slabs
+from scripdesk.llm.arrays import blobs, chain_hash, coded_words, flat, from_blobs, lists, offsets, ranges, slabs
 from scripdesk.llm.expressions import or_empty
 from scripdesk.scratch import materialize, materialize_steps
 
@@ -32,6 +31,9 @@ ORDER = 3
 MAX_ORDER = 6
 CHUNK_BYTES = 1 << 21
 BUCKET_TOKENS = 500_000
+# Most counts are small, so each travels as one byte. This value of it points to the next of the large counts.
+LARGE = 255
+MESSAGE = "bucket bigint, chunk bigint, counts binary, large array<bigint>"
 # For fitting, an estimate is rounded to one of 256 levels, this many to a halving. The last level stands for zero.
 LEVELS_PER_HALVING = 2
 ZERO_LEVEL = 255
@@ -124,15 +126,15 @@ def count_ngrams(
     buckets = (tokens or 0) // bucket_tokens + 1
 
     def exchange(n: int) -> DataFrame:
-        asked = "bucket bigint, chunk bigint, keys array<bigint>, counts array<int>"
-        requests = chunks.mapInArrow(partial(_request, n, buckets), asked)
-        replies = requests.groupBy("bucket").applyInArrow(_reply, "bucket bigint, chunk bigint, counts array<bigint>, seen bigint")
+        requests = chunks.mapInArrow(partial(_request, n, buckets), f"{MESSAGE}, keys binary")
+        replies = requests.groupBy("bucket").applyInArrow(_reply, f"{MESSAGE}, seen bigint")
         return materialize(replies, "ngram-counts").withColumn("n", F.lit(n))
 
-    replies = [exchange(n) for n in range(1, order + 1)]
-    vocabulary = replies[0].agg(F.sum("seen")).first()[0]
+    # The highest order has the largest shuffle, so it goes while no replies take up space yet.
+    replies = [exchange(n) for n in range(order, 0, -1)]
+    vocabulary = replies[-1].agg(F.sum("seen")).first()[0]
     totals = Totals(order, texts, train_tokens or 0, vocabulary or 0)
-    return CountedCorpus(chunks.withColumn("buckets", F.lit(buckets)), reduce(DataFrame.unionByName, replies), totals)
+    return CountedCorpus(chunks, reduce(DataFrame.unionByName, replies), totals)
 
 
 def fit_weights(corpus: CountedCorpus) -> np.ndarray:
@@ -140,11 +142,11 @@ def fit_weights(corpus: CountedCorpus) -> np.ndarray:
 
     A bucket without held-out tokens takes the weights of the next rarer one, or else equal weights.
     """
-    order = corpus.totals.order
-    cells = _per_chunk(corpus, partial(_held_out_cells, corpus.totals), "cell bigint, tokens bigint")
-    cells = cells.groupBy("cell").agg(*named(tokens="sum(tokens)")).withColumn("bucket", F.shiftright("cell", 8 * order))
-    totals = corpus.totals
-    fitted = cells.groupBy("bucket").applyInArrow(lambda rows: _maximise(totals, rows), "bucket bigint, weights array<double>")
+    totals, order = corpus.totals, corpus.totals.order
+    cells = _per_chunk(corpus, partial(_held_out_cells, totals), "cell bigint, tokens bigint")
+    cells = cells.groupBy("cell", F.shiftright("cell", 8 * order).alias("bucket")).agg(*named(tokens="sum(tokens)"))
+    columns = "bucket bigint, weights array<double>"
+    fitted = cells.groupBy("bucket").applyInArrow(lambda rows: _maximise(totals, rows), columns)
     learned, weights = dict(fitted.collect()), []
     for known in range(order + 1):
         row = (np.arange(order + 1) <= known) / (known + 1)
@@ -166,9 +168,9 @@ def _per_chunk(corpus: CountedCorpus, work: partial, columns: str) -> DataFrame:
 
     def assemble(stored: pa.Table, replies: pa.Table) -> pa.Table:
         chunk, counts = _Chunk(stored), []
-        answers = flat(replies.sort_by([("n", "ascending"), ("bucket", "ascending")])["counts"])
+        answers = _unpacked(replies.sort_by([("n", "ascending"), ("bucket", "ascending")]))
         for n in range(1, order + 1):
-            places, distinct, _ = _routed(chunk.ngrams(n), stored["buckets"][0].as_py())
+            distinct, places = np.unique(chunk.ngrams(n), return_inverse=True)
             counts.append(answers[places])
             answers = answers[len(distinct) :]
         return work(chunk, np.array(counts))
@@ -186,34 +188,38 @@ def _encode(chunk_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
         yield pa.record_batch({**columns, "vocabulary": [vocabulary.tobytes()], "codes": [packed]})
 
 
-def _routed(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each key's place among the distinct keys, those keys in the order in which they are sent, and their buckets."""
-    codes, distinct = pd.factorize(keys)
-    owners = (distinct % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    sending = np.argsort(owners, kind="stable")
-    places = np.empty_like(sending)
-    places[sending] = np.arange(len(sending))
-    return places[codes], distinct[sending], owners[sending].astype(np.int64)
-
-
 def _request(order: int, buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A bucket owns a range of hashes, so a chunk's replies in bucket order match its n-grams in hash order."""
     for batch in batches:
         for row, chunk_no in enumerate(batch["chunk"].to_pylist()):
             chunk = _Chunk(batch, row)
-            places, distinct, owners = _routed(chunk.ngrams(order), buckets)
-            counts = np.bincount(places[chunk.trains[chunk.text_no]], minlength=len(distinct)).astype(np.int32)
-            asked, sizes = np.unique(owners, return_counts=True)
-            content = {"keys": lists(distinct.view(np.int64), sizes), "counts": lists(counts, sizes)}
-            yield pa.record_batch({"bucket": asked, "chunk": np.full(len(asked), chunk_no), **content})
+            distinct, places = np.unique(chunk.ngrams(order), return_inverse=True)
+            counts = np.bincount(places[chunk.trains[chunk.text_no]], minlength=len(distinct))
+            asked, sizes = np.unique(((distinct >> 32) * buckets >> 32).astype(np.int64), return_counts=True)
+            address = {"bucket": asked, "chunk": np.full(len(asked), chunk_no)}
+            yield pa.record_batch({**address, **_packed(counts, sizes), "keys": blobs(distinct, sizes)})
 
 
 def _reply(requests: pa.Table) -> pa.Table:
     """The totals for each request. The first reply also says how many of the bucket's n-grams training has ``seen``."""
-    codes, _ = pd.factorize(flat(requests["keys"]))
-    totals = np.bincount(codes, flat(requests["counts"])).astype(np.int64)
-    counts = lists(totals[codes], pc.list_value_length(requests["keys"]).to_numpy())
+    _, places = np.unique(from_blobs(requests["keys"], np.uint64), return_inverse=True)
+    totals = np.bincount(places, _unpacked(requests)).astype(np.int64)
+    answers = _packed(totals[places], pc.binary_length(requests["counts"]).to_numpy())
     seen = np.count_nonzero(totals) * (np.arange(len(requests)) == 0)
-    return pa.table({"bucket": requests["bucket"], "chunk": requests["chunk"], "counts": counts, "seen": seen})
+    return pa.table({"bucket": requests["bucket"], "chunk": requests["chunk"], **answers, "seen": seen})
+
+
+def _packed(counts: np.ndarray, sizes: np.ndarray) -> dict[str, pa.Array]:
+    large = counts >= LARGE
+    large_sizes = np.add.reduceat(large, offsets(sizes)[:-1], dtype=np.int64)
+    small = np.minimum(counts, LARGE).astype(np.uint8)
+    return {"counts": blobs(small, sizes), "large": lists(counts[large], large_sizes)}
+
+
+def _unpacked(messages: pa.Table) -> np.ndarray:
+    counts = from_blobs(messages["counts"], np.uint8).astype(np.int64)
+    counts[counts == LARGE] = flat(messages["large"])
+    return counts
 
 
 def _estimates(chunk: _Chunk, counts: np.ndarray, tokens: ArrayLike, texts: ArrayLike) -> tuple[np.ndarray, np.ndarray]:
@@ -231,7 +237,7 @@ def _held_out_cells(totals: Totals, chunk: _Chunk, counts: np.ndarray) -> pa.Tab
     """Count the training tokens by bucket and rounded estimates, with each token's own text deleted from the counts."""
     training = chunk.trains[chunk.text_no]
     for n in range(1, totals.order + 1):
-        own, _ = pd.factorize(chain_hash(chunk.ngrams(n), chunk.text_no.astype(np.uint64)))
+        _, own = np.unique(chain_hash(chunk.ngrams(n), chunk.text_no.astype(np.uint64)), return_inverse=True)
         counts[n - 1] -= np.bincount(own)[own] * training
     others = totals.tokens - chunk.lengths[chunk.text_no] * training
     estimates, buckets = _estimates(chunk, counts, others, totals.texts - chunk.trains)
