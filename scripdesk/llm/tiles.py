@@ -2,7 +2,7 @@
 
 A crowded group is cut into blocks, and a tile brings two blocks together. Members close to the group's consensus
 form its core and are never paired with each other. So a huge group of near copies costs work in proportion to its
-size times the number of its outliers.
+size times the number of its outliers. A group without a core costs the square of its size, spread over many tasks.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scripdesk.functions.columns import named
+from scripdesk.functions.columns import named, once
 from scripdesk.llm.arrays import ranges, runs_of_about
 from scripdesk.operators.joins import lookup
 from scripdesk.scratch import materialize
@@ -24,6 +24,8 @@ from scripdesk.session import shuffle_partitions
 # A member weighs this much on top of its items, which limits the rows of a block and so the pairs of a tile.
 MEMBER_LOAD = 500
 PAIRS_AT_ONCE = 100_000
+# About this many members of a crowded group settle its consensus, which shapes the work and never the result.
+JURORS = 15
 # A member's side in a tile: of one block with itself, or of two blocks.
 ALONE, LEFT, RIGHT = range(3)
 
@@ -88,9 +90,11 @@ def tile_pairs(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _mark_core(crowd: DataFrame, items: str, closeness: Fraction) -> DataFrame:
-    holders = crowd.select("group", "members", F.explode(items).alias("item"))
-    holders = holders.groupBy(*holders.columns).count()
-    consensus = holders.where("2 * count > members").groupBy("group").agg(*named(consensus="collect_list(item)"))
+    jury = crowd.where(f"pmod(xxhash64(node), members) < {JURORS}")
+    votes = jury.groupBy("group").agg(*named(half="int(count(*) DIV 2)", held=F.flatten(F.collect_list(items))))
+    # In sorted order, an item of the majority is still there half a jury further on.
+    majority = F.expr("array_distinct(filter(held, (item, at) -> item = get(held, at + half)))")
+    consensus = votes.withColumn("held", once(F.sort_array("held"))).select("group", majority.alias("consensus"))
     shared = F.array_size(F.array_intersect(items, "consensus")).cast("bigint")
     both = (F.array_size(items) + F.array_size("consensus")).cast("bigint")
     close = shared * (closeness.denominator + closeness.numerator) >= both * closeness.numerator
