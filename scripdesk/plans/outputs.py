@@ -119,7 +119,7 @@ def write_ledger_update(
     The matched rows, each with its number of ``payment_rows``, are kept in ``updated_rows`` and returned.
     """
     matched = matching.match_ledger(open_ledgers(ledger, numbers), keyed)
-    updated = release.cache(updates.apply_payments(matched, registers, policy))
+    updated = release.share(updates.apply_payments(matched, registers, policy))
     write_ledgers(release, ledger, numbers, updated)
     release.replace("updated_rows", updated.where("payment_rows > 0").select(*LEDGER_COLUMNS, "payment_rows"))
     release.replace("update_counts", updates.count_updates(updated.where("requested")))

@@ -15,7 +15,7 @@ from scripdesk.operators.dividends import batches, matching, tracing, updates
 from scripdesk.operators.dividends.matching import PaymentColumns, with_match_key
 from scripdesk.operators.dividends.methods import describe_method
 from scripdesk.operators.dividends.updates import DATE_AND_METHOD, LEDGER_COLUMNS, UpdatePolicy
-from scripdesk.operators.joins import lookup
+from scripdesk.operators.joins import lookup, measured
 from scripdesk.plans.outputs import (
     export_leftovers,
     open_ledgers,
@@ -41,7 +41,7 @@ def reconciliation_preview(spark: SparkSession, source: Source, output: str | No
     with Store(spark, output).release() as release:
         outcomes = matching.route_numbers(payments, ledger)
         release.report_errors("missing_ledgers", outcomes.where("outcome = 'missing_ledger'"))
-        return write_preview(release, payments, release.cache(with_match_key(payments)), ledger)
+        return write_preview(release, payments, measured(with_match_key(payments)), ledger)
 
 
 def dividend_reconciliation(
@@ -56,7 +56,7 @@ def dividend_reconciliation(
     registers, methods = read_tables(spark, source, "registers", "payment_methods")
     store = Store(spark, output)
     with store.release() as release:
-        keyed = release.cache(with_match_key(payments))
+        keyed = measured(with_match_key(payments))
         numbers = write_outcomes(release, keyed, ledger, PaymentColumns())
         updated = write_ledger_update(release, keyed, ledger, numbers, registers, policy)
         leftovers = write_flagged_payments(release, payments, keyed, updated)
@@ -82,7 +82,7 @@ def date_and_method_update(
     ledger = read_table(spark, source, "dividend_ledger", keep_unknown=True)
     registers = read_table(spark, source, "registers") if policy.spare_registers else None
     with Store(spark, output).release() as release:
-        keyed = release.cache(with_match_key(payments, columns).select(*matching.KEY, "pay_date"))
+        keyed = measured(with_match_key(payments, columns).select(*matching.KEY, "pay_date"))
         numbers = write_outcomes(release, payments, ledger, columns)
         return write_ledger_update(release, keyed, ledger, numbers, registers, policy).drop("payment_rows")
 
@@ -96,7 +96,7 @@ def batch_by_batch_reconciliation(spark: SparkSession, source: Source, output: s
     listed, registers = read_tables(spark, source, "payment_batches", "registers")
     store = Store(spark, output)
     with store.release() as release:
-        keyed = release.cache(with_match_key(payments))
+        keyed = measured(with_match_key(payments))
         release.replace("batch_matches", batches.match_batches(keyed, listed, ledger.select(*LEDGER_COLUMNS)))
         matches = release.read("batch_matches")
         numbers = [number for (number,) in matches.select("ledger_no").distinct().collect()]

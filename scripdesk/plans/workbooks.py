@@ -139,7 +139,7 @@ def workbook_import_and_apply(
 
         keyed = with_match_key(release.read("staged_payments"), STAGED_COLUMNS)
         matched = match_last_workbook(outputs.open_ledgers(ledger, [ledger_no]), keyed)
-        updated = release.cache(updates.apply_payments(matched, None, policy))
+        updated = release.share(updates.apply_payments(matched, None, policy))
         outputs.write_ledgers(release, ledger, [ledger_no], updated)
         release.replace("update_counts", updates.count_updates(updated))
         release.replace("applied_ledger", updated.select(*LEDGER_COLUMNS, "workbook_id"))

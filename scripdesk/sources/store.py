@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scripdesk.functions.columns import named, quoted
-from scripdesk.operators.joins import lookup
+from scripdesk.operators.joins import is_small, lookup
 from scripdesk.scratch import NO_SUCCESS_FILE, scratch_folder
 from scripdesk.session import temporary_settings
 from scripdesk.sources.folders import Folder
@@ -262,6 +262,10 @@ class Release:
         rows.select().write.save(format="noop", mode="append")
         return rows
 
+    def share(self, rows: DataFrame) -> DataFrame:
+        """Like ``cache``, unless the rows read so little that computing them side by side for each write is quicker."""
+        return rows if is_small(rows) else self.cache(rows)
+
     def read(self, name: str) -> DataFrame:
         """A table as it will stand once this release is published."""
         if name in self._writes:
