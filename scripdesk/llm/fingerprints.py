@@ -1,8 +1,9 @@
-"""Document fingerprints as Merkle trees: a root over sections, each over its paragraphs.
+"""Document fingerprints as Merkle trees: a root over sections, each over its paragraphs, each over its sentences.
 
 A paragraph is a line of the text. A section ends at a blank line, and also after one paragraph in eight, chosen by
 the paragraph's own hash. Since content and not position ends a section, an insertion changes one branch and leaves
-the later ones alone. Two roots are equal exactly when the texts are.
+the later ones alone. Two roots are equal exactly when the texts are. The sentences show how much is left of an edited
+paragraph, which may be a document's only one.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from scripdesk.llm.expressions import let, or_empty
 
 # A paragraph whose hexadecimal hash sorts below this ends its section.
 SECTION_END = "2"
+# The space after a full stop, an exclamation mark or a question mark.
+SENTENCE_END = " (?<=[.!?] )"
 HASH_LENGTH = 64
 
 
@@ -27,33 +30,39 @@ def merkle_tree(text: ColumnOrName) -> Column:
     """A struct of the ``root`` hash and the ``sections``.
 
     A section has a ``hash``, the zero-based number of its ``first`` paragraph, and its ``paragraphs``. A paragraph
-    has a ``hash`` and a ``size``: its code points and one for the line end.
+    and each of its ``sentences`` have a ``hash`` and a ``size``: the code points and one for the line end or space.
     """
 
-    def leaf(paragraph: Column) -> Column:
-        return F.struct(*named(hash=_hash("paragraph", paragraph), size=F.length(paragraph) + 1))
+    def leaf(sentence: Column) -> Column:
+        return F.struct(*named(hash=_hash("sentence", sentence), size=F.length(sentence) + 1))
 
-    def section(leaves: Column, first: Column, end: Column) -> Column:
-        own = F.slice(leaves, first + 1, end - first)
-        return F.struct(*named(hash=_hash("section", F.array_join(own["hash"], "")), first=first, paragraphs=own))
+    def paragraph(line: Column) -> Column:
+        def over(leaves: Column) -> Column:
+            return F.struct(*named(hash=_parent_hash("paragraph", leaves), size=F.length(line) + 1, sentences=leaves))
 
-    def sections(leaves: Column) -> Column:
+        return let(F.transform(F.split(line, SENTENCE_END), leaf), over)
+
+    def section(lines: Column, first: Column, end: Column) -> Column:
+        own = F.slice(lines, first + 1, end - first)
+        return F.struct(*named(hash=_parent_hash("section", own), first=first, paragraphs=own))
+
+    def sections(lines: Column) -> Column:
         def closes(end: Column) -> Column:
-            return (end == F.size(leaves)) | (leaves[end - 1]["size"] == 1) | (leaves[end - 1]["hash"] < SECTION_END)
+            return (end == F.size(lines)) | (lines[end - 1]["size"] == 1) | (lines[end - 1]["hash"] < SECTION_END)
 
         def between(ends: Column) -> Column:
-            return F.transform(ends, lambda end, at: section(leaves, F.coalesce(F.get(ends, at - 1), F.lit(0)), end))
+            return F.transform(ends, lambda end, at: section(lines, F.coalesce(F.get(ends, at - 1), F.lit(0)), end))
 
-        return let(F.filter(F.sequence(F.lit(1), F.size(leaves)), closes), between)
+        return let(F.filter(F.sequence(F.lit(1), F.size(lines)), closes), between)
 
     def tree(branches: Column) -> Column:
-        return F.struct(*named(root=_hash("document", F.array_join(branches["hash"], "")), sections=branches))
+        return F.struct(*named(root=_parent_hash("document", branches), sections=branches))
 
-    return let(let(F.transform(F.split(or_empty(text), "\n"), leaf), sections), tree)
+    return let(let(F.transform(F.split(or_empty(text), "\n"), paragraph), sections), tree)
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """From 0 to 1, the share of two trees' text that lies in paragraphs they have in common.
+    """From 0 to 1, the share of two trees' text that lies in sentences they have in common.
 
     Each root counts as one more character, so only equal texts reach 1.
     """
@@ -119,7 +128,11 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def _leaves(tree: Column) -> Column:
-    return F.flatten(tree["sections"]["paragraphs"])
+    return F.flatten(F.flatten(tree["sections"]["paragraphs"])["sentences"])
+
+
+def _parent_hash(level: str, children: Column) -> Column:
+    return _hash(level, F.array_join(children["hash"], ""))
 
 
 def _hash(level: str, content: Column) -> Column:

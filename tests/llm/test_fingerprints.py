@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,11 +18,16 @@ def digest(level, content):
     return hashlib.sha256(f"{level}:{content}".encode()).hexdigest()
 
 
+def plain_paragraph(paragraph):
+    sentences = re.split("(?<=[.!?]) ", paragraph)
+    return digest("paragraph", "".join(digest("sentence", sentence) for sentence in sentences))
+
+
 def plain_sections(paragraphs):
     sections = [""]
     for paragraph in paragraphs:
-        sections[-1] += (leaf := digest("paragraph", paragraph))
-        if not paragraph or leaf[0] in "01":
+        sections[-1] += (branch := plain_paragraph(paragraph))
+        if not paragraph or branch[0] in "01":
             sections.append("")
     return [digest("section", section) for section in sections if section]
 
@@ -44,6 +50,9 @@ def test_likeness_and_first_edit(spark):
         ("abc\ndefg", "abc\nxy", 4 / (4 + 5 + 3 + 2), 1),
         ("abc\ndefg", "defg\nabc", 9 / 11, 0),
         ("abc", "xyz", 0.0, 0),
+        ("One. Two! Three", "One. Two! Six", 10 / (10 + 6 + 4 + 2), 0),
+        ("One. Two.", "One.\nTwo.", 10 / 12, 0),
+        ("One.", "One. ", 5 / 8, 0),
         *(("\n".join(LINES), "\n".join(LINES[:kept]), None, kept) for kept in range(1, 60)),
         *(("\n".join(LINES[:kept]), "\n".join(LINES), None, kept) for kept in range(1, 60)),
     ]
@@ -57,17 +66,17 @@ def test_likeness_and_first_edit(spark):
 
 
 def test_differing_branches_locate_the_edits(spark):
-    edited = [*LINES[:5], "inserted", *LINES[5:40], "rewritten", *LINES[41:]]
+    edited = [*LINES[:5], "inserted", *LINES[5:50], "rewritten", *LINES[51:]]
     before = fingerprint(corpus(spark, [(1, "\n".join(LINES)), (2, "same"), (2, "same"), (3, "gone")]))
     after = fingerprint(corpus(spark, [(1, "\n".join(edited)), (2, "same"), (None, None)]))
     assert tuples(locate_edits(before, after), "doc_id", "change", "paragraph_no") == [
         (None, "added", 0),
         (1, "added", 5),
-        (1, "added", 41),
-        (1, "removed", 40),
+        (1, "added", 51),
+        (1, "removed", 50),
         (3, "removed", 0),
     ]
     old, new = (set(trees.where("doc_id = 1").select("tree.sections.hash").first()[0]) for trees in (before, after))
-    # Paragraph 40 ended its section, so rewriting it also changes the next one. All other branches stay.
+    # Paragraph 50 ended its section, so rewriting it also changes the next one. All other branches stay.
     assert old - new == set(plain_sections(LINES)) - set(plain_sections(edited))
-    assert digest("paragraph", LINES[40])[0] in "01" and len(old - new) == 3 < len(old)
+    assert plain_paragraph(LINES[50])[0] in "01" and len(old - new) == 3 < len(old)
