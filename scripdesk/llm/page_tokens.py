@@ -80,13 +80,14 @@ class _PageReader(HTMLParser):
                 region = zlib.crc32(self.tokens[-1].encode(), region)
         if tag in VOID_TAGS:
             return
-        declared = tag in ("article", "main") or ("role", "main") in attrs
-        labelled = bool(names) and tag not in ("html", "body", "main") and bool(FURNITURE_NAMES.search(names))
+        is_main = tag == "main" or ("role", "main") in attrs
+        labelled = bool(names) and tag not in ("html", "body") and bool(FURNITURE_NAMES.search(names))
         furniture = labelled or tag in FURNITURE_TAGS or (tag == "header" and not outer.in_article)
         unseen = tag in UNSEEN_TAGS or (furniture and tag in INLINE_TAGS) or "hidden" in dict(attrs)
-        self._open.append(
-            _Element(tag, region, outer.in_article or declared, outer.is_furniture or furniture, outer.unseen or unseen)
-        )
+        in_article = outer.in_article or is_main or tag == "article"
+        # Some sites wrap the whole page in a form, or in a container that is named after its sidebar.
+        in_furniture = (outer.is_furniture or furniture) and not is_main
+        self._open.append(_Element(tag, region, in_article, in_furniture, outer.unseen or unseen))
         self._depths[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:

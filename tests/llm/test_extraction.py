@@ -91,3 +91,13 @@ def test_sample_pages_give_exactly_their_articles(spark, scale):
 
     expected = sorted((page["page_id"], article(page)) for page in table_rows(data_folder(scale), "pages"))
     assert tuples(page_texts(spark, data_folder(scale)), "page_id", "text") == expected
+
+
+def test_the_main_part_survives_a_wrapper_that_looks_like_furniture(spark):
+    inner = '<p>The story</p><div class="comments"><article>A reply</article></div><form>Your name</form>'
+    pages = [
+        f"<form><p>Search</p><main>{inner}</main><p>Send</p></form>",
+        f'<div class="sidebar-left"><p>Archive</p><div role="main" class="nav-open">{inner}</div></div>',
+    ]
+    found = extract_text(frame(spark, COLUMNS, [(n, f"site{n}.example", page) for n, page in enumerate(pages)]))
+    assert tuples(found, "text") == [("The story",)] * 2
