@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scripdesk.functions.columns import named, quoted
-from scripdesk.operators.joins import is_small, lookup
+from scripdesk.operators.joins import input_bytes, is_small, lookup
 from scripdesk.scratch import NO_SUCCESS_FILE, scratch_folder
 from scripdesk.session import temporary_settings
 from scripdesk.sources.folders import Folder
@@ -55,8 +55,10 @@ RELEASE_FOLDER = r"[0-9]{9}-[0-9a-f]{8}"
 PARALLEL_WRITES = 4
 LOGGED_ERRORS = 20
 
-# An upsert writes only the changed rows. After this many, the next one writes the table out whole again.
+# An upsert writes only the changed rows. After this many, the next one merges them into a single change set, or
+# writes the table out whole again if they have grown to this share of its size.
 MAX_CHANGE_SETS = 24
+REWRITE_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -124,7 +126,7 @@ class Store:
         finally:
             release.close()
         manifest = {name: asdict(entry) for name, entry in release.entries.items()}
-        self._manifests.create_text(f"{release.number:09}.json", json.dumps(manifest))
+        self._manifests.create_text(_manifest_name(release.number), json.dumps(manifest))
         self._latest = (release.number, release.entries)
         log.info("Published release %d of %s", release.number, self.root.location)
 
@@ -137,16 +139,23 @@ class Store:
         paths = [self.root.path(folder) for folder in (entry.folder, *entry.kept)]
         rows = self.spark.read.load(paths, entry.format, schema, **options)
         if entry.changes:
-            marked = StructType(list(schema)).add("_release", "long").add("_is_row", "boolean")
-            changes = self.spark.read.schema(marked).parquet(*map(self.root.path, entry.changes))
-            last_change = changes.groupBy(*entry.key).agg(*named(_last="max(_release)"))
+            changes = self.load_changes(entry)
             versions = rows.unionByName(changes.where("_is_row"), allowMissingColumns=True)
-            rows = lookup(versions, last_change, entry.key, nulls_match=True).where("_release <=> _last")
+            rows = _last_versions(versions, changes, entry.key)
         return rows if rows.columns == schema.names else rows.select(*quoted(schema.names))
 
+    def load_changes(self, entry: Entry) -> DataFrame:
+        """An entry's change sets, each row with its ``_release``. One without ``_is_row`` only clears its key."""
+        marked = StructType.fromJson(entry.schema).add("_release", "long").add("_is_row", "boolean")
+        return self.spark.read.schema(marked).parquet(*map(self.root.path, entry.changes))
+
     def _current(self) -> tuple[int, dict[str, Entry]]:
+        # Manifests are numbered without gaps, so two probes spare a listing that grows with every release.
+        known = self._latest[0]
+        if not self._manifests.exists(_manifest_name(known + 1)) and self._manifests.exists(_manifest_name(known)):
+            return self._latest
         name = self._manifests.last_name("*.json")
-        if name and (number := int(name.removesuffix(".json"))) != self._latest[0]:
+        if name and (number := int(name.removesuffix(".json"))) != known:
             manifest = json.loads(self._manifests.read_text(name))
             self._latest = (number, {table: Entry(**entry) for table, entry in manifest.items()})
         return self._latest
@@ -231,15 +240,23 @@ class Release:
         known = StructType.fromJson(entry.schema)
         schema = StructType([*known, *(column for column in rows.schema if column.name not in known.names)]).jsonValue()
         extended = replace(entry, schema=schema, key=key, changes=[*entry.changes, f"{self._folder}/{name}-changes"])
-        is_due = len(extended.changes) > MAX_CHANGE_SETS
-        whole = Entry(f"{self._folder}/{name}", schema, partition_by=partition_by) if is_due else None
+        whole = merged = None
+        if len(extended.changes) > MAX_CHANGE_SETS:
+            table_bytes = input_bytes(self._store.load(replace(entry, changes=())))
+            if input_bytes(self._store.load_changes(entry)) >= REWRITE_SHARE * table_bytes:
+                whole = Entry(f"{self._folder}/{name}", schema, partition_by=partition_by)
+            else:
+                merged = replace(extended, changes=[f"{self._folder}/{name}-merged"])
 
         def write() -> None:
             self._save(changes.withColumn("_release", F.lit(self.number).cast("bigint")), extended.changes[-1])
             if whole:
                 self._save(self._store.load(extended), whole.folder, partition_by=partition_by)
+            elif merged:
+                pending = self._store.load_changes(extended)
+                self._save(_last_versions(pending, pending, key), merged.changes[0])
 
-        self._start({name: whole or extended}, write)
+        self._start({name: whole or merged or extended}, write)
 
     def report_errors(self, name: str, errors: DataFrame) -> None:
         """Replace a table that lists what a job had to skip, and log its first rows as errors."""
@@ -304,6 +321,16 @@ class Release:
         writer.save(self._store.root.path(folder), format, partitionBy=list(partition_by) or None)
 
 
+def _manifest_name(number: int) -> str:
+    return f"{number:09}.json"
+
+
+def _last_versions(versions: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's rows from the last release that changed it, or those without a release if none did."""
+    last_change = changes.groupBy(*key).agg(*named(_last="max(_release)"))
+    return lookup(versions, last_change, key, nulls_match=True).where("_release <=> _last").drop("_last")
+
+
 def _same(one: DataFrame, other: DataFrame) -> bool:
     """Whether two DataFrames are known to hold the same rows, once casts and renamings without effect are removed."""
     this, that = (rows._jdf.queryExecution().optimizedPlan() for rows in (one, other))

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 
 from scripdesk.scratch import materialize, scratch_folder, scratch_scope
 from scripdesk.sources import store as store_module
+from scripdesk.sources.folders import Folder
 from scripdesk.sources.store import Store
 from scripdesk.sources.tables import Inputs, read_table
 from tests.support import frame, report_rows, tuples
@@ -71,6 +72,40 @@ def test_upserts_replace_whole_keys_and_are_folded_in_after_a_while(spark, outpu
     assert tuples(spark.read.parquet(Store(spark, output).path("table"))) == expected
 
 
+def test_small_upserts_are_merged_with_each_other_and_leave_a_large_table_alone(spark, output, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 2)
+    store = Store(spark, output)
+    with store.release() as release:
+        release.replace("table", spark.range(5000).selectExpr("int(id) AS key", "md5(string(id)) AS value"))
+    first_folder, untouched = store.path("table"), tuples(store.read("table").where("key > 2"))
+    steps = [
+        ([(0, "a"), (None, "n")], [1], [(None, "n"), (0, "a")]),
+        ([(0, "b"), (0, "b")], [2], [(None, "n"), (0, "b"), (0, "b")]),
+        ([], [None], [(0, "b"), (0, "b")]),
+        ([(1, "c")], [1], [(0, "b"), (0, "b"), (1, "c")]),
+        ([(None, "m")], [0], [(None, "m"), (1, "c")]),
+    ]
+    for rows, cleared, expected in steps:
+        with store.release() as release:
+            release.upsert("table", pairs(spark, *rows), ["key"], cleared=frame(spark, "key INT", zip(cleared)))
+        assert tuples(Store(spark, output).read("table").where("key IS NULL OR key < 2")) == expected
+        assert len(release.entries["table"].changes) <= 2
+    assert store.path("table") == first_folder
+    assert tuples(store.read("table")) == [*expected, *untouched]
+
+
+def test_manifests_are_listed_only_when_another_run_has_published(spark, output, monkeypatch):
+    store = Store(spark, output)
+    for writer, value in ((store, "own"), (Store(spark, output), "other")):
+        with writer.release() as release:
+            release.replace("table", pairs(spark, (1, value)))
+        assert tuples(store.read("table")) == [(1, value)]
+    monkeypatch.setattr(Folder, "last_name", lambda *_: pytest.fail("The manifests were listed."))
+    with store.release() as release:
+        release.replace("table", store.read("table").union(pairs(spark, (2, "more"))))
+    assert tuples(store.read("table")) == [(1, "other"), (2, "more")]
+
+
 def test_an_upsert_may_add_a_column_but_not_change_the_key(spark, output):
     store = Store(spark, output)
     for rows in (pairs(spark, (1, "a")), pairs(spark, (2, "b")).selectExpr("*", "7 AS extra")):
