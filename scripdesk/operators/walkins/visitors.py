@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scripdesk.functions.columns import named
@@ -32,11 +32,28 @@ def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
     is one edit from everything filed with it, and so are texts that lost the character at the same place. Such
     a group is linked to a single member, not pair by pair, and the alphabet limits how many can share a place.
     """
-    spread = texts.repartition(shuffle_partitions(texts.sparkSession), "node")
-    places = spread.selectExpr("node", f"{column} AS text", f"explode(sequence(0, length({column}))) AS place")
-    remainder = F.expr("concat(left(text, place - 1), substring(text, place + 1))")
-    filed = places.select("node", "place", *named(remainder=compact_key(remainder)))
     by_place = Window.partitionBy("remainder").orderBy("place")
     whole_text = F.first(F.expr("if(place = 0, node, NULL)")).over(by_place)
     same_place = F.min("node").over(by_place.rangeBetween(Window.currentRow, Window.currentRow))
-    return filed.select("node", *named(partner=F.coalesce(whole_text, same_place)))
+    return _remainders(texts, column).select("node", *named(partner=F.coalesce(whole_text, same_place)))
+
+
+def _remainders(texts: DataFrame, column: str) -> DataFrame:
+    """A 128-bit hash of each text without the character at each ``place`` from 1, and of the whole text at place 0.
+
+    A text's hash is the exclusive or of its characters, each hashed with its position. So running totals from both
+    ends give all the remainders of a text without spelling any of them out.
+    """
+
+    def half(seed: int) -> Column:
+        def side(order: Column, shift: int) -> Column:
+            code = F.when(F.col("letter") != "", F.xxhash64(F.lit(seed), F.col("at") - shift, "letter"))
+            passed = Window.partitionBy("node").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+            return F.coalesce(F.bit_xor(code).over(passed), F.lit(0))
+
+        return side(F.asc("at"), 0).bitwiseXOR(side(F.desc("at"), 1))
+
+    spread = texts.repartition(shuffle_partitions(texts.sparkSession), "node")
+    letters = spread.select("node", F.posexplode(F.array_append(F.split(column, ""), "")).alias("at", "letter"))
+    remainder = F.struct(*named(high=half(0), low=half(1)))
+    return letters.select("node", *named(place="if(letter = '', 0, at + 1)", remainder=remainder))

@@ -12,15 +12,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from scripdesk.operators.joins import input_bytes
+from scripdesk.session import shuffle_partitions
+
 # Output is handed back to Spark whenever this many pieces have gathered.
 PIECES_PER_BATCH = 64
+# A scan of this many bytes per shuffle partition already has as many tasks as a shuffle would give it.
+SPLIT_BYTES = 128 * 1024 * 1024
 
 
 def decode_files(files: DataFrame, decoder: Callable[..., Iterable[tuple]], piece_schema: str, **options) -> DataFrame:
     """Replace the ``content`` column with the pieces that ``decoder`` makes of it, one row per piece.
 
     The other columns are repeated for every piece. Decoders only undo the file format, and cut a large file
-    into pieces of limited size; headers, types and all other rules are left to Spark expressions.
+    into pieces of limited size; headers, types and all other rules are left to Spark expressions. The files of
+    a small input are first spread over the cluster, and those of a large one are decoded where they are read.
     """
     # The decoder travels with the job, so executors need no copy of this package.
     cloudpickle.register_pickle_by_value(sys.modules[decoder.__module__])
@@ -41,4 +47,6 @@ def decode_files(files: DataFrame, decoder: Callable[..., Iterable[tuple]], piec
                 columns = origin.columns + pa.array(values, piece_type).flatten()
                 yield pa.record_batch(columns, names=origin.schema.names + piece_type.names)
 
-    return files.hint("rebalance").mapInArrow(decode, StructType([*carried, *piece_fields]))
+    is_wide = not files.isStreaming and input_bytes(files) >= SPLIT_BYTES * shuffle_partitions(files.sparkSession)
+    spread = files if is_wide else files.hint("rebalance")
+    return spread.mapInArrow(decode, StructType([*carried, *piece_fields]))

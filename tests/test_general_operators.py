@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from scripdesk.functions.columns import named
 from scripdesk.operators import components
+from scripdesk.operators.intake.exports import CALL_REPORT
 from scripdesk.operators.joins import BROADCAST_SETTING, hot_keys, input_bytes, lookup, lookup_where
 from scripdesk.operators.next_event import next_events
 from scripdesk.operators.ordering import (
@@ -19,7 +20,10 @@ from scripdesk.operators.ordering import (
     with_range_block,
 )
 from scripdesk.operators.shaping import COPIES_PER_PIECE, repeat_rows, with_subtotals
+from scripdesk.operators.walkins.visitors import one_edit_links
 from scripdesk.session import temporary_settings
+from scripdesk.sources import decoding
+from scripdesk.sources.csv_files import decode_csv
 from tests.support import executed_plan, frame, in_order, tuples
 
 
@@ -178,3 +182,27 @@ def test_blocks_are_even_however_the_ids_are_spaced(spark):
     rows = spark.range(6400).selectExpr("if(id < 3200, id, shiftleft(id, 40)) AS id")
     sizes = [size for _, size in with_range_block(rows, "id", "block").groupBy("block").count().collect()]
     assert len(sizes) <= 64 and max(sizes) <= 200
+
+
+def test_one_edit_links_texts_of_any_length_and_script(spark):
+    long = "".join(random.Random(0).choices("abcdé😀", k=100_000))
+    groups = [
+        [long, long[:500] + "x" + long[501:], long[:-1], "y" + long],
+        ["xx" + long[2:]],
+        ["a😀b", "ab", "a😁b"],
+        ["ba"],
+        ["", "z"],
+    ]
+    rows = [(f"{number}-{place}", text) for number, group in enumerate(groups) for place, text in enumerate(group)]
+    texts = frame(spark, "node STRING, text STRING", rows)
+    found = components.with_component(texts.select("node"), one_edit_links(texts, "text"))
+    assert tuples(found, "node", "component") == [(node, f"{node[0]}-0") for node, _ in rows]
+
+
+def test_files_are_shuffled_before_decoding_only_if_their_scan_is_narrow(spark, monkeypatch):
+    files = frame(spark, "file_no INT, content BINARY", [(1, b"Call Time\n1\n"), (2, None)])
+    spread = decode_csv(files, CALL_REPORT)
+    monkeypatch.setattr(decoding, "SPLIT_BYTES", 1)
+    in_place = decode_csv(files, CALL_REPORT)
+    assert "Exchange" in executed_plan(spread) and "Exchange" not in executed_plan(in_place)
+    assert tuples(in_place) == tuples(spread)
