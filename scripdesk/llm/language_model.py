@@ -6,7 +6,8 @@ counts: each training text in turn is deleted from the counts and predicted from
 
 The count table is as large as the corpus, so it is never gathered or broadcast. The corpus is stored in chunks. For
 one order at a time, each chunk sends its distinct n-grams, as 64-bit hashes, to the bucket that owns them, and the
-bucket replies with their totals. A frequent n-gram thus travels once per chunk and not once per occurrence.
+bucket replies with their totals. A frequent n-gram thus travels once per chunk and not once per occurrence. Where even
+that would crowd its bucket, the chunks ask through relays, which pool their requests.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ from pyspark.sql import functions as F
 from scripdesk.functions.columns import named
 from scripdesk.llm.arrays import blobs, chain_hash, coded_words, flat, from_blobs, lists, offsets, ranges, slabs
 from scripdesk.llm.expressions import or_empty
+from scripdesk.operators.joins import lookup
 from scripdesk.scratch import materialize, materialize_steps
+from scripdesk.session import shuffle_partitions
 
 ORDER = 3
 MAX_ORDER = 6
@@ -34,6 +37,8 @@ BUCKET_TOKENS = 500_000
 # Most counts are small, so each travels as one byte. This value of it points to the next of the large counts.
 LARGE = 255
 MESSAGE = "bucket bigint, chunk bigint, counts binary, large array<bigint>"
+REQUEST, REPLY = f"{MESSAGE}, keys binary", f"{MESSAGE}, seen bigint"
+NO_RELAY = -1
 # For fitting, an estimate is rounded to one of 256 levels, this many to a halving. The last level stands for zero.
 LEVELS_PER_HALVING = 2
 ZERO_LEVEL = 255
@@ -124,10 +129,12 @@ def count_ngrams(
     sums = ("sum(lengths)", "count_if(trains)", "sum(lengths) FILTER (WHERE trains)")
     tokens, texts, train_tokens = chunks.selectExpr("inline(arrays_zip(trains, lengths))").selectExpr(*sums).first()
     buckets = (tokens or 0) // bucket_tokens + 1
+    # An n-gram arrives once per chunk, so it can outgrow a bucket only if the chunks do.
+    may_crowd = chunks.count() > bucket_tokens
 
     def exchange(n: int) -> DataFrame:
-        requests = chunks.mapInArrow(partial(_request, n, buckets), f"{MESSAGE}, keys binary")
-        replies = requests.groupBy("bucket").applyInArrow(_reply, f"{MESSAGE}, seen bigint")
+        requests = chunks.mapInArrow(partial(_request, n, buckets), REQUEST)
+        replies = _relayed_replies(requests, 2 * bucket_tokens) if may_crowd else _direct_replies(requests)
         return materialize(replies, "ngram-counts").withColumn("n", F.lit(n))
 
     # The highest order has the largest shuffle, so it goes while no replies take up space yet.
@@ -162,6 +169,20 @@ def score(corpus: CountedCorpus, weights: np.ndarray) -> DataFrame:
     return scored.withColumn("train_tokens", F.lit(corpus.totals.tokens).cast("bigint"))
 
 
+def _direct_replies(requests: DataFrame) -> DataFrame:
+    return requests.groupBy("bucket").applyInArrow(_reply, REPLY)
+
+
+def _relayed_replies(requests: DataFrame, load: int) -> DataFrame:
+    """The same replies, with each bucket that is asked about more than ``load`` n-grams split among relays."""
+    sizes = requests.groupBy("bucket").agg(*named(relays=f"ceil(sum(length(counts)) / {load})"))
+    routed = lookup(requests, materialize(sizes.where("relays > 1"), "crowded-buckets"), ["bucket"])
+    routed = routed.withColumn("relay", F.expr(f"coalesce(pmod(xxhash64(chunk), relays), {NO_RELAY})")).drop("relays")
+    groups = routed.repartition(shuffle_partitions(requests.sparkSession), "bucket", "relay").groupBy("bucket", "relay")
+    totals = _direct_replies(groups.applyInArrow(_pool, REQUEST))
+    return groups.cogroup(totals.groupBy("bucket", "chunk")).applyInArrow(_pass_on, REPLY)
+
+
 def _per_chunk(corpus: CountedCorpus, work: partial, columns: str) -> DataFrame:
     """Call ``work`` with each chunk and, per order, the training count of the n-gram that ends at each token."""
     order = corpus.totals.order
@@ -202,11 +223,36 @@ def _request(order: int, buckets: int, batches: Iterable[pa.RecordBatch]) -> Ite
 
 def _reply(requests: pa.Table) -> pa.Table:
     """The totals for each request. The first reply also says how many of the bucket's n-grams training has ``seen``."""
-    _, places = np.unique(from_blobs(requests["keys"], np.uint64), return_inverse=True)
-    totals = np.bincount(places, _unpacked(requests)).astype(np.int64)
-    answers = _packed(totals[places], pc.binary_length(requests["counts"]).to_numpy())
-    seen = np.count_nonzero(totals) * (np.arange(len(requests)) == 0)
-    return pa.table({"bucket": requests["bucket"], "chunk": requests["chunk"], **answers, "seen": seen})
+    _, totals, places = _summed(requests)
+    return _addressed(requests, totals[places], np.count_nonzero(totals))
+
+
+def _pool(requests: pa.Table) -> pa.Table:
+    """A relay's one request for all that it was asked. A bucket that is not split has nobody to ask."""
+    keys, totals, _ = _summed(requests)
+    sizes, address = np.array([len(keys)]), {"bucket": requests["bucket"][:1], "chunk": requests["relay"][:1]}
+    pooled = pa.table({**address, **_packed(totals, sizes), "keys": blobs(keys, sizes)})
+    return pooled.filter(pc.not_equal(pooled["chunk"], NO_RELAY))
+
+
+def _pass_on(requests: pa.Table, reply: pa.Table) -> pa.Table:
+    """Answer requests from the reply that their relay got, or from their own totals if there is no relay."""
+    if not len(reply):
+        return _reply(requests)
+    _, _, places = _summed(requests)
+    return _addressed(requests, _unpacked(reply)[places], reply["seen"][0].as_py())
+
+
+def _summed(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams of some requests, their totals, and the place among them of each n-gram asked about."""
+    keys, places = np.unique(from_blobs(requests["keys"], np.uint64), return_inverse=True)
+    return keys, np.bincount(places, _unpacked(requests)).astype(np.int64), places
+
+
+def _addressed(requests: pa.Table, totals: np.ndarray, seen: int) -> pa.Table:
+    answers = _packed(totals, pc.binary_length(requests["counts"]).to_numpy())
+    told_once = seen * (np.arange(len(requests)) == 0)
+    return pa.table({"bucket": requests["bucket"], "chunk": requests["chunk"], **answers, "seen": told_once})
 
 
 def _packed(counts: np.ndarray, sizes: np.ndarray) -> dict[str, pa.Array]:

@@ -33,8 +33,9 @@ def components(gram, count, vocabulary):
     return bucket, [1 / (vocabulary + 1), *estimates]
 
 
-def test_scores_and_weights_agree_with_a_plain_model(spark):
-    counted = language_model.count_ngrams(corpus(spark, ROWS), F.col("doc_id") % 4 != 0, 3, 3000, 5000)
+@pytest.mark.parametrize(("chunk_bytes", "bucket_tokens"), [(3000, 5000), (1, 50)], ids=["direct", "relayed"])
+def test_scores_and_weights_agree_with_a_plain_model(spark, chunk_bytes, bucket_tokens):
+    counted = language_model.count_ngrams(corpus(spark, ROWS), F.col("doc_id") % 4 != 0, 3, chunk_bytes, bucket_tokens)
     weights = language_model.fit_weights(counted)
 
     training = [trigrams(text) for doc_id, text, _ in ROWS if doc_id and doc_id % 4]
