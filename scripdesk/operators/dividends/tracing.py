@@ -28,7 +28,8 @@ def suggest_shareholders(keyed: DataFrame, ledger: DataFrame) -> DataFrame:
     typed = materialize(unmatched.select(*debt, "sno").distinct(), "unmatched-payments")
     open_rows = lookup(ledger.where("NOT paid <=> 1"), typed.select(*debt).distinct(), debt, "left_semi")
     candidates = open_rows.selectExpr(*debt, "shareholder_no AS suggested_no").distinct()
-    suggestions = patterns(typed, "sno").join(patterns(candidates, "suggested_no"), [*debt, "pattern"])
+    # Spark takes the patterns to be as small as the compressed numbers that they come from, and would broadcast them.
+    suggestions = patterns(typed, "sno").hint("merge").join(patterns(candidates, "suggested_no"), [*debt, "pattern"])
     count = F.count("*").over(Window.partitionBy(*debt, "sno"))
     return suggestions.where("suggested_no <> sno").select(
         "register_id", "sno", "dividend_no", "amount", "suggested_no", *named(suggestion_count=count)

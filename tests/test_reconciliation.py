@@ -170,3 +170,11 @@ def test_unrequested_ledger_partitions_are_pruned(spark, folders, tmp_path, sour
     assert "dynamicpruningexpression(ledger_no" in executed_plan(
         reconciliation.preview_match_counts(spark, str(tmp_path))
     )
+
+
+def test_the_digit_patterns_of_suggestions_are_never_broadcast(spark):
+    source = inputs(spark, dividend_ledger=[ledger_row(124, 1, amount=10)], payments=[payment(123, "1", 1, amount=10)])
+    suggestions = reconciliation.leftover_match_suggestions(spark, source)
+    assert tuples(suggestions) == [(1, 123, 1, 10, 124, 1)]
+    joins = [line for line in executed_plan(suggestions).splitlines() if "Join" in line and "pattern#" in line]
+    assert joins and not any("Broadcast" in line for line in joins)
