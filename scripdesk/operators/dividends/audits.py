@@ -80,15 +80,20 @@ def total_outstanding(matched: DataFrame) -> DataFrame:
 def find_dormant(keyed: DataFrame, ledger: DataFrame, dormant_after: int = DORMANT_AFTER) -> DataFrame:
     """The shareholders whose latest dividends are all neither paid nor matched by a payment.
 
-    Sub-accounts are summed first, so a shareholder's window has one row per dividend that the register declared.
+    Of a shareholder's paid rows only the highest dividend matters, so the window has that and one row per open
+    dividend. Payments meet the open rows in the aggregation that sums sub-accounts, which spares a join its sorts.
     """
     holder = ("register_id", "shareholder_no")
+    rows = ledger.where(HAS_KEY)
+    last_paid = rows.where("paid = 1").groupBy(*holder).agg(*named(dividend_no="max(dividend_no)", claimed="true"))
+    open_rows = mark_requested(rows.where("NOT paid <=> 1"), keyed).select(*KEY, "requested", "amount")
     dividends = (
-        mark_requested(ledger.where(HAS_KEY), keyed)
+        open_rows.unionByName(claims(keyed).selectExpr(*KEY, "true AS has_payment"), allowMissingColumns=True)
         .groupBy(*KEY)
-        .agg(*named(is_paid="bool_or(paid = 1)", requested="bool_or(requested)", amount="sum(amount)"))
-        .join(claims(keyed), list(KEY), "left")
-        .withColumn("claimed", F.expr("is_paid OR requested AND payment_rows > 0"))
+        .agg(*named(requested="bool_or(requested)", has_payment="bool_or(has_payment)", amount="sum(amount)"))
+        .where("requested IS NOT NULL")
+        .selectExpr(*KEY, "amount", "requested AND has_payment AS claimed")
+        .unionByName(last_paid, allowMissingColumns=True)
     )
     last_claimed = F.expr("max(if(claimed, dividend_no, NULL))").over(Window.partitionBy(*holder))
     runs = (

@@ -91,6 +91,21 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Run a query, and count the rows that all its shuffles wrote."""
+
+    def below(step) -> int:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return below(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return below(step.plan())
+        own = step.metrics().apply("shuffleRecordsWritten").value() if step.nodeName() == "Exchange" else 0
+        return own + sum(below(step.children().apply(at)) for at in range(step.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Check that two tables have the same columns, types and rows, in any row order and up to float noise."""
     assert [(field.name, field.type) for field in actual.schema] == [

@@ -8,7 +8,7 @@ from decimal import Decimal
 from scripdesk.plans import calls, ledgers, reconciliation, visits
 from scripdesk.sources.store import Store
 from tests.samples import batch, call_line, january, ledger_row, payment
-from tests.support import inputs, tuples
+from tests.support import inputs, shuffled_rows, tuples
 
 NINE = datetime(2025, 2, 3, 9)
 TEN = Decimal(10)
@@ -140,6 +140,24 @@ def test_three_unclaimed_dividends_after_the_last_claim_make_a_holder_dormant(sp
     assert tuples(found) == [(1, 1, 2, 4, 3, 40), (1, 3, None, 1, 3, 0)]
 
 
+def test_paid_dividends_are_not_shuffled_one_by_one_to_find_dormant_holders(spark):
+    ledger = [ledger_row(holder, number, paid=int(number < 500)) for holder in (1, 2) for number in range(503)]
+    found = ledgers.dormant_shareholders(spark, inputs(spark, dividend_ledger=ledger, payments=[payment(2, "500", 1)]))
+    assert shuffled_rows(found) < 50
+    assert tuples(found) == [(1, 1, 499, 500, 3, 0)]
+
+
+def test_one_paid_row_claims_a_dividend_and_a_payment_that_reaches_no_row_claims_none(spark):
+    ledger = [
+        *(ledger_row(1, number, amount=TEN) for number in (1, 2, 3, 4)),
+        ledger_row(1, 1, amount=TEN, paid=1),
+        *(ledger_row(2, number, amount=TEN, ledger_no=7) for number in (1, 2, 3)),
+    ]
+    payments = [payment(1, "9", 1), payment(2, "3", 1), *(payment(3, number, 1) for number in "123")]
+    found = ledgers.dormant_shareholders(spark, inputs(spark, dividend_ledger=ledger, payments=payments))
+    assert tuples(found) == [(1, 1, 1, 2, 3, 30), (1, 2, None, 1, 3, 30)]
+
+
 def test_suggestions_are_open_rows_of_the_same_amount_one_digit_away(spark):
     ledger = [
         *(ledger_row(number, 1, amount=TEN) for number in (124, 124, 923, 132, 1234, 12)),
