@@ -24,8 +24,9 @@ WORKBOOK_ORDER = ("received_at", "workbook_id", "pay_date")
 
 def match_batches(keyed: DataFrame, batches: DataFrame, ledger: DataFrame) -> DataFrame:
     """One row per listed batch and filed key that it matches, when each batch requests its own ledgers."""
+    rows = matching.likely_claimed(matching.requested_rows(ledger, keyed), keyed)
     # A key is nearly always filed in one ledger, and at most in each ledger of its register.
-    filed = matching.condense_claimed(matching.requested_rows(ledger, keyed), keyed, ledgers="collect_set(ledger_no)")
+    filed = matching.condense_claimed(rows, keyed, ledgers="collect_set(ledger_no)")
     found = measured(lookup(matching.claims(keyed, "batch_id").drop("payment_rows"), filed, KEY, "inner"))
     placed = found.withColumn("ledger_no", F.explode("ledgers")).drop("ledgers")
     reached = lookup(placed, matching.requested_ledgers(keyed, "batch_id"), ["batch_id", *LEDGER], "left_semi")

@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType
 from scripdesk.functions.columns import first_label, named, once
 from scripdesk.functions.names import ledger_name
 from scripdesk.functions.numbers import parse_whole_number, whole_number_verdict
-from scripdesk.operators.joins import is_small, lookup, lookup_where, measured, prefilter
+from scripdesk.operators.joins import is_small, lookup, lookup_where, measured, prefilter, sift
 from scripdesk.operators.shaping import repeat_rows
 
 KEY = ("register_id", "shareholder_no", "dividend_no")
@@ -84,7 +84,14 @@ def match_requested(ledger: DataFrame, keyed: DataFrame, how: str) -> DataFrame:
 
 def match_payments(keyed: DataFrame, ledger: DataFrame) -> DataFrame:
     """Every keyed payment once, with the number of ``ledger_rows`` that it matches."""
-    return _with_ledger_rows(keyed, condense_claimed(requested_rows(ledger, keyed), keyed, ledger_rows="count(*)"))
+    rows = likely_claimed(requested_rows(ledger, keyed), keyed)
+    return _with_ledger_rows(keyed, condense_claimed(rows, keyed, ledger_rows="count(*)"))
+
+
+def likely_claimed(ledger: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Drop most ledger rows whose key has no payment, where too many payments would otherwise have them shuffled."""
+    keys = keyed.select(*KEY)
+    return ledger if is_small(keys) else sift(ledger, keys)[0]
 
 
 def condense_claimed(ledger: DataFrame, keyed: DataFrame, **aggregates: str) -> DataFrame:
@@ -136,7 +143,8 @@ def preview_counts(matched: DataFrame) -> DataFrame:
 def explain_unmatched(payments: DataFrame, ledger: DataFrame) -> DataFrame:
     """The payments that match nothing, each with the first ``reason`` that applies."""
     keyed = with_match_key(payments)
-    reachable = condense_claimed(mark_requested(ledger, keyed), keyed, reachable="bool_or(requested)")
+    rows = likely_claimed(mark_requested(ledger, keyed), keyed)
+    reachable = condense_claimed(rows, keyed, reachable="bool_or(requested)")
     unmatched = lookup(keyed, reachable, KEY).where("reachable IS NOT TRUE")
     unmatched = _mark_existing(unmatched, requested_rows(ledger, keyed))
     reasons = {

@@ -328,7 +328,7 @@ def _manifest_name(number: int) -> str:
 def _last_versions(versions: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key's rows from the last release that changed it, or those without a release if none did."""
     last_change = changes.groupBy(*key).agg(*named(_last="max(_release)"))
-    return lookup(versions, last_change, key, nulls_match=True).where("_release <=> _last").drop("_last")
+    return lookup(versions, last_change, key, nulls_match=True, sparse=True).where("_release <=> _last").drop("_last")
 
 
 def _same(one: DataFrame, other: DataFrame) -> bool:
